@@ -1,9 +1,5 @@
 """Small numeric helpers."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +9,9 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < float("inf")
 
 
-def total(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row."""
-    return reduce(add, terms)
+def once(value: Column) -> Column:
+    """``value`` as a one-row generator, so that Spark cannot copy it into each later expression that uses it."""
+    return F.explode(F.array(value))
 
 
 def clamp(value: Column, low: Column | float, high: Column | float) -> Column:

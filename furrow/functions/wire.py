@@ -45,8 +45,13 @@ def is_number(text: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """A number as a double, else null."""
-    return F.when(is_number(text), text.try_cast("double"))
+    """A number as a double, else null.
+
+    The cast takes a few spellings too many, such as ``nan`` and ``inf``. All of them
+    contain an N, so ordinary values never pay for the pattern.
+    """
+    spelt_out = text.contains("n") | text.contains("N")
+    return F.when(~spelt_out | is_number(text), text.try_cast("double"))
 
 
 def parse_time(text: Column) -> Column:

@@ -1,6 +1,6 @@
 """What is normal for each thermometer, and how far it reads from the truth."""
 
-from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
 from furrow.functions.numeric import is_finite
-from furrow.operators.joins import Lookup
+from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.series import hourly_means
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import read_history
 
 # A sensor with up to this many distinct values is clipped inside one task.
 VALUES_PER_TASK = 50_000
 
-_BASELINE_COLUMNS = ["sensor_id", "readings", "kept", "rounds", "clipped_mean", "clipped_stddev"]
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def sigma_clipped_baselines(
@@ -34,7 +34,7 @@ def sigma_clipped_baselines(
         .groupBy("sensor_id", F.col("temperature").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    large = materialize(histogram.groupBy("sensor_id").count().where(f"count > {values_per_task}"))
+    large = checkpointed(histogram.groupBy("sensor_id").count().where(f"count > {values_per_task}"))
     if large.isEmpty():
         return _clip_in_tasks(histogram, deviations)
     marked = Lookup(large, "sensor_id").attach(histogram)
@@ -58,70 +58,103 @@ def _clip_in_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
 
     @F.pandas_udf("readings bigint, kept bigint, rounds int, clipped_mean double, clipped_stddev double")
     def baselines(values: pd.Series, weights: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, weights), columns=_BASELINE_COLUMNS[1:])
+        return pd.DataFrame(map(clip, values, weights))
 
     bins = histogram.groupBy("sensor_id").agg(F.expr("sort_array(collect_list(struct(value, weight))) AS bins"))
-    return bins.select("sensor_id", baselines("bins.value", "bins.weight").alias("baseline")).select("sensor_id", "baseline.*")
+    return bins.withColumn("baseline", baselines("bins.value", "bins.weight")).select("sensor_id", "baseline.*")
 
 
 def _clip_by_aggregation(histogram: DataFrame, deviations: float) -> DataFrame:
     """Each pass narrows the band of every unsettled sensor and aggregates the values inside it."""
-
-    def describe(values: DataFrame, passes: int) -> DataFrame:
-        return values.groupBy("sensor_id").agg(
-            F.expr(f"{passes} AS rounds"),
-            F.expr("sum(weight) AS kept"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("sum(value * weight) / sum(weight) AS mean"),
-        )
-
-    passes, remaining, states = 0, histogram.select("sensor_id", "value", "weight"), []
-    while True:
-        centres = materialize(describe(remaining, passes))
-        squares = F.expr("sum(weight * pow(value - mean, 2)) AS squares")
-        state = materialize(
-            Lookup(centres, "sensor_id").attach(remaining, "inner")
-            .groupBy(centres.columns)
-            .agg(squares)
-            .withColumn("stddev", F.expr("if(low = high, 0, sqrt(squares / (kept - 1)))"))
-        )
+    remaining, states = histogram, []
+    for passes in count():
+        state = checkpointed(_weighted_moments(remaining).withColumn("rounds", F.lit(passes)))
         states.append(state)
         unsettled = state.where(f"low < high AND greatest(mean - low, high - mean) > {deviations} * stddev")
         if unsettled.isEmpty():
             break
         inside = f"value >= low AND value <= high AND abs(value - mean) <= {deviations} * stddev"
-        remaining = Lookup(unsettled, "sensor_id").attach(histogram, "inner").where(inside).select("sensor_id", "value", "weight")
-        passes += 1
+        remaining = Lookup(unsettled, "sensor_id").attach(histogram, "inner").where(inside)
 
-    return reduce(DataFrame.union, states).groupBy("sensor_id").agg(
+    return union_by_name(states).groupBy("sensor_id").agg(
         F.expr("max(kept) AS readings"),
         F.expr("min(kept) AS kept"),
         F.expr("max(rounds) AS rounds"),
-        F.expr("max_by(if(low = high, low, mean), rounds) AS clipped_mean"),
+        F.expr("max_by(mean, rounds) AS clipped_mean"),
         F.expr("max_by(stddev, rounds) AS clipped_stddev"),
     )
 
 
+def _weighted_moments(histogram: DataFrame) -> DataFrame:
+    """Per sensor: ``kept``, ``low``, ``high``, ``mean`` and ``stddev``.
+
+    Spark's stable variance takes no weights, so it is taken among values of equal
+    weight and then pooled. Of n readings there are at most sqrt(2n) distinct weights.
+    """
+    sensor = "OVER (PARTITION BY sensor_id)"
+    return (
+        histogram.groupBy("sensor_id", "weight")
+        .agg(
+            F.expr("sum(weight) AS n"),
+            F.expr("avg(value) AS centre"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+        .withColumn("mean", F.expr(f"sum(n * centre) {sensor} / sum(n) {sensor}"))
+        .groupBy("sensor_id", "mean")
+        .agg(
+            F.expr("sum(n) AS kept"),
+            F.expr("min(low) AS low"),
+            F.expr("max(high) AS high"),
+            F.expr("sum(n * (variance + pow(centre - mean, 2))) AS squares"),
+        )
+        .withColumn("stddev", F.expr("if(low = high, 0, sqrt(squares / (kept - 1)))"))
+    )
+
+
 def calibration_offsets(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Each thermometer's constant error, estimated together with its zone's true hourly temperature.
 
     Sensors report in different hours, so a plain comparison of means would blame the
     weather on them. Instead zone levels and sensor offsets are fitted in turn.
+
+    One such turn sets an offset to the sensor's mean excess over its zone, plus the
+    mean offset of the company it was measured in. Only the second term changes, and it
+    depends on who reported together rather than on what they read. So the iterations
+    run on one weighted hour per distinct company instead of on all observations.
     """
     zone_hour = ["zone_code", "hour"]
     zoned = read_history(spark, data_dir, CLIMATE).where("zone_code IS NOT NULL")
-    means = hourly_means(zoned, TEMPERATURE, "zone_code", "sensor_id")
-    shared = means.groupBy(zone_hour).agg(F.expr("avg(temperature) AS level"), F.expr("count(*) AS sensors"))
-    observations = materialize(
-        means.join(shared.where("sensors >= 2"), zone_hour).selectExpr(
-            *zone_hour, "sensor_id", "temperature - level AS excess"
-        )
+    means = materialize(hourly_means(zoned, TEMPERATURE, "zone_code", "sensor_id"))
+    # Two independent hashes of who is present identify a company, in whatever order its rows come.
+    company = [F.expr(f"bit_xor(xxhash64({seed}, sensor_id)) AS company_{seed}") for seed in (1, 2)]
+    hours = (
+        means.groupBy(zone_hour)
+        .agg(F.expr("avg(temperature) AS level"), F.expr("count(*) AS sensors"), *company)
+        .where("sensors >= 2")
     )
-    offsets = observations.groupBy("sensor_id").agg(F.expr("count(*) AS observations"), F.expr("avg(excess) AS offset_degrees"))
-    for _ in range(iterations - 1):
-        levels = observations.join(offsets, "sensor_id").groupBy(zone_hour).agg(F.expr("avg(excess - offset_degrees) AS level"))
-        offsets = observations.join(levels, zone_hour).groupBy("sensor_id").agg(
-            F.expr("count(*) AS observations"), F.expr("avg(excess - level) AS offset_degrees")
-        )
+    excess = (
+        means.join(hours, zone_hour)
+        .groupBy("sensor_id")
+        .agg(F.expr("count(*) AS observations"), F.expr("avg(temperature - level) AS excess"))
+    )
+    companies = hours.groupBy("zone_code", "company_1", "company_2").agg(
+        F.expr("min(hour) AS hour"), F.expr("count(*) AS weight")
+    )
+    seats = materialize(
+        means.join(companies, zone_hour).join(excess, "sensor_id").select(*zone_hour, "weight", *excess.columns)
+    )
+
+    def offsets_given(levels: DataFrame) -> DataFrame:
+        offset = "excess + sum(weight * company_offset) / observations AS offset_degrees"
+        return levels.groupBy(excess.columns).agg(F.expr(offset)).drop("excess")
+
+    offsets = offsets_given(seats.withColumn("company_offset", F.lit(0.0)))
+    for iteration in range(1, iterations):
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            offsets = checkpointed(offsets)
+        present = seats.join(offsets.drop("observations"), "sensor_id")
+        company_offsets = present.groupBy(zone_hour).agg(F.expr("avg(offset_degrees) AS company_offset"))
+        offsets = offsets_given(seats.join(company_offsets, zone_hour))
     return offsets

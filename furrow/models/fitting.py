@@ -7,7 +7,10 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Just enough ridge penalty to keep constant, repeated or perfectly separating features solvable.
+# By default models learn from the days before this one and are tested on the rest.
+TEST_FROM = "2025-04-08"
+
+# Just enough ridge penalty to keep repeated or perfectly separating features solvable.
 _PENALTY = 1e-4
 
 
@@ -21,26 +24,19 @@ def fit_logistic(training: DataFrame, features: Sequence[str], label: str, fallb
     return _fit(training, features, label, "binomial", fallback)
 
 
-def report_errors(job: str, scored: DataFrame, **errors: str) -> dict[str, float | None]:
-    """Print and return aggregate error expressions over a model's test rows."""
-    figures = scored.selectExpr(*(f"{error} AS {name}" for name, error in errors.items())).first().asDict()
-    shown = ", ".join(f"{name} = {'n/a' if value is None else f'{value:.4f}'}" for name, value in figures.items())
-    print(f"{job}, test period: {shown}")
-    return figures
+def report_errors(job: str, scored: DataFrame, **errors: str) -> None:
+    """Print aggregate error expressions over a model's test rows."""
+    figures = scored.selectExpr(*(f"round({error}, 4) AS {name}" for name, error in errors.items())).first()
+    print(f"{job}, test period: " + ", ".join(f"{name} = {figures[name]}" for name in errors))
 
 
 def _fit(training: DataFrame, features: Sequence[str], label: str, family: str, fallback: Column) -> Column:
     rows = training.selectExpr(*features, f"double({label}) AS label")
-    varies = rows.selectExpr("min(label) AS only_label", *(f"min({name}) < max({name}) AS {name}" for name in rows.columns)).first()
-    if varies.only_label is None:
-        return fallback
-    if not varies.label:
-        return F.lit(varies.only_label)
+    varies = rows.selectExpr(*(f"min({name}) < max({name}) AS {name}" for name in rows.columns)).first()
     useful = [name for name in features if varies[name]]
-    if not useful:
-        return F.lit(rows.agg(F.avg("label")).first()[0])
+    if not (varies.label and useful):
+        return fallback
     vectors = VectorAssembler(inputCols=useful, outputCol="features").transform(rows)
     model = GeneralizedLinearRegression(family=family, regParam=_PENALTY, tol=1e-3).fit(vectors)
-    terms = [f"{float(weight)!r}D * {name}" for name, weight in zip(useful, model.coefficients)]
-    linear = F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+    linear = sum((F.col(name) * float(weight) for name, weight in zip(useful, model.coefficients)), model.intercept)
     return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear

@@ -1,23 +1,19 @@
-"""Models that are trained on the days before ``test_from`` and scored on the days from then on.
+"""Forecasts that are trained on the days before ``test_from`` and scored on the days from then on.
 
-The hourly models look back along a sensor's hourly figures, of which even the busiest
-sensor has only 24 a day.
+They look back along a sensor's hourly figures, of which even the busiest sensor has
+only 24 a day.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import CLIMATE, DRY_BELOW, HUMIDITY, SOIL, SOIL_MOISTURE, TEMPERATURE
-from furrow.functions.clock import DAY, HOUR, midnight, period_no, shifted
-from furrow.functions.numeric import clamp
-from furrow.models.fitting import fit_linear, fit_logistic, report_errors
-from furrow.operators.joins import salted_join
+from furrow.families import CLIMATE, DRY_BELOW, SOIL, SOIL_MOISTURE, TEMPERATURE
+from furrow.functions.clock import HOUR, midnight, period_no, shifted
+from furrow.models.fitting import TEST_FROM, fit_linear, fit_logistic, report_errors
 from furrow.operators.series import hourly_means
 from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
-TEST_FROM = "2025-04-08"
-
 _BY_HOUR = "PARTITION BY sensor_id ORDER BY hour"
 _WINDOW_START = f"timestamp_micros(hour * {HOUR}) AS window_start"
 
@@ -39,20 +35,32 @@ def forecast_hourly_temperature(spark: SparkSession, data_dir: str, test_from: s
         "sensor_id", "window_start", "actual", "previous", (F.col("anchor") + step).alias("predicted")
     )
     report_errors(
-        "Temperature forecast", scored, model_mae="avg(abs(predicted - actual))", previous_hour_mae="avg(abs(previous - actual))"
+        "Temperature forecast",
+        scored,
+        model_mae="avg(abs(predicted - actual))",
+        previous_hour_mae="avg(abs(previous - actual))",
     )
     return scored
 
 
 def _forecast_features(means: DataFrame) -> DataFrame:
-    """Features of each hour that follows another, computed from earlier hours only."""
+    """Features of each hour that follows another, computed from earlier hours only.
+
+    The daily curve is a sum of waves, each weighted by its covariance with the sensor's
+    past. ``level_n`` is the reading n hours back, moved along that curve to the last
+    hour. The ``anchor`` is the last hour's reading, or the median level if that reading
+    looks like a stray one.
+    """
     past = f"OVER ({_BY_HOUR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    waves = {f"{wave}_{cycles}": f"{wave}({cycles} * pmod({{}}, 24) * pi() / 12)" for cycles in (1, 2) for wave in ("sin", "cos")}
+    waves = {f"{wave}_{n}": f"{wave}({n} * pmod({{}}, 24) * pi() / 12)" for n in (1, 2) for wave in ("sin", "cos")}
+    lags = (1, 2, 3)
 
     def curve(hour: str) -> str:
         return "(" + " + ".join(f"{name} * {wave.format(hour)}" for name, wave in waves.items()) + ")"
 
-    lags = (1, 2, 3)
+    def level(back: str) -> str:
+        return f"coalesce({back}.temperature - {curve(f'{back}.hour')} + {curve('hour - 1')}, back_1.temperature)"
+
     return (
         means.selectExpr(
             "*",
@@ -65,11 +73,7 @@ def _forecast_features(means: DataFrame) -> DataFrame:
         .selectExpr(
             "*",
             f"{curve('hour')} - {curve('hour - 1')} AS usual_step",
-            *(
-                f"coalesce(back_{lag}.temperature - {curve(f'back_{lag}.hour')} + {curve('hour - 1')}, back_1.temperature)"
-                f" AS level_{lag}"
-                for lag in lags
-            ),
+            *(f"{level(f'back_{lag}')} AS level_{lag}" for lag in lags),
         )
         .withColumn("median", F.expr("greatest(least(level_1, level_2), least(greatest(level_1, level_2), level_3))"))
         .withColumn("anchor", F.expr("if(abs(level_1 - median) > 2, median, level_1)"))
@@ -86,69 +90,6 @@ def _forecast_features(means: DataFrame) -> DataFrame:
     )
 
 
-def impute_humidity(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM, prior_points: int = 20) -> DataFrame:
-    """Estimate each reading's humidity from its temperature, its time of day and its sensor.
-
-    Each sensor gets its own humidity level and response to temperature, drawn towards
-    the fleet's as if the fleet were ``prior_points`` more readings, so that a new
-    sensor starts from the fleet's. A linear model then adds the day's weather and the
-    time of day.
-    """
-    is_test = F.col("event_time") >= midnight(test_from)
-    points = materialize(
-        read_history(spark, data_dir, CLIMATE)
-        .where(TEMPERATURE.is_plausible())
-        .groupBy("sensor_id", "event_time")
-        .agg(F.max("temperature").alias("temperature"), F.max(HUMIDITY.if_plausible()).alias("humidity"))
-    ).withColumns({"day": period_no("event_time", DAY), "label": F.when(~is_test, F.col("humidity"))})
-
-    sums = {"n": "1", "t": "temperature", "h": "label", "tt": "temperature * temperature", "th": "temperature * label"}
-    days = materialize(
-        points.groupBy("sensor_id", "day")
-        .agg(
-            F.expr("avg(temperature) AS day_mean"),
-            *(F.expr(f"sum(if(label IS NULL, 0, {term})) AS {name}") for name, term in sums.items()),
-        )
-        .selectExpr(
-            "sensor_id",
-            "day",
-            "day_mean",
-            "avg(day_mean) OVER (PARTITION BY sensor_id) AS overall_mean",
-            *(f"sum({name}) OVER (PARTITION BY sensor_id) AS {name}" for name in sums),
-            "day = min(day) OVER (PARTITION BY sensor_id) AS first_day",
-        )
-        .selectExpr("*", "tt - t * t / greatest(n, 1) AS spread", "th - t * h / greatest(n, 1) AS joint")
-    )
-    level, slope, variance = days.where("first_day").selectExpr(
-        "coalesce(try_divide(sum(h), sum(n)), 50)", "coalesce(sum(joint) / (sum(spread) + 1), 0)", "coalesce(try_divide(sum(spread), sum(n)), 0) + 1"
-    ).first()
-
-    prior = prior_points * variance
-    usual = "if(n > 0, t / n, overall_mean)"
-    own_level = f"(h + {prior_points * level!r}D) / (n + {prior_points})"
-    own_slope = f"(joint + {prior * slope!r}D) / (spread + {prior!r}D)"
-    phase = f"pmod(unix_micros(event_time), {DAY}) * 2 * pi() / {DAY}"
-    features = {
-        "own_estimate": F.expr(f"{own_level} + {own_slope} * (temperature - {usual})"),
-        "swing": F.expr("temperature - day_mean"),
-        "weather": F.expr(f"day_mean - {usual}"),
-        "time_sin": F.expr(f"sin({phase})"),
-        "time_cos": F.expr(f"cos({phase})"),
-    }
-    cases = salted_join(points, days, ["sensor_id", "day"]).withColumns(features)
-    estimate = fit_linear(cases.where("label IS NOT NULL"), list(features), "label", F.col("own_estimate"))
-    scored = cases.where(is_test).select(
-        *CLIMATE.reading_columns, clamp(estimate, HUMIDITY.low, HUMIDITY.high).alias("predicted_humidity")
-    )
-    report_errors(
-        "Humidity estimate",
-        cases.where(is_test).withColumn("predicted", clamp(estimate, HUMIDITY.low, HUMIDITY.high)),
-        model_mae="avg(abs(predicted - humidity))",
-        sensor_mean_mae=f"avg(abs(if(n > 0, h / n, {level!r}D) - humidity))",
-    )
-    return scored
-
-
 def predict_dry_soil(spark: SparkSession, data_dir: str, test_from: str = TEST_FROM, horizon: int = 12) -> DataFrame:
     """The chance that soil which is still moist reads dry within the next ``horizon`` hours.
 

@@ -9,7 +9,7 @@ from furrow.families import CLIMATE, CO2, GAS, TEMPERATURE
 from furrow.functions.clock import hour_of_day
 from furrow.operators.regression import least_squares
 from furrow.operators.series import hourly_means
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed
 from furrow.sources.tables import read_history
 
 _HOURS = range(24)
@@ -22,7 +22,7 @@ def cluster_daily_profiles(spark: SparkSession, data_dir: str, clusters: int = 4
     ``distance`` is Euclidean, to the mean profile of the sensor's cluster. Sensors that
     were never heard at some hour of the day have no profile and are left out.
     """
-    profiles = materialize(
+    profiles = checkpointed(
         read_history(spark, data_dir, CLIMATE)
         .where(TEMPERATURE.is_plausible())
         .groupBy("sensor_id", hour_of_day("event_time").alias("hour"))
@@ -51,8 +51,9 @@ def _assign_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if possible < 2:
         return profiles.withColumn("cluster_no", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector("profile"))
+    k_means = KMeans(k=possible, predictionCol="cluster_no", maxIter=100, tol=1e-3)
     for attempt in range(_SEEDINGS):
-        model = KMeans(k=possible, predictionCol="cluster_no", seed=seed + attempt, initSteps=2 + attempt, maxIter=100, tol=1e-3).fit(vectors)
+        model = k_means.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(vectors)
         if all(model.summary.clusterSizes):
             break
     return model.transform(vectors).drop("features")

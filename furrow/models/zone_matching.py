@@ -18,7 +18,7 @@ from furrow.families import CLIMATE, TEMPERATURE
 from furrow.operators.joins import Lookup, salted_join
 from furrow.operators.ranking import best_row
 from furrow.operators.series import hourly_means
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import read_history
 
 TREES = 12
@@ -49,10 +49,10 @@ def suggest_zones_for_unlisted(
     days = materialize(_curve_days(read_history(spark, data_dir, CLIMATE)))
     sensor_days = days.where("zone_code IS NULL").selectExpr("sensor_id", "day", "hours AS sensor_hours")
     zone_days = days.where("zone_code IS NOT NULL").selectExpr("zone_code", "day", "hours AS zone_hours")
-    codes = materialize(_with_codes(days, min_hours, trees, seed))
+    codes = checkpointed(_with_codes(days, min_hours, trees, seed))
 
     candidates = _candidates(codes, bucket_zones).join(sensor_days, "sensor_id").join(zone_days, ["zone_code", "day"])
-    found = materialize(_closest(candidates, min_hours))
+    found = checkpointed(_closest(candidates, min_hours))
     missed = codes.where("zone_code IS NULL").select("sensor_id").join(found, "sensor_id", "left_anti")
     if missed.isEmpty():
         return found
@@ -94,7 +94,7 @@ def _with_codes(days: DataFrame, min_hours: int, trees: int, seed: int) -> DataF
     hourly = days.selectExpr("zone_code", "sensor_id", "day", "posexplode(hours)").where("col IS NOT NULL")
     hourly = hourly.selectExpr("zone_code", "sensor_id", "day * 24 + pos AS hour", "col AS temperature")
     # Hashing the deviation from the fleet lets a missing hour pass for an ordinary one.
-    fleet = materialize(hourly.groupBy("hour").agg(F.avg("temperature").alias("usual")))
+    fleet = checkpointed(hourly.groupBy("hour").agg(F.avg("temperature").alias("usual")))
     curves = (
         Lookup(fleet, "hour")
         .attach(hourly)

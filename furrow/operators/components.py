@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     arcs = edges.selectExpr("inline(array(struct(source, target), struct(target AS source, source AS target)))")
     steps = []
     for step in count():
-        lowest = f"least(struct(xxhash64(source, {step}) AS draw, source AS node),"
-        lowest += f" struct(xxhash64(target, {step}) AS draw, target AS node))"
-        adopted = materialize(arcs.groupBy(F.col("source").alias("node")).agg(F.expr(f"min({lowest}).node AS component")))
+        draws = (f"struct(xxhash64({end}, {step}) AS draw, {end} AS node)" for end in ("source", "target"))
+        lowest = F.expr(f"min(least({', '.join(draws)})).node AS component")
+        adopted = checkpointed(arcs.groupBy(F.col("source").alias("node")).agg(lowest))
         steps.append(adopted)
         for end in ("source", "target"):
             arcs = arcs.join(adopted.toDF(end, "adopted"), end).drop(end).withColumnRenamed("adopted", end)
-        arcs = materialize(arcs.where("source != target").distinct())
+        arcs = checkpointed(arcs.where("source != target").distinct())
         if arcs.isEmpty():
             break
 

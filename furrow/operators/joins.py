@@ -1,6 +1,7 @@
-"""Joins from a large, skewed table to a table with a row or a few per key."""
+"""Combining tables: above all, joins from a large, skewed table to one with a few rows per key."""
 
-from functools import cached_property
+from collections.abc import Iterable
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,3 +46,8 @@ def salted_join(facts: DataFrame, figures: DataFrame, keys: list[str], how: str
     salted = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
     copies = figures.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all parts; columns that a part lacks are null."""
+    return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

@@ -17,18 +17,18 @@ def with_trailing(
     points: DataFrame,
     key: str,
     length: int,
-    summarise: Callable[[Column], dict[str, Column]],
+    summary: dict[str, tuple[Callable[[Column], Column], str]],
     include_own: bool,
     slices: int = 1,
 ) -> DataFrame:
-    """Add ``trailing``: an array of summaries that together cover the last ``length`` microseconds.
+    """Add ``parts``: up to ``slices + 1`` summaries that together cover the last ``length`` microseconds.
 
-    ``points`` has one row per key and ``event_time``. ``summarise`` gets a row as a
-    struct, which may be null, and names the aggregates of a summary; the caller merges
-    the array. The point exactly ``length`` back is covered, and the row's own point
-    only with ``include_own``.
+    ``points`` has one row per key and ``event_time``. ``summary`` gives each field of a
+    summary as an aggregate function and the column it takes; the caller merges the
+    parts. The point exactly ``length`` back is covered, and the row's own point only
+    with ``include_own``.
 
-    With time cut into ``slices`` parts per length, every span is the tail of one
+    With time cut into ``slices`` pieces per length, every span is the tail of one
     slice, some whole slices and the head of another. Heads and tails are running
     aggregates; an echo of each point, one length later, brings the tail to the rows
     that need it.
@@ -37,35 +37,32 @@ def with_trailing(
     if remainder:
         raise ValueError("the length must be a whole number of slices")
 
-    def summary(side: str, frame: WindowSpec | None = None) -> Column:
-        parts = summarise(F.col(side))
-        return F.struct(*((part.over(frame) if frame else part).alias(name) for name, part in parts.items()))
-
-    packed = points.select(key, "event_time", F.struct(*points.drop(key).columns).alias("point"))
-    timeline = (
-        packed.withColumn("is_echo", F.expr("explode(array(false, true))"))
-        .select(
-            key,
-            "is_echo",
-            F.when(F.col("is_echo"), shifted("event_time", length)).otherwise(F.col("event_time")).alias("at"),
-            F.expr("if(is_echo, NULL, point) AS own"),
-            F.expr("if(is_echo, point, NULL) AS echo"),
+    def running(side: Column, frame: WindowSpec) -> Column:
+        return F.struct(
+            *(function(F.when(side, F.col(of))).over(frame).alias(name) for name, (function, of) in summary.items())
         )
-        .withColumn("slice", period_no("at", slice_length))
-    )
-    in_slice = Window.partitionBy(key, "slice")
+
+    is_echo = F.col("is_echo")
+    in_slice = Window.partitionBy("slice", key)
     head = in_slice.orderBy("at", "is_echo").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     tail = in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(Window.unboundedPreceding, 0)
-    covered = timeline.withColumn("trailing", F.array(summary("echo", tail), summary("own", head))).where("NOT is_echo")
+    covered = (
+        points.withColumn("is_echo", F.expr("explode(array(false, true))"))
+        .withColumn("at", F.when(is_echo, shifted("event_time", length)).otherwise(F.col("event_time")))
+        .withColumn("slice", period_no("at", slice_length))
+        .withColumn("tail", running(is_echo, tail))
+        .where(~is_echo)
+        .withColumn("parts", F.array("tail", running(~is_echo, head)))
+    )
     if slices > 1:
         between = Window.partitionBy(key).orderBy("slice").rangeBetween(1 - slices, -1)
         whole = (
-            packed.groupBy(key, period_no("event_time", slice_length).alias("slice"))
-            .agg(summary("point").alias("summary"))
-            .select(key, "slice", F.collect_list("summary").over(between).alias("whole"))
+            points.groupBy(key, period_no("event_time", slice_length).alias("slice"))
+            .agg(F.struct(*(function(F.col(of)).alias(name) for name, (function, of) in summary.items())).alias("one"))
+            .select(key, "slice", F.collect_list(F.col("one")).over(between).alias("whole"))
         )
-        covered = covered.join(whole, [key, "slice"]).withColumn("trailing", F.concat("trailing", "whole"))
-    return covered.select(key, "own.*", "trailing")
+        covered = covered.join(whole, ["slice", key]).withColumn("parts", F.concat("parts", "whole"))
+    return covered.select(*points.columns, "parts")
 
 
 def latest_within(rows: DataFrame, points: DataFrame, key: str, tolerance: int) -> DataFrame:
@@ -83,12 +80,11 @@ def latest_within(rows: DataFrame, points: DataFrame, key: str, tolerance: int)
         .withColumn("slice", period_no("event_time", tolerance))
     )
     # Of the slice before, only the last point can still be the newest.
-    carried = (
-        offered.groupBy(key, (period_no("event_time", tolerance) + 1).alias("slice"))
-        .agg(F.max("event_time").alias("event_time"), F.max_by("point", "event_time").alias("point"))
+    carried = offered.groupBy((period_no("event_time", tolerance) + 1).alias("slice"), key).agg(
+        F.max("event_time").alias("event_time"), F.max_by("point", "event_time").alias("point")
     )
     so_far = (
-        Window.partitionBy(key, "slice")
+        Window.partitionBy("slice", key)
         .orderBy("event_time", F.isnull("point"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numeric import clamp
-from furrow.operators.joins import salted_join
+from furrow.operators.joins import Lookup
+from furrow.sources.files import checkpointed
 
 # A group up to this size is sorted as it is; a larger one is narrowed down first.
 SORTABLE_ROWS = 100_000
@@ -39,20 +40,21 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, sortable_rows: in
     A quantile sketch with a guaranteed rank error brackets the middle of each large
     group. Values outside the bracket are moved onto its edges, which leaves the median
     where it is and lets all but a thousandth of the group collapse into two counts
-    before anything is sorted. Keys and values must not be null.
+    before anything is sorted. Keys and values must not be null, and since ``rows`` are
+    read up to three times they should be cheap to read.
     """
-    margin = 3 / _SKETCH_ACCURACY + 1 / sortable_rows
-    edges = F.percentile_approx(value, [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], _SKETCH_ACCURACY)
-    values = rows.select(*keys, value)
-    large = values.groupBy(*keys).count().where(f"count > {sortable_rows}").drop("count")
-    brackets = salted_join(values, large, keys).groupBy(*keys).agg(edges.alias("edges"))
-    narrowed = clamp(F.col(value), F.col("edges")[0], F.col("edges")[1])
-    histogram = (
-        salted_join(values, brackets, keys, "left")
-        .groupBy(*keys, narrowed.alias("value"))
-        .agg(F.count("*").alias("weight"), F.min(value).alias("least"), F.max(value).alias("greatest"))
+    values = rows.select(*keys, F.col(value).alias("exact"), F.col(value).alias("value"))
+    large = checkpointed(values.groupBy(*keys).count().where(f"count > {sortable_rows}").drop("count"))
+    if not large.isEmpty():
+        margin = 3 / _SKETCH_ACCURACY + 1 / sortable_rows
+        edges = F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], _SKETCH_ACCURACY)
+        brackets = checkpointed(Lookup(large, *keys).attach(values, "inner").groupBy(*keys).agg(edges.alias("edges")))
+        narrowed = clamp(F.col("value"), F.col("edges")[0], F.col("edges")[1])
+        values = Lookup(brackets, *keys).attach(values).withColumn("value", narrowed)
+    histogram = values.groupBy(*keys, "value").agg(
+        F.expr("count(*) AS weight"), F.expr("min(exact) AS least"), F.expr("max(exact) AS greatest")
     )
-    return median_of_histogram(histogram, keys, F.min("least").alias("least"), F.max("greatest").alias("greatest"))
+    return median_of_histogram(histogram, keys, F.expr("min(least) AS least"), F.expr("max(greatest) AS greatest"))
 
 
 def median_of_histogram(histogram: DataFrame, keys: list[str], *extra: Column) -> DataFrame:

@@ -23,8 +23,9 @@ def least_squares(rows: DataFrame, key: str, predictors: Sequence[str], target:
     rows = rows.selectExpr(key, "1D AS intercept", *predictors, target)
     for done, axis in enumerate(basis, 1):
         later = columns[done:]
-        shares = {f"{name}_on_{axis}": f"try_divide(sum({name} * {axis}) {group}, sum({axis} * {axis}) {group})" for name in later}
-        rows = rows.withColumns({name: F.expr(share) for name, share in shares.items()})
+        norm = f"sum({axis} * {axis}) {group}"
+        shares = {f"{name}_on_{axis}": F.expr(f"try_divide(sum({name} * {axis}) {group}, {norm})") for name in later}
+        rows = rows.withColumns(shares)
         rows = rows.withColumns({name: F.expr(f"{name} - {name}_on_{axis} * {axis}") for name in later})
 
     independent = " AND ".join(f"sqrt(avg({name} * {name})) >= {_DEPENDENT_BELOW}" for name in predictors)

@@ -162,7 +162,7 @@ def _sliced(points: DataFrame, slice_length: int) -> DataFrame:
 
 
 def _within_slice(key: str) -> WindowSpec:
-    return Window.partitionBy(key, "_slice").orderBy("event_time")
+    return Window.partitionBy("_slice", key).orderBy("event_time")
 
 
 def _lane(key: str) -> Column:

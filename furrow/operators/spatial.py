@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.geo import distance_m
 from furrow.operators.components import connected_components
 from furrow.operators.ranking import first_rows
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed
 
 _AXES = "xyz"
 
@@ -65,14 +65,14 @@ def nearest_neighbours(points: DataFrame, name: str, kind: str, wanted: int, rad
     be among the nearest. Of the points at one place only the first few can be chosen.
     """
     enough = wanted + 1
-    contenders = materialize(first_rows(points, [kind, "place"], [name], enough))
+    contenders = checkpointed(first_rows(points, [kind, "place"], [name], enough))
     reach = radius_m / F.pow(2, "halvings")
     cubes = contenders.withColumn("halvings", F.expr(f"explode(sequence(0, {_HALVINGS}))")).withColumn(
         "cube", _cube(reach / _DIAGONAL)
     )
     on = [kind, "halvings", "cube"]
     sufficient = cubes.groupBy(*on).count().where(f"count >= {enough} OR halvings = 0")
-    searches = materialize(
+    searches = checkpointed(
         cubes.where("position = 1").join(sufficient, on).groupBy(kind, "place").agg(F.max("halvings").alias("halvings"))
     )
     in_use = searches.agg(F.collect_set("halvings")).first()[0]
@@ -93,7 +93,7 @@ def with_cluster(points: DataFrame, link_m: float, comparable_pairs: int = COMPA
     cubes have to be found and followed, however many points crowd each.
     """
     side = link_m / _DIAGONAL
-    located = materialize(points.withColumn("node", _cube(side)))
+    located = checkpointed(points.withColumn("node", _cube(side)))
     links = _links_between_cubes(located.select("node", "place").distinct(), side, link_m, comparable_pairs)
     labelled = located.join(connected_components(links), "node", "left")
     return labelled.selectExpr(*points.columns, "coalesce(component, node) AS cluster")
@@ -114,7 +114,7 @@ def _links_between_cubes(places: DataFrame, side: float, link_m: float, comparab
     pairs = pairs_within(boxes, boxes, 3 * link_m).selectExpr("origin AS a", "target AS b").where("a.node < b.node")
     links = None
     for splits in count():
-        pairs = materialize(pairs.where(possible).withColumn("linked", distance_m("a.place", "b.place") <= link_m))
+        pairs = checkpointed(pairs.where(possible).withColumn("linked", distance_m("a.place", "b.place") <= link_m))
         small = F.expr(f"a.size <= {comparable_pairs} / b.size OR {splits} >= {_MAX_SPLITS}")
         members = places.select(_cube(side), "place")
         compared = (
@@ -124,7 +124,7 @@ def _links_between_cubes(places: DataFrame, side: float, link_m: float, comparab
             .where(distance_m("here", "there") <= link_m)
         )
         found = pairs.where("linked").selectExpr(*ends).union(compared.selectExpr(*ends))
-        links = materialize((found if links is None else found.union(links)).distinct())
+        links = checkpointed((found if links is None else found.union(links)).distinct())
         unsettled = pairs.where(~F.col("linked") & ~small)
         if unsettled.isEmpty():
             return links

@@ -1,9 +1,8 @@
 """Turn envelopes into typed readings. Everything here works on tables and on streams."""
 
-from functools import reduce
-from operator import or_
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.families import Family
@@ -49,27 +48,16 @@ def check_messages(messages: DataFrame, family: Family, known: Lookup) -> DataFr
     Event time and measures are null unless the outcome is ``OK``. Values are not
     range-checked, and no payload can fail the job.
     """
-    fields = F.col("fields")
-    values = {name: wire.parse_number(F.get(fields, n)) for n, name in enumerate(family.measure_names, 1)}
-    time = wire.parse_time(F.get(fields, family.field_count - 1)) if family.device_clock else F.col("record_time")
-    parsed = F.struct(
-        F.expr("get(fields, 0) AS wire_id"),
-        F.expr("size(fields) AS field_count"),
-        time.alias("event_time"),
-        *(value.alias(name) for name, value in values.items()),
-    )
-    # A filter cannot be pushed through a generator, so each payload is parsed once
-    # however many predicates the caller puts on the result.
-    rows = with_fields(messages).select(*messages.columns, F.inline(F.array(parsed)))
-    outcome = (
-        F.when(F.isnull("sensor_id"), UNKNOWN_SENSOR)
-        .when(F.expr(f"field_count != {family.field_count}"), BAD_ARITY)
-        .when(reduce(or_, map(F.isnull, values)), BAD_NUMBER)
-        .when(F.isnull("event_time"), BAD_TIMESTAMP)
-        .otherwise(OK)
-    )
-    only_if_ok = [f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in ("event_time", *values)]
-    judged = known.attach(rows).withColumn("outcome", outcome)
+    fields, parsed = _parsers(family)
+    outcome = f"""
+        CASE WHEN sensor_id IS NULL THEN '{UNKNOWN_SENSOR}'
+             WHEN field_count != {family.field_count} THEN '{BAD_ARITY}'
+             WHEN {" OR ".join(f"{name} IS NULL" for name in family.measure_names)} THEN '{BAD_NUMBER}'
+             WHEN event_time IS NULL THEN '{BAD_TIMESTAMP}'
+             ELSE '{OK}' END AS outcome
+    """
+    only_if_ok = [f"if(outcome = '{OK}', {name}, NULL) AS {name}" for name in ("event_time", *family.measure_names)]
+    judged = known.attach(messages.withColumn("fields", fields).select("*", parsed)).selectExpr("*", outcome)
     return judged.selectExpr(*messages.columns, "outcome", f"{_NAME_OR_UNKNOWN} AS sensor_id", *only_if_ok)
 
 
@@ -90,3 +78,21 @@ def identify_senders(messages: DataFrame, known: Lookup) -> DataFrame:
     named = name_senders(with_sent_id(messages), known)
     has_field = F.expr("sent_id != ''") | wire.fields(wire.decode(F.col("payload"))).isNotNull()
     return named.withColumn("known", F.col("known") & has_field)
+
+
+@cache
+def _parsers(family: Family) -> tuple[Column, Column]:
+    """The expression that splits a payload into ``fields``, and the one that parses those.
+
+    The second is a generator, which no filter can be pushed through. So each payload
+    is parsed once, however many predicates the caller puts on the result.
+    """
+    fields = F.col("fields")
+    time = wire.parse_time(F.get(fields, family.field_count - 1)) if family.device_clock else F.col("record_time")
+    parsed = F.struct(
+        F.get(fields, 0).alias("wire_id"),
+        F.size(fields).alias("field_count"),
+        time.alias("event_time"),
+        *(wire.parse_number(F.get(fields, n)).alias(name) for n, name in enumerate(family.measure_names, 1)),
+    )
+    return wire.fields(wire.decode(F.col("payload"))), F.inline(F.array(parsed))

@@ -18,6 +18,7 @@ def window_means(
 ) -> DataFrame:
     """The keys, ``window_start``, ``window_end``, ``readings``, ``avg_<measure>`` and any ``extra`` aggregates."""
     means = [F.avg(name).alias(f"avg_{name}") for name in measures]
-    grouped = readings.groupBy(F.window("event_time", length), *keys).agg(F.count("*").alias("readings"), *means, *extra)
+    windows = readings.groupBy(F.window("event_time", length), *keys)
+    grouped = windows.agg(F.count("*").alias("readings"), *means, *extra)
     figures = grouped.columns[len(keys) + 1 :]
     return grouped.selectExpr(*keys, "window.start AS window_start", "window.end AS window_end", *figures)

@@ -8,6 +8,7 @@ from furrow.functions.climate import dew_point, vapour_pressure_deficit
 from furrow.functions.clock import DAY, HOUR, SECOND, micros_between, utc_date
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.series import points_of, runs, with_following, with_previous
+from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
 
@@ -61,12 +62,12 @@ def time_weighted_soil_moisture(spark: SparkSession, data_dir: str, max_hold: in
 
 def driest_zones_daily(spark: SparkSession, data_dir: str, zones: int = 10) -> DataFrame:
     """Each day's driest zones by median soil moisture: where to water first."""
-    readings = (
+    readings = materialize(
         read_history(spark, data_dir, SOIL)
         .where(F.isnotnull("zone_code") & SOIL_MOISTURE.is_plausible())
         .select("zone_code", "sensor_id", "event_time", "soil_moisture")
         .distinct()
-        .withColumn("event_date", utc_date("event_time"))
+        .select(utc_date("event_time").alias("event_date"), "zone_code", "soil_moisture")
     )
     medians = exact_median(readings, ["event_date", "zone_code"], "soil_moisture")
     return first_rows(medians, ["event_date"], ["lower_median", "zone_code"], zones).selectExpr(
@@ -82,7 +83,8 @@ def dew_point_and_vpd(spark: SparkSession, data_dir: str, condensation_margin: f
         .where(TEMPERATURE.is_plausible() & HUMIDITY.is_plausible() & (humidity > 0))
         .select(CLIMATE.reading_columns)
         .distinct()
-        .withColumns({"dew_point": dew_point(temperature, humidity), "vpd": vapour_pressure_deficit(temperature, humidity)})
+        .withColumn("dew_point", dew_point(temperature, humidity))
+        .withColumn("vpd", vapour_pressure_deficit(temperature, humidity))
         .groupBy("sensor_id", utc_date("event_time").alias("event_date"))
         .agg(
             F.count("*").alias("readings"),

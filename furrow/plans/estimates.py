@@ -75,5 +75,7 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
             F.percentile_approx("value", [0.01, 0.5, 0.99], QUANTILE_ACCURACY).alias("q"),
             F.max("value").alias("max_value"),
         )
-        .selectExpr("measure", "event_date", "readings", "min_value", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99", "max_value")
+        .selectExpr(
+            "measure", "event_date", "readings", "min_value", "q[0] AS p01", "q[1] AS p50", "q[2] AS p99", "max_value"
+        )
     )

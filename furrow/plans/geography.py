@@ -8,7 +8,7 @@ from furrow.functions.clock import utc_date
 from furrow.functions.geo import has_position, place
 from furrow.operators.ranking import best_row
 from furrow.operators.spatial import TARGETS_PER_SHARD, nearest_neighbours, pairs_within, with_cluster
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import read_history
 
@@ -34,17 +34,15 @@ def air_temperature_at_soil_probes(spark: SparkSession, data_dir: str, radius_m:
     Sensors that share a position are weighed together, so the work follows the number
     of distinct positions within reach of each other.
     """
-    spot = ["event_date", "place"]
-    probes = materialize(
-        _by_day_and_position(read_history(spark, data_dir, SOIL))
-        .count()
-        .groupBy("sensor_id", "event_date")
-        .agg(F.min(place()).alias("place"))
-    )
-    thermometers = materialize(
-        _by_day_and_position(read_history(spark, data_dir, CLIMATE).where(TEMPERATURE.is_plausible()))
+    spot, sensor_day = ["event_date", "place"], ["sensor_id", "event_date"]
+    day_and_position = [*sensor_day, "latitude", "longitude"]
+    positions = _daily_positions(read_history(spark, data_dir, SOIL)).select(*day_and_position).distinct()
+    probes = checkpointed(best_row(positions, sensor_day, ["latitude", "longitude"]).withColumn("place", place()))
+    thermometers = checkpointed(
+        _daily_positions(read_history(spark, data_dir, CLIMATE).where(TEMPERATURE.is_plausible()))
+        .groupBy(*day_and_position)
         .agg(F.sum("temperature").alias("total"), F.count("*").alias("readings"))
-        .groupBy("sensor_id", "event_date")
+        .groupBy(*sensor_day)
         .agg(F.min(place()).alias("place"), F.expr("sum(total) / sum(readings) AS temperature"))
         .groupBy(*spot)
         .agg(F.count("*").alias("sensors"), F.avg("temperature").alias("temperature"))
@@ -70,6 +68,5 @@ def _placed_sensors(listings: DataFrame) -> DataFrame:
     return chosen.select("sensor_id", "sensor_type", place().alias("place"))
 
 
-def _by_day_and_position(history: DataFrame):
-    day = utc_date("event_time").alias("event_date")
-    return history.where(has_position()).groupBy("sensor_id", day, "latitude", "longitude")
+def _daily_positions(history: DataFrame) -> DataFrame:
+    return history.where(has_position()).withColumn("event_date", utc_date("event_time"))

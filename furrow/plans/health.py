@@ -1,14 +1,16 @@
 """Signs of failing thermometers in the stored readings: silence, frozen values, spikes and drift."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
 from furrow.functions.clock import HOUR, SECOND, hour_of_day, micros_between, utc_date
+from furrow.functions.numeric import once
 from furrow.operators.lookback import with_trailing
 from furrow.operators.peers import peer_drift
 from furrow.operators.ranking import median_of_histogram
 from furrow.operators.series import hourly_means, points_of, runs, with_previous
+from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
 
@@ -48,7 +50,7 @@ def sensor_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet's calendar has one entry per date and does not grow with the traffic.
     """
     hour_bit = F.expr("shiftleft(1, int(hour))")
-    days = (
+    days = materialize(
         read_history(spark, data_dir, CLIMATE)
         .withColumn("hour", hour_of_day("event_time"))
         .groupBy("sensor_id", utc_date("event_time").alias("event_date"))
@@ -88,30 +90,30 @@ def temperature_spikes(
     spark: SparkSession, data_dir: str, baseline_hours: int = 6, min_points: int = 5, deviations: float = 4.0
 ) -> DataFrame:
     """Readings that lie many standard deviations from the sensor's own preceding hours."""
-
-    def moments(point: Column) -> dict[str, Column]:
-        value = point["temperature"]
-        return {"n": F.count(value), "mean": F.avg(value), "variance": F.var_pop(value), "low": F.min(value), "high": F.max(value)}
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    summary = {name: (function, "temperature") for name, function in figures.items()}
 
     def pooled(term: str) -> str:
-        return f"aggregate(`trailing`, 0D, (total, part) -> total + coalesce(part.n * ({term}), 0))"
+        """A term summed over the baseline's parts; ``part`` stands for each in turn."""
+        terms = (term.replace("part", f"get(parts, {index})") for index in range(baseline_hours + 1))
+        return "(" + " + ".join(f"coalesce({each}, 0)" for each in terms) + ")"
 
     points = points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-    spread = pooled("part.variance + pow(part.mean - baseline_mean, 2)")
+    squares = pooled("part.n * (part.variance + pow(part.mean - baseline_mean, 2))")
     return (
-        with_trailing(points, "sensor_id", baseline_hours * HOUR, moments, include_own=False, slices=baseline_hours)
-        .withColumn("baseline_points", F.expr(f"explode(array(bigint({pooled('1')})))"))
-        .where(f"baseline_points >= {min_points} AND array_min(`trailing`.low) < array_max(`trailing`.high)")
-        .withColumn("baseline_mean", F.expr(f"explode(array({pooled('part.mean')} / baseline_points))"))
-        .withColumn("baseline_stddev", F.expr(f"sqrt({spread} / (baseline_points - 1))"))
+        with_trailing(points, "sensor_id", baseline_hours * HOUR, summary, include_own=False, slices=baseline_hours)
+        .withColumn("baseline_points", F.expr(pooled("part.n")))
+        .where(f"baseline_points >= {min_points} AND array_min(parts.low) < array_max(parts.high)")
+        .withColumn("baseline_mean", once(F.expr(f"{pooled('part.n * part.mean')} / baseline_points")))
+        .withColumn("baseline_stddev", F.expr(f"sqrt({squares} / (baseline_points - 1))"))
         .where(f"abs(temperature - baseline_mean) > {deviations} * baseline_stddev")
         .withColumn("z_score", F.expr("try_divide(temperature - baseline_mean, baseline_stddev)"))
-        .drop("trailing")
+        .drop("parts")
     )
 
 
 def sensor_peer_drift(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:
     """How far each thermometer sits from its zone's hourly median, and how many degrees a day that gap grows."""
     zoned = read_history(spark, data_dir, CLIMATE).where("zone_code IS NOT NULL")
-    means = hourly_means(zoned, TEMPERATURE, "zone_code", "sensor_id")
+    means = materialize(hourly_means(zoned, TEMPERATURE, "zone_code", "sensor_id"))
     return peer_drift(means, ["zone_code"], "temperature").where(F.col("hours") >= min_hours)

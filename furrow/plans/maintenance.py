@@ -1,22 +1,29 @@
 """Upkeep of the stored readings: backfill, compaction, retention and zone corrections.
 
 Each job writes new tables under ``base`` and returns them as read back; its input is
-never changed. Without a ``base`` it takes a new folder in the shared checkpoint folder.
+never changed. Without a ``base`` the tables last only as long as the application.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, CO2, GAS, SOIL, SOIL_MOISTURE
-from furrow.functions.clock import DAY, period_start, utc_date
+from furrow.functions.clock import DAY, period_start
 from furrow.operators.joins import Lookup
 from furrow.operators.ranking import best_row
 from furrow.operators.validation import readings_of
 from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
 from furrow.sources.batch_tables import INITIAL_BATCH, UpsertTable
-from furrow.sources.files import materialize, new_workspace, table_path
+from furrow.sources.files import checkpointed, new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import read_history, read_known_sensors, read_messages, stored_schema, write_table
+from furrow.sources.tables import (
+    read_history,
+    read_known_sensors,
+    read_messages,
+    stored_schema,
+    with_event_date,
+    write_table,
+)
 
 
 def backfill_stored_day(
@@ -29,11 +36,11 @@ def backfill_stored_day(
     """
     path = table_path(base or new_workspace(spark), "co2_readings")
     table = UpsertTable(spark, path, f"{stored_schema(GAS)}, event_date date", "event_date")
-    table.write(_dated(read_history(spark, data_dir, GAS)), INITIAL_BATCH)
+    table.write(with_event_date(read_history(spark, data_dir, GAS)), INITIAL_BATCH)
 
     readings = readings_of(read_messages(spark, data_dir, GAS), GAS, read_known_sensors(spark, data_dir))
     enriched = zone_lookup(read_listings(spark, data_dir)).attach(readings.select(GAS.reading_columns))
-    table.replace_partition(_dated(enriched), date)
+    table.replace_partition(with_event_date(enriched), date)
 
     return (
         table.read()
@@ -54,7 +61,7 @@ def compact_history(spark: SparkSession, data_dir: str, base: str | None = None)
     files of the advisory size. Raises if the new table does not account for every row.
     """
     history = read_history(spark, data_dir, CLIMATE)
-    distinct = _dated(history.groupBy(history.columns).agg(F.count("*").alias("copies")))
+    distinct = with_event_date(history.groupBy(history.columns).agg(F.count("*").alias("copies")))
     laid_out = distinct.hint("rebalance", "event_date").sortWithinPartitions("event_date", "sensor_id", "event_time")
     compacted = write_table(laid_out, table_path(base or new_workspace(spark), "compacted_history"), "event_date")
 
@@ -86,7 +93,7 @@ def history_retention(spark: SparkSession, data_dir: str, raw_days: int = 7, bas
         )
     )
     daily = write_table(summaries, table_path(base, "soil_moisture_daily"))
-    raw = write_table(_dated(history.where(~expired)), table_path(base, "soil_moisture_raw"), "event_date")
+    raw = write_table(with_event_date(history.where(~expired)), table_path(base, "soil_moisture_raw"), "event_date")
     return daily.selectExpr("'daily' AS tier", "*").union(
         raw.selectExpr("'raw'", "sensor_id", "event_time", "1L", "soil_moisture", "soil_moisture", "soil_moisture")
     )
@@ -98,10 +105,9 @@ def rezone_history(spark: SparkSession, data_dir: str, base: str | None = None)
     Readings of unlisted sensors keep what they have; ``changed`` marks the corrected rows.
     """
     history = read_history(spark, data_dir, CLIMATE)
-    listings = read_listings(spark, data_dir).select("sensor_id", *ZONE_COLUMNS).distinct()
+    listings = checkpointed(read_listings(spark, data_dir).select("sensor_id", *ZONE_COLUMNS).distinct())
     # Structs compare null fields as equal, which is what matching a listing means.
     stored_zone = F.struct(*ZONE_COLUMNS).alias("stored_zone")
-    listings = materialize(listings)
     valid = Lookup(listings.select("sensor_id", stored_zone, F.lit(True).alias("valid")), "sensor_id", "stored_zone")
     first = best_row(listings, ["sensor_id"], listing_order()).select("sensor_id", stored_zone.alias("first_zone"))
 
@@ -112,7 +118,3 @@ def rezone_history(spark: SparkSession, data_dir: str, base: str | None = None)
         .select(*CLIMATE.reading_columns, "zone.*", "changed")
     )
     return write_table(corrected, table_path(base or new_workspace(spark), "rezoned_history"))
-
-
-def _dated(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("event_date", utc_date("event_time"))

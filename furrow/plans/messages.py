@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, GAS, SOIL, Family
 from furrow.functions import wire
 from furrow.operators.encoding import encode_readings
-from furrow.operators.validation import (
-    check_messages,
-    identify_senders,
-    readings_of,
-    with_fields,
-    with_text,
-)
+from furrow.operators.validation import check_messages, identify_senders, readings_of, with_fields, with_text
 from furrow.operators.windows import window_means
 from furrow.operators.zones import zone_lookup
 from furrow.sources.console import PREVIEW_ROWS, preview
+from furrow.sources.files import materialize
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import (
     MESSAGE_KEY,
@@ -110,7 +105,7 @@ def hourly_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print the schema and the newest hourly means, untruncated, and return the rows shown."""
     newest = hourly_avg_temperature(spark, data_dir).orderBy(F.desc("window_start"), "sensor_id").limit(PREVIEW_ROWS)
-    shown = spark.createDataFrame(newest.toArrow(), newest.schema)
+    shown = materialize(newest)
     shown.printSchema()
     preview("Newest hourly means", shown)
     return shown
@@ -125,18 +120,22 @@ def drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads = (
         read_messages(spark, data_dir, CLIMATE)
         .groupBy("payload")
-        .agg(F.min("record_time").alias("record_time"), F.max("record_time").alias("last_sent"), F.count("*").alias("copies"))
+        .agg(
+            F.min("record_time").alias("record_time"),
+            F.max("record_time").alias("last_sent"),
+            F.count("*").alias("copies"),
+        )
     )
-    readings = readings_of(payloads, CLIMATE, read_known_sensors(spark, data_dir))
-    return with_text(readings).select("payload_text", "sensor_id", "event_time", "last_sent", *CLIMATE.measure_names, "copies")
+    readings = with_text(readings_of(payloads, CLIMATE, read_known_sensors(spark, data_dir)))
+    return readings.select("payload_text", "sensor_id", "event_time", "last_sent", *CLIMATE.measure_names, "copies")
 
 
 def replay_repaired_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the temperature readings that were rejected only for the case or padding of their id."""
     known = read_known_sensors(spark, data_dir)
-    strangers = identify_senders(read_messages(spark, data_dir, CLIMATE), known).where("NOT known")
+    strangers = with_text(identify_senders(read_messages(spark, data_dir, CLIMATE), known).where("NOT known"))
     repaired = F.concat(wire.repaired_id(F.col("sent_id")), F.expr("substr(payload_text, length(sent_id) + 1)"))
-    retried = with_text(strangers).select(*MESSAGE_KEY, "sent_id", "record_time", repaired.cast("binary").alias("payload"))
+    retried = strangers.select(*MESSAGE_KEY, "sent_id", "record_time", repaired.cast("binary").alias("payload"))
     return readings_of(retried, CLIMATE, known).select(*MESSAGE_KEY, "sent_id", *CLIMATE.reading_columns)
 
 

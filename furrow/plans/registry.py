@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, Family
+from furrow.operators.joins import union_by_name
 from furrow.operators.series import runs
 from furrow.operators.validation import readings_of
 from furrow.sources.registry import parse_documents, read_documents, read_listings
@@ -42,8 +43,7 @@ def registry_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     heard = across_families(senders).groupBy("sensor_id", "heard_as").count()
     listed = read_listings(spark, data_dir).where("sensor_id IS NOT NULL").withColumn("listed", F.lit(True))
-    evidence = heard.unionByName(listed, allowMissingColumns=True).unionByName(known.rows, allowMissingColumns=True)
-    sensors = evidence.groupBy("sensor_id").agg(
+    sensors = union_by_name([heard, listed, known.rows]).groupBy("sensor_id").agg(
         F.expr("count(wire_id) > 0 AS known"),
         F.expr("count(listed) AS listings"),
         F.expr("count(DISTINCT zone_code) AS zones"),

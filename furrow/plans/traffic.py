@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.families import Family
@@ -22,7 +22,7 @@ from furrow.operators.validation import (
     with_fields,
     with_sent_id,
 )
-from furrow.sources.files import materialize
+from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import across_families, read_all_messages, read_known_sensors, read_messages
 
 OFFSETS_PER_BLOCK = 1 << 18
@@ -49,11 +49,11 @@ def sensor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def judged(family: Family) -> DataFrame:
         plausible = reduce(and_, (measure.is_plausible() for measure in family.measures))
-        return check_messages(read_messages(spark, data_dir, family), family, known).select(
-            "sensor_id", "outcome", plausible.alias("plausible"), F.expr(f"if(outcome = '{OK}', payload, NULL) AS payload")
-        )
+        accepted_payload = F.expr(f"if(outcome = '{OK}', payload, NULL) AS payload")
+        checked = check_messages(read_messages(spark, data_dir, family), family, known)
+        return checked.select("sensor_id", "outcome", plausible.alias("plausible"), accepted_payload)
 
-    def messages_where(condition: str, name: str):
+    def messages_where(condition: str, name: str) -> Column:
         return F.expr(f"sum(if({condition}, count, 0)) AS {name}")
 
     payloads = across_families(judged).groupBy("topic", "sensor_id", "outcome", "plausible", "payload").count()
@@ -121,9 +121,11 @@ def event_time_watermark(spark: SparkSession, data_dir: str, lateness: int = 5 *
     an allowed lateness would cost before a stream is started with it.
     """
     known = read_known_sensors(spark, data_dir)
-    readings = across_families(
-        lambda family: readings_of(read_messages(spark, data_dir, family), family, known).select("batch_no", "event_time")
-    )
+
+    def arrivals(family: Family) -> DataFrame:
+        return readings_of(read_messages(spark, data_dir, family), family, known).select("batch_no", "event_time")
+
+    readings = materialize(across_families(arrivals))
     earlier = Window.partitionBy("topic").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
     watermarks = (
         readings.groupBy("topic", "batch_no")
@@ -131,7 +133,7 @@ def event_time_watermark(spark: SparkSession, data_dir: str, lateness: int = 5 *
         .select("topic", "batch_no", shifted(F.max("newest").over(earlier), -lateness).alias("watermark"))
     )
     return (
-        Lookup(materialize(watermarks), "topic", "batch_no")
+        Lookup(checkpointed(watermarks), "topic", "batch_no")
         .attach(readings)
         .groupBy("topic", "batch_no", "watermark")
         .agg(

@@ -5,7 +5,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import CLIMATE, GAS, MEASURES, TEMPERATURE
+from furrow.families import CLIMATE, GAS, MEASURE_NAMES, MEASURES, TEMPERATURE
 from furrow.functions.clock import HOUR, period_no, period_start, utc_date
 from furrow.operators.lookback import latest_within
 from furrow.operators.ranking import best_row
@@ -23,13 +23,13 @@ def zone_hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Readings are summed per sensor and hour first, so only those sums meet the registry.
     """
-    names = [measure.name for measure in MEASURES]
+    totals = [F.expr(f"{figure}({name}) AS {figure}_{name}") for name in MEASURE_NAMES for figure in ("sum", "count")]
     sensor_hours = (
         common_readings(spark, data_dir)
         .withColumns({measure.name: measure.if_plausible() for measure in MEASURES})
         .groupBy("sensor_id", period_start("event_time", HOUR).alias("window_start"))
-        .agg(*(F.expr(f"{figure}({name}) AS {figure}_{name}") for name in names for figure in ("sum", "count")))
-        .where(" OR ".join(f"count_{name} > 0" for name in names))
+        .agg(*totals)
+        .where(" OR ".join(f"count_{name} > 0" for name in MEASURE_NAMES))
     )
     return (
         zone_memberships(read_listings(spark, data_dir))
@@ -37,7 +37,7 @@ def zone_hourly_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("zone_code", "window_start")
         .agg(
             F.count("*").alias("sensors"),
-            *(F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS avg_{name}") for name in names),
+            *(F.expr(f"try_divide(sum(sum_{name}), sum(count_{name})) AS avg_{name}") for name in MEASURE_NAMES),
         )
     )
 
@@ -99,7 +99,7 @@ def zone_measure_correlations(spark: SparkSession, data_dir: str, min_hours: int
             f" if({both_move}, greatest(-1, least(1, {pearson})), NULL) AS correlation)"
         )
 
-    pairs = [pair(a, b) for a, b in combinations(sorted(measure.name for measure in MEASURES), 2)]
+    pairs = [pair(a, b) for a, b in combinations(sorted(MEASURE_NAMES), 2)]
     return (
         read_all_history(spark, data_dir)
         .where("zone_code IS NOT NULL")

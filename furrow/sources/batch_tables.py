@@ -10,6 +10,7 @@ one writer at a time.
 import posixpath
 import uuid
 from collections.abc import Callable
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,9 @@ class UpsertTable(BatchTable):
 
     def read_touched(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the partitions in which ``rows`` would fall."""
-        touched = rows.agg(F.collect_set(self.partition_by)).collect()[0][0]
+        if self.partition_by is None or self.is_new():
+            return self.read(before)
+        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read(before).where(F.col(self.partition_by).isin(touched))
 
     def upsert(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -95,11 +98,9 @@ class UpsertTable(BatchTable):
         """
         if self.has_batch(batch_id):
             return
-        if self.partition_by is None or self.is_new():
-            self.write(combine(self.read().unionByName(rows)), batch_id)
-        else:
-            with cached(rows):
-                self.write(combine(self.read_touched(rows).unionByName(rows)), batch_id)
+        read_twice = self.partition_by is not None and not self.is_new()
+        with cached(rows) if read_twice else nullcontext():
+            self.write(combine(self.read_touched(rows).unionByName(rows)), batch_id)
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it, even if that is none."""

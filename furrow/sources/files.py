@@ -46,6 +46,13 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def session_folder(self, parent: str) -> str:
+        """A new folder under ``parent`` that is removed again when the application ends."""
+        path = posixpath.join(parent, f"furrow-{uuid.uuid4().hex}")
+        self.make_folder(path)
+        self._hadoop.deleteOnExit(self._path(path))
+        return path
+
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent`` that is removed again when the block ends."""
@@ -74,12 +81,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_workspace(spark: SparkSession) -> str:
-    """An unused path in the shared folder, for the tables of one run of a job."""
-    return posixpath.join(shared_folder(spark), f"furrow-{uuid.uuid4().hex}")
+    """A new folder inside the shared one, for tables that need not outlive the application."""
+    parent = shared_folder(spark)
+    return FileSystem(spark, parent).session_folder(parent)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once, as a Parquet table in the shared folder, where it outlives any executor.
+
+    This suits large results that are read several times, since each read is pruned and vectorised.
+    """
+    path = table_path(new_workspace(rows.sparkSession), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but by a reliable checkpoint, which costs less per call and more per row."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

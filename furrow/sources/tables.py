@@ -1,13 +1,12 @@
 """The Parquet tables of a data folder. Schemas are declared, so opening one starts no job."""
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from furrow.families import FAMILIES, Family
-from furrow.operators.joins import Lookup
+from furrow.functions.clock import utc_date
+from furrow.operators.joins import Lookup, union_by_name
 from furrow.sources.files import table_path
 
 ENVELOPE_SCHEMA = (
@@ -66,6 +65,11 @@ def read_known_sensors(spark: SparkSession, data_dir: str) -> Lookup:
     return Lookup(spark.read.schema("wire_id string, sensor_id string").parquet(path), "wire_id")
 
 
+def with_event_date(readings: DataFrame) -> DataFrame:
+    """Add ``event_date``, the UTC date by which stored readings are laid out."""
+    return readings.withColumn("event_date", utc_date("event_time"))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table and return it as read back. An existing ``path`` is an error, never replaced."""
     rows.write.parquet(path, partitionBy=partition_by)
@@ -74,5 +78,4 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
 
 def across_families(rows_of: Callable[[Family], DataFrame]) -> DataFrame:
     """Every family's rows under a leading ``topic`` column; columns that a family lacks are null."""
-    parts = [rows_of(family).select(F.lit(family.topic).alias("topic"), "*") for family in FAMILIES]
-    return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)
+    return union_by_name(rows_of(family).selectExpr(f"'{family.topic}' AS topic", "*") for family in FAMILIES)

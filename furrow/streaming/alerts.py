@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, CO2, GAS
 from furrow.functions.clock import HOUR
-from furrow.operators.joins import salted_join
+from furrow.operators.joins import salted_join, union_by_name
 from furrow.operators.series import with_previous
 from furrow.operators.validation import readings_of
 from furrow.sources.batch_tables import AppendTable, UpsertTable
@@ -35,9 +35,11 @@ def start_silence_alerts(
     state = UpsertTable(readings.sparkSession, table_path(base, "silence_state"), schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        before = state.read(before=batch_id).selectExpr("sensor_id", "last_seen AS event_time", "last_seen AS seen_before")
-        sensors = batch.unionByName(before, allowMissingColumns=True).groupBy("sensor_id").agg(
-            F.expr("max(event_time) AS last_seen"), F.expr("max(seen_before) AS seen_before"), F.expr("max(batch_no) AS batch_no")
+        before = state.read(before=batch_id).selectExpr("sensor_id", "last_seen AS seen_before")
+        sensors = union_by_name([batch, before]).groupBy("sensor_id").agg(
+            F.expr("greatest(max(event_time), max(seen_before)) AS last_seen"),
+            F.expr("max(seen_before) AS seen_before"),
+            F.expr("max(batch_no) AS batch_no"),
         )
         state.write(sensors, batch_id)
 
@@ -81,7 +83,9 @@ def start_co2_alarms(
     verdict = f"CASE WHEN co2 > {raise_above} THEN 'raised' WHEN co2 < {clear_below} THEN 'cleared' END"
 
     def changes(batch: DataFrame, before: DataFrame) -> DataFrame:
-        points = batch.groupBy("sensor_id", "event_time").agg(F.expr("max(co2) AS co2"), F.expr("max(batch_no) AS batch_no"))
+        points = batch.groupBy("sensor_id", "event_time").agg(
+            F.expr("max(co2) AS co2"), F.expr("max(batch_no) AS batch_no")
+        )
         decisive = (
             salted_join(points, before.drop("changed_at"), ["sensor_id"], "left")
             .withColumn("alarm", F.expr(verdict))

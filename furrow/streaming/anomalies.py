@@ -28,20 +28,24 @@ def fit_climate_models(history: DataFrame) -> DataFrame:
             F.expr("avg(humidity) AS humidity_mean"),
             F.expr("stddev_samp(temperature) AS temperature_stddev"),
             F.expr("stddev_samp(humidity) AS humidity_stddev"),
-            F.expr("try_divide(covar_samp(temperature, humidity), stddev_samp(temperature) * stddev_samp(humidity)) AS r"),
+            F.expr("covar_samp(temperature, humidity) AS covariance"),
             F.expr("min(temperature) < max(temperature) AND min(humidity) < max(humidity) AS both_vary"),
         )
+        .withColumn("r", F.expr("try_divide(covariance, temperature_stddev * humidity_stddev)"))
         .where(f"training_rows >= {MIN_TRAINING_ROWS} AND both_vary AND abs(r) < {MAX_CORRELATION}")
-        .drop("both_vary")
+        .drop("covariance", "both_vary")
     )
 
 
 def score_readings(readings: DataFrame, models: DataFrame, threshold: float = 16.0) -> DataFrame:
-    """Add ``score``, the squared Mahalanobis distance, and ``anomalous``; null without a model or a usable pair."""
+    """Add ``score``, the squared Mahalanobis distance, and ``anomalous``.
+
+    Both are null for a sensor without a model and for a pair that is not plausible.
+    """
     x = "((temperature - temperature_mean) / temperature_stddev)"
     y = "((humidity - humidity_mean) / humidity_stddev)"
-    score = F.expr(f"({x} * {x} - 2 * r * {x} * {y} + {y} * {y}) / (1 - r * r)")
-    scored = Lookup(models, "sensor_id").attach(readings).select(*readings.columns, F.when(_usable_pair(), score).alias("score"))
+    score = F.when(_usable_pair(), F.expr(f"({x} * {x} - 2 * r * {x} * {y} + {y} * {y}) / (1 - r * r)"))
+    scored = Lookup(models, "sensor_id").attach(readings).select(*readings.columns, score.alias("score"))
     return scored.withColumn("anomalous", F.col("score") > threshold)
 
 

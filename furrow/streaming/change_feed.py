@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import GAS
-from furrow.functions.clock import utc_date
 from furrow.operators.validation import readings_of
 from furrow.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
 from furrow.sources.replay import replay
-from furrow.sources.tables import read_history, read_known_sensors
+from furrow.sources.tables import read_history, read_known_sensors, with_event_date
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 _KEY = ["sensor_id", "event_time", "event_date"]
@@ -36,7 +35,7 @@ def start_change_feed(
     """
     values, feed = co2_values_table(readings.sparkSession, base), co2_changes_table(readings.sparkSession, base)
     if values.is_new():
-        values.write(_dated(history).groupBy(_KEY).agg(F.max("co2").alias("co2")), INITIAL_BATCH)
+        values.write(with_event_date(history).groupBy(_KEY).agg(F.max("co2").alias("co2")), INITIAL_BATCH)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -52,11 +51,11 @@ def start_change_feed(
                 "new_co2",
             )
             feed.write(changes, batch_id)
-        logged = _dated(feed.read_batch(batch_id)).selectExpr(*_KEY, "new_co2")
+        logged = with_event_date(feed.read_batch(batch_id)).selectExpr(*_KEY, "new_co2")
         applied = stored.unionByName(logged, allowMissingColumns=True).groupBy(_KEY)
         values.write(applied.agg(F.expr("coalesce(max(new_co2), max(co2)) AS co2")), batch_id)
 
-    return for_each_batch(_dated(readings).select(*_KEY, "co2", "batch_no"), feed.checkpoint, update, trigger)
+    return for_each_batch(with_event_date(readings).select(*_KEY, "co2", "batch_no"), feed.checkpoint, update, trigger)
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +65,3 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         readings = readings_of(topic.stream(), GAS, read_known_sensors(spark, data_dir))
         await_all([start_change_feed(readings, read_history(spark, data_dir, GAS), base)])
     return co2_changes_table(spark, base).read()
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("event_date", utc_date("event_time"))

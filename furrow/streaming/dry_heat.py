@@ -5,19 +5,19 @@ both in the state store for good, and would emit every matching pair. Here both
 are landed by date, and each batch works out the dates it affects once more.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, DRY_BELOW, SOIL, SOIL_MOISTURE, TEMPERATURE
-from furrow.functions.clock import MINUTE, shifted, utc_date
-from furrow.operators.joins import Lookup
+from furrow.functions.clock import MINUTE, period_no, shifted, utc_date
+from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.lookback import with_trailing
 from furrow.operators.zones import home_zones
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import MESSAGE_KEY
+from furrow.sources.tables import MESSAGE_KEY, with_event_date
 from furrow.sources.topics import Archive
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
@@ -36,14 +36,13 @@ def dry_heat_table(spark: SparkSession, base: str) -> UpsertTable:
 
 def with_recent_heat(dry: DataFrame, air: DataFrame) -> DataFrame:
     """Add ``air_readings`` and ``max_temperature`` over the zone's air readings of the last ``LOOKBACK``."""
-
-    def heat(instant: Column) -> dict[str, Column]:
-        return {"readings": F.sum(instant["readings"]), "hottest": F.max(instant["hottest"])}
-
     instant_key = ["zone_code", "event_time"]
+    # Soil is seldom dry, so most air readings can be dropped before anything is sorted.
+    period = period_no("event_time", LOOKBACK)
+    needed = dry.select("zone_code", F.explode(F.array(period - 1, period)).alias("period")).distinct()
+    relevant = air.withColumn("period", period).join(needed, ["zone_code", "period"], "left_semi")
     instants = (
-        air.select(*instant_key, "temperature")
-        .unionByName(dry.select(instant_key), allowMissingColumns=True)
+        union_by_name([relevant.select(*instant_key, "temperature"), dry.select(instant_key)])
         .where("zone_code IS NOT NULL")
         .groupBy(instant_key)
         .agg(
@@ -52,10 +51,12 @@ def with_recent_heat(dry: DataFrame, air: DataFrame) -> DataFrame:
             F.expr("bool_or(temperature IS NULL) AS asked"),
         )
     )
-    answers = with_trailing(instants, "zone_code", LOOKBACK, heat, include_own=True).where("asked").selectExpr(
+    summary = {"readings": (F.sum, "readings"), "hottest": (F.max, "hottest")}
+    covered = with_trailing(instants, "zone_code", LOOKBACK, summary, include_own=True)
+    answers = covered.where("asked").selectExpr(
         *instant_key,
-        "aggregate(`trailing`, 0L, (total, part) -> total + coalesce(part.readings, 0)) AS air_readings",
-        "array_max(`trailing`.hottest) AS max_temperature",
+        "aggregate(parts, 0L, (total, part) -> total + coalesce(part.readings, 0)) AS air_readings",
+        "array_max(parts.hottest) AS max_temperature",
     )
     return dry.join(answers, instant_key, "left").fillna({"air_readings": 0})
 
@@ -70,9 +71,10 @@ def start_dry_heat_join(
     landed = AppendTable(spark, table_path(base, "dry_soil_and_air"), landed_schema, "event_date")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        landed.write(zones.attach(batch).withColumn("event_date", utc_date("event_time")), batch_id)
-        reached = landed.read_batch(batch_id).select(F.explode(F.array("event_time", shifted("event_time", LOOKBACK))))
-        dates = reached.agg(F.collect_set(utc_date("col"))).first()[0]
+        landed.write(with_event_date(zones.attach(batch)), batch_id)
+        newest = landed.read_batch(batch_id).groupBy("event_date").agg(F.max("event_time").alias("time"))
+        reached = newest.withColumn("time", shifted("time", LOOKBACK)).select("event_date", utc_date("time"))
+        dates = list({date for row in reached.collect() for date in row})
         affected, day_after = F.col("event_date").isin(dates), F.date_add("event_date", 1).isin(dates)
         rows = landed.read()
         dry = rows.where(affected & F.isnotnull("soil_moisture")).drop("temperature")

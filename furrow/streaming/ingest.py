@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, FAMILIES, GAS, SOIL, Family
-from furrow.functions.clock import utc_date
-from furrow.operators.joins import Lookup
+from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.ranking import best_row
-from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted, check_messages
+from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted, check_messages, readings_of
 from furrow.operators.zones import listing_order, zone_lookup
 from furrow.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import across_families, read_history, read_known_sensors, stored_schema
+from furrow.sources.tables import across_families, read_history, read_known_sensors, stored_schema, with_event_date
 from furrow.sources.topics import EARLIEST, Archive, Source
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_table
 
@@ -31,9 +30,10 @@ class FamilyTables:
     def __init__(self, spark: SparkSession, family: Family, base: str):
         self.spark = spark
         self.family = family
-        self.raw_path = table_path(base, family.raw_table)
         self._schema = f"{stored_schema(family)}, event_date date"
-        self.merged = UpsertTable(spark, table_path(base, family.merge_table), f"batch_no int, {self._schema}", "event_date")
+        self.raw_path = table_path(base, family.raw_table)
+        merged_schema = f"batch_no int, {self._schema}"
+        self.merged = UpsertTable(spark, table_path(base, family.merge_table), merged_schema, "event_date")
         self.outcomes = AppendTable(spark, table_path(base, f"{family.topic}_outcomes"), "outcome string, count bigint")
 
     def start_raw(
@@ -45,8 +45,8 @@ class FamilyTables:
         table_format: str = "parquet",
     ) -> StreamingQuery:
         """Append every accepted reading, once per listing of its sensor."""
-        checked = check_messages(messages, self.family, known)
-        return to_table(self._enriched(checked, zones), self.raw_path, trigger, "event_date", table_format)
+        readings = readings_of(messages, self.family, known).select(self.family.reading_columns)
+        return to_table(with_event_date(zones.attach(readings)), self.raw_path, trigger, "event_date", table_format)
 
     def read_raw(self, table_format: str = "parquet") -> DataFrame:
         return self.spark.read.load(self.raw_path, table_format, self._schema if table_format == "parquet" else None)
@@ -54,29 +54,28 @@ class FamilyTables:
     def create_merged(self, history: DataFrame) -> None:
         """Start the merge table from earlier readings, unless it already exists."""
         if self.merged.is_new():
-            rows = history.withColumns({"batch_no": F.expr("int(NULL)"), "event_date": utc_date("event_time")})
+            rows = with_event_date(history).withColumn("batch_no", F.expr("int(NULL)"))
             self.merged.write(self._winners(rows), INITIAL_BATCH)
 
     def start_merge(
         self, messages: DataFrame, known: Lookup, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP
     ) -> StreamingQuery:
         """Upsert every micro-batch on sensor and time, and log how many messages had each outcome."""
+        columns = ["batch_no", *self.family.reading_columns]
 
         def merge(checked: DataFrame, batch_id: int) -> None:
             with cached(checked):
                 self.outcomes.write(checked.groupBy("outcome").count(), batch_id)
-                self.merged.upsert(self._enriched(checked, zones, "batch_no"), batch_id, self._winners)
+                readings = with_event_date(accepted(checked).select(columns))
+                candidates = self.merged.read_touched(readings).unionByName(zones.attach(readings))
+                self.merged.write(self._winners(candidates), batch_id)
 
-        stream = check_messages(messages, self.family, known).select("batch_no", "outcome", *self.family.reading_columns)
+        stream = check_messages(messages, self.family, known).select("outcome", *columns)
         return for_each_batch(stream, self.merged.checkpoint, merge, trigger)
 
     def read_merged(self) -> DataFrame:
         return self.merged.read().drop("batch_no")
 
-    def _enriched(self, checked: DataFrame, zones: Lookup, *kept: str) -> DataFrame:
-        readings = accepted(checked).select(*self.family.reading_columns, *kept)
-        return zones.attach(readings).withColumn("event_date", utc_date("event_time"))
-
     def _winners(self, rows: DataFrame) -> DataFrame:
         """The latest delivery wins, then the greatest measures, then the first listing.
 
@@ -84,7 +83,7 @@ class FamilyTables:
         stream is cut. History has none and ranks lowest.
         """
         order = [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()]
-        return best_row(rows, ["sensor_id", "event_time"], order)
+        return best_row(rows, ["event_time", "sensor_id"], order)
 
 
 def run_ingest(
@@ -114,7 +113,7 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
         tables = FamilyTables(spark, family, base)
         raw = tables.read_raw().selectExpr("event_time AS raw_time")
         merged = tables.read_merged().selectExpr("true AS merged")
-        return tables.outcomes.read().unionByName(raw, True).unionByName(merged, True).selectExpr(
+        return union_by_name([tables.outcomes.read(), raw, merged]).selectExpr(
             "coalesce(sum(count), 0) AS messages",
             f"coalesce(sum(count) FILTER (WHERE outcome = '{UNKNOWN_SENSOR}'), 0) AS unknown_sensor",
             f"coalesce(sum(count) FILTER (WHERE outcome = '{OK}'), 0) AS accepted",

@@ -2,13 +2,13 @@
 
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, CO2, FAMILIES, GAS, MEASURE_NAMES
+from furrow.operators.joins import union_by_name
 from furrow.operators.validation import readings_of
 from furrow.operators.windows import LATENESS, WINDOW_LENGTH, window_means
 from furrow.sources.batch_tables import AppendTable
@@ -76,7 +76,8 @@ def start_co2_console(
     hours = (
         plausible.groupBy(F.window("event_time", WINDOW_LENGTH))
         .agg(F.count("*").alias("readings"), F.sum("co2").alias("total"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "readings", "total / readings AS avg_co2")
+        .withColumn("avg_co2", F.expr("total / readings"))
+        .selectExpr("window.start AS window_start", "window.end AS window_end", "readings", "avg_co2")
     )
     return to_console(hours, checkpoint, output_mode, trigger)
 
@@ -102,7 +103,7 @@ def stream_metric_agg(
 
     with ExitStack() as open_topics:
         await_all(queries(open_topics))
-    return reduce(DataFrame.union, (spark.read.schema(_CLOSED_SCHEMA).parquet(table) for table in tables.values()))
+    return union_by_name(spark.read.schema(_CLOSED_SCHEMA).parquet(table) for table in tables.values())
 
 
 def stream_metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:

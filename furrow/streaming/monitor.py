@@ -11,7 +11,7 @@ from furrow.operators.windows import LATENESS, window_means
 from furrow.operators.zones import zone_lookup
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.console import preview
-from furrow.sources.files import cached, materialize, new_workspace, table_path
+from furrow.sources.files import cached, checkpointed, new_workspace, table_path
 from furrow.sources.registry import listings_of, read_documents
 from furrow.sources.replay import replay
 from furrow.sources.tables import read_known_sensors, registry_path
@@ -46,7 +46,7 @@ def run_monitor(
     also stored under ``base``.
     """
     spark = source.spark
-    listings = materialize(listings_of(read_documents(spark, registry)))
+    listings = checkpointed(listings_of(read_documents(spark, registry)))
     preview("Zone registry", listings)
     zones = zone_lookup(listings)
     averages, unknown_counts = batch_averages_table(spark, base), unknown_counts_table(spark, base)
@@ -55,7 +55,8 @@ def run_monitor(
         with cached(checked):
             readings = accepted(checked).drop("outcome")
             enriched = zones.attach(readings)
-            averages.write(window_means(enriched, ["temperature"], ["batch_no", "sensor_id"]).drop("readings"), batch_id)
+            means = window_means(enriched, ["temperature"], keys=["batch_no", "sensor_id"])
+            averages.write(means.drop("readings"), batch_id)
             preview(f"Batch {batch_id}, readings", readings)
             preview(f"Batch {batch_id}, with zones", enriched)
             preview(f"Batch {batch_id}, hourly means", averages.read_batch(batch_id))

@@ -5,6 +5,8 @@ their state in the result table itself. Each summary is mergeable: a batch is re
 to partial figures, which are folded into the dates that they touch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -116,21 +118,23 @@ def latest_table(spark: SparkSession, base: str) -> UpsertTable:
     return UpsertTable(spark, table_path(base, "latest_readings"), schema)
 
 
-def start_latest_readings(source: Source, known: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_latest_readings(
+    source: Source, known: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Keep every sensor's newest reading per topic in ``latest_table``; a late message cannot set it back."""
     table = latest_table(source.spark, base)
-    newest_first = ["event_time", "record_time", *MESSAGE_KEY, *MEASURE_NAMES]
+    by_recency = ["event_time", "record_time", *MESSAGE_KEY, *MEASURE_NAMES]
 
     def combine(rows: DataFrame) -> DataFrame:
         return (
             rows.groupBy("topic", "sensor_id")
-            .agg(F.max(F.struct(*newest_first)).alias("newest"), F.sum("readings").alias("readings"))
+            .agg(F.max(F.struct(*by_recency)).alias("newest"), F.sum("readings").alias("readings"))
             .select("topic", "sensor_id", "newest.*", "readings")
         )
 
     stream = across_families(lambda family: readings_of(source.subscribe(family.topic), family, known))
-    stream = stream.selectExpr("topic", "sensor_id", *newest_first, "1L AS readings")
-    return for_each_batch(stream, table.checkpoint, lambda batch, batch_id: table.upsert(batch, batch_id, combine), trigger)
+    stream = stream.selectExpr("topic", "sensor_id", *by_recency, "1L AS readings")
+    return for_each_batch(stream, table.checkpoint, partial(table.upsert, combine=combine), trigger)
 
 
 def incremental_hourly_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -36,7 +36,9 @@ def start_unknown_activity(
     def combine(activity: DataFrame) -> DataFrame:
         slots = activity.groupBy("sent_id", "record_date", period_no("first_time", SESSION_PAUSE).alias("slot"))
         return slots.agg(
-            F.expr("min(first_time) AS first_time"), F.expr("max(last_time) AS last_time"), F.expr("sum(messages) AS messages")
+            F.expr("min(first_time) AS first_time"),
+            F.expr("max(last_time) AS last_time"),
+            F.expr("sum(messages) AS messages"),
         ).drop("slot")
 
     stream = (
@@ -116,7 +118,9 @@ def stream_unknown_sender_sessions(spark: SparkSession, data_dir: str, base: str
     return sessions_of(activity_table(spark, base).read())
 
 
-def stream_heavy_senders(spark: SparkSession, data_dir: str, share: float = 0.005, base: str | None = None) -> DataFrame:
+def stream_heavy_senders(
+    spark: SparkSession, data_dir: str, share: float = 0.005, base: str | None = None
+) -> DataFrame:
     """The ids that flood the temperature topic, found without a counter for every id."""
     if share * COUNTERS <= 1:
         raise ValueError(f"{COUNTERS} counters can only find shares above {1 / COUNTERS}")

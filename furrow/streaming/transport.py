@@ -43,7 +43,9 @@ def publish(readings: DataFrame, broker: Broker, base: str, batch_id: int | None
     return counts
 
 
-def start_publisher(readings: DataFrame, broker: Broker, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+def start_publisher(
+    readings: DataFrame, broker: Broker, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
     """Publish a stream of typed readings, one delivery per micro-batch."""
     checkpoint = failures_table(readings.sparkSession, base).checkpoint
     return for_each_batch(readings, checkpoint, lambda batch, batch_id: publish(batch, broker, base, batch_id), trigger)
