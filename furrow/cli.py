@@ -3,38 +3,47 @@
 import argparse
 import ast
 import inspect
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from furrow.catalog import all_jobs
-from furrow.operators.zones import zone_lookup
+from furrow.functions.clock import DAY, HOUR, MINUTE, SECOND
+from furrow.services import SERVICES, Deployment, run_services
 from furrow.session import build_session
 from furrow.sources.console import preview
-from furrow.sources.files import materialize, table_path
-from furrow.sources.registry import listings_of, read_documents
+from furrow.sources.files import table_path
 from furrow.sources.tables import read_known_sensors, read_outgoing, registry_path
 from furrow.sources.topics import EARLIEST, LATEST, Archive, FileBroker, KafkaBroker, Source
-from furrow.streaming.ingest import ingest_report, run_ingest
-from furrow.streaming.monitor import run_monitor
-from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, every
+from furrow.streaming.feeds import Feed
+from furrow.streaming.ingest import PARQUET, TABLE_FORMATS, ingest_report
+from furrow.streaming.sinks import Trigger
 from furrow.streaming.transport import publish
 
+_DURATION_UNITS = {"s": SECOND, "min": MINUTE, "h": HOUR, "d": DAY}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(argv)
-    if options.command == "jobs":
-        for name, job in sorted(all_jobs().items()):
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+    if options.command == "list":
+        _describe("Jobs, for 'run'", dict(sorted(all_jobs().items())))
+        _describe("Services, for 'stream'", SERVICES)
         return
     if options.command == "run":
         _check_job(parser, options)
-    if getattr(options, "starting", EARLIEST) == LATEST and not (options.kafka or options.topics):
+    if options.command == "stream" and options.starting == LATEST and not (options.kafka or options.topics):
         parser.error("--starting latest needs --kafka or --topics")
     options.action(SparkSession.getActiveSession() or build_session(options.local_cores), options)
 
 
+def _describe(title: str, functions: Mapping[str, Callable]) -> None:
+    print(f"{title}:")
+    for name, function in functions.items():
+        print(f"  {name}: {inspect.getdoc(function).splitlines()[0]}")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_jobs()[options.job](spark, options.data, **dict(options.set))
     if options.out:
@@ -43,23 +52,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         preview(options.job, result)
 
 
-def _monitor(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_monitor(
-        _source(spark, options),
-        read_known_sensors(spark, options.data),
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    known = read_known_sensors(spark, options.data)
+    deployment = Deployment(
+        Feed(_source(spark, options), known, options.starting, table_path(options.base, "bookmarks")),
+        options.data,
         options.registry or registry_path(options.data),
-        options.checkpoint or table_path(options.base, "monitor_chk"),
         options.base,
-        options.starting,
-        _trigger(options),
+        Trigger(options.every),
+        options.format,
     )
-
-
-def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    listings = materialize(listings_of(read_documents(spark, options.registry or registry_path(options.data))))
-    known = read_known_sensors(spark, options.data)
-    run_ingest(_source(spark, options), known, zone_lookup(listings), options.base, options.starting, _trigger(options))
-    preview("Stored so far", ingest_report(spark, options.base))
+    run_services(options.services, deployment)
+    if "ingest" in options.services:
+        preview("Stored so far", ingest_report(spark, options.base, options.format))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -69,28 +74,32 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.kafka:
-        return KafkaBroker(spark, options.kafka)
+        return KafkaBroker(spark, options.kafka, dict(options.kafka_option))
     return FileBroker(spark, options.topics) if options.topics else Archive(spark, options.data)
 
 
-def _trigger(options: argparse.Namespace) -> Trigger:
-    return every(options.every) if options.every else UNTIL_CAUGHT_UP
-
-
 def _check_job(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     job = all_jobs().get(options.job)
     if job is None:
-        parser.error(f"there is no job {options.job!r}; the command 'jobs' lists them")
+        parser.error(f"there is no job {options.job!r}; the command 'list' shows them")
     accepted = list(inspect.signature(job).parameters)[2:]
     for name, _ in options.set:
         if name not in accepted:
             parser.error(f"{options.job} has no parameter {name!r}; it takes: {', '.join(accepted) or 'none'}")
 
 
-def _parameter(text: str) -> tuple[str, object]:
+def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+def _parameter(text: str) -> tuple[str, object]:
+    """A value is a duration such as ``90min``, which jobs take in microseconds, a Python literal, or plain text."""
+    name, value = _assignment(text)
+    if duration := re.fullmatch(rf"(\d+)({'|'.join(_DURATION_UNITS)})", value):
+        return name, int(duration[1]) * _DURATION_UNITS[duration[2]]
     try:
         return name, ast.literal_eval(value)
     except (SyntaxError, ValueError):
@@ -100,9 +109,10 @@ def _parameter(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="furrow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs that 'run' knows")
+    commands.add_parser("list", help="list the jobs and the streaming services")
+    repeatable = {"action": "append", "default": [], "metavar": "NAME=VALUE"}
 
-    def command(name: str, action, summary: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         added.add_argument("--data", required=True, metavar="FOLDER", help="the folder with the input tables")
@@ -112,22 +122,21 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job over the tables of a data folder")
     run.add_argument("job")
     run.add_argument("--out", metavar="FOLDER", help="write the result here as Parquet instead of previewing it")
-    run.add_argument(
-        "--set", type=_parameter, action="append", default=[], metavar="NAME=VALUE", help="set a parameter of the job"
-    )
+    run.add_argument("--set", type=_parameter, **repeatable, help="set a parameter, such as zones=5 or max_pause=90min")
+
+    stream = command("stream", _stream, "run streaming services side by side, resuming from their checkpoints")
+    stream.add_argument("services", nargs="+", choices=SERVICES, metavar="SERVICE", help=", ".join(SERVICES))
+    stream.add_argument("--registry", metavar="PATH", help="registry JSON files (default: the data folder's table)")
+    stream.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
+    stream.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the raw and merge tables")
 
-    monitor = command("monitor", _monitor, "watch the temperature topic's hourly means, batch by batch")
-    monitor.add_argument("--checkpoint", metavar="FOLDER", help="where to record progress (default: under --base)")
-    ingest = command("ingest", _ingest, "fill the raw and merge tables of all sensor families")
     publisher = command("publish", _publish, "publish the data folder's outgoing readings")
 
-    for each in (monitor, ingest, publisher):
-        each.add_argument("--base", required=True, metavar="FOLDER", help="where the command keeps its tables")
+    for each in (stream, publisher):
+        each.add_argument("--base", required=True, metavar="FOLDER", help="where tables and checkpoints are kept")
         transport = each.add_mutually_exclusive_group(required=each is publisher)
         transport.add_argument("--kafka", metavar="HOST:PORT", help="use these Kafka brokers")
         transport.add_argument("--topics", metavar="FOLDER", help="use the file topics in this folder")
-    for each in (monitor, ingest):
-        each.add_argument("--registry", metavar="PATH", help="registry JSON files (default: the data folder's table)")
-        each.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
-        each.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
+        each.add_argument("--kafka-option", type=_assignment, **repeatable, help="pass an option to the connector")
     return parser

@@ -78,3 +78,10 @@ FAMILIES = (CLIMATE, GAS, SOIL)
 
 # Soil with less moisture than this, in percent of volume, counts as dry.
 DRY_BELOW = 20
+
+
+def family_of(topic: str) -> Family:
+    for family in FAMILIES:
+        if family.topic == topic:
+            return family
+    raise ValueError(f"the topic must be one of {[family.topic for family in FAMILIES]}, not {topic!r}")

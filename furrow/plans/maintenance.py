@@ -4,6 +4,8 @@ Each job writes new tables under ``base`` and returns them as read back; its inp
 never changed. Without a ``base`` the tables last only as long as the application.
 """
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from furrow.operators.joins import Lookup
 from furrow.operators.ranking import best_row
 from furrow.operators.validation import readings_of
 from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
-from furrow.sources.batch_tables import INITIAL_BATCH, UpsertTable
+from furrow.sources.batch_tables import UpsertTable
 from furrow.sources.files import checkpointed, new_workspace, table_path
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import (
@@ -34,9 +36,10 @@ def backfill_stored_day(
     The table is created from the history if it does not exist. Other dates are
     neither read nor rewritten by the rebuild, and running it again changes nothing.
     """
+    date = datetime.date.fromisoformat(date).isoformat()
     path = table_path(base or new_workspace(spark), "co2_readings")
     table = UpsertTable(spark, path, f"{stored_schema(GAS)}, event_date date", "event_date")
-    table.write(with_event_date(read_history(spark, data_dir, GAS)), INITIAL_BATCH)
+    table.create(with_event_date(read_history(spark, data_dir, GAS)))
 
     readings = readings_of(read_messages(spark, data_dir, GAS), GAS, read_known_sensors(spark, data_dir))
     enriched = zone_lookup(read_listings(spark, data_dir)).attach(readings.select(GAS.reading_columns))

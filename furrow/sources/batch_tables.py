@@ -1,14 +1,12 @@
 """Parquet tables that ``foreachBatch`` can write exactly once.
 
 Spark hands a batch over again after a failure, so each write goes to a folder of its
-own, ``<table>/batch_id=<n>/attempt=<random>/``, and counts only when Spark has put
-``_SUCCESS`` there. A batch that already counts is skipped. No file is ever replaced
-or removed, so a crash at any moment leaves the previous state readable. A table has
-one writer at a time.
+own, ``<table>/batch=<id>_<random>/``, and counts only when Spark has put ``_SUCCESS``
+there. A batch that already counts is skipped. No file is ever replaced, so a crash at
+any moment leaves the previous state readable. A table has one writer at a time.
 """
 
 import posixpath
-import uuid
 from collections.abc import Callable
 from contextlib import nullcontext
 
@@ -18,7 +16,7 @@ from pyspark.sql import functions as F
 from furrow.sources.files import FileSystem, cached, checkpoint_path
 
 # The id under which a table holds the rows it starts with; a stream's batches count from 0.
-INITIAL_BATCH = -1
+_INITIAL_BATCH = -1
 
 
 class BatchTable:
@@ -29,41 +27,40 @@ class BatchTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self.checkpoint = checkpoint_path(path)
         self._files = FileSystem(spark, path)
 
-    @property
-    def checkpoint(self) -> str:
-        return checkpoint_path(self.path)
-
-    def is_new(self) -> bool:
-        return not self._folders()
-
     def has_batch(self, batch_id: int) -> bool:
-        return bool(self._files.glob(f"{self.path}/batch_id={batch_id}/*/_SUCCESS"))
+        return bool(self._folders(batch_id))
 
     def next_batch_id(self) -> int:
-        return max(self._folders(), default=INITIAL_BATCH) + 1
+        return max(self._folders(), default=_INITIAL_BATCH) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is already stored."""
-        if self.has_batch(batch_id):
-            return
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._new_attempt(batch_id), partitionBy=self.partition_by)
+        if not self._is_repeated(batch_id):
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self._new_folder(batch_id), "append", self.partition_by)
+
+    def _is_repeated(self, batch_id: int) -> bool:
+        """Only the last batch can come twice. An earlier id means new data, which must not be skipped silently."""
+        repeated = self.has_batch(batch_id)
+        if repeated and self.has_batch(batch_id + 1):
+            raise RuntimeError(f"{self.path} is already past batch {batch_id}; was its checkpoint lost or replaced?")
+        return repeated
 
-    def _new_attempt(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4()}"
+    def _new_folder(self, batch_id: int) -> str:
+        return self._files.new_folder(self.path, f"batch={batch_id}_")
 
-    def _folders(self) -> dict[int, str]:
-        """The folder of every stored batch, oldest first."""
-        folders = map(posixpath.dirname, self._files.glob(f"{self.path}/batch_id=*/*/_SUCCESS"))
-        return dict(sorted((int(folder.split("/")[-2].partition("=")[2]), folder) for folder in folders))
+    def _folders(self, batch_id: int | str = "*") -> dict[int, str]:
+        """The folder of every stored batch, or of just one, by ascending id."""
+        folders = map(posixpath.dirname, self._files.glob(f"{self.path}/batch={batch_id}_*/_SUCCESS"))
+        return dict(sorted((int(folder.rpartition("=")[2].partition("_")[0]), folder) for folder in folders))
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>"))).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).drop("batch_id", "attempt")
+        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).drop("batch")
 
 
 class AppendTable(BatchTable):
@@ -73,16 +70,28 @@ class AppendTable(BatchTable):
         return self._read(list(self._folders().values()))
 
     def read_batch(self, batch_id: int) -> DataFrame:
-        markers = self._files.glob(f"{self.path}/batch_id={batch_id}/*/_SUCCESS")
-        return self._read(sorted(map(posixpath.dirname, markers))[-1:])
+        return self._read(list(self._folders(batch_id).values()))
 
 
 class UpsertTable(BatchTable):
-    """A table in which each batch supersedes the partitions it writes, or all of an unpartitioned table."""
+    """A table in which each batch supersedes the partitions it writes, or all of an unpartitioned table.
+
+    A writer keeps as many past states as Spark keeps of its own
+    (``spark.sql.streaming.minBatchesToRetain``), which gives readers time to finish, and
+    then removes the folders that it wrote itself. Those of earlier runs always stay.
+    """
+
+    def is_new(self) -> bool:
+        return not self._folders()
+
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, unless it already exists."""
+        if self.is_new():
+            self.write(rows, _INITIAL_BATCH)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a batch."""
-        return self._read([versions[-1] for versions in self._versions(before)])
+        return self._read(self._current(self._batches(before)))
 
     def read_touched(self, rows: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the partitions in which ``rows`` would fall."""
@@ -91,36 +100,52 @@ class UpsertTable(BatchTable):
         touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
         return self.read(before).where(F.col(self.partition_by).isin(touched))
 
-    def upsert(self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        super().write(rows, batch_id)
+        oldest_kept = batch_id + 1 - int(self.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
+        if oldest_kept > 0:
+            for folder in self.superseded_folders(oldest_kept):
+                self._files.discard(folder)
+
+    def upsert(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        combine: Callable[[DataFrame], DataFrame],
+        touching: DataFrame | None = None,
+    ) -> None:
         """Fold ``rows`` in, reading and rewriting only the partitions that they touch.
 
-        ``combine`` gets stored and new rows together and returns one row per key.
+        ``combine`` gets stored and new rows together and returns one row per key. A caller
+        that already has the rows' partition values saves a pass by giving them as ``touching``.
         """
-        if self.has_batch(batch_id):
+        if self._is_repeated(batch_id):
             return
-        read_twice = self.partition_by is not None and not self.is_new()
+        read_twice = touching is None and self.partition_by is not None and not self.is_new()
         with cached(rows) if read_twice else nullcontext():
-            self.write(combine(self.read_touched(rows).unionByName(rows)), batch_id)
+            stored = self.read_touched(rows if touching is None else touching)
+            self.write(combine(stored.unionByName(rows)), batch_id)
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it, even if that is none."""
-        folder = self._new_attempt(self.next_batch_id())
+        folder = self._new_folder(self.next_batch_id())
         belonging = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
         belonging.write.parquet(f"{folder}/{self.partition_by}={value}")
         self._files.make_empty_file(f"{folder}/_SUCCESS")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that neither a reader nor a replay of the last batch needs; their owner may drop them."""
-        last = self.next_batch_id() - 1
-        return [folder for versions in self._versions(before=last) for folder in versions[:-1]]
+    def superseded_folders(self, before: int | None = None) -> list[str]:
+        """The batch folders that were already out of use before a batch, by default the last one."""
+        batches = self._batches(self.next_batch_id() - 1 if before is None else before)
+        current = self._current(batches)
+        in_use = set(map(posixpath.dirname, current) if self.partition_by else current)
+        return [folder for folder in batches if folder not in in_use]
+
+    def _batches(self, before: int | None) -> list[str]:
+        return [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
 
-    def _versions(self, before: int | None) -> list[list[str]]:
-        """For each partition its folders, oldest first."""
-        batches = [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
+    def _current(self, batches: list[str]) -> list[str]:
+        """For each partition its folder in the last of ``batches`` that has one."""
         if self.partition_by is None:
-            return [batches] if batches else []
-        versions: dict[str, list[str]] = {}
-        for batch in batches:
-            for folder in self._files.glob(f"{batch}/{self.partition_by}=*"):
-                versions.setdefault(posixpath.basename(folder), []).append(folder)
-        return list(versions.values())
+            return batches[-1:]
+        folders = (folder for batch in batches for folder in self._files.glob(f"{batch}/{self.partition_by}=*"))
+        return list({posixpath.basename(folder): folder for folder in folders}.values())

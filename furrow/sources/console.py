@@ -1,9 +1,6 @@
-"""Printing tables and streams for the person who watches a job."""
-
-from collections.abc import Mapping
+"""Printing tables for the person who watches a job."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 PREVIEW_ROWS = 20
 
@@ -12,9 +9,3 @@ def preview(title: str, rows: DataFrame) -> None:
     """Print a table's first rows without shortening any value."""
     print(f"{title}:")
     rows.show(PREVIEW_ROWS, truncate=False)
-
-
-def to_console(stream: DataFrame, checkpoint: str, output_mode: str, trigger: Mapping[str, object]) -> StreamingQuery:
-    """Print a stream's output after every trigger, untruncated. The caller waits for the query."""
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
-    return writer.start(format="console", checkpointLocation=checkpoint, truncate=False, numRows=PREVIEW_ROWS)

@@ -21,11 +21,15 @@ def checkpoint_path(table: str) -> str:
 
 
 class FileSystem:
-    """The few Hadoop file operations that Spark's readers and writers do not offer."""
+    """The few Hadoop file operations that Spark's readers and writers do not offer.
+
+    An instance can remove only the folders that it made itself with ``new_folder``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_folders: set[str] = set()
 
     def glob(self, pattern: str) -> list[str]:
         return [found.getPath().toString() for found in self._hadoop.globStatus(self._path(pattern)) or []]
@@ -46,22 +50,33 @@ class FileSystem:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def new_folder(self, parent: str, prefix: str) -> str:
+        """Make a folder under ``parent`` whose name is ``prefix`` and a random ending."""
+        folder = self._hadoop.makeQualified(self._path(parent, prefix + uuid.uuid4().hex)).toString()
+        self.make_folder(folder)
+        self._own_folders.add(folder)
+        return folder
+
+    def discard(self, folder: str) -> None:
+        """Remove a folder that came from this instance's ``new_folder``. Any other path is left alone."""
+        if folder in self._own_folders:
+            self._own_folders.remove(folder)
+            self._hadoop.delete(self._path(folder), True)
+
     def session_folder(self, parent: str) -> str:
         """A new folder under ``parent`` that is removed again when the application ends."""
-        path = posixpath.join(parent, f"furrow-{uuid.uuid4().hex}")
-        self.make_folder(path)
-        self._hadoop.deleteOnExit(self._path(path))
-        return path
+        folder = self.new_folder(parent, "furrow-")
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
 
     @contextmanager
     def temporary_folder(self, parent: str) -> Iterator[str]:
         """A new folder under ``parent`` that is removed again when the block ends."""
-        path = posixpath.join(parent, f"scratch-{uuid.uuid4().hex}")
-        self.make_folder(path)
+        folder = self.new_folder(parent, "scratch-")
         try:
-            yield path
+            yield folder
         finally:
-            self._hadoop.delete(self._path(path), True)
+            self.discard(folder)
 
 
 def shared_folder(spark: SparkSession) -> str:

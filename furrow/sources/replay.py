@@ -17,7 +17,8 @@ from furrow.sources.tables import read_messages
 from furrow.sources.topics import FileBroker
 
 # Small row groups let many tasks share a delivery that was written as a few large files.
-_ROW_GROUP_BYTES = 4 << 20
+# Offsets, payloads and times hardly repeat, so building dictionaries of them is wasted work.
+_WRITE_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary": False}
 
 
 class Replay:
@@ -34,9 +35,7 @@ class Replay:
         self.topic = topic
         self._files = FileSystem(spark, folder)
         self._waiting = FileBroker(spark, table_path(folder, "waiting"))
-        messages.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(
-            table_path(self._waiting.root, topic), partitionBy="batch_no"
-        )
+        messages.write.options(**_WRITE_OPTIONS).parquet(table_path(self._waiting.root, topic), partitionBy="batch_no")
         self._pending = {
             batch_no: self._files.glob(self._waiting.delivery_path(topic, batch_no) + "/part-*")
             for batch_no in self._waiting.deliveries(topic)
@@ -59,9 +58,6 @@ class Replay:
                 self._files.set_modified(path, self._stamp)
             self._files.rename(folder, self.broker.delivery_path(self.topic, batch_no))
 
-    def stream(self) -> DataFrame:
-        return self.broker.subscribe(self.topic)
-
 
 @contextmanager
 def replay(spark: SparkSession, data_dir: str, family: Family, below: float = math.inf) -> Iterator[Replay]:

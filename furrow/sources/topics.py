@@ -6,16 +6,14 @@ it null.
 """
 
 import posixpath
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import Family
-from furrow.operators.validation import readings_of
 from furrow.sources.files import FileSystem, table_path
-from furrow.sources.tables import ENVELOPE_SCHEMA, messages_name, read_known_sensors
+from furrow.sources.tables import ENVELOPE_SCHEMA, messages_name
 
 EARLIEST = "earliest"
 LATEST = "latest"
@@ -29,17 +27,13 @@ class Archive:
     data_dir: str
     files_per_batch: int | None = None
 
-    def subscribe(self, topic: str, starting: str = EARLIEST, checkpoint: str | None = None) -> DataFrame:
+    def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         if starting != EARLIEST:
             raise ValueError("an archive can only be read from its earliest record")
         # As a pattern, the name matches a table that is a single file as well as a folder.
         pattern = table_path(self.data_dir, "{" + messages_name(topic) + "}")
         return _file_stream(self.spark, pattern, self.files_per_batch)
 
-    def readings(self, family: Family) -> DataFrame:
-        """A family's accepted messages, judged by the data folder's own list of sensors."""
-        return readings_of(self.subscribe(family.topic), family, read_known_sensors(self.spark, self.data_dir))
-
 
 @dataclass(frozen=True)
 class FileBroker:
@@ -49,20 +43,19 @@ class FileBroker:
     root: str
     files_per_batch: int | None = None
 
-    def subscribe(self, topic: str, starting: str = EARLIEST, checkpoint: str | None = None) -> DataFrame:
+    def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         """Stream a topic from its first delivery, or from those that arrive after subscribing.
 
-        With ``checkpoint``, "latest" means the first subscription, so that a restart
-        does not skip what arrived while the consumer was down. The backlog is pruned
-        by folder and never read.
+        With a ``bookmarks`` folder, "latest" means the first subscription, so that a
+        restart does not skip what arrived while the consumer was down. The backlog is
+        pruned by folder and never read.
         """
         if starting not in (EARLIEST, LATEST):
             raise ValueError(f"unknown starting position: {starting!r}")
         folder = table_path(self.root, topic)
         FileSystem(self.spark, folder).make_folder(folder)
-        stream = _file_stream(self.spark, folder, self.files_per_batch)
-        backlog_end = self._backlog_end(topic, checkpoint) if starting == LATEST else None
-        return stream if backlog_end is None else stream.where(F.col("batch_no") > backlog_end)
+        backlog_end = self._backlog_end(topic, bookmarks) if starting == LATEST else None
+        return _file_stream(self.spark, folder, self.files_per_batch, after=backlog_end)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that a topic holds, as a table."""
@@ -93,12 +86,12 @@ class FileBroker:
         folders = FileSystem(self.spark, self.root).glob(self.delivery_path(topic, "*"))
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
-    def _backlog_end(self, topic: str, checkpoint: str | None) -> int | None:
+    def _backlog_end(self, topic: str, bookmarks: str | None) -> int | None:
         newest = max(self.deliveries(topic), default=None)
-        if checkpoint is None:
+        if bookmarks is None:
             return newest
-        files = FileSystem(self.spark, checkpoint)
-        marker = posixpath.join(checkpoint, "subscriptions", topic, "after=")
+        files = FileSystem(self.spark, bookmarks)
+        marker = posixpath.join(bookmarks, topic, "after=")
         for found in files.glob(marker + "*"):
             remembered = found.rpartition("=")[2]
             return int(remembered) if remembered else None
@@ -108,20 +101,34 @@ class FileBroker:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """Topics in Kafka. The session needs Spark's ``spark-sql-kafka`` package."""
+    """Topics in Kafka. The session needs Spark's ``spark-sql-kafka`` package.
+
+    ``options`` go to the connector as they are, such as ``maxOffsetsPerTrigger`` or security settings.
+    """
 
     spark: SparkSession
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
-    def subscribe(self, topic: str, starting: str = EARLIEST, checkpoint: str | None = None) -> DataFrame:
+    def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         """Stream a topic; the connector keeps the starting offsets in the query's own checkpoint."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": topic, "startingOffsets": starting}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self.subscription(topic, starting))
+        return from_kafka_records(reader.load())
+
+    def subscription(self, topic: str, starting: str) -> dict[str, str]:
+        """The reader's options. ``minPartitions`` shares the partition of a busy sensor among many tasks."""
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": topic,
+            "startingOffsets": starting,
+            "minPartitions": self.spark.conf.get("spark.sql.shuffle.partitions"),
+            **self.options,
+        }
 
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> None:
         """Send rows of ``topic, msg_key, payload``, at least once each."""
         records = to_kafka_records(messages.where(F.col("topic").isin(*topics)))
-        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        records.write.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options).save()
 
 
 Broker = FileBroker | KafkaBroker
@@ -143,6 +150,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("topic", "msg_key AS key", "payload AS value")
 
 
-def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None, after: int | None = None) -> DataFrame:
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(ENVELOPE_SCHEMA).options(**limit).parquet(path)
+    stream = spark.readStream.schema(ENVELOPE_SCHEMA).options(**limit).parquet(path)
+    if after is not None:
+        stream = stream.where(f"batch_no > {after}")
+    # Knowing that it is never null, Spark leaves the fallback to the batch id out and reuses its generated code.
+    return stream.fillna({"batch_no": 0})

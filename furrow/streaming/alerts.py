@@ -13,11 +13,9 @@ from furrow.families import CLIMATE, CO2, GAS
 from furrow.functions.clock import HOUR
 from furrow.operators.joins import salted_join, union_by_name
 from furrow.operators.series import with_previous
-from furrow.operators.validation import readings_of
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
-from furrow.sources.replay import replay
-from furrow.sources.tables import read_known_sensors
+from furrow.streaming.feeds import replayed
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 
@@ -117,15 +115,14 @@ def start_co2_alarms(
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every ``silent`` and ``recovered`` alert of the thermometers."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, CLIMATE) as topic:
-        readings = readings_of(topic.stream(), CLIMATE, read_known_sensors(spark, data_dir))
-        await_all([start_silence_alerts(readings, base)])
+    with replayed(spark, data_dir, CLIMATE) as feed:
+        await_all([start_silence_alerts(feed.readings(CLIMATE), base)])
     return silence_alerts_table(spark, base).read()
 
 
 def stream_co2_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every ``raised`` and ``cleared`` ventilation alarm."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, GAS) as topic:
-        await_all([start_co2_alarms(readings_of(topic.stream(), GAS, read_known_sensors(spark, data_dir)), base)])
+    with replayed(spark, data_dir, GAS) as feed:
+        await_all([start_co2_alarms(feed.readings(GAS), base)])
     return co2_alarms_table(spark, base).read()

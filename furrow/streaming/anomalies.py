@@ -2,20 +2,24 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, HUMIDITY, TEMPERATURE
 from furrow.functions.clock import midnight
 from furrow.operators.joins import Lookup
+from furrow.sources.batch_tables import UpsertTable
 from furrow.sources.files import new_workspace, table_path
-from furrow.sources.tables import MESSAGE_KEY, read_history, write_table
-from furrow.sources.topics import Archive
-from furrow.streaming.sinks import drain_to_table
+from furrow.sources.tables import MESSAGE_KEY, read_history
+from furrow.streaming.feeds import archived
+from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, to_table
 
 MIN_TRAINING_ROWS = 30
 
 # Beyond this the two measures lie on a line, and any reading off that line would score absurdly high.
 MAX_CORRELATION = 0.9999
 
+_SCORES = "climate_scores"
+
 
 def fit_climate_models(history: DataFrame) -> DataFrame:
     """A bivariate normal per sensor: both means, both deviations and the correlation ``r``."""
@@ -49,15 +53,40 @@ def score_readings(readings: DataFrame, models: DataFrame, threshold: float = 16
     return scored.withColumn("anomalous", F.col("score") > threshold)
 
 
-def stream_climate_anomalies(spark: SparkSession, data_dir: str, train_before: str = "2025-04-11") -> DataFrame:
+def climate_models_table(spark: SparkSession, base: str) -> UpsertTable:
+    schema = (
+        "sensor_id string, training_rows bigint, temperature_mean double, humidity_mean double,"
+        " temperature_stddev double, humidity_stddev double, r double"
+    )
+    return UpsertTable(spark, table_path(base, "climate_models"), schema)
+
+
+def read_climate_scores(spark: SparkSession, base: str) -> DataFrame:
+    schema = (
+        "msg_partition bigint, msg_offset bigint, sensor_id string, event_time timestamp,"
+        " score double, anomalous boolean"
+    )
+    return spark.read.schema(schema).parquet(table_path(base, _SCORES))
+
+
+def start_climate_scoring(
+    readings: DataFrame, history: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Store a score for every reading. The models are fitted on the first start and kept across restarts."""
+    models = climate_models_table(readings.sparkSession, base)
+    models.create(fit_climate_models(history))
+    scored = score_readings(readings.select(*MESSAGE_KEY, *CLIMATE.reading_columns), models.read())
+    return to_table(scored.drop(*CLIMATE.measure_names), table_path(base, _SCORES), trigger)
+
+
+def stream_climate_anomalies(
+    spark: SparkSession, data_dir: str, train_before: str = "2025-04-11", base: str | None = None
+) -> DataFrame:
     """Fit and store the models from the history, then score every reading of the temperature stream with them."""
-    base = new_workspace(spark)
+    base = base or new_workspace(spark)
     history = read_history(spark, data_dir, CLIMATE).where(F.col("event_time") < midnight(train_before))
-    models = write_table(fit_climate_models(history), table_path(base, "climate_models"))
-    scored = score_readings(Archive(spark, data_dir).readings(CLIMATE), models)
-    return drain_to_table(
-        scored.select(*MESSAGE_KEY, "sensor_id", "event_time", "score", "anomalous"), table_path(base, "climate_scores")
-    )
+    await_all([start_climate_scoring(archived(spark, data_dir).readings(CLIMATE), history, base)])
+    return read_climate_scores(spark, base)
 
 
 def _usable_pair() -> Column:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import GAS
-from furrow.operators.validation import readings_of
-from furrow.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
+from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
-from furrow.sources.replay import replay
-from furrow.sources.tables import read_history, read_known_sensors, with_event_date
+from furrow.sources.tables import read_history, with_event_date
+from furrow.streaming.feeds import replayed
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 _KEY = ["sensor_id", "event_time", "event_date"]
@@ -34,8 +33,7 @@ def start_change_feed(
     first and then applied from the log, so the two cannot disagree after a crash.
     """
     values, feed = co2_values_table(readings.sparkSession, base), co2_changes_table(readings.sparkSession, base)
-    if values.is_new():
-        values.write(with_event_date(history).groupBy(_KEY).agg(F.max("co2").alias("co2")), INITIAL_BATCH)
+    values.create(with_event_date(history).groupBy(_KEY).agg(F.max("co2").alias("co2")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -61,7 +59,6 @@ def start_change_feed(
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained CO2 deliveries onto the history and return what each one inserted or corrected."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, GAS) as topic:
-        readings = readings_of(topic.stream(), GAS, read_known_sensors(spark, data_dir))
-        await_all([start_change_feed(readings, read_history(spark, data_dir, GAS), base)])
+    with replayed(spark, data_dir, GAS) as feed:
+        await_all([start_change_feed(feed.readings(GAS), read_history(spark, data_dir, GAS), base)])
     return co2_changes_table(spark, base).read()

@@ -18,7 +18,7 @@ from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import MESSAGE_KEY, with_event_date
-from furrow.sources.topics import Archive
+from furrow.streaming.feeds import archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 LOOKBACK = 30 * MINUTE
@@ -88,7 +88,7 @@ def start_dry_heat_join(
 
 def stream_dry_soil_heat_join(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Every dry soil reading with the number and the highest of its zone's air readings in the half hour before."""
-    base, archive = base or new_workspace(spark), Archive(spark, data_dir)
+    base, feed = base or new_workspace(spark), archived(spark, data_dir)
     zones = home_zones(read_listings(spark, data_dir))
-    await_all([start_dry_heat_join(archive.readings(SOIL), archive.readings(CLIMATE), zones, base)])
+    await_all([start_dry_heat_join(feed.readings(SOIL), feed.readings(CLIMATE), zones, base)])
     return dry_heat_table(spark, base).read().drop("event_date")

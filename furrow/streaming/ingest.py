@@ -14,64 +14,68 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import CLIMATE, FAMILIES, GAS, SOIL, Family
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.ranking import best_row
-from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted, check_messages, readings_of
+from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
 from furrow.operators.zones import listing_order, zone_lookup
-from furrow.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
-from furrow.sources.files import cached, new_workspace, table_path
+from furrow.sources.batch_tables import AppendTable, UpsertTable
+from furrow.sources.delta import DeltaUpsertTable
+from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import across_families, read_history, read_known_sensors, stored_schema, with_event_date
-from furrow.sources.topics import EARLIEST, Archive, Source
+from furrow.sources.tables import across_families, read_history, stored_schema, with_event_date
+from furrow.streaming.feeds import Feed, archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_table
 
+PARQUET = "parquet"
+DELTA = "delta"
+TABLE_FORMATS = (PARQUET, DELTA)
+
+# Time comes first because sorting compares it fastest and it seldom ties.
+MERGE_KEY = ["event_time", "sensor_id"]
+
 
 class FamilyTables:
     """One family's stored tables and the streams that fill them."""
 
-    def __init__(self, spark: SparkSession, family: Family, base: str):
+    def __init__(self, spark: SparkSession, family: Family, base: str, table_format: str = PARQUET):
+        if table_format not in TABLE_FORMATS:
+            raise ValueError(f"the table format must be one of {TABLE_FORMATS}, not {table_format!r}")
         self.spark = spark
         self.family = family
+        self.table_format = table_format
         self._schema = f"{stored_schema(family)}, event_date date"
         self.raw_path = table_path(base, family.raw_table)
-        merged_schema = f"batch_no int, {self._schema}"
-        self.merged = UpsertTable(spark, table_path(base, family.merge_table), merged_schema, "event_date")
-        self.outcomes = AppendTable(spark, table_path(base, f"{family.topic}_outcomes"), "outcome string, count bigint")
-
-    def start_raw(
-        self,
-        messages: DataFrame,
-        known: Lookup,
-        zones: Lookup,
-        trigger: Trigger = UNTIL_CAUGHT_UP,
-        table_format: str = "parquet",
-    ) -> StreamingQuery:
+        layout = (spark, table_path(base, family.merge_table), f"batch_no int, {self._schema}", "event_date")
+        self.merged = DeltaUpsertTable(*layout, MERGE_KEY) if table_format == DELTA else UpsertTable(*layout)
+        self.outcomes = AppendTable(
+            spark, table_path(base, f"{family.topic}_outcomes"), "outcome string, event_date date, count bigint"
+        )
+
+    def start_raw(self, feed: Feed, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Append every accepted reading, once per listing of its sensor."""
-        readings = readings_of(messages, self.family, known).select(self.family.reading_columns)
-        return to_table(with_event_date(zones.attach(readings)), self.raw_path, trigger, "event_date", table_format)
+        enriched = zones.attach(feed.readings(self.family).select(self.family.reading_columns))
+        return to_table(with_event_date(enriched), self.raw_path, trigger, "event_date", self.table_format)
 
-    def read_raw(self, table_format: str = "parquet") -> DataFrame:
-        return self.spark.read.load(self.raw_path, table_format, self._schema if table_format == "parquet" else None)
+    def read_raw(self) -> DataFrame:
+        schema = self._schema if self.table_format == PARQUET else None
+        return self.spark.read.load(self.raw_path, self.table_format, schema)
 
     def create_merged(self, history: DataFrame) -> None:
         """Start the merge table from earlier readings, unless it already exists."""
-        if self.merged.is_new():
-            rows = with_event_date(history).withColumn("batch_no", F.expr("int(NULL)"))
-            self.merged.write(self._winners(rows), INITIAL_BATCH)
+        self.merged.create(self._winners(with_event_date(history).withColumn("batch_no", F.expr("int(NULL)"))))
+
+    def start_merge(self, feed: Feed, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+        """Upsert every micro-batch on sensor and time.
 
-    def start_merge(
-        self, messages: DataFrame, known: Lookup, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP
-    ) -> StreamingQuery:
-        """Upsert every micro-batch on sensor and time, and log how many messages had each outcome."""
-        columns = ["batch_no", *self.family.reading_columns]
+        A first pass logs how many messages had each outcome and date, which also tells
+        the upsert what to rewrite. Parsing a batch twice costs less than caching it.
+        """
 
         def merge(checked: DataFrame, batch_id: int) -> None:
-            with cached(checked):
-                self.outcomes.write(checked.groupBy("outcome").count(), batch_id)
-                readings = with_event_date(accepted(checked).select(columns))
-                candidates = self.merged.read_touched(readings).unionByName(zones.attach(readings))
-                self.merged.write(self._winners(candidates), batch_id)
+            self.outcomes.write(checked.groupBy("outcome", "event_date").count(), batch_id)
+            enriched = zones.attach(accepted(checked).drop("outcome"))
+            self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
 
-        stream = check_messages(messages, self.family, known).select("outcome", *columns)
-        return for_each_batch(stream, self.merged.checkpoint, merge, trigger)
+        stream = feed.checked(self.family).select("outcome", "batch_no", *self.family.reading_columns)
+        return for_each_batch(with_event_date(stream), self.merged.checkpoint, merge, trigger)
 
     def read_merged(self) -> DataFrame:
         return self.merged.read().drop("batch_no")
@@ -82,35 +86,24 @@ class FamilyTables:
         The delivery is stored with the row, so the outcome does not depend on how the
         stream is cut. History has none and ranks lowest.
         """
-        order = [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()]
-        return best_row(rows, ["event_time", "sensor_id"], order)
-
-
-def run_ingest(
-    source: Source,
-    known: Lookup,
-    zones: Lookup,
-    base: str,
-    starting: str = EARLIEST,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-) -> None:
-    """Fill the raw and merge tables of all families side by side, and wait. A stream's failure is raised."""
+        return best_row(rows, MERGE_KEY, [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()])
 
-    def queries() -> Iterator[StreamingQuery]:
-        for family in FAMILIES:
-            tables = FamilyTables(source.spark, family, base)
-            messages = source.subscribe(family.topic, starting, tables.merged.checkpoint)
-            yield tables.start_merge(messages, known, zones, trigger)
-            yield tables.start_raw(messages, known, zones, trigger)
 
-    await_all(queries())
+def start_ingest(
+    feed: Feed, zones: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP, table_format: str = PARQUET
+) -> Iterator[StreamingQuery]:
+    """Start the raw and the merge stream of every family, for ``await_all`` to wait for."""
+    for family in FAMILIES:
+        tables = FamilyTables(feed.spark, family, base, table_format)
+        yield tables.start_merge(feed, zones, trigger)
+        yield tables.start_raw(feed, zones, trigger)
 
 
-def ingest_report(spark: SparkSession, base: str) -> DataFrame:
+def ingest_report(spark: SparkSession, base: str, table_format: str = PARQUET) -> DataFrame:
     """Per topic, what became of the messages and what the tables under ``base`` hold."""
 
     def stored(family: Family) -> DataFrame:
-        tables = FamilyTables(spark, family, base)
+        tables = FamilyTables(spark, family, base, table_format)
         raw = tables.read_raw().selectExpr("event_time AS raw_time")
         merged = tables.read_merged().selectExpr("true AS merged")
         return union_by_name([tables.outcomes.read(), raw, merged]).selectExpr(
@@ -128,7 +121,7 @@ def ingest_report(spark: SparkSession, base: str) -> DataFrame:
 def all_family_streams(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Ingest all three topics at once into their six tables, and account for every message."""
     base = base or new_workspace(spark)
-    run_ingest(Archive(spark, data_dir), *_dimensions(spark, data_dir), base)
+    await_all(start_ingest(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)), base))
     return ingest_report(spark, base)
 
 
@@ -162,18 +155,14 @@ def soil_moisture_zone_merge(spark: SparkSession, data_dir: str, base: str | Non
     return _store_merged(spark, data_dir, SOIL, base)
 
 
-def _dimensions(spark: SparkSession, data_dir: str) -> tuple[Lookup, Lookup]:
-    return read_known_sensors(spark, data_dir), zone_lookup(read_listings(spark, data_dir))
-
-
 def _store_raw(spark: SparkSession, data_dir: str, family: Family, base: str | None) -> DataFrame:
     tables = FamilyTables(spark, family, base or new_workspace(spark))
-    await_all([tables.start_raw(Archive(spark, data_dir).subscribe(family.topic), *_dimensions(spark, data_dir))])
+    await_all([tables.start_raw(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)))])
     return tables.read_raw().drop("event_date")
 
 
 def _store_merged(spark: SparkSession, data_dir: str, family: Family, base: str | None) -> DataFrame:
     tables = FamilyTables(spark, family, base or new_workspace(spark))
     tables.create_merged(read_history(spark, data_dir, family))
-    await_all([tables.start_merge(Archive(spark, data_dir).subscribe(family.topic), *_dimensions(spark, data_dir))])
+    await_all([tables.start_merge(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)))])
     return tables.read_merged().drop("event_date")

@@ -7,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.families import CLIMATE, CO2, FAMILIES, GAS, MEASURE_NAMES
+from furrow.families import CLIMATE, CO2, FAMILIES, GAS, MEASURE_NAMES, Family
 from furrow.operators.joins import union_by_name
-from furrow.operators.validation import readings_of
 from furrow.operators.windows import LATENESS, WINDOW_LENGTH, window_means
 from furrow.sources.batch_tables import AppendTable
-from furrow.sources.console import to_console
 from furrow.sources.files import new_workspace, table_path
-from furrow.sources.replay import replay
-from furrow.sources.tables import read_known_sensors
-from furrow.sources.topics import Archive
-from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_table
+from furrow.streaming.feeds import archived, replayed
+from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_console, to_table
 
 _CLOSED_SCHEMA = (
     "measure string, sensor_id string, window_start timestamp, window_end timestamp, readings bigint, avg_value double"
@@ -42,6 +38,26 @@ def measure_means(
     )
 
 
+def start_closed_means(
+    readings: DataFrame,
+    measures: Sequence[str],
+    base: str,
+    length: str = WINDOW_LENGTH,
+    lateness: str = LATENESS,
+    trigger: Trigger = UNTIL_CAUGHT_UP,
+) -> StreamingQuery:
+    """Append each window of ``measure_means`` once it closes. Open windows wait in the checkpoint, across restarts."""
+    return to_table(measure_means(readings, measures, length, lateness), _closed_means_path(base, measures), trigger)
+
+
+def read_closed_means(spark: SparkSession, base: str, measures: Sequence[str]) -> DataFrame:
+    return spark.read.schema(_CLOSED_SCHEMA).parquet(_closed_means_path(base, measures))
+
+
+def _closed_means_path(base: str, measures: Sequence[str]) -> str:
+    return table_path(base, "_".join([*measures, "means"]))
+
+
 def updates_table(spark: SparkSession, base: str, measure: str) -> AppendTable:
     schema = f"batch_no int, sensor_id string, window_start timestamp, readings bigint, avg_{measure} double"
     return AppendTable(spark, table_path(base, f"{measure}_updates"), schema)
@@ -92,26 +108,26 @@ def stream_metric_agg(
     """Replay the retained deliveries and return each sensor's mean of each measure for every closed window."""
     if not measures or not set(measures) <= set(MEASURE_NAMES):
         raise ValueError(f"measures must be some of {MEASURE_NAMES}, not {measures}")
-    base, known = new_workspace(spark), read_known_sensors(spark, data_dir)
-    wanted = {family: [name for name in family.measure_names if name in measures] for family in FAMILIES}
-    tables = {family: table_path(base, f"{family.topic}_means") for family, names in wanted.items() if names}
+    base = new_workspace(spark)
+
+    def wanted(family: Family) -> list[str]:
+        return [name for name in family.measure_names if name in measures]
 
     def queries(topics: ExitStack) -> Iterator[StreamingQuery]:
-        for family, table in tables.items():
-            messages = topics.enter_context(replay(spark, data_dir, family)).stream()
-            yield to_table(measure_means(readings_of(messages, family, known), wanted[family], length, lateness), table)
+        for family in filter(wanted, FAMILIES):
+            feed = topics.enter_context(replayed(spark, data_dir, family))
+            yield start_closed_means(feed.readings(family), wanted(family), base, length, lateness)
 
     with ExitStack() as open_topics:
         await_all(queries(open_topics))
-    return union_by_name(spark.read.schema(_CLOSED_SCHEMA).parquet(table) for table in tables.values())
+    return union_by_name(read_closed_means(spark, base, wanted(family)) for family in filter(wanted, FAMILIES))
 
 
 def stream_metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every change to a sensor's running hourly humidity."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, CLIMATE) as topic:
-        readings = readings_of(topic.stream(), CLIMATE, read_known_sensors(spark, data_dir))
-        await_all([start_mean_updates(readings, "humidity", base)])
+    with replayed(spark, data_dir, CLIMATE) as feed:
+        await_all([start_mean_updates(feed.readings(CLIMATE), "humidity", base)])
     return updates_table(spark, base, "humidity").read()
 
 
@@ -122,7 +138,7 @@ def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     the state in the query's checkpoint.
     """
     checkpoint = table_path(new_workspace(spark), "co2_console_chk")
-    await_all([start_co2_console(Archive(spark, data_dir).readings(GAS), checkpoint)])
+    await_all([start_co2_console(archived(spark, data_dir).readings(GAS), checkpoint)])
     return spark.read.load(checkpoint, "statestore").selectExpr(
         "key.window.start AS window_start",
         "key.window.end AS window_end",

@@ -5,98 +5,110 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE
-from furrow.operators.joins import Lookup
-from furrow.operators.validation import UNKNOWN_SENSOR, accepted, check_messages, identify_senders, readings_of
+from furrow.operators.validation import UNKNOWN_SENSOR, accepted
 from furrow.operators.windows import LATENESS, window_means
 from furrow.operators.zones import zone_lookup
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.console import preview
-from furrow.sources.files import cached, checkpointed, new_workspace, table_path
+from furrow.sources.files import checkpoint_path, checkpointed, new_workspace, table_path
 from furrow.sources.registry import listings_of, read_documents
-from furrow.sources.replay import replay
-from furrow.sources.tables import read_known_sensors, registry_path
-from furrow.sources.topics import EARLIEST, Source
+from furrow.sources.tables import registry_path
+from furrow.streaming.feeds import Feed, replayed
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 
-def batch_averages_table(spark: SparkSession, base: str) -> AppendTable:
-    schema = "batch_no int, sensor_id string, window_start timestamp, window_end timestamp, avg_temperature double"
-    return AppendTable(spark, table_path(base, "batch_averages"), schema)
+class UnknownSensorCounter:
+    """The running total of messages from unknown sensors, with one stored row per batch.
 
+    A total builds on that of the batch before, so neither a retried task, a repeated
+    batch nor a restart counts a message twice, as an accumulator would.
+    """
 
-def unknown_counts_table(spark: SparkSession, base: str) -> AppendTable:
-    schema = "batch_no int, messages bigint, unknown_in_batch bigint, unknown_total bigint"
-    return AppendTable(spark, table_path(base, "unknown_counts"), schema)
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "batch_no int, messages bigint, unknown_in_batch bigint, unknown_total bigint"
+        self.table = AppendTable(spark, path, schema)
+        self._last_total = {-1: 0}
 
+    def add(self, senders: DataFrame, batch_id: int) -> None:
+        """Count a batch of ``batch_no`` and ``known``, store the figures and print the total."""
+        figures = senders.selectExpr(f"coalesce(max(batch_no), {batch_id})", "count(*)", "count_if(NOT known)")
+        [(batch_no, messages, unknown)] = figures.collect()
+        total = self._total_after(batch_id - 1) + unknown
+        row = senders.sparkSession.sql(f"VALUES ({batch_no}, {messages}L, {unknown}L, {total}L)")
+        self.table.write(row.toDF("batch_no", "messages", "unknown_in_batch", "unknown_total"), batch_id)
+        self._last_total = {batch_id: total}
+        print(f"Messages from unknown sensors so far: {total}")
 
-def run_monitor(
-    source: Source,
-    known: Lookup,
-    registry: str,
-    checkpoint: str,
-    base: str,
-    starting: str = EARLIEST,
-    trigger: Trigger = UNTIL_CAUGHT_UP,
-) -> None:
-    """Follow the temperature topic until the trigger ends or the stream fails.
+    def _total_after(self, batch_id: int) -> int:
+        if batch_id in self._last_total:
+            return self._last_total[batch_id]
+        return self.table.read_batch(batch_id).first().unknown_total
 
-    Each micro-batch is validated, enriched and averaged per sensor and hour on its
-    own, so an hour that spans batches gets one mean from each and no reading is ever
-    too late. Every stage is previewed; the averages and the unknown-sensor counts are
-    also stored under ``base``.
+
+def batch_averages_table(spark: SparkSession, base: str) -> AppendTable:
+    schema = "batch_no int, sensor_id string, window_start timestamp, window_end timestamp, avg_temperature double"
+    return AppendTable(spark, table_path(base, "monitor_averages"), schema)
+
+
+def start_monitor(
+    feed: Feed, registry: str, checkpoint: str, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Validate, enrich and average each micro-batch of the temperature topic on its own.
+
+    An hour that spans batches gets one mean from each, and no reading is ever too
+    late. Every stage is previewed; the averages and the unknown-sensor counts are also
+    stored under ``base``. A preview reads only a batch's first rows, so nothing is cached.
     """
-    spark = source.spark
-    listings = checkpointed(listings_of(read_documents(spark, registry)))
+    listings = checkpointed(listings_of(read_documents(feed.spark, registry)))
     preview("Zone registry", listings)
     zones = zone_lookup(listings)
-    averages, unknown_counts = batch_averages_table(spark, base), unknown_counts_table(spark, base)
+    averages = batch_averages_table(feed.spark, base)
+    counter = UnknownSensorCounter(feed.spark, table_path(base, "monitor_unknown_counts"))
 
     def report(checked: DataFrame, batch_id: int) -> None:
-        with cached(checked):
-            readings = accepted(checked).drop("outcome")
-            enriched = zones.attach(readings)
-            means = window_means(enriched, ["temperature"], keys=["batch_no", "sensor_id"])
-            averages.write(means.drop("readings"), batch_id)
-            preview(f"Batch {batch_id}, readings", readings)
-            preview(f"Batch {batch_id}, with zones", enriched)
-            preview(f"Batch {batch_id}, hourly means", averages.read_batch(batch_id))
-            _count_unknown(unknown_counts, checked, batch_id, f"outcome = '{UNKNOWN_SENSOR}'")
-
-    stream = (
-        check_messages(source.subscribe(CLIMATE.topic, starting, checkpoint), CLIMATE, known)
-        .select("batch_no", "outcome", *CLIMATE.reading_columns)
-        .withWatermark("event_time", LATENESS)
-    )
+        readings = accepted(checked).drop("outcome")
+        enriched = zones.attach(readings)
+        means = window_means(enriched, ["temperature"], keys=["batch_no", "sensor_id"])
+        averages.write(means.drop("readings"), batch_id)
+        preview(f"Batch {batch_id}, readings", readings)
+        preview(f"Batch {batch_id}, with zones", enriched)
+        preview(f"Batch {batch_id}, hourly means", averages.read_batch(batch_id))
+        counter.add(checked.selectExpr("batch_no", f"outcome != '{UNKNOWN_SENSOR}' AS known"), batch_id)
+
+    stream = feed.checked(CLIMATE).select("batch_no", "outcome", *CLIMATE.reading_columns)
     stream.printSchema()
-    await_all([for_each_batch(stream, checkpoint, report, trigger)])
+    return for_each_batch(stream.withWatermark("event_time", LATENESS), checkpoint, report, trigger)
 
 
-def start_unknown_counter(
-    messages: DataFrame, known: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def run_monitor(feed: Feed, registry: str, checkpoint: str, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> None:
+    """Start the monitor and wait until the trigger ends or the stream fails."""
+    await_all([start_monitor(feed, registry, checkpoint, base, trigger)])
+
+
+def unknown_counter(spark: SparkSession, base: str) -> UnknownSensorCounter:
+    return UnknownSensorCounter(spark, table_path(base, "unknown_counts"))
+
+
+def start_unknown_counter(senders: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Store and print the running total of messages from unknown sensors after each batch."""
-    table = unknown_counts_table(messages.sparkSession, base)
-    senders = identify_senders(messages, known).select("batch_no", "known")
-    return for_each_batch(
-        senders, table.checkpoint, lambda batch, batch_id: _count_unknown(table, batch, batch_id, "NOT known"), trigger
-    )
+    counter = unknown_counter(senders.sparkSession, base)
+    return for_each_batch(senders.select("batch_no", "known"), counter.table.checkpoint, counter.add, trigger)
 
 
 def per_batch_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor over the retained deliveries and return every batch's hourly mean temperatures."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, CLIMATE) as topic:
-        known = read_known_sensors(spark, data_dir)
-        run_monitor(topic.broker, known, registry_path(data_dir), table_path(base, "checkpoint"), base)
+    with replayed(spark, data_dir, CLIMATE) as feed:
+        run_monitor(feed, registry_path(data_dir), checkpoint_path(table_path(base, "monitor")), base)
     return batch_averages_table(spark, base).read()
 
 
 def unknown_sensor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each retained delivery, the number of messages from unknown sensors and its running total."""
     base = new_workspace(spark)
-    with replay(spark, data_dir, CLIMATE) as topic:
-        await_all([start_unknown_counter(topic.stream(), read_known_sensors(spark, data_dir), base)])
-    return unknown_counts_table(spark, base).read()
+    with replayed(spark, data_dir, CLIMATE) as feed:
+        await_all([start_unknown_counter(feed.senders(CLIMATE), base)])
+    return unknown_counter(spark, base).table.read()
 
 
 def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,26 +117,13 @@ def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     log = AppendTable(spark, table_path(new_workspace(spark), "batch_log"), schema)
 
     def record(readings: DataFrame, batch_id: int) -> None:
-        summary = readings.groupBy(F.lit(batch_id).cast("bigint").alias("micro_batch"), "batch_no").agg(
+        summary = readings.groupBy("batch_no").agg(
             F.expr("count(*) AS readings"),
             F.expr("min(event_time) AS first_event_time"),
             F.expr("max(event_time) AS last_event_time"),
         )
-        log.write(summary, batch_id)
+        log.write(summary.selectExpr(f"{batch_id}L AS micro_batch", "*"), batch_id)
 
-    with replay(spark, data_dir, CLIMATE) as topic:
-        stream = readings_of(topic.stream(), CLIMATE, read_known_sensors(spark, data_dir))
-        await_all([for_each_batch(stream.select("batch_no", "event_time"), log.checkpoint, record)])
+    with replayed(spark, data_dir, CLIMATE) as feed:
+        await_all([for_each_batch(feed.readings(CLIMATE).select("batch_no", "event_time"), log.checkpoint, record)])
     return log.read()
-
-
-def _count_unknown(table: AppendTable, batch: DataFrame, batch_id: int, is_unknown: str) -> None:
-    """The total builds on the stored row of the batch before, so neither a retry nor a restart counts twice."""
-    before = table.read_batch(batch_id - 1).selectExpr("coalesce(max(unknown_total), 0)").scalar()
-    counts = batch.selectExpr(
-        f"coalesce(max(batch_no), {batch_id}) AS batch_no",
-        "count(*) AS messages",
-        f"count_if({is_unknown}) AS unknown_in_batch",
-    )
-    table.write(counts.withColumn("unknown_total", F.col("unknown_in_batch") + before), batch_id)
-    print(f"Messages from unknown sensors so far: {table.read_batch(batch_id).first().unknown_total}")

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE
-from furrow.operators.joins import Lookup
-from furrow.operators.validation import readings_of
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.replay import replay
 from furrow.sources.tables import MESSAGE_KEY, read_known_sensors
+from furrow.streaming.feeds import Feed
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 
@@ -30,8 +29,7 @@ def ingested_table(spark: SparkSession, base: str) -> AppendTable:
 
 
 def start_numbered_run(
-    messages: DataFrame,
-    known: Lookup,
+    readings: DataFrame,
     base: str,
     run_no: int,
     after_write: Callable[[int], None] | None = None,
@@ -42,15 +40,14 @@ def start_numbered_run(
     ``after_write`` gets each batch's id once the batch is stored, but before the
     checkpoint records it.
     """
-    table = ingested_table(messages.sparkSession, base)
+    table = ingested_table(readings.sparkSession, base)
 
-    def store(readings: DataFrame, batch_id: int) -> None:
-        table.write(readings.withColumn("run_no", F.lit(run_no)), batch_id)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        table.write(batch.withColumn("run_no", F.lit(run_no)), batch_id)
         if after_write:
             after_write(batch_id)
 
-    stream = readings_of(messages, CLIMATE, known).select(*MESSAGE_KEY, *CLIMATE.reading_columns)
-    return for_each_batch(stream, table.checkpoint, store, trigger)
+    return for_each_batch(readings.select(*MESSAGE_KEY, *CLIMATE.reading_columns), table.checkpoint, store, trigger)
 
 
 def checkpointed_ingest(spark: SparkSession, data_dir: str, stop_before: int = 3) -> DataFrame:
@@ -60,7 +57,7 @@ def checkpointed_ingest(spark: SparkSession, data_dir: str, stop_before: int = 3
     runs. Run 2 crashes at the worst moment, between storing a batch and recording it,
     and is started again. Run 3 finds nothing new.
     """
-    base, known = new_workspace(spark), read_known_sensors(spark, data_dir)
+    base = new_workspace(spark)
     crashes: list[int] = []
 
     def crash(batch_id: int) -> None:
@@ -68,9 +65,10 @@ def checkpointed_ingest(spark: SparkSession, data_dir: str, stop_before: int = 3
         raise DrillFailure(f"planned crash after storing batch {batch_id}")
 
     with replay(spark, data_dir, CLIMATE, below=stop_before) as topic:
+        feed = Feed(topic.broker, read_known_sensors(spark, data_dir))
 
         def run(run_no: int, after_write: Callable[[int], None] | None = None) -> None:
-            await_all([start_numbered_run(topic.stream(), known, base, run_no, after_write)])
+            await_all([start_numbered_run(feed.readings(CLIMATE), base, run_no, after_write)])
 
         run(1)
         topic.release()

@@ -14,13 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import CLIMATE, MEASURE_NAMES, TEMPERATURE
 from furrow.functions.clock import HOUR, MINUTE, period_start, utc_date
 from furrow.operators.joins import Lookup
-from furrow.operators.validation import readings_of
 from furrow.operators.zones import zone_memberships
 from furrow.sources.batch_tables import UpsertTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import MESSAGE_KEY, across_families, read_known_sensors
-from furrow.sources.topics import Archive, Source
+from furrow.sources.tables import MESSAGE_KEY, across_families
+from furrow.streaming.feeds import Feed, archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 _POOLED_MEAN = "sum(avg_temperature * readings) / sum(readings) AS avg_temperature"
@@ -118,11 +117,9 @@ def latest_table(spark: SparkSession, base: str) -> UpsertTable:
     return UpsertTable(spark, table_path(base, "latest_readings"), schema)
 
 
-def start_latest_readings(
-    source: Source, known: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def start_latest_readings(feed: Feed, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep every sensor's newest reading per topic in ``latest_table``; a late message cannot set it back."""
-    table = latest_table(source.spark, base)
+    table = latest_table(feed.spark, base)
     by_recency = ["event_time", "record_time", *MESSAGE_KEY, *MEASURE_NAMES]
 
     def combine(rows: DataFrame) -> DataFrame:
@@ -132,15 +129,14 @@ def start_latest_readings(
             .select("topic", "sensor_id", "newest.*", "readings")
         )
 
-    stream = across_families(lambda family: readings_of(source.subscribe(family.topic), family, known))
-    stream = stream.selectExpr("topic", "sensor_id", *by_recency, "1L AS readings")
+    stream = across_families(feed.readings).selectExpr("topic", "sensor_id", *by_recency, "1L AS readings")
     return for_each_batch(stream, table.checkpoint, partial(table.upsert, combine=combine), trigger)
 
 
 def incremental_hourly_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the stored hourly temperature figures up to date; late readings amend their hour."""
     base = base or new_workspace(spark)
-    await_all([start_hourly_table(Archive(spark, data_dir).readings(CLIMATE), base)])
+    await_all([start_hourly_table(archived(spark, data_dir).readings(CLIMATE), base)])
     return hourly_table(spark, base).read().drop("event_date")
 
 
@@ -148,12 +144,12 @@ def stream_zone_sliding_avg(spark: SparkSession, data_dir: str, base: str | None
     """Bring the moving one-hour view of each zone's temperature up to date, in steps of fifteen minutes."""
     base = base or new_workspace(spark)
     memberships = zone_memberships(read_listings(spark, data_dir))
-    await_all([start_zone_windows(Archive(spark, data_dir).readings(CLIMATE), memberships, base)])
+    await_all([start_zone_windows(archived(spark, data_dir).readings(CLIMATE), memberships, base)])
     return zone_windows_table(spark, base).read().drop("event_date")
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the table of every sensor's newest reading up to date."""
     base = base or new_workspace(spark)
-    await_all([start_latest_readings(Archive(spark, data_dir), read_known_sensors(spark, data_dir), base)])
+    await_all([start_latest_readings(archived(spark, data_dir), base)])
     return latest_table(spark, base).read().drop("record_time", *MESSAGE_KEY)

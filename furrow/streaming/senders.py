@@ -7,11 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import CLIMATE
 from furrow.functions.clock import MINUTE, micros_between, period_no, utc_date
 from furrow.operators.joins import Lookup
-from furrow.operators.validation import identify_senders, name_senders, with_sent_id
+from furrow.operators.validation import name_senders, with_sent_id
 from furrow.sources.batch_tables import UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
-from furrow.sources.tables import read_known_sensors
-from furrow.sources.topics import Archive
+from furrow.streaming.feeds import archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 SESSION_PAUSE = 30 * MINUTE
@@ -23,15 +22,13 @@ def activity_table(spark: SparkSession, base: str) -> UpsertTable:
     return UpsertTable(spark, table_path(base, "unknown_sender_activity"), schema, "record_date")
 
 
-def start_unknown_activity(
-    messages: DataFrame, known: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def start_unknown_activity(senders: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep one row per unknown id and half hour in ``activity_table``.
 
     Messages of one half hour always belong to one session, so these rows lose nothing
     that sessions need, and even the busiest id has only 48 of them a day.
     """
-    table = activity_table(messages.sparkSession, base)
+    table = activity_table(senders.sparkSession, base)
 
     def combine(activity: DataFrame) -> DataFrame:
         slots = activity.groupBy("sent_id", "record_date", period_no("first_time", SESSION_PAUSE).alias("slot"))
@@ -42,8 +39,7 @@ def start_unknown_activity(
         ).drop("slot")
 
     stream = (
-        identify_senders(messages, known)
-        .where("NOT known")
+        senders.where("NOT known")
         .selectExpr("sent_id", "record_time AS first_time", "record_time AS last_time", "1L AS messages")
         .withColumn("record_date", utc_date("first_time"))
     )
@@ -113,8 +109,7 @@ def heavy_senders(counters: DataFrame, known: Lookup, share: float) -> DataFrame
 def stream_unknown_sender_sessions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bursts of messages from unknown ids; a late message can still join two bursts into one."""
     base = base or new_workspace(spark)
-    messages = Archive(spark, data_dir).subscribe(CLIMATE.topic)
-    await_all([start_unknown_activity(messages, read_known_sensors(spark, data_dir), base)])
+    await_all([start_unknown_activity(archived(spark, data_dir).senders(CLIMATE), base)])
     return sessions_of(activity_table(spark, base).read())
 
 
@@ -124,6 +119,6 @@ def stream_heavy_senders(
     """The ids that flood the temperature topic, found without a counter for every id."""
     if share * COUNTERS <= 1:
         raise ValueError(f"{COUNTERS} counters can only find shares above {1 / COUNTERS}")
-    base = base or new_workspace(spark)
-    await_all([start_sender_counters(Archive(spark, data_dir).subscribe(CLIMATE.topic), base)])
-    return heavy_senders(counters_table(spark, base).read(), read_known_sensors(spark, data_dir), share)
+    base, feed = base or new_workspace(spark), archived(spark, data_dir)
+    await_all([start_sender_counters(feed.messages(CLIMATE), base)])
+    return heavy_senders(counters_table(spark, base).read(), feed.known, share)

@@ -1,29 +1,34 @@
 """Starting streams and waiting for them.
 
-Every query gets a checkpoint of its own, so a restart resumes where it stopped. A
-trigger is given as the keyword arguments of ``DataStreamWriter.trigger``.
+Every query gets a checkpoint of its own, so a restart resumes where it stopped.
 """
 
-from collections.abc import Callable, Iterable, Mapping
-from types import MappingProxyType
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrow.sources.console import PREVIEW_ROWS
 from furrow.sources.files import checkpoint_path
 
-Trigger = Mapping[str, object]
+_POLL_SECONDS = 0.1
 
-# Process what has arrived so far, then stop.
-UNTIL_CAUGHT_UP: Trigger = MappingProxyType({"availableNow": True})
 
-_POLL_SECONDS = 0.1
+@dataclass(frozen=True)
+class Trigger:
+    """A micro-batch at each ``interval``, such as "10 seconds". Without one, a stream catches up and stops."""
+
+    interval: str | None = None
+
+    def writer_of(self, stream: DataFrame) -> DataStreamWriter:
+        if self.interval is None:
+            return stream.writeStream.trigger(availableNow=True)
+        return stream.writeStream.trigger(processingTime=self.interval)
 
 
-def every(interval: str) -> Trigger:
-    """Keep running, with a micro-batch at each interval, such as "10 seconds"."""
-    return {"processingTime": interval}
+UNTIL_CAUGHT_UP = Trigger()
 
 
 def for_each_batch(
@@ -43,7 +48,7 @@ def for_each_batch(
             batch = batch.withColumn("batch_no", F.expr(f"coalesce(batch_no, {batch_id})"))
         handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).trigger(**trigger)
+    writer = trigger.writer_of(stream).outputMode(output_mode)
     return writer.foreachBatch(numbered).start(checkpointLocation=checkpoint)
 
 
@@ -55,10 +60,18 @@ def to_table(
     table_format: str = "parquet",
 ) -> StreamingQuery:
     """Append a stream to a table exactly once, with the checkpoint beside the table."""
-    writer = stream.writeStream.trigger(**trigger)
+    writer = trigger.writer_of(stream)
     return writer.start(path, table_format, partitionBy=partition_by, checkpointLocation=checkpoint_path(path))
 
 
+def to_console(
+    stream: DataFrame, checkpoint: str, output_mode: str = "append", trigger: Trigger = UNTIL_CAUGHT_UP
+) -> StreamingQuery:
+    """Print a stream's output after every trigger, untruncated. The caller waits for the query."""
+    writer = trigger.writer_of(stream).outputMode(output_mode)
+    return writer.start(format="console", checkpointLocation=checkpoint, truncate=False, numRows=PREVIEW_ROWS)
+
+
 def drain_to_table(stream: DataFrame, path: str) -> DataFrame:
     """Append everything that has arrived to a table, and return the table as read back."""
     await_all([to_table(stream, path)])

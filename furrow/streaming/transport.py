@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.families import CLIMATE, FAMILIES, SOIL, Family
+from furrow.families import CLIMATE, FAMILIES, SOIL, Family, family_of
 from furrow.operators.encoding import MEASURE_SLOTS, encode_readings, unpublishable
-from furrow.operators.joins import Lookup
-from furrow.operators.validation import OK, check_messages, readings_of, with_text
+from furrow.operators.validation import OK, with_text
 from furrow.sources.batch_tables import AppendTable
-from furrow.sources.files import checkpoint_path, new_workspace, table_path
+from furrow.sources.files import new_workspace, table_path
 from furrow.sources.replay import replay
 from furrow.sources.tables import MESSAGE_KEY, OUTGOING_SCHEMA, across_families, read_known_sensors, read_outgoing
-from furrow.sources.topics import LATEST, Archive, Broker, FileBroker, Source
+from furrow.sources.topics import LATEST, Broker, FileBroker, Source
+from furrow.streaming.feeds import Feed, archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, drain_to_table, for_each_batch
 
 logger = logging.getLogger(__name__)
 
+QUARANTINE_TABLE = "quarantine"
+DISTINCT_SOIL_TABLE = "distinct_soil_readings"
+
 
 def failures_table(spark: SparkSession, base: str) -> AppendTable:
     return AppendTable(spark, table_path(base, "publish_failures"), f"{OUTGOING_SCHEMA}, failure string")
@@ -51,16 +54,16 @@ def start_publisher(
     return for_each_batch(readings, checkpoint, lambda batch, batch_id: publish(batch, broker, base, batch_id), trigger)
 
 
-def decoded_stream(source: Source, topic: str, starting: str, checkpoint: str | None = None) -> DataFrame:
+def decoded_stream(source: Source, topic: str, starting: str, bookmarks: str | None = None) -> DataFrame:
     """A topic's envelopes with the payload as text; nothing is trimmed or validated."""
-    return with_text(source.subscribe(topic, starting, checkpoint)).select(*MESSAGE_KEY, "payload_text", "record_time")
+    return with_text(source.subscribe(topic, starting, bookmarks)).select(*MESSAGE_KEY, "payload_text", "record_time")
 
 
-def rejected_stream(source: Source, known: Lookup) -> DataFrame:
+def rejected_stream(feed: Feed) -> DataFrame:
     """Every message of every topic that validation rejects, with the reason and its whole payload."""
 
     def rejects(family: Family) -> DataFrame:
-        rejected = check_messages(source.subscribe(family.topic), family, known).where(f"outcome != '{OK}'")
+        rejected = feed.checked(family).where(f"outcome != '{OK}'")
         return with_text(rejected).selectExpr(*MESSAGE_KEY, "record_time", "outcome AS reject_reason", "payload_text")
 
     return across_families(rejects)
@@ -86,37 +89,36 @@ def topic_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> D
 
 def publish_and_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the queued readings through the whole transport and return what a consumer accepts of them."""
-    base, known = new_workspace(spark), read_known_sensors(spark, data_dir)
-    broker = _publish_outgoing(spark, data_dir, base)
+    base = new_workspace(spark)
+    feed = Feed(_publish_outgoing(spark, data_dir, base), read_known_sensors(spark, data_dir))
 
     def consumed(family: Family) -> DataFrame:
         measures = [F.col(name).alias(slot) for name, slot in zip(family.measure_names, MEASURE_SLOTS)]
-        return readings_of(broker.subscribe(family.topic), family, known).select("sensor_id", "event_time", *measures)
+        return feed.readings(family).select("sensor_id", "event_time", *measures)
 
     return drain_to_table(across_families(consumed), table_path(base, "consumed_readings"))
 
 
-def topic_stream(spark: SparkSession, data_dir: str, starting: str = LATEST, subscribe_before: int = 1) -> DataFrame:
-    """Subscribe to the temperature topic just before a delivery, and land the envelopes that follow."""
-    table = table_path(new_workspace(spark), "envelopes")
-    with replay(spark, data_dir, CLIMATE, below=subscribe_before) as topic:
-        source = FileBroker(spark, topic.broker.root)
-        stream = decoded_stream(source, CLIMATE.topic, starting, checkpoint_path(table))
-        topic.release()
-        return drain_to_table(stream, table)
+def topic_stream(
+    spark: SparkSession, data_dir: str, topic: str = CLIMATE.topic, starting: str = LATEST, subscribe_before: int = 1
+) -> DataFrame:
+    """Subscribe to a topic just before one of its retained deliveries, and land the envelopes that follow."""
+    with replay(spark, data_dir, family_of(topic), below=subscribe_before) as played:
+        stream = decoded_stream(FileBroker(spark, played.broker.root), topic, starting)
+        played.release()
+        return drain_to_table(stream, table_path(new_workspace(spark), "envelopes"))
 
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Keep every rejected message in a dead-letter table, so that none is dropped silently."""
-    rejects = rejected_stream(Archive(spark, data_dir), read_known_sensors(spark, data_dir))
-    return drain_to_table(rejects, table_path(base or new_workspace(spark), "quarantine"))
+    rejects = rejected_stream(archived(spark, data_dir))
+    return drain_to_table(rejects, table_path(base or new_workspace(spark), QUARANTINE_TABLE))
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Pass each distinct soil reading on exactly once, across batches and restarts."""
-    readings = Archive(spark, data_dir).readings(SOIL)
-    table = table_path(base or new_workspace(spark), "distinct_soil_readings")
-    return drain_to_table(first_copies(readings, SOIL.measure_names), table)
+    distinct = first_copies(archived(spark, data_dir).readings(SOIL), SOIL.measure_names)
+    return drain_to_table(distinct, table_path(base or new_workspace(spark), DISTINCT_SOIL_TABLE))
 
 
 def _publish_outgoing(spark: SparkSession, data_dir: str, base: str) -> FileBroker:
