@@ -1,4 +1,4 @@
-"""Find the jobs by name. A job is a public function that starts with ``(spark, data_dir)``."""
+"""Find the jobs by name. A job is a public function from ``(spark, data_dir, ...)`` to a DataFrame."""
 
 import importlib
 import inspect
@@ -17,7 +17,11 @@ def all_jobs() -> dict[str, Job]:
     for package in (plans, models, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                defined_here = function.__module__ == found.name and not name.startswith("_")
-                if defined_here and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                if function.__module__ == found.name and not name.startswith("_") and _is_job(function):
                     jobs[name] = function
     return jobs
+
+
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation is DataFrame

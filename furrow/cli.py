@@ -61,6 +61,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         options.base,
         Trigger(options.every),
         options.format,
+        options.from_history,
     )
     run_services(options.services, deployment)
     if "ingest" in options.services:
@@ -130,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
     stream.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the raw and merge tables")
+    stream.add_argument("--from-history", action="store_true", help="start new merge tables from the stored history")
 
     publisher = command("publish", _publish, "publish the data folder's outgoing readings")
 

@@ -40,7 +40,7 @@ def midnight(date: str) -> Column:
     return F.lit(f"{date} 00:00:00Z").cast("timestamp")
 
 
-def shifted(time: Column | str, micros: int) -> Column:
+def shifted(time: Column | str, micros: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros)
 
 

@@ -9,20 +9,16 @@ from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
 from furrow.functions.numeric import is_finite
+from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.series import hourly_means
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import read_history
 
-# A sensor with up to this many distinct values is clipped inside one task.
-VALUES_PER_TASK = 50_000
-
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def sigma_clipped_baselines(
-    spark: SparkSession, data_dir: str, deviations: float = 3.0, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+def sigma_clipped_baselines(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Each sensor's mean and deviation after discarding outliers again and again until none is left.
 
     Readings are first reduced to counts per distinct value, which makes nearly every
@@ -34,7 +30,7 @@ def sigma_clipped_baselines(
         .groupBy("sensor_id", F.col("temperature").alias("value"))
         .agg(F.count("*").alias("weight"))
     )
-    large = checkpointed(histogram.groupBy("sensor_id").count().where(f"count > {values_per_task}"))
+    large = checkpointed(histogram.groupBy("sensor_id").count().where(f"count > {GROUP_ROWS.of(spark)}"))
     if large.isEmpty():
         return _clip_in_tasks(histogram, deviations)
     marked = Lookup(large, "sensor_id").attach(histogram)

@@ -1,12 +1,15 @@
 """Combining tables: above all, joins from a large, skewed table to one with a few rows per key."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from copy import copy
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_LIMIT_BYTES = 64 << 20
+from furrow.limits import BROADCAST_BYTES
+from furrow.operators.skew import task_count
+
 SALTS = 16
 
 
@@ -15,13 +18,13 @@ class Lookup:
 
     Sensor lists and registries grow with the fleet. The size is measured on the rows
     themselves, once, since file sizes say little about compressed or nested data.
-    Beyond the limit the join is a salted shuffle.
+    Beyond ``BROADCAST_BYTES`` the join is a salted shuffle.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str, limit_bytes: int = BROADCAST_LIMIT_BYTES):
+    def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
         self.keys = list(keys)
-        self.limit_bytes = limit_bytes
+        self.busy: Sequence = ()
 
     @cached_property
     def size_bytes(self) -> int:
@@ -29,22 +32,36 @@ class Lookup:
         row_bytes = f"octet_length(string(struct(*))) + {8 * len(self.rows.columns)}"
         return self.rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0]
 
+    def fits_broadcast(self) -> bool:
+        return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
+
+    def spreading(self, busy: Sequence) -> "Lookup":
+        """The same table, told which values of its first key are busy among the facts."""
+        informed = copy(self)
+        informed.busy = busy
+        return informed
+
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts``, a table or a stream, to this dimension."""
-        if self.size_bytes <= self.limit_bytes:
+        if self.fits_broadcast():
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(facts, self.rows, self.keys, how, self.busy)
 
 
-def salted_join(facts: DataFrame, figures: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    facts: DataFrame, figures: DataFrame, keys: list[str], how: str = "inner", busy: Sequence = ()
+) -> DataFrame:
     """An inner or left join that spreads each key of ``facts`` over ``SALTS`` tasks.
 
     The salt is the input partition, which separates even identical rows and stays the
     same when a lost task is run again. Since no later step can reuse this
-    partitioning, adaptive execution is always free to split a heavy task further.
+    partitioning, adaptive execution is free to split a heavy task further. Stateful
+    streams run without it, so they name the ``busy`` values of the first key, and those
+    are spread over all tasks.
     """
-    salted = facts.withColumn("_salt", F.expr(f"spark_partition_id() % {SALTS}"))
-    copies = figures.withColumn("_salt", F.expr(f"explode(sequence(0, {SALTS - 1}))"))
+    salts = F.when(F.col(keys[0]).isin(list(busy)), max(SALTS, task_count(facts))).otherwise(SALTS)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

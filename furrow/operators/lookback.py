@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import micros_between, period_no, shifted
+from furrow.functions.numeric import once
 
 
 def with_trailing(
@@ -65,6 +66,31 @@ def with_trailing(
     return covered.select(*points.columns, "parts")
 
 
+def with_trailing_moments(points: DataFrame, key: str, value: str, length: int, slices: int = 1) -> DataFrame:
+    """Add ``baseline_points``, ``baseline_mean`` and ``baseline_stddev`` of the ``length`` before each point.
+
+    The deviation is the sample's. It is pooled from variances rather than from sums of
+    squares, which would lose it on a nearly flat series, and is null on a flat one.
+    """
+    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
+    summary = {name: (function, value) for name, function in figures.items()}
+
+    def pooled(term: str) -> str:
+        """A term summed over the baseline's parts; ``part`` stands for each in turn."""
+        terms = (term.replace("part", f"get(parts, {index})") for index in range(slices + 1))
+        return "(" + " + ".join(f"coalesce({each}, 0)" for each in terms) + ")"
+
+    squares = pooled("part.n * (part.variance + pow(part.mean - baseline_mean, 2))")
+    varies = "array_min(parts.low) < array_max(parts.high)"
+    return (
+        with_trailing(points, key, length, summary, include_own=False, slices=slices)
+        .withColumn("baseline_points", F.expr(pooled("part.n")))
+        .withColumn("baseline_mean", once(F.expr(f"try_divide({pooled('part.n * part.mean')}, baseline_points)")))
+        .withColumn("baseline_stddev", once(F.expr(f"if({varies}, sqrt({squares} / (baseline_points - 1)), NULL)")))
+        .drop("parts")
+    )
+
+
 def latest_within(rows: DataFrame, points: DataFrame, key: str, tolerance: int) -> DataFrame:
     """Add ``latest``: the key's newest point from ``tolerance`` before the row up to the row itself, or null.
 

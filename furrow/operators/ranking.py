@@ -4,11 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from furrow.functions.numeric import clamp
+from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup
 from furrow.sources.files import checkpointed
 
-# A group up to this size is sorted as it is; a larger one is narrowed down first.
-SORTABLE_ROWS = 100_000
 _SKETCH_ACCURACY = 10_000
 
 
@@ -34,15 +33,16 @@ def best_row(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Dat
     return first_rows(rows, keys, order, 1).drop("position")
 
 
-def exact_median(rows: DataFrame, keys: list[str], value: str, sortable_rows: int = SORTABLE_ROWS) -> DataFrame:
+def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: ``size``, ``least``, ``greatest`` and the exact ``lower_median`` and ``upper_median``.
 
-    A quantile sketch with a guaranteed rank error brackets the middle of each large
-    group. Values outside the bracket are moved onto its edges, which leaves the median
-    where it is and lets all but a thousandth of the group collapse into two counts
-    before anything is sorted. Keys and values must not be null, and since ``rows`` are
-    read up to three times they should be cheap to read.
+    A quantile sketch with a guaranteed rank error brackets the middle of each group
+    beyond ``GROUP_ROWS``. Values outside the bracket are moved onto its edges, which
+    leaves the median where it is and lets all but a thousandth of the group collapse
+    into two counts before anything is sorted. Keys and values must not be null, and
+    since ``rows`` are read up to three times they should be cheap to read.
     """
+    sortable_rows = GROUP_ROWS.of(rows.sparkSession)
     values = rows.select(*keys, F.col(value).alias("exact"), F.col(value).alias("value"))
     large = checkpointed(values.groupBy(*keys).count().where(f"count > {sortable_rows}").drop("count"))
     if not large.isEmpty():

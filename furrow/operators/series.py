@@ -1,180 +1,77 @@
-"""Ordered work on time series, without ever putting a whole series in one task.
-
-One sensor or zone may hold a third of all rows, which rules out a window over the key
-alone. Series are therefore reduced to one row per instant and cut into slices of
-time. The work inside a slice is an ordinary window, and only a row or two per slice
-take part in the pass that joins the slices up. Both group sizes are limited by the
-clock rather than by the traffic: with millisecond timestamps a ten-minute slice has
-at most 600,000 points, and the joining pass sees at most 288 rows per day.
-
-Inputs have a key column and an ``event_time`` that is unique within the key.
-"""
+"""Stored readings as one clean time series per sensor."""
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.families import Measure
-from furrow.functions.clock import HOUR, MINUTE, micros_between, period_no, period_start
-
-SLICE = 10 * MINUTE
-
-# Half-lives per block of a fading sum: 2**512 fits a double, and 2**-512 is far below its precision.
-_BLOCK_HALF_LIVES = 512
-
-
-def points_of(history: DataFrame, measure: Measure) -> DataFrame:
-    """A clean series per sensor: plausible values only, and the greatest where an instant repeats."""
-    plausible = history.where(measure.is_plausible())
-    return plausible.groupBy("sensor_id", "event_time").agg(F.max(measure.name).alias(measure.name))
-
-
-def hourly_means(history: DataFrame, measure: Measure, *keys: str) -> DataFrame:
-    """The mean plausible value per key and ``hour``, which counts hours since the epoch."""
-    hour = period_no("event_time", HOUR).alias("hour")
-    return history.where(measure.is_plausible()).groupBy(*keys, hour).agg(F.avg(measure.name).alias(measure.name))
-
-
-def with_previous(points: DataFrame, key: str, *columns: str, slice_length: int = SLICE) -> DataFrame:
-    """Add ``previous``: ``event_time`` and ``columns`` of the key's preceding point, or null."""
-    return _with_neighbour(points, key, columns, "previous", F.lag, slice_length)
+from furrow.functions.clock import HOUR, period_no
+from furrow.operators import lookback, sequences
+from furrow.operators.joins import union_by_name
+from furrow.operators.skew import split_busy
 
+_KEY = "sensor_id"
 
-def with_following(points: DataFrame, key: str, *columns: str, slice_length: int = SLICE) -> DataFrame:
-    """Add ``following``: ``event_time`` and ``columns`` of the key's next point, or null."""
-    return _with_neighbour(points, key, columns, "following", F.lead, slice_length)
+# A busy sensor's trailing span is cut into this many slices.
+_TRAILING_SLICES = 10
 
 
-def _with_neighbour(
-    points: DataFrame, key: str, columns: tuple[str, ...], name: str, step: Callable, slice_length: int
-) -> DataFrame:
-    neighbour = step(F.struct("event_time", *columns))
-    return (
-        _sliced(points, slice_length)
-        .withColumns({name: neighbour.over(_within_slice(key)), "_lane": _lane(key)})
-        .withColumn(name, F.coalesce(name, neighbour.over(_along_lane(key))))
-        .drop("_slice", "_lane")
-    )
+class SensorSeries:
+    """One point per sensor and ``event_time``, with ``values`` aggregated over the rows of that instant.
 
-
-def runs(
-    points: DataFrame,
-    key: str,
-    label: Column,
-    lowest_of: Column | None = None,
-    max_pause: int | None = None,
-    slice_length: int = SLICE,
-) -> DataFrame:
-    """Maximal stretches of consecutive points with the same ``label``; null is a label too.
-
-    A pause longer than ``max_pause`` microseconds also ends a run. Returns the key,
-    ``label``, ``run_start``, ``run_end``, ``points``, ``lowest`` (the minimum of
-    ``lowest_of``) and ``next_start``, at which the key's next run begins.
+    Ordinary sensors are shuffled once and then handled whole, with plain windows. The
+    few busy ones are pre-aggregated and cut into slices of time, so that no task ever
+    holds one of them. The methods are those of ``sequences`` and ``lookback``.
     """
 
-    def run_no(order: WindowSpec, previous_end: str, adjacent: Column) -> Column:
-        ended = F.lag(previous_end).over(order)
-        continues = adjacent & ended.isNotNull() & F.lag("label").over(order).eqNullSafe(F.col("label"))
-        if max_pause is not None:
-            continues &= micros_between(ended, "event_time") <= max_pause
-        return F.count_if(~continues).over(_so_far(order))
-
-    within, along = _within_slice(key), _along_lane(key)
-    labelled = points.select(key, "event_time", label.alias("label"), F.lit(lowest_of).cast("double").alias("lowest"))
-    pieces = (
-        _sliced(labelled, slice_length)
-        .withColumns(
-            {"piece_no": run_no(within, "event_time", F.lit(True)), "next_start": F.lead("event_time").over(within)}
-        )
-        .groupBy(key, "_slice", "piece_no", "label")
-        .agg(
-            F.min("event_time").alias("event_time"),
-            F.max("event_time").alias("run_end"),
-            F.count("*").alias("points"),
-            F.min("lowest").alias("lowest"),
-            F.max_by("next_start", "event_time").alias("next_start"),
-        )
-    )
-    # Only a slice's first and last piece can be part of a longer run.
-    return (
-        pieces.withColumn("_lane", F.expr("if(piece_no > 1 AND next_start IS NOT NULL, _slice, NULL)"))
-        .withColumns(
-            {
-                "run_no": run_no(along, "run_end", F.expr("piece_no = 1")),
-                "next_start": F.coalesce("next_start", F.lead("event_time").over(along)),
-            }
+    def __init__(self, rows: DataFrame, *values: Column):
+        self._ordinary, self._busy = (
+            None if part is None else _instants(part, values) for part in split_busy(rows, _KEY)
         )
-        .groupBy(key, "_lane", "run_no", "label")
-        .agg(
-            F.min("event_time").alias("run_start"),
-            F.max("run_end").alias("run_end"),
-            F.sum("points").alias("points"),
-            F.min("lowest").alias("lowest"),
-            F.max_by("next_start", "event_time").alias("next_start"),
-        )
-        .drop("_lane", "run_no")
-    )
-
 
-def with_fading_mean(points: DataFrame, key: str, value: str, half_life: int, slice_length: int = SLICE) -> DataFrame:
-    """Add ``smoothed``: a running mean in which the past halves in weight every ``half_life``.
+    @classmethod
+    def of(cls, history: DataFrame, measure: Measure) -> "SensorSeries":
+        """One measure's plausible values, with the greatest where an instant repeats."""
+        return cls(history.where(measure.is_plausible()), F.max(measure.name).alias(measure.name))
 
-    The recurrence ``s = w * s_before + (1 - w) * x`` unrolls into a sum in which each
-    point adds ``(1 - w) * x`` once, and that share then fades with time alone. Scaled
-    to a common origin, the shares are a plain running sum, which splits into what a
-    slice's first point carries in and what the slice's later points add.
-    """
-    slice_length = min(slice_length, half_life)
-    block_length = _BLOCK_HALF_LIVES * half_life
-    within, along = _within_slice(key), _along_lane(key)
+    def transform(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``work``, which must treat each sensor on its own and cope with a busy one, to the points."""
+        return union_by_name(work(points) for points in (self._ordinary, self._busy) if points is not None)
 
-    def faded_since(time: Column) -> Column:
-        return F.pow(0.5, micros_between(time, "event_time") / half_life)
+    def in_order(self, operator: Callable[..., DataFrame], *arguments) -> DataFrame:
+        """Apply an operator that takes the points, their key, ``arguments`` and a ``slice_length``."""
 
-    def share(order: WindowSpec) -> Column:
-        return (1 - faded_since(F.lag("event_time").over(order))) * F.col(value)
+        def work(points: DataFrame) -> DataFrame:
+            return operator(points, _KEY, *arguments, slice_length=sequences.SLICE if points is self._busy else None)
 
-    in_slice = faded_since(period_start("event_time", slice_length))
-    local = _sliced(points, slice_length).withColumns(
-        {"_added": F.sum(share(within) / in_slice).over(_so_far(within)) * in_slice, "_lane": _lane(key)}
-    )
+        return self.transform(work)
 
-    # A slice's first point has no ``_added`` and brings its own share; its last brings all the others.
-    in_block = faded_since(period_start("event_time", block_length))
-    this_block = _so_far(Window.partitionBy(key, "_lane", "_block").orderBy("event_time"))
-    block_before = Window.partitionBy(key, "_lane").orderBy("_block").rangeBetween(-1, -1)
-    running = F.sum("_scaled").over(this_block)
-    running += F.coalesce(F.sum("_scaled").over(block_before), F.lit(0.0)) * 0.5**_BLOCK_HALF_LIVES
-    carried = local.withColumns(
-        {
-            "_block": period_no("event_time", block_length),
-            "_scaled": F.coalesce("_added", share(along), value) / in_block,
-        }
-    ).withColumn("_carried", running * in_block / in_slice)
+    def with_previous(self, *columns: str) -> DataFrame:
+        return self.in_order(sequences.with_previous, *columns)
 
-    smoothed = F.first("_carried").over(_so_far(within)) * in_slice + F.coalesce("_added", F.lit(0.0))
-    return carried.select(*points.columns, smoothed.alias("smoothed"))
+    def with_following(self, *columns: str) -> DataFrame:
+        return self.in_order(sequences.with_following, *columns)
 
+    def runs(self, label: Column, lowest_of: Column | None = None, max_pause: int | None = None) -> DataFrame:
+        return self.in_order(sequences.runs, label, lowest_of, max_pause)
 
-def _sliced(points: DataFrame, slice_length: int) -> DataFrame:
-    return points.withColumn("_slice", period_no("event_time", slice_length))
+    def with_fading_mean(self, value: str, half_life: int) -> DataFrame:
+        return self.in_order(sequences.with_fading_mean, value, half_life)
 
+    def with_trailing_moments(self, value: str, length: int) -> DataFrame:
+        def work(points: DataFrame) -> DataFrame:
+            slices = _TRAILING_SLICES if points is self._busy else 1
+            return lookback.with_trailing_moments(points, _KEY, value, length, slices)
 
-def _within_slice(key: str) -> WindowSpec:
-    return Window.partitionBy("_slice", key).orderBy("event_time")
+        return self.transform(work)
 
 
-def _lane(key: str) -> Column:
-    """Null for a slice's first and last point, which meet the key's other edges; the rest stay in their slice."""
-    within = _within_slice(key)
-    inner = F.lag("event_time").over(within).isNotNull() & F.lead("event_time").over(within).isNotNull()
-    return F.when(inner, F.col("_slice"))
-
-
-def _along_lane(key: str) -> WindowSpec:
-    return Window.partitionBy(key, "_lane").orderBy("event_time")
+def hourly_means(history: DataFrame, measure: Measure, *keys: str) -> DataFrame:
+    """The mean plausible value per key and ``hour``, which counts hours since the epoch."""
+    hour = period_no("event_time", HOUR).alias("hour")
+    return history.where(measure.is_plausible()).groupBy(*keys, hour).agg(F.avg(measure.name).alias(measure.name))
 
 
-def _so_far(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _instants(rows: DataFrame, values: tuple[Column, ...]) -> DataFrame:
+    return rows.groupBy(_KEY, "event_time").agg(*values) if values else rows.select(_KEY, "event_time").distinct()

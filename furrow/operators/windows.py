@@ -5,20 +5,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow.functions.clock import DAY, shifted
+
 WINDOW_LENGTH = "1 hour"
 LATENESS = "5 minutes"
 
+_TWO_MILLENNIA = 730_485 * DAY
+
 
 def window_means(
+    readings: DataFrame, measures: Sequence[str], length: str = WINDOW_LENGTH, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """Per sensor: ``window_start``, ``window_end``, ``readings``, ``avg_<measure>`` and any ``extra`` aggregates."""
+    means = [F.avg(name).alias(f"avg_{name}") for name in measures]
+    windows = readings.groupBy(F.window("event_time", length), "sensor_id")
+    grouped = windows.agg(F.count("*").alias("readings"), *means, *extra)
+    edges = ["window.start AS window_start", "window.end AS window_end"]
+    return grouped.selectExpr("sensor_id", *edges, *grouped.columns[2:])
+
+
+def watermarked_means(
     readings: DataFrame,
     measures: Sequence[str],
-    keys: Sequence[str] = ("sensor_id",),
     length: str = WINDOW_LENGTH,
+    lateness: str = LATENESS,
     extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """The keys, ``window_start``, ``window_end``, ``readings``, ``avg_<measure>`` and any ``extra`` aggregates."""
-    means = [F.avg(name).alias(f"avg_{name}") for name in measures]
-    windows = readings.groupBy(F.window("event_time", length), *keys)
-    grouped = windows.agg(F.count("*").alias("readings"), *means, *extra)
-    figures = grouped.columns[len(keys) + 1 :]
-    return grouped.selectExpr(*keys, "window.start AS window_start", "window.end AS window_end", *figures)
+    """A stream's ``window_means`` per sensor; a window closes when the newest reading is ``lateness`` past its end.
+
+    Spark's watermark starts at 1970, so even the first batch would lose the readings of
+    a clock that was reset to before then. Time is therefore moved ahead by 2,000 years,
+    in whole windows, while it is in the state. Only the progress reports show that.
+    """
+    ahead = F.expr(f"{_TWO_MILLENNIA} + pmod(-{_TWO_MILLENNIA}, INTERVAL {length} div INTERVAL 1 MICROSECOND)")
+    moved = readings.withColumn("event_time", shifted("event_time", ahead)).withWatermark("event_time", lateness)
+    means = window_means(moved, measures, length, extra)
+    return means.withColumns({edge: shifted(edge, -ahead) for edge in ("window_start", "window_end")})

@@ -7,15 +7,16 @@ from furrow.families import CLIMATE, DRY_BELOW, HUMIDITY, SOIL, SOIL_MOISTURE, T
 from furrow.functions.climate import dew_point, vapour_pressure_deficit
 from furrow.functions.clock import DAY, HOUR, SECOND, micros_between, utc_date
 from furrow.operators.ranking import exact_median, first_rows
-from furrow.operators.series import points_of, runs, with_following, with_previous
+from furrow.operators.sequences import with_previous
+from furrow.operators.series import SensorSeries
 from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
 
 def frost_episodes(spark: SparkSession, data_dir: str, max_pause: int = 2 * HOUR) -> DataFrame:
     """Each spell at or below 0 degrees per sensor; a warmer reading or a long pause ends it."""
-    points = points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-    spells = runs(points, "sensor_id", F.expr("temperature <= 0"), lowest_of=F.col("temperature"), max_pause=max_pause)
+    series = SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+    spells = series.runs(F.expr("temperature <= 0"), lowest_of=F.col("temperature"), max_pause=max_pause)
     return spells.where("label").selectExpr(
         "sensor_id", "run_start AS episode_start", "run_end AS episode_end", "points", "lowest AS min_temperature"
     )
@@ -23,10 +24,10 @@ def frost_episodes(spark: SparkSession, data_dir: str, max_pause: int = 2 * HOUR
 
 def irrigation_events(spark: SparkSession, data_dir: str, rise: float = 12.0, within: int = 3 * HOUR) -> DataFrame:
     """Waterings, seen as a jump in soil moisture from one reading to the next, and the hours between them."""
-    points = points_of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
+    series = SensorSeries.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
     since_previous = micros_between("previous.event_time", "event_time")
     events = (
-        with_previous(points, "sensor_id", "soil_moisture")
+        series.with_previous("soil_moisture")
         .where((since_previous <= within) & (F.expr("soil_moisture - previous.soil_moisture") > rise))
         .selectExpr(
             "sensor_id", "event_time", "previous.soil_moisture AS moisture_before", "soil_moisture AS moisture_after"
@@ -41,8 +42,8 @@ def time_weighted_soil_moisture(spark: SparkSession, data_dir: str, max_hold: in
     A value stands until the next reading, but for ``max_hold`` at most, and is split
     at midnight.
     """
-    points = points_of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
-    holds = with_following(points, "sensor_id").selectExpr(
+    series = SensorSeries.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
+    holds = series.with_following().selectExpr(
         "sensor_id",
         "soil_moisture",
         "unix_micros(event_time) AS since",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, CO2, GAS, TEMPERATURE
 from furrow.functions.clock import HOUR, SECOND, period_no, period_start
 from furrow.operators.ranking import first_rows
-from furrow.operators.series import points_of, with_fading_mean
+from furrow.operators.series import SensorSeries
 from furrow.sources.tables import read_history
 
 
@@ -47,10 +47,9 @@ def resample_temperature(spark: SparkSession, data_dir: str, step: int = HOUR, m
 
 def chart_points(spark: SparkSession, data_dir: str, bucket: int = 6 * HOUR) -> DataFrame:
     """The first, last, lowest and highest reading of each bucket: enough to draw the curve faithfully."""
-    return (
-        points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-        .groupBy("sensor_id", period_start("event_time", bucket).alias("bucket_start"))
-        .agg(
+
+    def thin(points: DataFrame) -> DataFrame:
+        return points.groupBy("sensor_id", period_start("event_time", bucket).alias("bucket_start")).agg(
             F.expr("count(*) AS points"),
             F.expr("min_by(temperature, event_time) AS first_value"),
             F.expr("max_by(temperature, event_time) AS last_value"),
@@ -59,12 +58,13 @@ def chart_points(spark: SparkSession, data_dir: str, bucket: int = 6 * HOUR) ->
             F.expr("max(temperature) AS max_value"),
             F.expr("min_by(event_time, struct(-temperature, event_time)) AS max_time"),
         )
-    )
+
+    return SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(thin)
 
 
 def smooth_co2_series(spark: SparkSession, data_dir: str, half_life: int = HOUR) -> DataFrame:
     """Each CO2 reading with a running mean that fades by elapsed time, so uneven gaps are weighed fairly."""
-    return with_fading_mean(points_of(read_history(spark, data_dir, GAS), CO2), "sensor_id", "co2", half_life)
+    return SensorSeries.of(read_history(spark, data_dir, GAS), CO2).with_fading_mean("co2", half_life)
 
 
 def sample_readings_per_sensor(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
@@ -73,12 +73,11 @@ def sample_readings_per_sensor(spark: SparkSession, data_dir: str, size: int = 2
     Readings are drawn in the order of a seeded hash, so the sample does not depend on
     row order, file layout or retried tasks.
     """
-    points = points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-    draw = F.xxhash64(F.lit(seed).cast("bigint"), "sensor_id", "event_time")
-    totals = points.groupBy("sensor_id").agg(F.count("temperature").alias("sensor_points"))
-    return (
-        first_rows(points, ["sensor_id"], [draw, "event_time"], size)
-        .drop("position")
-        .join(totals, "sensor_id")
-        .withColumn("weight", F.expr(f"sensor_points / least(sensor_points, {size})"))
-    )
+    order = [F.xxhash64(F.lit(seed).cast("bigint"), "sensor_id", "event_time"), "event_time"]
+
+    def draw(points: DataFrame) -> DataFrame:
+        totals = points.groupBy("sensor_id").agg(F.count("temperature").alias("sensor_points"))
+        return first_rows(points, ["sensor_id"], order, size).drop("position").join(totals, "sensor_id")
+
+    drawn = SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(draw)
+    return drawn.withColumn("weight", F.expr(f"sensor_points / least(sensor_points, {size})"))

@@ -4,43 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
-from furrow.functions.clock import HOUR, SECOND, hour_of_day, micros_between, utc_date
-from furrow.functions.numeric import once
-from furrow.operators.lookback import with_trailing
+from furrow.functions.clock import HOUR, SECOND, hour_of_day, micros_between, shifted, utc_date
 from furrow.operators.peers import peer_drift
 from furrow.operators.ranking import median_of_histogram
-from furrow.operators.series import hourly_means, points_of, runs, with_previous
+from furrow.operators.sequences import with_previous
+from furrow.operators.series import SensorSeries, hourly_means
 from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
 
 def sensor_outages(spark: SparkSession, data_dir: str, usual_gaps: int = 3) -> DataFrame:
-    """Silences longer than an hour and than ``usual_gaps`` times the sensor's median gap.
+    """Silences longer than an hour and than ``usual_gaps`` times the sensor's median gap."""
+    silence = micros_between("gap_start", "gap_end")
+    return (
+        SensorSeries(read_history(spark, data_dir, CLIMATE))
+        .in_order(_long_gaps)
+        .where(silence > usual_gaps * F.col("median_gap"))
+        .withColumns({"gap_seconds": silence / SECOND, "usual_seconds": F.col("median_gap") / SECOND})
+        .drop("median_gap")
+    )
+
+
+def _long_gaps(instants: DataFrame, key: str, slice_length: int | None) -> DataFrame:
+    """Each gap of over an hour, beside its key's ``median_gap``.
 
     The median can be sorted out directly: a series has few distinct gaps, since k of
     them take at least k * k / 2 microseconds. Likewise at most 24 gaps a day are longer
     than an hour.
     """
-    instants = read_history(spark, data_dir, CLIMATE).select("sensor_id", "event_time").distinct()
-    gaps = with_previous(instants, "sensor_id").where("previous IS NOT NULL")
+    gaps = with_previous(instants, key, slice_length=slice_length).where("previous IS NOT NULL")
     length = micros_between("previous.event_time", "event_time")
-    long_gap = F.when(length > HOUR, F.expr("struct(previous.event_time AS gap_start, event_time AS gap_end)"))
-    histogram = gaps.groupBy("sensor_id", length.alias("value"), long_gap.alias("long_gap")).agg(
-        F.count("*").alias("weight")
-    )
-    silence = micros_between("gap_start", "gap_end")
-    return (
-        median_of_histogram(histogram, ["sensor_id"], F.collect_list("long_gap").alias("long_gaps"))
-        .select("sensor_id", "lower_median", F.inline("long_gaps"))
-        .where(silence > usual_gaps * F.col("lower_median"))
-        .select(
-            "sensor_id",
-            "gap_start",
-            "gap_end",
-            (silence / SECOND).alias("gap_seconds"),
-            (F.col("lower_median") / SECOND).alias("usual_seconds"),
-        )
-    )
+    end_if_long = F.when(length > HOUR, F.col("event_time")).alias("gap_end")
+    histogram = gaps.groupBy(key, length.alias("value"), end_if_long).agg(F.count("*").alias("weight"))
+    start = shifted("gap_end", -F.col("value")).alias("gap_start")
+    long_gap = F.when(F.isnotnull("gap_end"), F.struct(start, "gap_end"))
+    medians = median_of_histogram(histogram, [key], F.collect_list(long_gap).alias("long_gaps"))
+    return medians.selectExpr(key, "inline(long_gaps)", "lower_median AS median_gap")
 
 
 def sensor_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,9 +77,9 @@ def sensor_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_points: int = 6, min_length: int = 3 * HOUR) -> DataFrame:
     """Long stretches in which a thermometer reported exactly the same temperature."""
-    points = points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
     return (
-        runs(points, "sensor_id", F.col("temperature"))
+        SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+        .runs(F.col("temperature"))
         .where((F.col("points") >= min_points) & (micros_between("run_start", "run_end") >= min_length))
         .selectExpr("sensor_id", "run_start", "run_end", "label AS temperature", "points")
     )
@@ -90,25 +89,12 @@ def temperature_spikes(
     spark: SparkSession, data_dir: str, baseline_hours: int = 6, min_points: int = 5, deviations: float = 4.0
 ) -> DataFrame:
     """Readings that lie many standard deviations from the sensor's own preceding hours."""
-    figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    summary = {name: (function, "temperature") for name, function in figures.items()}
-
-    def pooled(term: str) -> str:
-        """A term summed over the baseline's parts; ``part`` stands for each in turn."""
-        terms = (term.replace("part", f"get(parts, {index})") for index in range(baseline_hours + 1))
-        return "(" + " + ".join(f"coalesce({each}, 0)" for each in terms) + ")"
-
-    points = points_of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-    squares = pooled("part.n * (part.variance + pow(part.mean - baseline_mean, 2))")
+    excess = "(temperature - baseline_mean)"
     return (
-        with_trailing(points, "sensor_id", baseline_hours * HOUR, summary, include_own=False, slices=baseline_hours)
-        .withColumn("baseline_points", F.expr(pooled("part.n")))
-        .where(f"baseline_points >= {min_points} AND array_min(parts.low) < array_max(parts.high)")
-        .withColumn("baseline_mean", once(F.expr(f"{pooled('part.n * part.mean')} / baseline_points")))
-        .withColumn("baseline_stddev", F.expr(f"sqrt({squares} / (baseline_points - 1))"))
-        .where(f"abs(temperature - baseline_mean) > {deviations} * baseline_stddev")
-        .withColumn("z_score", F.expr("try_divide(temperature - baseline_mean, baseline_stddev)"))
-        .drop("parts")
+        SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+        .with_trailing_moments("temperature", baseline_hours * HOUR)
+        .where(f"baseline_points >= {min_points} AND abs({excess}) > {deviations} * baseline_stddev")
+        .withColumn("z_score", F.expr(f"try_divide({excess}, baseline_stddev)"))
     )
 
 

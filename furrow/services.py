@@ -21,6 +21,7 @@ from furrow.streaming import (
     live_registry,
     metrics,
     monitor,
+    resends,
     rollups,
     senders,
     transport,
@@ -31,7 +32,10 @@ from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, to_table
 
 @dataclass
 class Deployment:
-    """What services share. Each keeps its tables and checkpoints under ``base`` and resumes from them."""
+    """What services share. Each keeps its tables and checkpoints under ``base`` and resumes from them.
+
+    With ``from_history``, merge tables that do not exist yet start from the stored readings.
+    """
 
     feed: Feed
     data_dir: str
@@ -39,6 +43,7 @@ class Deployment:
     base: str
     trigger: Trigger = UNTIL_CAUGHT_UP
     table_format: str = ingest.PARQUET
+    from_history: bool = False
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -62,6 +67,9 @@ def _monitor(on: Deployment) -> Queries:
 
 def _ingest(on: Deployment) -> Queries:
     """Fill the raw and merge tables of all sensor families."""
+    if on.from_history:
+        for family in FAMILIES:
+            ingest.FamilyTables(on.feed.spark, family, on.base, on.table_format).create_merged(on.history(family))
     yield from ingest.start_ingest(on.feed, zone_lookup(on.listings), on.base, on.trigger, on.table_format)
 
 
@@ -77,8 +85,7 @@ def _quarantine(on: Deployment) -> Queries:
 
 def _drop_resends(on: Deployment) -> Queries:
     """Pass each distinct soil reading on once."""
-    distinct = transport.first_copies(on.feed.readings(SOIL), SOIL.measure_names)
-    yield to_table(distinct, on.path(transport.DISTINCT_SOIL_TABLE), on.trigger)
+    yield resends.start_first_copies(on.feed.readings(SOIL), SOIL, on.base, trigger=on.trigger)
 
 
 def _change_feed(on: Deployment) -> Queries:

@@ -15,6 +15,15 @@ _SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python line of every expression makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+# A large fleet's streaming state does not fit the executors' heaps. These yield to ``spark-submit --conf``.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On a local disk the default checkpoint manager starts a process for every rename.
@@ -32,4 +41,9 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    if not local_cores:
+        submitted = spark.sparkContext.getConf()
+        for name, default in CLUSTER_DEFAULTS.items():
+            spark.conf.set(name, submitted.get(name, default))
+    return spark

@@ -147,5 +147,7 @@ class UpsertTable(BatchTable):
         """For each partition its folder in the last of ``batches`` that has one."""
         if self.partition_by is None:
             return batches[-1:]
-        folders = (folder for batch in batches for folder in self._files.glob(f"{batch}/{self.partition_by}=*"))
-        return list({posixpath.basename(folder): folder for folder in folders}.values())
+        age = {batch: position for position, batch in enumerate(batches)}
+        found = map(posixpath.split, self._files.glob(f"{self.path}/batch=*/{self.partition_by}=*"))
+        stored = sorted((age[batch], batch, partition) for batch, partition in found if batch in age)
+        return list({partition: f"{batch}/{partition}" for _, batch, partition in stored}.values())

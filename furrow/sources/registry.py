@@ -29,7 +29,10 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("doc_id bigint, json_text string").parquet(path)
-    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS doc_id", "value AS json_text")
+    texts = spark.read.text(path, wholetext=True).selectExpr("input_file_name() AS doc_id", "value AS json_text")
+    # The scan skips empty files, but they are unreadable documents rather than absent ones.
+    files = spark.createDataFrame([(file,) for file in texts.inputFiles()], "doc_id string")
+    return files.join(texts, "doc_id", "left")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:

@@ -20,10 +20,13 @@ OUTGOING_SCHEMA = (
 )
 
 
+def reading_schema(family: Family) -> str:
+    return ", ".join(["sensor_id string, event_time timestamp", *(f"{name} double" for name in family.measure_names)])
+
+
 def stored_schema(family: Family) -> str:
     """A family's readings with their zone columns."""
-    measures = ", ".join(f"{name} double" for name in family.measure_names)
-    return f"sensor_id string, event_time timestamp, {measures}, {_ZONE_SCHEMA}"
+    return f"{reading_schema(family)}, {_ZONE_SCHEMA}"
 
 
 def messages_name(topic: str) -> str:

@@ -34,6 +34,10 @@ class Archive:
         pattern = table_path(self.data_dir, "{" + messages_name(topic) + "}")
         return _file_stream(self.spark, pattern, self.files_per_batch)
 
+    def read(self, topic: str) -> DataFrame:
+        """Everything that a topic holds, as a table."""
+        return self.spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(self.data_dir, messages_name(topic)))
+
 
 @dataclass(frozen=True)
 class FileBroker:
@@ -115,6 +119,10 @@ class KafkaBroker:
         reader = self.spark.readStream.format("kafka").options(**self.subscription(topic, starting))
         return from_kafka_records(reader.load())
 
+    def read(self, topic: str) -> DataFrame:
+        """Everything that a topic holds, as a table."""
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.subscription(topic, EARLIEST)).load())
+
     def subscription(self, topic: str, starting: str) -> dict[str, str]:
         """The reader's options. ``minPartitions`` shares the partition of a busy sensor among many tasks."""
         return {

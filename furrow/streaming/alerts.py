@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import CLIMATE, CO2, GAS
 from furrow.functions.clock import HOUR
 from furrow.operators.joins import salted_join, union_by_name
-from furrow.operators.series import with_previous
+from furrow.operators.sequences import with_previous
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
 from furrow.streaming.feeds import replayed

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.families import Family
 from furrow.operators.joins import Lookup
-from furrow.operators.validation import accepted, check_messages, identify_senders
+from furrow.operators.skew import busy_keys
+from furrow.operators.validation import accepted, check_messages, identify_senders, with_sent_id
 from furrow.sources.replay import replay
 from furrow.sources.tables import read_known_sensors
 from furrow.sources.topics import EARLIEST, Archive, Source
@@ -37,16 +38,22 @@ class Feed:
 
     def senders(self, family: Family) -> DataFrame:
         """Every message with its ``sent_id`` and whether that is ``known``."""
-        return identify_senders(self.messages(family), self.known)
+        return identify_senders(self.messages(family), self._known_on(family))
 
     def checked(self, family: Family) -> DataFrame:
         """Every message with its ``outcome`` and, if accepted, its reading."""
-        return check_messages(self.messages(family), family, self.known)
+        return check_messages(self.messages(family), family, self._known_on(family))
 
     def readings(self, family: Family) -> DataFrame:
         """The accepted messages."""
         return accepted(self.checked(family))
 
+    def _known_on(self, family: Family) -> Lookup:
+        """A fleet too large to broadcast is joined by a shuffle, for which the topic's past shows the busy senders."""
+        if self.known.fits_broadcast():
+            return self.known
+        return self.known.spreading(busy_keys(with_sent_id(self.source.read(family.topic)), "sent_id"))
+
 
 def archived(spark: SparkSession, data_dir: str) -> Feed:
     """A data folder's retained messages, read in place, for jobs to which batch cuts do not matter."""

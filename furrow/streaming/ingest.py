@@ -125,6 +125,22 @@ def all_family_streams(spark: SparkSession, data_dir: str, base: str | None = No
     return ingest_report(spark, base)
 
 
+def raw_zone_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Fill the raw tables of all families side by side, and list what each holds per date."""
+    base, feed = base or new_workspace(spark), archived(spark, data_dir)
+    zones = zone_lookup(read_listings(spark, data_dir))
+    await_all(FamilyTables(spark, family, base).start_raw(feed, zones) for family in FAMILIES)
+    return _inventory(across_families(lambda family: FamilyTables(spark, family, base).read_raw()))
+
+
+def merged_zone_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Fill the merge tables of all families side by side from the topics alone, and list what each holds per date."""
+    base, feed = base or new_workspace(spark), archived(spark, data_dir)
+    zones = zone_lookup(read_listings(spark, data_dir))
+    await_all(FamilyTables(spark, family, base).start_merge(feed, zones) for family in FAMILIES)
+    return _inventory(across_families(lambda family: FamilyTables(spark, family, base).read_merged()))
+
+
 def raw_temperature_humidity_zone(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Stream the temperature topic, validated and enriched, into its append-only table."""
     return _store_raw(spark, data_dir, CLIMATE, base)
@@ -155,6 +171,16 @@ def soil_moisture_zone_merge(spark: SparkSession, data_dir: str, base: str | Non
     return _store_merged(spark, data_dir, SOIL, base)
 
 
+def _inventory(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("topic", "event_date").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count(DISTINCT sensor_id) AS sensors"),
+        F.expr("count_if(zone_code IS NULL) AS unzoned_rows"),
+        F.expr("min(event_time) AS first_event_time"),
+        F.expr("max(event_time) AS last_event_time"),
+    )
+
+
 def _store_raw(spark: SparkSession, data_dir: str, family: Family, base: str | None) -> DataFrame:
     tables = FamilyTables(spark, family, base or new_workspace(spark))
     await_all([tables.start_raw(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)))])

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, CO2, FAMILIES, GAS, MEASURE_NAMES, Family
 from furrow.operators.joins import union_by_name
-from furrow.operators.windows import LATENESS, WINDOW_LENGTH, window_means
+from furrow.operators.windows import LATENESS, WINDOW_LENGTH, watermarked_means
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.streaming.feeds import archived, replayed
-from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_console, to_table
+from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, to_console, to_table, to_update_log
 
 _CLOSED_SCHEMA = (
     "measure string, sensor_id string, window_start timestamp, window_end timestamp, readings bigint, avg_value double"
@@ -31,7 +31,7 @@ def measure_means(
     before, so a window still takes readings in the batch that closes it.
     """
     present = readings.where(" AND ".join(f"{name} IS NOT NULL" for name in measures))
-    means = window_means(present.withWatermark("event_time", lateness), measures, length=length)
+    means = watermarked_means(present, measures, length, lateness)
     by_measure = ", ".join(f"struct('{name}' AS measure, avg_{name} AS avg_value)" for name in measures)
     return means.selectExpr("*", f"inline(array({by_measure}))").select(
         "measure", "sensor_id", "window_start", "window_end", "readings", "avg_value"
@@ -74,8 +74,8 @@ def start_mean_updates(
     """Log a window's running mean after every batch that changes it, without waiting for it to close."""
     table = updates_table(readings.sparkSession, base, measure)
     changed_by = F.max("batch_no").alias("batch_no")
-    means = window_means(readings.withWatermark("event_time", lateness), [measure], length=length, extra=[changed_by])
-    return for_each_batch(means.drop("window_end"), table.checkpoint, table.write, trigger, output_mode="update")
+    means = watermarked_means(readings, [measure], length, lateness, extra=[changed_by])
+    return to_update_log(means.drop("window_end"), table, trigger)
 
 
 def start_co2_console(

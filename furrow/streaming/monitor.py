@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE
-from furrow.operators.validation import UNKNOWN_SENSOR, accepted
-from furrow.operators.windows import LATENESS, window_means
+from furrow.functions.clock import HOUR, period_start, shifted
+from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
+from furrow.operators.windows import LATENESS
 from furrow.operators.zones import zone_lookup
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.console import preview
@@ -18,36 +19,43 @@ from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each
 
 
 class UnknownSensorCounter:
-    """The running total of messages from unknown sensors, with one stored row per batch.
+    """The running total of messages from unknown sensors, with one stored row of ``figures`` per batch.
 
     A total builds on that of the batch before, so neither a retried task, a repeated
     batch nor a restart counts a message twice, as an accumulator would.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "batch_no int, messages bigint, unknown_in_batch bigint, unknown_total bigint"
-        self.table = AppendTable(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, figures: str = "unknown_in_batch bigint"):
+        self.table = AppendTable(spark, path, f"{figures}, unknown_total bigint")
         self._last_total = {-1: 0}
 
-    def add(self, senders: DataFrame, batch_id: int) -> None:
-        """Count a batch of ``batch_no`` and ``known``, store the figures and print the total."""
-        figures = senders.selectExpr(f"coalesce(max(batch_no), {batch_id})", "count(*)", "count_if(NOT known)")
-        [(batch_no, messages, unknown)] = figures.collect()
-        total = self._total_after(batch_id - 1) + unknown
-        row = senders.sparkSession.sql(f"VALUES ({batch_no}, {messages}L, {unknown}L, {total}L)")
-        self.table.write(row.toDF("batch_no", "messages", "unknown_in_batch", "unknown_total"), batch_id)
-        self._last_total = {batch_id: total}
-        print(f"Messages from unknown sensors so far: {total}")
+    def add(self, figures: DataFrame, batch_id: int) -> None:
+        """Store a batch's one row of figures with the new total, and print that."""
+        total = F.col("unknown_in_batch") + self._total_after(batch_id - 1)
+        self.table.write(figures.withColumn("unknown_total", total), batch_id)
+        print(f"Messages from unknown sensors so far: {self._total_after(batch_id)}")
 
     def _total_after(self, batch_id: int) -> int:
-        if batch_id in self._last_total:
-            return self._last_total[batch_id]
-        return self.table.read_batch(batch_id).first().unknown_total
+        if batch_id not in self._last_total:
+            [stored] = self.table.read_batch(batch_id).collect()
+            self._last_total = {batch_id: stored.unknown_total}
+        return self._last_total[batch_id]
 
 
-def batch_averages_table(spark: SparkSession, base: str) -> AppendTable:
-    schema = "batch_no int, sensor_id string, window_start timestamp, window_end timestamp, avg_temperature double"
-    return AppendTable(spark, table_path(base, "monitor_averages"), schema)
+def read_batch_averages(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly means that the monitor has stored under ``base``, each of one batch alone."""
+    return _averages(_summaries_table(spark, base).read())
+
+
+def _summaries_table(spark: SparkSession, base: str) -> AppendTable:
+    schema = "batch_no int, sensor_id string, window_start timestamp, avg_temperature double, unknown bigint"
+    return AppendTable(spark, table_path(base, "monitor_summaries"), schema)
+
+
+def _averages(summaries: DataFrame) -> DataFrame:
+    window_end = shifted("window_start", HOUR).alias("window_end")
+    means = summaries.where("sensor_id IS NOT NULL")
+    return means.select("batch_no", "sensor_id", "window_start", window_end, "avg_temperature")
 
 
 def start_monitor(
@@ -56,26 +64,32 @@ def start_monitor(
     """Validate, enrich and average each micro-batch of the temperature topic on its own.
 
     An hour that spans batches gets one mean from each, and no reading is ever too
-    late. Every stage is previewed; the averages and the unknown-sensor counts are also
-    stored under ``base``. A preview reads only a batch's first rows, so nothing is cached.
+    late. Every stage is previewed; the means and the unknown-sensor counts are also
+    stored under ``base``. One pass over the batch yields both, since rejected messages
+    travel along as one group without a sensor. A preview reads only the first rows.
     """
     listings = checkpointed(listings_of(read_documents(feed.spark, registry)))
     preview("Zone registry", listings)
     zones = zone_lookup(listings)
-    averages = batch_averages_table(feed.spark, base)
+    summaries = _summaries_table(feed.spark, base)
     counter = UnknownSensorCounter(feed.spark, table_path(base, "monitor_unknown_counts"))
+    groups = ["batch_no", "sensor_id", period_start("event_time", HOUR).alias("window_start")]
+    figures = ["avg(temperature) AS avg_temperature", f"count_if(outcome = '{UNKNOWN_SENSOR}') AS unknown"]
 
     def report(checked: DataFrame, batch_id: int) -> None:
-        readings = accepted(checked).drop("outcome")
-        enriched = zones.attach(readings)
-        means = window_means(enriched, ["temperature"], keys=["batch_no", "sensor_id"])
-        averages.write(means.drop("readings"), batch_id)
-        preview(f"Batch {batch_id}, readings", readings)
-        preview(f"Batch {batch_id}, with zones", enriched)
-        preview(f"Batch {batch_id}, hourly means", averages.read_batch(batch_id))
-        counter.add(checked.selectExpr("batch_no", f"outcome != '{UNKNOWN_SENSOR}' AS known"), batch_id)
-
-    stream = feed.checked(CLIMATE).select("batch_no", "outcome", *CLIMATE.reading_columns)
+        enriched = zones.attach(checked)
+        summaries.write(enriched.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
+        summary = summaries.read_batch(batch_id)
+        preview(f"Batch {batch_id}, readings", accepted(checked).drop("outcome"))
+        preview(f"Batch {batch_id}, with zones", accepted(enriched).drop("outcome"))
+        preview(f"Batch {batch_id}, hourly means", _averages(summary))
+        counter.add(summary.selectExpr("coalesce(sum(unknown), 0) AS unknown_in_batch"), batch_id)
+
+    stream = (
+        feed.checked(CLIMATE)
+        .select("batch_no", "outcome", *CLIMATE.reading_columns)
+        .withColumn("sensor_id", F.expr(f"if(outcome = '{OK}', sensor_id, NULL)"))
+    )
     stream.printSchema()
     return for_each_batch(stream.withWatermark("event_time", LATENESS), checkpoint, report, trigger)
 
@@ -86,13 +100,19 @@ def run_monitor(feed: Feed, registry: str, checkpoint: str, base: str, trigger:
 
 
 def unknown_counter(spark: SparkSession, base: str) -> UnknownSensorCounter:
-    return UnknownSensorCounter(spark, table_path(base, "unknown_counts"))
+    figures = "batch_no int, messages bigint, unknown_in_batch bigint"
+    return UnknownSensorCounter(spark, table_path(base, "unknown_counts"), figures)
 
 
 def start_unknown_counter(senders: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Store and print the running total of messages from unknown sensors after each batch."""
     counter = unknown_counter(senders.sparkSession, base)
-    return for_each_batch(senders.select("batch_no", "known"), counter.table.checkpoint, counter.add, trigger)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        figures = ["max(batch_no) AS batch_no", "count(*) AS messages", "count_if(NOT known) AS unknown_in_batch"]
+        counter.add(batch.selectExpr(*figures), batch_id)
+
+    return for_each_batch(senders.select("batch_no", "known"), counter.table.checkpoint, count, trigger)
 
 
 def per_batch_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +120,7 @@ def per_batch_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_workspace(spark)
     with replayed(spark, data_dir, CLIMATE) as feed:
         run_monitor(feed, registry_path(data_dir), checkpoint_path(table_path(base, "monitor")), base)
-    return batch_averages_table(spark, base).read()
+    return read_batch_averages(spark, base)
 
 
 def unknown_sensor_count(spark: SparkSession, data_dir: str) -> DataFrame:

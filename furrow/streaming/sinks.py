@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from furrow.sources.batch_tables import AppendTable
 from furrow.sources.console import PREVIEW_ROWS
 from furrow.sources.files import checkpoint_path
 
@@ -64,6 +65,18 @@ def to_table(
     return writer.start(path, table_format, partitionBy=partition_by, checkpointLocation=checkpoint_path(path))
 
 
+def to_update_log(stream: DataFrame, log: AppendTable, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
+    """Append the rows of an aggregation that each batch changes, exactly once."""
+
+    def append(changed: DataFrame, batch_id: int) -> None:
+        if log.has_batch(batch_id):
+            # Spark commits a batch's state only by computing it, even if its rows are stored already.
+            changed.write.save(format="noop", mode="append")
+        log.write(changed, batch_id)
+
+    return for_each_batch(stream, log.checkpoint, append, trigger, output_mode="update")
+
+
 def to_console(
     stream: DataFrame, checkpoint: str, output_mode: str = "append", trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:

@@ -1,13 +1,12 @@
 """Jobs at the edge of the system: publishing, subscribing, and keeping what validation turns away."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.families import CLIMATE, FAMILIES, SOIL, Family, family_of
+from furrow.families import CLIMATE, FAMILIES, Family, family_of
 from furrow.operators.encoding import MEASURE_SLOTS, encode_readings, unpublishable
 from furrow.operators.validation import OK, with_text
 from furrow.sources.batch_tables import AppendTable
@@ -21,7 +20,6 @@ from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, drain_to_table, for
 logger = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantine"
-DISTINCT_SOIL_TABLE = "distinct_soil_readings"
 
 
 def failures_table(spark: SparkSession, base: str) -> AppendTable:
@@ -69,18 +67,6 @@ def rejected_stream(feed: Feed) -> DataFrame:
     return across_families(rejects)
 
 
-def first_copies(readings: DataFrame, measures: Sequence[str], horizon: str | None = None) -> DataFrame:
-    """Each distinct reading of a stream once, in the batch that first brings it.
-
-    By default every reading is remembered for good, which is what it takes to catch a
-    copy however late it comes. A ``horizon`` such as "7 days" bounds the state instead,
-    and drops readings that are later than that.
-    """
-    # State compares bytes, and adding zero turns -0.0 into 0.0.
-    values = readings.selectExpr("sensor_id", "event_time", *(f"{name} + 0D AS {name}" for name in measures))
-    return (values.withWatermark("event_time", horizon) if horizon else values).dropDuplicates()
-
-
 def topic_sink(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Publish the queued readings to file topics, and return the messages as read back."""
     broker = _publish_outgoing(spark, data_dir, base or new_workspace(spark))
@@ -115,12 +101,6 @@ def quarantine_rejected_messages(spark: SparkSession, data_dir: str, base: str |
     return drain_to_table(rejects, table_path(base or new_workspace(spark), QUARANTINE_TABLE))
 
 
-def stream_drop_resends(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
-    """Pass each distinct soil reading on exactly once, across batches and restarts."""
-    distinct = first_copies(archived(spark, data_dir).readings(SOIL), SOIL.measure_names)
-    return drain_to_table(distinct, table_path(base or new_workspace(spark), DISTINCT_SOIL_TABLE))
-
-
 def _publish_outgoing(spark: SparkSession, data_dir: str, base: str) -> FileBroker:
     broker = FileBroker(spark, table_path(base, "topics"))
     publish(read_outgoing(spark, data_dir), broker, base)
