@@ -1,7 +1,9 @@
 """Comparing results as unordered rows, with a tolerance for floats."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -45,6 +47,12 @@ def assert_matches_sql(result: DataFrame, job, data_dir: str) -> None:
     assert_same_rows(result, expected)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _naive(value):
     return (value - value.utcoffset()).replace(tzinfo=None) if isinstance(value, datetime) and value.tzinfo else value
 

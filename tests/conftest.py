@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
+from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
 from furrow.session import build_session
+from tests import fleets
 
 
 @pytest.fixture(scope="session")
@@ -21,7 +23,46 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark):
+    """A function that changes session settings for the length of the test."""
+    before = {}
+
+    def change(settings: dict) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name, None))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def as_if_huge(configure):
+    """Limits so low that small tables take the routes of huge ones: no broadcasts, and every group split."""
+    configure({BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with a small fleet's messages, history and registry."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return fleets.awkward_fleet(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return fleets.write_fleet(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_data", "awkward_data"])
+def any_data(request) -> str:
+    return request.getfixturevalue(request.param)

@@ -4,11 +4,28 @@ import pytest
 
 from furrow.catalog import all_jobs
 from furrow.plain_sql import sql_for
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, rows_of
 
-EXACT_JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
+JOBS = all_jobs()
+EXACT_JOBS = {name: job for name, job in JOBS.items() if sql_for(job)}
 
+every_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
 
-@pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+
+@every_exact_job
 def test_on_the_sample_fleet(spark, sample_data, job):
     assert_matches_sql(job(spark, sample_data), job, sample_data)
+
+
+@every_exact_job
+def test_on_awkward_rows_by_the_routes_for_huge_tables(spark, awkward_data, as_if_huge, job):
+    assert_matches_sql(job(spark, awkward_data), job, awkward_data)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_on_empty_tables(spark, empty_data, name):
+    result = JOBS[name](spark, empty_data)
+    if name in EXACT_JOBS:
+        assert_matches_sql(result, JOBS[name], empty_data)
+    else:
+        assert rows_of(result) == []
