@@ -14,7 +14,7 @@ from furrow.services import SERVICES, Deployment, run_services
 from furrow.session import build_session
 from furrow.sources.console import preview
 from furrow.sources.files import table_path
-from furrow.sources.tables import read_known_sensors, read_outgoing, registry_path
+from furrow.sources.tables import numbered_sensors, read_known_sensors, read_outgoing, registry_path
 from furrow.sources.topics import EARLIEST, LATEST, Archive, FileBroker, KafkaBroker, Source
 from furrow.streaming.feeds import Feed
 from furrow.streaming.ingest import PARQUET, TABLE_FORMATS, ingest_report
@@ -53,7 +53,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    known = read_known_sensors(spark, options.data)
+    known = numbered_sensors(spark, options.sensors) if options.sensors else read_known_sensors(spark, options.data)
     deployment = Deployment(
         Feed(_source(spark, options), known, options.starting, table_path(options.base, "bookmarks")),
         options.data,
@@ -116,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
-        added.add_argument("--data", required=True, metavar="FOLDER", help="the folder with the input tables")
+        added.add_argument("--data", default=".", metavar="FOLDER", help="the folder with the input tables")
         added.add_argument("--local-cores", type=int, metavar="N", help="run on this machine with N cores")
         return added
 
@@ -128,6 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, "run streaming services side by side, resuming from their checkpoints")
     stream.add_argument("services", nargs="+", choices=SERVICES, metavar="SERVICE", help=", ".join(SERVICES))
     stream.add_argument("--registry", metavar="PATH", help="registry JSON files (default: the data folder's table)")
+    stream.add_argument("--sensors", type=int, metavar="N", help="know sensor1 to sensorN, instead of the table's ids")
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
     stream.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the raw and merge tables")

@@ -18,4 +18,4 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.furrow.maxBroadcastBytes", 64 << 20)
 
 # A group with up to this many rows may meet in one task; a larger one is split or narrowed down first.
-GROUP_ROWS = Limit("spark.furrow.maxGroupRows", 100_000)
+GROUP_ROWS = Limit("spark.furrow.maxGroupRows", 50_000)

@@ -77,8 +77,8 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     kind = (
         F.when(field == "", "empty")
+        .when(field.contains(":") & wire.parse_time(field).isNotNull(), "time")
         .when(wire.is_number(field), "number")
-        .when(wire.parse_time(field).isNotNull(), "time")
         .otherwise("other")
     )
     return (

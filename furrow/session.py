@@ -26,11 +26,15 @@ CLUSTER_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# On a local disk the default checkpoint manager starts a process for every rename.
 _LOCAL_SETTINGS = {
+    # On a local disk the default checkpoint manager starts a process for every rename.
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
+    # Short tasks in one large heap would spend their time allocating and collecting 64 MB pages.
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -36,6 +36,10 @@ class BatchTable:
     def next_batch_id(self) -> int:
         return max(self._folders(), default=_INITIAL_BATCH) + 1
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._read(list(self._folders(batch_id).values()))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is already stored."""
         if not self._is_repeated(batch_id):
@@ -57,6 +61,9 @@ class BatchTable:
         folders = map(posixpath.dirname, self._files.glob(f"{self.path}/batch={batch_id}_*/_SUCCESS"))
         return dict(sorted((int(folder.rpartition("=")[2].partition("_")[0]), folder) for folder in folders))
 
+    def _batches(self, before: int | None) -> list[str]:
+        return [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{self.schema}>>"))).limit(0)
@@ -66,11 +73,9 @@ class BatchTable:
 class AppendTable(BatchTable):
     """A table to which each batch adds rows."""
 
-    def read(self) -> DataFrame:
-        return self._read(list(self._folders().values()))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        return self._read(list(self._folders(batch_id).values()))
+    def read(self, before: int | None = None) -> DataFrame:
+        """All rows, or those stored before a batch."""
+        return self._read(self._batches(before))
 
 
 class UpsertTable(BatchTable):
@@ -140,9 +145,6 @@ class UpsertTable(BatchTable):
         in_use = set(map(posixpath.dirname, current) if self.partition_by else current)
         return [folder for folder in batches if folder not in in_use]
 
-    def _batches(self, before: int | None) -> list[str]:
-        return [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
-
     def _current(self, batches: list[str]) -> list[str]:
         """For each partition its folder in the last of ``batches`` that has one."""
         if self.partition_by is None:

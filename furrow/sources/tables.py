@@ -68,6 +68,12 @@ def read_known_sensors(spark: SparkSession, data_dir: str) -> Lookup:
     return Lookup(spark.read.schema("wire_id string, sensor_id string").parquet(path), "wire_id")
 
 
+def numbered_sensors(spark: SparkSession, count: int) -> Lookup:
+    """The known sensors of a fleet that needs no table: ``sensor1`` is ``Sensor1``, and so on up to ``count``."""
+    names = spark.range(1, count + 1).selectExpr("'sensor' || id AS wire_id", "'Sensor' || id AS sensor_id")
+    return Lookup(names, "wire_id")
+
+
 def with_event_date(readings: DataFrame) -> DataFrame:
     """Add ``event_date``, the UTC date by which stored readings are laid out."""
     return readings.withColumn("event_date", utc_date("event_time"))

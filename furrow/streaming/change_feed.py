@@ -15,7 +15,11 @@ _KEY = ["sensor_id", "event_time", "event_date"]
 
 
 def co2_values_table(spark: SparkSession, base: str) -> UpsertTable:
-    schema = "sensor_id string, event_time timestamp, co2 double, event_date date"
+    """The current values. The change columns say what the batch that last wrote a date did to each of its rows."""
+    schema = (
+        "sensor_id string, event_time timestamp, co2 double,"
+        " batch_no int, change_type string, old_co2 double, event_date date"
+    )
     return UpsertTable(spark, table_path(base, "co2_values"), schema, "event_date")
 
 
@@ -29,33 +33,31 @@ def start_change_feed(
 ) -> StreamingQuery:
     """Upsert each batch's greatest CO2 per sensor and time, and log every ``insert`` and ``update``.
 
-    The table starts from ``history`` if it does not exist. A batch's changes are logged
-    first and then applied from the log, so the two cannot disagree after a crash.
+    The table starts from ``history`` if it does not exist. One aggregation yields both
+    the new values and their changes, and the log is copied from what it stored, so the
+    two cannot disagree after a crash.
     """
     values, feed = co2_values_table(readings.sparkSession, base), co2_changes_table(readings.sparkSession, base)
     values.create(with_event_date(history).groupBy(_KEY).agg(F.max("co2").alias("co2")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            incoming = batch.groupBy(_KEY).agg(F.expr("max(co2) AS new_co2"), F.expr("max(batch_no) AS batch_no"))
-            stored = values.read_touched(batch, before=batch_id)
-            compared = incoming.join(stored.selectExpr("*", "true AS existed"), _KEY, "left")
-            changes = compared.where("NOT co2 <=> new_co2").selectExpr(
-                "batch_no",
-                "sensor_id",
-                "event_time",
-                "if(existed, 'update', 'insert') AS change_type",
-                "co2 AS old_co2",
-                "new_co2",
-            )
-            feed.write(changes, batch_id)
-        logged = with_event_date(feed.read_batch(batch_id)).selectExpr(*_KEY, "new_co2")
-        applied = stored.unionByName(logged, allowMissingColumns=True).groupBy(_KEY)
-        values.write(applied.agg(F.expr("coalesce(max(new_co2), max(co2)) AS co2")), batch_id)
+            values.write(_upserted(values.read_touched(batch, before=batch_id), batch), batch_id)
+        changed = values.read_batch(batch_id).where("change_type IS NOT NULL")
+        feed.write(changed.withColumnRenamed("co2", "new_co2").drop("event_date"), batch_id)
 
     return for_each_batch(with_event_date(readings).select(*_KEY, "co2", "batch_no"), feed.checkpoint, update, trigger)
 
 
+def _upserted(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    before = stored.selectExpr(*_KEY, "co2 AS old_co2", "true AS existed")
+    compared = union_by_name([before, batch]).groupBy(_KEY).agg(
+        *(F.max(name).alias(name) for name in ("existed", "old_co2", "co2", "batch_no"))
+    )
+    change = "CASE WHEN existed IS NULL THEN 'insert' WHEN co2 IS NOT NULL AND NOT co2 <=> old_co2 THEN 'update' END"
+    return compared.withColumns({"change_type": F.expr(change), "co2": F.coalesce("co2", "old_co2")}).drop("existed")
+
+
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained CO2 deliveries onto the history and return what each one inserted or corrected."""
     base = new_workspace(spark)

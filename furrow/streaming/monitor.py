@@ -18,28 +18,31 @@ from furrow.streaming.feeds import Feed, replayed
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 
-class UnknownSensorCounter:
-    """The running total of messages from unknown sensors, with one stored row of ``figures`` per batch.
+class UnknownTotal:
+    """The running total of a batch table's ``unknown_in_batch``, for one run of the stream that writes it.
 
-    A total builds on that of the batch before, so neither a retried task, a repeated
-    batch nor a restart counts a message twice, as an accumulator would.
+    It counts stored rows, so neither a retried task, a repeated batch nor a restart adds
+    a message twice, as they would to an accumulator.
     """
 
-    def __init__(self, spark: SparkSession, path: str, figures: str = "unknown_in_batch bigint"):
-        self.table = AppendTable(spark, path, f"{figures}, unknown_total bigint")
-        self._last_total = {-1: 0}
+    def __init__(self, table: AppendTable):
+        self.table = table
+        self._total: int | None = None
 
-    def add(self, figures: DataFrame, batch_id: int) -> None:
-        """Store a batch's one row of figures with the new total, and print that."""
-        total = F.col("unknown_in_batch") + self._total_after(batch_id - 1)
-        self.table.write(figures.withColumn("unknown_total", total), batch_id)
-        print(f"Messages from unknown sensors so far: {self._total_after(batch_id)}")
+    def before(self, batch_id: int) -> int:
+        """The total of the earlier batches; only the first batch of a run has to read them."""
+        if self._total is None:
+            self._total = self._sum(self.table.read(before=batch_id)) if batch_id else 0
+        return self._total
 
-    def _total_after(self, batch_id: int) -> int:
-        if batch_id not in self._last_total:
-            [stored] = self.table.read_batch(batch_id).collect()
-            self._last_total = {batch_id: stored.unknown_total}
-        return self._last_total[batch_id]
+    def report(self, batch_id: int) -> None:
+        """Add a batch that has just been stored, and print the new total."""
+        self._total = self.before(batch_id) + self._sum(self.table.read_batch(batch_id))
+        print(f"Messages from unknown sensors so far: {self._total}")
+
+    @staticmethod
+    def _sum(rows: DataFrame) -> int:
+        return rows.where("unknown_in_batch > 0").agg(F.sum("unknown_in_batch")).collect()[0][0] or 0
 
 
 def read_batch_averages(spark: SparkSession, base: str) -> DataFrame:
@@ -48,7 +51,7 @@ def read_batch_averages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _summaries_table(spark: SparkSession, base: str) -> AppendTable:
-    schema = "batch_no int, sensor_id string, window_start timestamp, avg_temperature double, unknown bigint"
+    schema = "batch_no int, sensor_id string, window_start timestamp, avg_temperature double, unknown_in_batch bigint"
     return AppendTable(spark, table_path(base, "monitor_summaries"), schema)
 
 
@@ -72,18 +75,17 @@ def start_monitor(
     preview("Zone registry", listings)
     zones = zone_lookup(listings)
     summaries = _summaries_table(feed.spark, base)
-    counter = UnknownSensorCounter(feed.spark, table_path(base, "monitor_unknown_counts"))
+    unknown_total = UnknownTotal(summaries)
     groups = ["batch_no", "sensor_id", period_start("event_time", HOUR).alias("window_start")]
-    figures = ["avg(temperature) AS avg_temperature", f"count_if(outcome = '{UNKNOWN_SENSOR}') AS unknown"]
+    figures = ["avg(temperature) AS avg_temperature", f"count_if(outcome = '{UNKNOWN_SENSOR}') AS unknown_in_batch"]
 
     def report(checked: DataFrame, batch_id: int) -> None:
         enriched = zones.attach(checked)
         summaries.write(enriched.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
-        summary = summaries.read_batch(batch_id)
         preview(f"Batch {batch_id}, readings", accepted(checked).drop("outcome"))
         preview(f"Batch {batch_id}, with zones", accepted(enriched).drop("outcome"))
-        preview(f"Batch {batch_id}, hourly means", _averages(summary))
-        counter.add(summary.selectExpr("coalesce(sum(unknown), 0) AS unknown_in_batch"), batch_id)
+        preview(f"Batch {batch_id}, hourly means", _averages(summaries.read_batch(batch_id)))
+        unknown_total.report(batch_id)
 
     stream = (
         feed.checked(CLIMATE)
@@ -99,20 +101,27 @@ def run_monitor(feed: Feed, registry: str, checkpoint: str, base: str, trigger:
     await_all([start_monitor(feed, registry, checkpoint, base, trigger)])
 
 
-def unknown_counter(spark: SparkSession, base: str) -> UnknownSensorCounter:
-    figures = "batch_no int, messages bigint, unknown_in_batch bigint"
-    return UnknownSensorCounter(spark, table_path(base, "unknown_counts"), figures)
+def unknown_counts_table(spark: SparkSession, base: str) -> AppendTable:
+    schema = "batch_no int, messages bigint, unknown_in_batch bigint, unknown_total bigint"
+    return AppendTable(spark, table_path(base, "unknown_counts"), schema)
 
 
 def start_unknown_counter(senders: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Store and print the running total of messages from unknown sensors after each batch."""
-    counter = unknown_counter(senders.sparkSession, base)
+    counts = unknown_counts_table(senders.sparkSession, base)
+    total = UnknownTotal(counts)
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        figures = ["max(batch_no) AS batch_no", "count(*) AS messages", "count_if(NOT known) AS unknown_in_batch"]
-        counter.add(batch.selectExpr(*figures), batch_id)
+        figures = batch.selectExpr(
+            "max(batch_no) AS batch_no",
+            "count(*) AS messages",
+            "count_if(NOT known) AS unknown_in_batch",
+            f"count_if(NOT known) + {total.before(batch_id)} AS unknown_total",
+        )
+        counts.write(figures, batch_id)
+        total.report(batch_id)
 
-    return for_each_batch(senders.select("batch_no", "known"), counter.table.checkpoint, count, trigger)
+    return for_each_batch(senders.select("batch_no", "known"), counts.checkpoint, count, trigger)
 
 
 def per_batch_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +137,7 @@ def unknown_sensor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_workspace(spark)
     with replayed(spark, data_dir, CLIMATE) as feed:
         await_all([start_unknown_counter(feed.senders(CLIMATE), base)])
-    return unknown_counter(spark, base).table.read()
+    return unknown_counts_table(spark, base).read()
 
 
 def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:

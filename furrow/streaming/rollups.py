@@ -124,7 +124,7 @@ def start_latest_readings(feed: Feed, base: str, trigger: Trigger = UNTIL_CAUGHT
 
     def combine(rows: DataFrame) -> DataFrame:
         return (
-            rows.groupBy("topic", "sensor_id")
+            rows.groupBy("sensor_id", "topic")
             .agg(F.max(F.struct(*by_recency)).alias("newest"), F.sum("readings").alias("readings"))
             .select("topic", "sensor_id", "newest.*", "readings")
         )

@@ -11,6 +11,7 @@ from furrow.services import SERVICES
 from furrow.streaming.ingest import ingest_report
 from furrow.streaming.transport import publish_and_consume
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.fleets import at, document, listing, write_delivery
 
 
 def test_list_describes_every_job_and_service(capsys):
@@ -40,6 +41,15 @@ def test_published_readings_are_ingested(spark, awkward_data, tmp_path):
     assert_same_rows(ingest_report(spark, base).select("topic", "accepted"), expected)
 
 
+def test_the_monitor_needs_only_a_topic_and_a_registry_file(spark, tmp_path, capsys):
+    (tmp_path / "farm.json").write_text(document({1: [listing(2)]}))
+    made_up = [(f"sensor{n},20.5,60,x", at("10:00")) for n in (2, 3)]
+    write_delivery(f"{tmp_path}/temperature_humidity/batch_no=0", 0, made_up)
+    main(f"stream monitor --sensors 2 --topics {tmp_path} --registry {tmp_path}/farm.json --base {tmp_path}".split())
+    printed = capsys.readouterr().out
+    assert "Sensor2" in printed.partition("hourly means")[2] and "unknown sensors so far: 1" in printed
+
+
 @pytest.mark.parametrize(
     "arguments, complaint",
     [

@@ -33,7 +33,7 @@ STORED = {
     **{family.raw_table: raw(family) for family in FAMILIES},
     **{family.merge_table: merged(family) for family in FAMILIES},
     "per_batch_hourly_avg": monitor.read_batch_averages,
-    "unknown_sensor_count": lambda spark, base: monitor.unknown_counter(spark, base).table.read(),
+    "unknown_sensor_count": table(monitor.unknown_counts_table),
     "quarantine_rejected_messages": lambda spark, base: spark.read.parquet(f"{base}/{transport.QUARANTINE_TABLE}"),
     "stream_drop_resends": lambda spark, base: resends.distinct_readings_table(spark, SOIL, base).read(),
     "merge_change_feed": table(change_feed.co2_changes_table),
@@ -88,5 +88,5 @@ def test_an_unchanged_live_registry_gives_the_raw_table(spark, base):
 
 
 def test_the_change_feed_ends_at_the_values_of_the_merge_table(spark, base):
-    values = table(change_feed.co2_values_table)(spark, base)
+    values = change_feed.co2_values_table(spark, base).read().select(GAS.reading_columns)
     assert_same_rows(values, merged(GAS)(spark, base).select(values.columns))
