@@ -1,124 +1,99 @@
-"""Range and as-of lookups along time, without pairing rows up.
+"""Summaries of a trailing span of time, without pairing rows up.
 
-A join on a time range emits every matching pair, which is quadratic for a busy key.
-These operators sort a key's instants slice by slice instead, so the work is linear
-and no task holds more than one slice of one key.
+A join on a time range emits every matching pair, and a sliding window frame visits
+every pair, both of which are quadratic for a busy key. Here the work is linear, and no
+task holds more than one slice of one key.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.functions.clock import micros_between, period_no, shifted
 from furrow.functions.numeric import once
+from furrow.operators.slicing import Slicing
 
 
-def with_trailing(
-    points: DataFrame,
-    key: str,
-    length: int,
-    summary: dict[str, tuple[Callable[[Column], Column], str]],
-    include_own: bool,
-    slices: int = 1,
-) -> DataFrame:
-    """Add ``parts``: up to ``slices + 1`` summaries that together cover the last ``length`` microseconds.
+@dataclass(frozen=True)
+class Summary:
+    """A struct of aggregates, each a function and the column it takes, and how to merge two such structs.
 
-    ``points`` has one row per key and ``event_time``. ``summary`` gives each field of a
-    summary as an aggregate function and the column it takes; the caller merges the
-    parts. The point exactly ``length`` back is covered, and the row's own point only
-    with ``include_own``.
-
-    With time cut into ``slices`` pieces per length, every span is the tail of one
-    slice, some whole slices and the head of another. Heads and tails are running
-    aggregates; an echo of each point, one length later, brings the tail to the rows
-    that need it.
+    ``merge`` must also accept the struct of no rows, and null in place of it.
     """
-    slice_length, remainder = divmod(length, slices)
-    if remainder:
-        raise ValueError("the length must be a whole number of slices")
 
-    def running(side: Column, frame: WindowSpec) -> Column:
-        return F.struct(
-            *(function(F.when(side, F.col(of))).over(frame).alias(name) for name, (function, of) in summary.items())
-        )
+    aggregates: Mapping[str, tuple[Callable[[Column], Column], str]]
+    merge: Callable[[Column, Column], Column]
 
-    is_echo = F.col("is_echo")
-    in_slice = Window.partitionBy("slice", key)
-    head = in_slice.orderBy("at", "is_echo").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
-    tail = in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(Window.unboundedPreceding, 0)
-    covered = (
-        points.withColumn("is_echo", F.expr("explode(array(false, true))"))
-        .withColumn("at", F.when(is_echo, shifted("event_time", length)).otherwise(F.col("event_time")))
-        .withColumn("slice", period_no("at", slice_length))
-        .withColumn("tail", running(is_echo, tail))
-        .where(~is_echo)
-        .withColumn("parts", F.array("tail", running(~is_echo, head)))
-    )
-    if slices > 1:
-        between = Window.partitionBy(key).orderBy("slice").rangeBetween(1 - slices, -1)
-        whole = (
-            points.groupBy(key, period_no("event_time", slice_length).alias("slice"))
-            .agg(F.struct(*(function(F.col(of)).alias(name) for name, (function, of) in summary.items())).alias("one"))
-            .select(key, "slice", F.collect_list(F.col("one")).over(between).alias("whole"))
-        )
-        covered = covered.join(whole, ["slice", key]).withColumn("parts", F.concat("parts", "whole"))
-    return covered.select(*points.columns, "parts")
+    def of_group(self) -> Column:
+        return F.struct(*(function(F.col(of)).alias(name) for name, (function, of) in self.aggregates.items()))
+
+    def of_frame(self, frame: WindowSpec, counted: Column) -> Column:
+        figures = self.aggregates.items()
+        return F.struct(*(how(F.when(counted, F.col(of))).over(frame).alias(name) for name, (how, of) in figures))
 
 
-def with_trailing_moments(points: DataFrame, key: str, value: str, length: int, slices: int = 1) -> DataFrame:
-    """Add ``baseline_points``, ``baseline_mean`` and ``baseline_stddev`` of the ``length`` before each point.
+def moments(value: str) -> Summary:
+    """A column's ``n``, ``mean``, population ``variance``, ``low`` and ``high``.
 
-    The deviation is the sample's. It is pooled from variances rather than from sums of
-    squares, which would lose it on a nearly flat series, and is null on a flat one.
+    Variances are merged as such (Chan, Golub and LeVeque, 1979), since sums of squares
+    would lose that of a nearly flat series.
     """
+
+    def merge(a: Column, b: Column) -> Column:
+        (n_a, mean_a, variance_a), (n_b, mean_b, variance_b) = (
+            [F.coalesce(side[name], F.lit(0)) for name in ("n", "mean", "variance")] for side in (a, b)
+        )
+        share_b, step = F.try_divide(n_b, n_a + n_b), mean_b - mean_a
+        return F.struct(
+            (n_a + n_b).alias("n"),
+            (mean_a + share_b * step).alias("mean"),
+            ((1 - share_b) * (variance_a + share_b * step * step) + share_b * variance_b).alias("variance"),
+            F.least(a["low"], b["low"]).alias("low"),
+            F.greatest(a["high"], b["high"]).alias("high"),
+        )
+
     figures = {"n": F.count, "mean": F.avg, "variance": F.var_pop, "low": F.min, "high": F.max}
-    summary = {name: (function, value) for name, function in figures.items()}
-
-    def pooled(term: str) -> str:
-        """A term summed over the baseline's parts; ``part`` stands for each in turn."""
-        terms = (term.replace("part", f"get(parts, {index})") for index in range(slices + 1))
-        return "(" + " + ".join(f"coalesce({each}, 0)" for each in terms) + ")"
-
-    squares = pooled("part.n * (part.variance + pow(part.mean - baseline_mean, 2))")
-    varies = "array_min(parts.low) < array_max(parts.high)"
-    return (
-        with_trailing(points, key, length, summary, include_own=False, slices=slices)
-        .withColumn("baseline_points", F.expr(pooled("part.n")))
-        .withColumn("baseline_mean", once(F.expr(f"try_divide({pooled('part.n * part.mean')}, baseline_points)")))
-        .withColumn("baseline_stddev", once(F.expr(f"if({varies}, sqrt({squares} / (baseline_points - 1)), NULL)")))
-        .drop("parts")
-    )
+    return Summary({name: (function, value) for name, function in figures.items()}, merge)
+
 
+def with_trailing(
+    points: DataFrame, key: str, length: int, summary: Summary, include_own: bool, *, slicing: Slicing | None
+) -> DataFrame:
+    """Add ``recent``: the summary of the key's points in the last ``length`` microseconds.
 
-def latest_within(rows: DataFrame, points: DataFrame, key: str, tolerance: int) -> DataFrame:
-    """Add ``latest``: the key's newest point from ``tolerance`` before the row up to the row itself, or null.
+    ``points`` has one row per key and ``event_time``. The point exactly ``length`` back
+    is covered, and the row's own point only with ``include_own``. The slicing's period
+    must be ``length``; without one, each period is a single slice.
 
-    ``points`` has one row per key and ``event_time``; ``rows`` may repeat both, and a
-    null key matches nothing.
+    Every span is then the tail of one slice, some whole slices and the head of another.
+    Heads and tails are running aggregates; an echo of each point, one period later,
+    brings the tail to the rows that need it.
     """
-    instant = [key, "event_time"]
-    offered = points.select(*instant, F.struct(*points.drop(key).columns).alias("point"))
-    asked = rows.select(*instant).distinct()
-    timeline = (
-        offered.unionByName(asked, allowMissingColumns=True)
-        .where(F.col(key).isNotNull())
-        .withColumn("slice", period_no("event_time", tolerance))
-    )
-    # Of the slice before, only the last point can still be the newest.
-    carried = offered.groupBy((period_no("event_time", tolerance) + 1).alias("slice"), key).agg(
-        F.max("event_time").alias("event_time"), F.max_by("point", "event_time").alias("point")
-    )
-    so_far = (
-        Window.partitionBy("slice", key)
-        .orderBy("event_time", F.isnull("point"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    fresh = micros_between("latest.event_time", "event_time") <= tolerance
-    answers = (
-        timeline.unionByName(carried)
-        .withColumn("latest", F.last("point", ignorenulls=True).over(so_far))
-        .where(F.isnull("point") & fresh)
-        .select(*instant, "latest")
+    slicing = slicing or Slicing(length)
+    if slicing.period != length:
+        raise ValueError("the slicing must repeat with the length of the span")
+
+    is_echo, in_slice = F.col("is_echo"), Window.partitionBy("_slice", key)
+    head = in_slice.orderBy("at", "is_echo").rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+    tail = in_slice.orderBy(F.desc("at"), F.desc("is_echo")).rowsBetween(Window.unboundedPreceding, 0)
+    sliced = slicing.apply(points)
+    covered = (
+        sliced.withColumn("is_echo", F.expr("explode(array(false, true))"))
+        .withColumn("at", F.expr(f"unix_micros(event_time) + if(is_echo, {length}, 0)"))
+        .withColumn("_slice", F.expr(f"_slice + if(is_echo, {slicing.per_period}, 0)"))
+        .withColumn("recent", summary.of_frame(tail, is_echo))
+        .where(~is_echo)
+        .withColumn("head", summary.of_frame(head, ~is_echo))
+        .withColumn("recent", once(summary.merge(F.col("recent"), F.col("head"))))
     )
-    return rows.join(answers, instant, "left")
+    if slicing.cuts:
+        between = Window.partitionBy(key).orderBy("_slice").rangeBetween(1 - slicing.per_period, -1)
+        wholes = sliced.groupBy("_slice", key).agg(summary.of_group().alias("whole"))
+        nothing = F.lit(None).cast(wholes.schema["whole"].dataType.simpleString())
+        middles = wholes.withColumn("between", F.collect_list("whole").over(between)).select(
+            "_slice", key, F.aggregate("between", nothing, summary.merge).alias("middle")
+        )
+        covered = covered.join(middles, ["_slice", key])
+        covered = covered.withColumn("recent", once(summary.merge(F.col("recent"), F.col("middle"))))
+    return covered.select(*points.columns, "recent")

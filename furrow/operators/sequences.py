@@ -1,12 +1,9 @@
-"""Ordered work on time series: neighbours, runs and running means.
+"""Ordered work on time series: neighbours, runs, the latest value and running means.
 
 One sensor or zone may hold a third of all rows, which rules out a window over the key
-alone. Such a series is cut into slices of time. The work inside a slice is an ordinary
+alone. Such a series is cut by a ``Slicing``. The work inside a slice is an ordinary
 window, and only a row or two per slice take part in the pass that joins the slices up.
-Both group sizes are limited by the clock rather than by the traffic: with millisecond
-timestamps a ten-minute slice has at most 600,000 points, and the joining pass sees at
-most 288 rows per day. For keys that are known to be small, a ``slice_length`` of None
-takes each series whole and saves the second pass.
+Keys that are known to be small need no slicing, which saves that second pass.
 
 Inputs have a key column and an ``event_time`` that is unique within the key.
 """
@@ -16,45 +13,62 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from furrow.functions.clock import MINUTE, micros_between, period_no, period_start
-
-SLICE = 10 * MINUTE
+from furrow.functions.clock import micros_between, period_no, period_start
+from furrow.operators.slicing import Slicing
 
 # Half-lives per block of a fading sum: 2**512 fits a double, and 2**-512 is far below its precision.
 _BLOCK_HALF_LIVES = 512
 
 
-def with_previous(points: DataFrame, key: str, *columns: str, slice_length: int | None = SLICE) -> DataFrame:
+def with_previous(points: DataFrame, key: str, *columns: str, slicing: Slicing | None) -> DataFrame:
     """Add ``previous``: ``event_time`` and ``columns`` of the key's preceding point, or null."""
-    return _with_neighbour(points, key, columns, "previous", F.lag, slice_length)
+    return _with_neighbour(points, key, columns, "previous", F.lag, slicing)
 
 
-def with_following(points: DataFrame, key: str, *columns: str, slice_length: int | None = SLICE) -> DataFrame:
+def with_following(points: DataFrame, key: str, *columns: str, slicing: Slicing | None) -> DataFrame:
     """Add ``following``: ``event_time`` and ``columns`` of the key's next point, or null."""
-    return _with_neighbour(points, key, columns, "following", F.lead, slice_length)
+    return _with_neighbour(points, key, columns, "following", F.lead, slicing)
 
 
 def _with_neighbour(
-    points: DataFrame, key: str, columns: tuple[str, ...], name: str, step: Callable, slice_length: int | None
+    points: DataFrame, key: str, columns: tuple[str, ...], name: str, step: Callable, slicing: Slicing | None
 ) -> DataFrame:
     neighbour = step(F.struct("event_time", *columns))
-    if slice_length is None:
+    if slicing is None:
         return points.withColumn(name, neighbour.over(_in_time(key)))
     return (
-        _sliced(points, slice_length)
+        slicing.apply(points)
         .withColumns({name: neighbour.over(_in_time("_slice", key)), "_lane": _lane(key)})
         .withColumn(name, F.coalesce(name, neighbour.over(_in_time(key, "_lane"))))
         .drop("_slice", "_lane")
     )
 
 
+def filled_forward(points: DataFrame, key: str, column: str, *, slicing: Slicing | None) -> DataFrame:
+    """Replace each null in ``column`` by the key's latest value before it, if there is one."""
+
+    def latest(*group: str) -> Column:
+        return F.last(column, ignorenulls=True).over(_so_far(_in_time(*group)))
+
+    if slicing is None:
+        return points.withColumn(column, latest(key))
+    return (
+        slicing.apply(points)
+        .withColumns({column: latest("_slice", key), "_lane": _lane(key)})
+        .withColumn(column, latest(key, "_lane"))
+        .withColumn(column, latest("_slice", key))
+        .drop("_slice", "_lane")
+    )
+
+
 def runs(
     points: DataFrame,
     key: str,
     label: Column,
     lowest_of: Column | None = None,
     max_pause: int | None = None,
-    slice_length: int | None = SLICE,
+    *,
+    slicing: Slicing | None,
 ) -> DataFrame:
     """Maximal stretches of consecutive points with the same ``label``; null is a label too.
 
@@ -86,19 +100,17 @@ def runs(
 
     singles = points.select(key, "event_time", label.alias("label"), F.lit(lowest_of).cast("double").alias("lowest"))
     singles = singles.selectExpr("*", "event_time AS run_end", "1L AS points", "timestamp(NULL) AS next_start")
-    if slice_length is None:
+    if slicing is None:
         whole = joined(singles, [key], F.lit(True))
     else:
-        pieces = joined(_sliced(singles, slice_length), ["_slice", key], F.lit(True))
+        pieces = joined(slicing.apply(singles), ["_slice", key], F.lit(True))
         # Only a slice's first and last piece can be part of a longer run.
         lane = F.expr("if(run_no > 1 AND next_start IS NOT NULL, _slice, NULL)")
         whole = joined(pieces.withColumn("_lane", lane), [key, "_lane"], F.expr("run_no = 1"))
     return whole.selectExpr(key, "label", "event_time AS run_start", "run_end", "points", "lowest", "next_start")
 
 
-def with_fading_mean(
-    points: DataFrame, key: str, value: str, half_life: int, slice_length: int | None = SLICE
-) -> DataFrame:
+def with_fading_mean(points: DataFrame, key: str, value: str, half_life: int, *, slicing: Slicing | None) -> DataFrame:
     """Add ``smoothed``: a running mean in which the past halves in weight every ``half_life``.
 
     The recurrence ``s = w * s_before + (1 - w) * x`` unrolls into a sum in which each
@@ -122,13 +134,14 @@ def with_fading_mean(
         scaled = rows.withColumns({"_block": period_no("event_time", block_length), "_scaled": shares / in_block})
         return scaled.withColumn(name, running * in_block).drop("_block", "_scaled")
 
-    if slice_length is None:
+    if slicing is None:
         return with_faded_sum(points, "smoothed", F.coalesce(share(key), value), key)
+    if slicing.period > half_life:
+        raise ValueError("a slice must not be longer than the half-life")
 
-    slice_length = min(slice_length, half_life)
     within = _so_far(_in_time("_slice", key))
-    in_slice = faded_since(period_start("event_time", slice_length))
-    local = _sliced(points, slice_length).withColumns(
+    in_slice = faded_since(period_start("event_time", slicing.period))
+    local = slicing.apply(points).withColumns(
         {"_added": F.sum(share("_slice", key) / in_slice).over(within) * in_slice, "_lane": _lane(key)}
     )
     # A slice's first point has no ``_added`` and brings its own share; its last brings all the others.
@@ -137,10 +150,6 @@ def with_fading_mean(
     return carried.select(*points.columns, smoothed.alias("smoothed"))
 
 
-def _sliced(points: DataFrame, slice_length: int) -> DataFrame:
-    return points.withColumn("_slice", period_no("event_time", slice_length))
-
-
 def _lane(key: str) -> Column:
     """Null for a slice's first and last point, which meet the key's other edges; the rest stay in their slice."""
     within = _in_time("_slice", key)

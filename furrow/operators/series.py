@@ -1,4 +1,4 @@
-"""Stored readings as one clean time series per sensor."""
+"""Readings as one clean time series per sensor or zone."""
 
 from collections.abc import Callable
 
@@ -8,44 +8,40 @@ from pyspark.sql import functions as F
 from furrow.families import Measure
 from furrow.functions.clock import HOUR, period_no
 from furrow.operators import lookback, sequences
-from furrow.operators.joins import union_by_name
 from furrow.operators.skew import split_busy
+from furrow.operators.slicing import Slicing
 
-_KEY = "sensor_id"
 
-# A busy sensor's trailing span is cut into this many slices.
-_TRAILING_SLICES = 10
+class Series:
+    """One point per ``key`` and ``event_time``, with ``values`` aggregated over the rows of that instant.
 
-
-class SensorSeries:
-    """One point per sensor and ``event_time``, with ``values`` aggregated over the rows of that instant.
-
-    Ordinary sensors are shuffled once and then handled whole, with plain windows. The
-    few busy ones are pre-aggregated and cut into slices of time, so that no task ever
-    holds one of them. The methods are those of ``sequences`` and ``lookback``.
+    Ordinary keys are shuffled once and then handled whole, with plain windows. The few
+    busy ones are pre-aggregated and cut into slices of time, so that no task ever holds
+    one of them. The methods are those of ``sequences`` and ``lookback``.
     """
 
-    def __init__(self, rows: DataFrame, *values: Column):
-        self._ordinary, self._busy = (
-            None if part is None else _instants(part, values) for part in split_busy(rows, _KEY)
-        )
+    def __init__(self, rows: DataFrame, key: str, *values: Column):
+        self.key = key
+        self._values = values
+        self._ordinary, self._busy = split_busy(rows, key)
 
     @classmethod
-    def of(cls, history: DataFrame, measure: Measure) -> "SensorSeries":
-        """One measure's plausible values, with the greatest where an instant repeats."""
-        return cls(history.where(measure.is_plausible()), F.max(measure.name).alias(measure.name))
+    def of(cls, history: DataFrame, measure: Measure) -> "Series":
+        """Each sensor's plausible values of one measure, with the greatest where an instant repeats."""
+        return cls(history.where(measure.is_plausible()), "sensor_id", F.max(measure.name).alias(measure.name))
 
     def transform(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Apply ``work``, which must treat each sensor on its own and cope with a busy one, to the points."""
-        return union_by_name(work(points) for points in (self._ordinary, self._busy) if points is not None)
-
-    def in_order(self, operator: Callable[..., DataFrame], *arguments) -> DataFrame:
-        """Apply an operator that takes the points, their key, ``arguments`` and a ``slice_length``."""
-
-        def work(points: DataFrame) -> DataFrame:
-            return operator(points, _KEY, *arguments, slice_length=sequences.SLICE if points is self._busy else None)
-
-        return self.transform(work)
+        """Apply ``work``, which must treat each key on its own and cope with a busy one, to the points."""
+        result = work(self._points(self._ordinary))
+        return result if self._busy is None else result.unionByName(work(self._points(self._busy)))
+
+    def in_order(self, operator: Callable[..., DataFrame], *arguments, period: int = HOUR) -> DataFrame:
+        """Apply an operator that takes the points, their key, ``arguments`` and a ``slicing``."""
+        result = operator(self._points(self._ordinary), self.key, *arguments, slicing=None)
+        if self._busy is None:
+            return result
+        slicing = Slicing.balanced(self._busy, period)
+        return result.unionByName(operator(self._points(self._busy), self.key, *arguments, slicing=slicing))
 
     def with_previous(self, *columns: str) -> DataFrame:
         return self.in_order(sequences.with_previous, *columns)
@@ -53,18 +49,21 @@ class SensorSeries:
     def with_following(self, *columns: str) -> DataFrame:
         return self.in_order(sequences.with_following, *columns)
 
+    def filled_forward(self, column: str) -> DataFrame:
+        return self.in_order(sequences.filled_forward, column)
+
     def runs(self, label: Column, lowest_of: Column | None = None, max_pause: int | None = None) -> DataFrame:
         return self.in_order(sequences.runs, label, lowest_of, max_pause)
 
     def with_fading_mean(self, value: str, half_life: int) -> DataFrame:
-        return self.in_order(sequences.with_fading_mean, value, half_life)
+        return self.in_order(sequences.with_fading_mean, value, half_life, period=min(half_life, HOUR))
 
-    def with_trailing_moments(self, value: str, length: int) -> DataFrame:
-        def work(points: DataFrame) -> DataFrame:
-            slices = _TRAILING_SLICES if points is self._busy else 1
-            return lookback.with_trailing_moments(points, _KEY, value, length, slices)
+    def with_trailing(self, length: int, summary: lookback.Summary, include_own: bool) -> DataFrame:
+        return self.in_order(lookback.with_trailing, length, summary, include_own, period=length)
 
-        return self.transform(work)
+    def _points(self, rows: DataFrame) -> DataFrame:
+        instant = [self.key, "event_time"]
+        return rows.groupBy(instant).agg(*self._values) if self._values else rows.select(instant).distinct()
 
 
 def hourly_means(history: DataFrame, measure: Measure, *keys: str) -> DataFrame:

@@ -8,14 +8,15 @@ from furrow.functions.climate import dew_point, vapour_pressure_deficit
 from furrow.functions.clock import DAY, HOUR, SECOND, micros_between, utc_date
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.sequences import with_previous
-from furrow.operators.series import SensorSeries
+from furrow.operators.series import Series
+from furrow.operators.slicing import Slicing
 from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
 
 def frost_episodes(spark: SparkSession, data_dir: str, max_pause: int = 2 * HOUR) -> DataFrame:
     """Each spell at or below 0 degrees per sensor; a warmer reading or a long pause ends it."""
-    series = SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+    series = Series.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
     spells = series.runs(F.expr("temperature <= 0"), lowest_of=F.col("temperature"), max_pause=max_pause)
     return spells.where("label").selectExpr(
         "sensor_id", "run_start AS episode_start", "run_end AS episode_end", "points", "lowest AS min_temperature"
@@ -24,16 +25,19 @@ def frost_episodes(spark: SparkSession, data_dir: str, max_pause: int = 2 * HOUR
 
 def irrigation_events(spark: SparkSession, data_dir: str, rise: float = 12.0, within: int = 3 * HOUR) -> DataFrame:
     """Waterings, seen as a jump in soil moisture from one reading to the next, and the hours between them."""
-    series = SensorSeries.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
     since_previous = micros_between("previous.event_time", "event_time")
-    events = (
-        series.with_previous("soil_moisture")
-        .where((since_previous <= within) & (F.expr("soil_moisture - previous.soil_moisture") > rise))
-        .selectExpr(
-            "sensor_id", "event_time", "previous.soil_moisture AS moisture_before", "soil_moisture AS moisture_after"
+
+    def waterings(points: DataFrame, key: str, slicing: Slicing | None) -> DataFrame:
+        rises = (
+            with_previous(points, key, "soil_moisture", slicing=slicing)
+            .where((since_previous <= within) & (F.expr("soil_moisture - previous.soil_moisture") > rise))
+            .withColumn("moisture_before", F.col("previous.soil_moisture"))
+            .selectExpr(key, "event_time", "moisture_before", "soil_moisture AS moisture_after")
         )
-    )
-    return with_previous(events, "sensor_id").withColumn("hours_since_last", since_previous / HOUR).drop("previous")
+        return with_previous(rises, key, slicing=slicing)
+
+    events = Series.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE).in_order(waterings)
+    return events.withColumn("hours_since_last", since_previous / HOUR).drop("previous")
 
 
 def time_weighted_soil_moisture(spark: SparkSession, data_dir: str, max_hold: int = 2 * HOUR) -> DataFrame:
@@ -42,7 +46,7 @@ def time_weighted_soil_moisture(spark: SparkSession, data_dir: str, max_hold: in
     A value stands until the next reading, but for ``max_hold`` at most, and is split
     at midnight.
     """
-    series = SensorSeries.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
+    series = Series.of(read_history(spark, data_dir, SOIL), SOIL_MOISTURE)
     holds = series.with_following().selectExpr(
         "sensor_id",
         "soil_moisture",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, CO2, GAS, TEMPERATURE
 from furrow.functions.clock import HOUR, SECOND, period_no, period_start
 from furrow.operators.ranking import first_rows
-from furrow.operators.series import SensorSeries
+from furrow.operators.series import Series
 from furrow.sources.tables import read_history
 
 
@@ -59,12 +59,12 @@ def chart_points(spark: SparkSession, data_dir: str, bucket: int = 6 * HOUR) ->
             F.expr("min_by(event_time, struct(-temperature, event_time)) AS max_time"),
         )
 
-    return SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(thin)
+    return Series.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(thin)
 
 
 def smooth_co2_series(spark: SparkSession, data_dir: str, half_life: int = HOUR) -> DataFrame:
     """Each CO2 reading with a running mean that fades by elapsed time, so uneven gaps are weighed fairly."""
-    return SensorSeries.of(read_history(spark, data_dir, GAS), CO2).with_fading_mean("co2", half_life)
+    return Series.of(read_history(spark, data_dir, GAS), CO2).with_fading_mean("co2", half_life)
 
 
 def sample_readings_per_sensor(spark: SparkSession, data_dir: str, size: int = 20, seed: int = 0) -> DataFrame:
@@ -79,5 +79,5 @@ def sample_readings_per_sensor(spark: SparkSession, data_dir: str, size: int = 2
         totals = points.groupBy("sensor_id").agg(F.count("temperature").alias("sensor_points"))
         return first_rows(points, ["sensor_id"], order, size).drop("position").join(totals, "sensor_id")
 
-    drawn = SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(draw)
+    drawn = Series.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE).transform(draw)
     return drawn.withColumn("weight", F.expr(f"sensor_points / least(sensor_points, {size})"))

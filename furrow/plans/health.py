@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
 from furrow.functions.clock import HOUR, SECOND, hour_of_day, micros_between, shifted, utc_date
+from furrow.operators.lookback import moments
 from furrow.operators.peers import peer_drift
 from furrow.operators.ranking import median_of_histogram
 from furrow.operators.sequences import with_previous
-from furrow.operators.series import SensorSeries, hourly_means
+from furrow.operators.series import Series, hourly_means
+from furrow.operators.slicing import Slicing
 from furrow.sources.files import materialize
 from furrow.sources.tables import read_history
 
@@ -17,7 +19,7 @@ def sensor_outages(spark: SparkSession, data_dir: str, usual_gaps: int = 3) -> D
     """Silences longer than an hour and than ``usual_gaps`` times the sensor's median gap."""
     silence = micros_between("gap_start", "gap_end")
     return (
-        SensorSeries(read_history(spark, data_dir, CLIMATE))
+        Series(read_history(spark, data_dir, CLIMATE), "sensor_id")
         .in_order(_long_gaps)
         .where(silence > usual_gaps * F.col("median_gap"))
         .withColumns({"gap_seconds": silence / SECOND, "usual_seconds": F.col("median_gap") / SECOND})
@@ -25,14 +27,14 @@ def sensor_outages(spark: SparkSession, data_dir: str, usual_gaps: int = 3) -> D
     )
 
 
-def _long_gaps(instants: DataFrame, key: str, slice_length: int | None) -> DataFrame:
+def _long_gaps(instants: DataFrame, key: str, slicing: Slicing | None) -> DataFrame:
     """Each gap of over an hour, beside its key's ``median_gap``.
 
     The median can be sorted out directly: a series has few distinct gaps, since k of
     them take at least k * k / 2 microseconds. Likewise at most 24 gaps a day are longer
     than an hour.
     """
-    gaps = with_previous(instants, key, slice_length=slice_length).where("previous IS NOT NULL")
+    gaps = with_previous(instants, key, slicing=slicing).where("previous IS NOT NULL")
     length = micros_between("previous.event_time", "event_time")
     end_if_long = F.when(length > HOUR, F.col("event_time")).alias("gap_end")
     histogram = gaps.groupBy(key, length.alias("value"), end_if_long).agg(F.count("*").alias("weight"))
@@ -78,7 +80,7 @@ def sensor_daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
 def stuck_sensor_runs(spark: SparkSession, data_dir: str, min_points: int = 6, min_length: int = 3 * HOUR) -> DataFrame:
     """Long stretches in which a thermometer reported exactly the same temperature."""
     return (
-        SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+        Series.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
         .runs(F.col("temperature"))
         .where((F.col("points") >= min_points) & (micros_between("run_start", "run_end") >= min_length))
         .selectExpr("sensor_id", "run_start", "run_end", "label AS temperature", "points")
@@ -89,12 +91,18 @@ def temperature_spikes(
     spark: SparkSession, data_dir: str, baseline_hours: int = 6, min_points: int = 5, deviations: float = 4.0
 ) -> DataFrame:
     """Readings that lie many standard deviations from the sensor's own preceding hours."""
-    excess = "(temperature - baseline_mean)"
     return (
-        SensorSeries.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
-        .with_trailing_moments("temperature", baseline_hours * HOUR)
-        .where(f"baseline_points >= {min_points} AND abs({excess}) > {deviations} * baseline_stddev")
-        .withColumn("z_score", F.expr(f"try_divide({excess}, baseline_stddev)"))
+        Series.of(read_history(spark, data_dir, CLIMATE), TEMPERATURE)
+        .with_trailing(baseline_hours * HOUR, moments("temperature"), include_own=False)
+        .where(f"recent.n >= {min_points} AND recent.low < recent.high")
+        .selectExpr(
+            "* EXCEPT (recent)",
+            "recent.n AS baseline_points",
+            "recent.mean AS baseline_mean",
+            "sqrt(try_divide(recent.variance * recent.n, recent.n - 1)) AS baseline_stddev",
+        )
+        .where(f"abs(temperature - baseline_mean) > {deviations} * baseline_stddev")
+        .withColumn("z_score", F.expr("try_divide(temperature - baseline_mean, baseline_stddev)"))
     )
 
 

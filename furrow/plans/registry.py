@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, Family
 from furrow.operators.joins import union_by_name
-from furrow.operators.series import SensorSeries
+from furrow.operators.series import Series
 from furrow.operators.validation import readings_of
 from furrow.sources.registry import parse_documents, read_documents, read_listings
 from furrow.sources.tables import across_families, read_history, read_known_sensors, read_messages, registry_path
@@ -63,7 +63,7 @@ def registry_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_zone_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which zone each thermometer was in and when, rebuilt from its readings since the registry keeps no past."""
-    series = SensorSeries(read_history(spark, data_dir, CLIMATE), F.min("zone_code").alias("zone_code"))
+    series = Series(read_history(spark, data_dir, CLIMATE), "sensor_id", F.min("zone_code").alias("zone_code"))
     return series.runs(F.col("zone_code")).selectExpr(
         "sensor_id", "run_start AS valid_from", "next_start AS valid_to", "label AS zone_code", "points"
     )

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, GAS, MEASURE_NAMES, MEASURES, TEMPERATURE
-from furrow.functions.clock import HOUR, period_no, period_start, utc_date
-from furrow.operators.lookback import latest_within
-from furrow.operators.ranking import best_row
+from furrow.functions.clock import HOUR, micros_between, period_no, period_start, utc_date
+from furrow.operators.joins import union_by_name
+from furrow.operators.series import Series
 from furrow.operators.zones import zone_memberships
 from furrow.plans.messages import common_readings
 from furrow.sources.registry import read_listings
@@ -70,21 +70,26 @@ def zone_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def co2_with_latest_climate(spark: SparkSession, data_dir: str, max_age: int = HOUR) -> DataFrame:
-    """Every stored CO2 reading with its zone's most recent air reading, if that is no older than ``max_age``."""
-    air = (
-        read_history(spark, data_dir, CLIMATE)
-        .where(F.isnotnull("zone_code") & TEMPERATURE.is_plausible())
-        .select("zone_code", *CLIMATE.reading_columns)
-    )
-    points = best_row(air, ["zone_code", "event_time"], ["sensor_id", F.desc("temperature"), F.desc("humidity")])
+    """Every stored CO2 reading with its zone's most recent air reading, if that is no older than ``max_age``.
+
+    Both kinds are put on one timeline per zone, along which the air readings are carried
+    forward, so no pairs are formed.
+    """
+    instant = ["zone_code", "event_time"]
     readings = read_history(spark, data_dir, GAS).select("sensor_id", "event_time", "zone_code", "co2")
-    return latest_within(readings, points, "zone_code", max_age).selectExpr(
-        *readings.columns,
-        "latest.sensor_id AS climate_sensor_id",
-        "latest.event_time AS climate_time",
-        "latest.temperature",
-        "latest.humidity",
+    # At one instant the first sensor wins, then the greatest values, with NaN highest and null lowest.
+    air = read_history(spark, data_dir, CLIMATE).where(TEMPERATURE.is_plausible()).selectExpr(
+        *instant,
+        "struct(sensor_id AS climate_sensor_id, event_time AS climate_time, temperature, humidity) AS air",
+        "struct(sensor_id, -temperature, NOT isnan(humidity), isnull(humidity), -humidity) AS precedence",
+    )
+    timeline = union_by_name([air, readings.select(instant)]).where("zone_code IS NOT NULL")
+    answers = (
+        Series(timeline, "zone_code", F.expr("min_by(air, precedence) AS air"), F.expr("any(air IS NULL) AS asked"))
+        .filled_forward("air")
+        .where(F.col("asked") & (micros_between("air.climate_time", "event_time") <= max_age))
     )
+    return readings.join(answers, instant, "left").select(*readings.columns, "air.*")
 
 
 def zone_measure_correlations(spark: SparkSession, data_dir: str, min_hours: int = 24) -> DataFrame:

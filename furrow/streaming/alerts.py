@@ -13,6 +13,8 @@ from furrow.families import CLIMATE, CO2, GAS
 from furrow.functions.clock import HOUR
 from furrow.operators.joins import salted_join, union_by_name
 from furrow.operators.sequences import with_previous
+from furrow.operators.series import Series
+from furrow.operators.slicing import Slicing
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
 from furrow.streaming.feeds import replayed
@@ -80,25 +82,22 @@ def start_co2_alarms(
     state = UpsertTable(readings.sparkSession, table_path(base, "co2_alarm_state"), schema)
     verdict = f"CASE WHEN co2 > {raise_above} THEN 'raised' WHEN co2 < {clear_below} THEN 'cleared' END"
 
-    def changes(batch: DataFrame, before: DataFrame) -> DataFrame:
-        points = batch.groupBy("sensor_id", "event_time").agg(
-            F.expr("max(co2) AS co2"), F.expr("max(batch_no) AS batch_no")
-        )
-        decisive = (
-            salted_join(points, before.drop("changed_at"), ["sensor_id"], "left")
-            .withColumn("alarm", F.expr(verdict))
-            .where("alarm IS NOT NULL AND (handled_until IS NULL OR event_time > handled_until)")
+    def changes(points: DataFrame, key: str, before: DataFrame, slicing: Slicing | None) -> DataFrame:
+        compared = points.join(before, key, "left") if slicing is None else salted_join(points, before, [key], "left")
+        decisive = compared.withColumn("alarm", F.expr(verdict)).where(
+            "alarm IS NOT NULL AND (handled_until IS NULL OR event_time > handled_until)"
         )
         return (
-            with_previous(decisive, "sensor_id", "alarm")
+            with_previous(decisive, key, "alarm", slicing=slicing)
             .where("alarm != coalesce(previous.alarm, standing, 'cleared')")
-            .select("sensor_id", "event_time", "alarm", "co2", "batch_no")
+            .select(key, "event_time", "alarm", "co2", "batch_no")
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = state.read(before=batch_id)
         with cached(batch):
-            alarms.write(changes(batch, before), batch_id)
+            series = Series(batch, "sensor_id", F.expr("max(co2) AS co2"), F.expr("max(batch_no) AS batch_no"))
+            alarms.write(series.in_order(changes, before), batch_id)
             handled = batch.selectExpr("sensor_id", "event_time", "NULL", "NULL")
             changed = alarms.read_batch(batch_id).selectExpr("sensor_id", "event_time", "event_time", "alarm")
             after = before.union(handled).union(changed).groupBy("sensor_id").agg(

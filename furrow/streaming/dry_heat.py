@@ -5,14 +5,15 @@ both in the state store for good, and would emit every matching pair. Here both
 are landed by date, and each batch works out the dates it affects once more.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, DRY_BELOW, SOIL, SOIL_MOISTURE, TEMPERATURE
-from furrow.functions.clock import MINUTE, period_no, shifted, utc_date
+from furrow.functions.clock import MINUTE, shifted, utc_date
 from furrow.operators.joins import Lookup, union_by_name
-from furrow.operators.lookback import with_trailing
+from furrow.operators.lookback import Summary
+from furrow.operators.series import Series
 from furrow.operators.zones import home_zones
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import new_workspace, table_path
@@ -36,29 +37,18 @@ def dry_heat_table(spark: SparkSession, base: str) -> UpsertTable:
 
 def with_recent_heat(dry: DataFrame, air: DataFrame) -> DataFrame:
     """Add ``air_readings`` and ``max_temperature`` over the zone's air readings of the last ``LOOKBACK``."""
-    instant_key = ["zone_code", "event_time"]
-    # Soil is seldom dry, so most air readings can be dropped before anything is sorted.
-    period = period_no("event_time", LOOKBACK)
-    needed = dry.select("zone_code", F.explode(F.array(period - 1, period)).alias("period")).distinct()
-    relevant = air.withColumn("period", period).join(needed, ["zone_code", "period"], "left_semi")
-    instants = (
-        union_by_name([relevant.select(*instant_key, "temperature"), dry.select(instant_key)])
-        .where("zone_code IS NOT NULL")
-        .groupBy(instant_key)
-        .agg(
-            F.expr("count(temperature) AS readings"),
-            F.expr("max(temperature) AS hottest"),
-            F.expr("bool_or(temperature IS NULL) AS asked"),
-        )
-    )
-    summary = {"readings": (F.sum, "readings"), "hottest": (F.max, "hottest")}
-    covered = with_trailing(instants, "zone_code", LOOKBACK, summary, include_own=True)
-    answers = covered.where("asked").selectExpr(
-        *instant_key,
-        "aggregate(parts, 0L, (total, part) -> total + coalesce(part.readings, 0)) AS air_readings",
-        "array_max(parts.hottest) AS max_temperature",
-    )
-    return dry.join(answers, instant_key, "left").fillna({"air_readings": 0})
+
+    def merge(a: Column, b: Column) -> Column:
+        readings = F.zeroifnull(a["air_readings"]) + F.zeroifnull(b["air_readings"])
+        hottest = F.greatest(a["max_temperature"], b["max_temperature"])
+        return F.struct(readings.alias("air_readings"), hottest.alias("max_temperature"))
+
+    heat = Summary({"air_readings": (F.sum, "readings"), "max_temperature": (F.max, "hottest")}, merge)
+    instant = ["zone_code", "event_time"]
+    timeline = union_by_name([air.select(*instant, "temperature"), dry.select(instant)]).where("zone_code IS NOT NULL")
+    figures = ["count(temperature) AS readings", "max(temperature) AS hottest", "any(temperature IS NULL) AS asked"]
+    covered = Series(timeline, "zone_code", *map(F.expr, figures)).with_trailing(LOOKBACK, heat, include_own=True)
+    return dry.join(covered.where("asked").select(*instant, "recent.*"), instant, "left").fillna({"air_readings": 0})
 
 
 def start_dry_heat_join(

@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import HOUR, MINUTE
-from furrow.operators.lookback import latest_within, with_trailing_moments
-from furrow.operators.sequences import runs, with_fading_mean, with_following, with_previous
+from furrow.operators.lookback import moments, with_trailing
+from furrow.operators.sequences import filled_forward, runs, with_fading_mean, with_following, with_previous
+from furrow.operators.slicing import Slicing
 from tests.comparing import assert_same_rows
 
-any_slicing = pytest.mark.parametrize("slice_length", [None, MINUTE, 10 * MINUTE, 7 * HOUR])
+SLICINGS = {"whole": None, "hours": Slicing(HOUR), "uneven": Slicing(HOUR, (0, MINUTE, 7.5 * MINUTE, 30 * MINUTE))}
+
+any_slicing = pytest.mark.parametrize("slicing", SLICINGS.values(), ids=SLICINGS)
 
 
 def made_up_series(seed: int, points: int) -> list[tuple[int, float]]:
@@ -43,9 +46,9 @@ def points(spark):
 
 
 @any_slicing
-def test_neighbours(points, slice_length):
-    both = with_previous(points, "key", "value", slice_length=slice_length)
-    both = with_following(both, "key", slice_length=slice_length)
+def test_neighbours(points, slicing):
+    both = with_previous(points, "key", "value", slicing=slicing)
+    both = with_following(both, "key", slicing=slicing)
     expected = [
         (key, time_of(minute), before and before[1], after and time_of(after[0]))
         for key, series in SERIES.items()
@@ -55,7 +58,7 @@ def test_neighbours(points, slice_length):
 
 
 @any_slicing
-def test_runs(points, slice_length):
+def test_runs(points, slicing):
     expected = []
     for key, series in SERIES.items():
         stretches = []
@@ -67,13 +70,14 @@ def test_runs(points, slice_length):
             span = (time_of(run[0][0]), time_of(run[-1][0]), len(run))
             label = "high" if run[0][1] > 1 else None
             expected.append((key, label, *span, min(value for _, value in run), after and time_of(after[0][0])))
-    found = runs(points, "key", F.when(F.col("value") > 1, "high"), F.col("value"), HOUR, slice_length)
+    found = runs(points, "key", F.when(F.col("value") > 1, "high"), F.col("value"), HOUR, slicing=slicing)
     assert_same_rows(found, expected)
 
 
-@any_slicing
-@pytest.mark.parametrize("half_life", [2, 60])
-def test_fading_mean(points, slice_length, half_life):
+@pytest.mark.parametrize(
+    "slicing, half_life", [*((slicing, 60) for slicing in SLICINGS.values()), (None, 2), (Slicing(2 * MINUTE), 2)]
+)
+def test_fading_mean(points, slicing, half_life):
     expected = []
     for key, series in SERIES.items():
         last_minute, smoothed = series[0]
@@ -81,27 +85,28 @@ def test_fading_mean(points, slice_length, half_life):
             kept = 0.5 ** ((minute - last_minute) / half_life)
             last_minute, smoothed = minute, kept * smoothed + (1 - kept) * value
             expected.append((key, time_of(minute), value, smoothed))
-    assert_same_rows(with_fading_mean(points, "key", "value", half_life * MINUTE, slice_length), expected)
+    assert_same_rows(with_fading_mean(points, "key", "value", half_life * MINUTE, slicing=slicing), expected)
 
 
-@pytest.mark.parametrize("slices", [1, 2, 6])
-def test_trailing_moments(points, slices):
+@any_slicing
+@pytest.mark.parametrize("include_own", [False, True])
+def test_trailing_moments(points, slicing, include_own):
     expected = []
     for key, series in SERIES.items():
-        for minute, value in series:
-            past = [earlier for then, earlier in series if minute - 60 <= then < minute]
-            moments = (statistics.mean(past) if past else None, statistics.stdev(past) if len(set(past)) > 1 else None)
-            expected.append((key, time_of(minute), value, len(past), *moments))
-    assert_same_rows(with_trailing_moments(points, "key", "value", HOUR, slices), expected)
+        for minute, _ in series:
+            past = [value for then, value in series if minute - 60 <= then < minute + include_own]
+            figures = [figure(past) if past else None for figure in (statistics.mean, statistics.pvariance, min, max)]
+            expected.append((key, time_of(minute), len(past), *figures))
+    covered = with_trailing(points, "key", HOUR, moments("value"), include_own, slicing=slicing)
+    assert_same_rows(covered.select("key", "event_time", "recent.*"), expected)
 
 
-def test_latest_within(spark, points):
-    asked = [(minute + delay, 0.0) for minute, _ in SERIES["long"][::5] for delay in (0, 0, 30, 31)]
-    questions = {"long": asked, "absent": asked[:3], None: asked[:3]}
+@any_slicing
+def test_filling_forward(points, slicing):
     expected = []
-    for key, series in questions.items():
-        for minute, _ in series:
-            fresh = [then for then, _ in SERIES.get(key, []) if minute - 30 <= then <= minute]
-            expected.append((key, time_of(minute), time_of(max(fresh)) if fresh else None))
-    answered = latest_within(table(spark, questions), points, "key", 30 * MINUTE)
-    assert_same_rows(answered.select("key", "event_time", "latest.event_time"), expected)
+    for key, series in SERIES.items():
+        for minute, value in series:
+            peaks = [time_of(then) for then, earlier in series if then <= minute and earlier == 7]
+            expected.append((key, time_of(minute), value, max(peaks, default=None)))
+    marked = points.withColumn("peak_time", F.expr("if(value = 7, event_time, NULL)"))
+    assert_same_rows(filled_forward(marked, "key", "peak_time", slicing=slicing), expected)

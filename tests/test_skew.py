@@ -10,7 +10,7 @@ from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
 from furrow.operators.joins import SALTS, Lookup
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.regression import least_squares
-from furrow.operators.series import SensorSeries
+from furrow.operators.series import Series
 from furrow.operators.skew import busy_keys
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
@@ -45,9 +45,11 @@ def test_a_key_is_busy_only_beyond_the_group_limit(readings, configure):
     assert busy_keys(readings, "sensor_id") == ["busy"]
 
 
-def test_a_busy_series_is_shared_among_tasks(readings, configure, many_tasks):
+@pytest.mark.parametrize("micros_apart", [1, 1_000_000], ids=["in one burst", "over hours"])
+def test_a_busy_series_is_shared_among_tasks(readings, configure, many_tasks, micros_apart):
     configure({GROUP_ROWS.key: 100})
-    assert tasks_of_busy_sensor(SensorSeries(readings).with_previous().where("previous IS NOT NULL")) > 20
+    timed = readings.withColumn("event_time", F.timestamp_micros(F.unix_seconds("event_time") * micros_apart))
+    assert tasks_of_busy_sensor(Series(timed, "sensor_id").with_previous().where("previous IS NOT NULL")) > 15
 
 
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, readings, configure, many_tasks):
