@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from furrow.families import Measure
 from furrow.functions.clock import HOUR, period_no
 from furrow.operators import lookback, sequences
-from furrow.operators.skew import split_busy
-from furrow.operators.slicing import Slicing
+from furrow.operators.skew import busy_keys_with, task_count
+from furrow.operators.slicing import Slicing, balanced_cuts
 
 
 class Series:
@@ -17,13 +17,13 @@ class Series:
 
     Ordinary keys are shuffled once and then handled whole, with plain windows. The few
     busy ones are pre-aggregated and cut into slices of time, so that no task ever holds
-    one of them. The methods are those of ``sequences`` and ``lookback``.
+    one of them. Keys must not be null. The methods are those of ``sequences`` and ``lookback``.
     """
 
     def __init__(self, rows: DataFrame, key: str, *values: Column):
+        self.rows = rows
         self.key = key
-        self._values = values
-        self._ordinary, self._busy = split_busy(rows, key)
+        self.values = values
 
     @classmethod
     def of(cls, history: DataFrame, measure: Measure) -> "Series":
@@ -32,16 +32,21 @@ class Series:
 
     def transform(self, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply ``work``, which must treat each key on its own and cope with a busy one, to the points."""
-        result = work(self._points(self._ordinary))
-        return result if self._busy is None else result.unionByName(work(self._points(self._busy)))
+        return self.in_order(lambda points, key, slicing: work(points))
 
     def in_order(self, operator: Callable[..., DataFrame], *arguments, period: int = HOUR) -> DataFrame:
         """Apply an operator that takes the points, their key, ``arguments`` and a ``slicing``."""
-        result = operator(self._points(self._ordinary), self.key, *arguments, slicing=None)
-        if self._busy is None:
-            return result
-        slicing = Slicing.balanced(self._busy, period)
-        return result.unionByName(operator(self._points(self._busy), self.key, *arguments, slicing=slicing))
+
+        def applied(rows: DataFrame, slicing: Slicing | None) -> DataFrame:
+            return operator(self._points(rows), self.key, *arguments, slicing=slicing)
+
+        busy, cuts = busy_keys_with(self.rows, self.key, balanced_cuts(period, task_count(self.rows)))
+        is_busy = F.col(self.key).isin(busy)
+        # Every later grouping and window includes the key, and so reuses this one shuffle.
+        ordinary = applied(self.rows.where(~is_busy).repartition(self.key), None)
+        if not busy:
+            return ordinary
+        return ordinary.unionByName(applied(self.rows.where(is_busy), Slicing(period, tuple(cuts))))
 
     def with_previous(self, *columns: str) -> DataFrame:
         return self.in_order(sequences.with_previous, *columns)
@@ -63,7 +68,7 @@ class Series:
 
     def _points(self, rows: DataFrame) -> DataFrame:
         instant = [self.key, "event_time"]
-        return rows.groupBy(instant).agg(*self._values) if self._values else rows.select(instant).distinct()
+        return rows.groupBy(instant).agg(*self.values) if self.values else rows.select(instant).distinct()
 
 
 def hourly_means(history: DataFrame, measure: Measure, *keys: str) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Finding the few keys that hold far more rows than the rest, so that only they pay for being split."""
+"""Finding the few keys that hold far more rows than the rest, so that only they pay for being split.
 
-from pyspark.sql import DataFrame
+These are estimates from a sample. They choose how the work is divided and never affect a result.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.limits import GROUP_ROWS
 
 MAX_BUSY_KEYS = 10_000
 
+# A group that is just too large has this many rows in the sample, which measures it to about 3%.
+_SAMPLED_PER_GROUP = 1_000
+
 # The sketch overstates a count by at most 3.5 times the number of rows over the number of counters.
 _COUNTERS_PER_KEY = 16
 
@@ -19,25 +25,18 @@ def task_count(rows: DataFrame) -> int:
 def busy_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that are too large a group and would also fill over a quarter of a task.
 
-    They come from a frequent-items sketch, which reads one column and shuffles a fixed
-    amount. There are at most ``MAX_BUSY_KEYS``, whatever the size of the table.
-    """
-    tasks = task_count(rows)
-    places = min(4 * tasks, MAX_BUSY_KEYS)
-    sketch = f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})"
-    total, leaders = rows.select(key).dropna().coalesce(tasks).selectExpr("count(*)", sketch).first()
-    least = max(GROUP_ROWS.of(rows.sparkSession), total / places)
-    return [value for value, count in leaders if count > least]
-
-
-def split_busy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the ordinary keys, and those of the busy ones if there are any. Keys must not be null.
-
-    The ordinary rows come partitioned by key, so every later grouping or window that
-    includes the key runs without another shuffle.
+    They come from a frequent-items sketch, which shuffles a fixed amount. There are at
+    most ``MAX_BUSY_KEYS``, whatever the size of the table.
     """
-    busy = busy_keys(rows, key)
-    if not busy:
-        return rows.repartition(key), None
-    is_busy = F.col(key).isin(busy)
-    return rows.where(~is_busy).repartition(key), rows.where(is_busy)
+    return busy_keys_with(rows, key, F.lit(None))[0]
+
+
+def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, object]:
+    """``busy_keys`` and the value of one more aggregate over the sample, in the same pass."""
+    tasks, limit = task_count(rows), GROUP_ROWS.of(rows.sparkSession)
+    places, fraction = min(4 * tasks, MAX_BUSY_KEYS), min(1.0, _SAMPLED_PER_GROUP / limit)
+    sample = rows.where(F.isnotnull(key)).sample(fraction, seed=0).coalesce(tasks)
+    sketch = F.expr(f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})")
+    [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
+    least = max(limit * fraction, sampled / places)
+    return [leader for leader, count in leaders if count > least], value

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import period_no
-from furrow.operators.skew import task_count
 
 
 @dataclass(frozen=True)
@@ -18,18 +17,6 @@ class Slicing:
     period: int
     cuts: tuple[float, ...] = ()
 
-    @classmethod
-    def balanced(cls, rows: DataFrame, period: int) -> "Slicing":
-        """Cuts at quantiles of where ``rows`` fall in their period, so that even a short burst is shared out.
-
-        Finer slices mean more rows in the pass that joins them up, so their number grows
-        only with the root of the cluster's size: 12 a period for 8 tasks, 400 for 10,000.
-        """
-        pieces = math.ceil(4 * math.sqrt(task_count(rows)))
-        shares = [n / pieces for n in range(1, pieces)]
-        cuts = rows.select(_phase(period).alias("phase")).approxQuantile("phase", shares, 0.1 / pieces)
-        return cls(period, tuple(sorted(set(cuts))))
-
     @property
     def per_period(self) -> int:
         return len(self.cuts) + 1
@@ -44,5 +31,15 @@ class Slicing:
         return placed.withColumn("_slice", first + F.col("_piece").cast("bigint")).drop("_phase", "_piece")
 
 
+def balanced_cuts(period: int, tasks: int) -> Column:
+    """An aggregate for a slicing's cuts: quantiles of where rows fall in their period, so that even a burst is cut up.
+
+    Finer slices mean more rows in the pass that joins them up, so their number grows
+    only with the root of the cluster's size: 12 a period for 8 tasks, 400 for 10,000.
+    """
+    pieces = math.ceil(4 * math.sqrt(tasks))
+    return F.array_distinct(F.percentile_approx(_phase(period), [n / pieces for n in range(1, pieces)], 10 * pieces))
+
+
 def _phase(period: int) -> Column:
     return F.expr(f"double(pmod(unix_micros(event_time), {period}))")
