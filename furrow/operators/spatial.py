@@ -10,8 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.geo import distance_m
+from furrow.functions.numeric import once
 from furrow.operators.components import connected_components
+from furrow.operators.joins import union_by_name
 from furrow.operators.ranking import first_rows
+from furrow.operators.skew import task_count
 from furrow.sources.files import checkpointed
 
 _AXES = "xyz"
@@ -22,7 +25,7 @@ _DIAGONAL = 1.75
 # How often a search radius can be halved; 24 times takes two kilometres down to a tenth of a millimetre.
 _HALVINGS = 24
 
-TARGETS_PER_SHARD = 1_000
+ROWS_PER_SHARD = 500
 COMPARABLE_PAIRS = 10_000
 _MAX_SPLITS = 15
 
@@ -32,12 +35,12 @@ def pairs_within(
     targets: DataFrame,
     radius_m: Column | float,
     keys: Sequence[str] = (),
-    targets_per_shard: int | None = None,
+    rows_per_shard: int | None = None,
 ) -> DataFrame:
     """``origin``, ``target`` (each a whole row) and ``distance_m`` of the pairs with equal keys within the radius.
 
     Cubes are twice the radius wide, so an origin looks into eight at most. Where both
-    sides can crowd one cube, ``targets_per_shard`` splits its targets over several tasks.
+    sides can crowd one cube, ``rows_per_shard`` shares its work out over all tasks.
     """
     reach = F.lit(radius_m) * 1.000001
     on = [*keys, "cube"]
@@ -47,15 +50,32 @@ def pairs_within(
         probes = probes.withColumn(axis, F.expr(f"explode(sequence({first}, {last}))"))
     probes = probes.select(*keys, F.struct(*origins.columns).alias("origin"), F.struct(*_AXES).alias("cube"))
     placed = targets.select(*keys, F.struct("*").alias("target"), _cube(2 * reach).alias("cube"))
-    if targets_per_shard:
-        shards = placed.groupBy(*on).agg(F.expr(f"ceil(count(*) / {targets_per_shard}) AS shards"))
-        probes = probes.join(shards, on).withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
-        placed = placed.join(shards, on).withColumn("shard", F.expr("pmod(xxhash64(target.place), shards)"))
-        on.append("shard")
-    measured = probes.join(placed, on).withColumn("distance_m", distance_m("origin.place", "target.place"))
+    candidates = _sharded_join(probes, placed, on, rows_per_shard) if rows_per_shard else probes.join(placed, on)
+    measured = candidates.withColumn("distance_m", once(distance_m("origin.place", "target.place")))
     return measured.where(F.col("distance_m") <= radius_m).select("origin", "target", "distance_m")
 
 
+def _sharded_join(probes: DataFrame, placed: DataFrame, on: list[str], rows_per_shard: int) -> DataFrame:
+    """Join each cube in blocks of one shard of origins by one shard of targets."""
+    sides = ("origin", "target")
+    sizes = union_by_name([probes, placed]).groupBy(on).agg(
+        *(F.expr(f"ceil(count({side}) / {rows_per_shard}) AS {side}_shards") for side in sides)
+    )
+    sizes = sizes.where("origin_shards > 0 AND target_shards > 0")
+    block = [*on, *(f"{side}_shard" for side in sides)]
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        shards = rows.join(sizes, on).selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({own}.place), {own}_shards) AS {own}_shard",
+            f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
+        )
+        # A block is small but slow, so a fixed count keeps adaptive execution from merging the tasks.
+        return shards.repartition(task_count(rows), *block)
+
+    return in_blocks(probes, "origin", "target").join(in_blocks(placed, "target", "origin"), block)
+
+
 def nearest_neighbours(points: DataFrame, name: str, kind: str, wanted: int, radius_m: float) -> DataFrame:
     """For each ``name`` its nearest others of the same ``kind``: ``neighbour``, ``position``, ``distance_m``.
 

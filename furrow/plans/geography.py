@@ -7,7 +7,7 @@ from furrow.families import CLIMATE, SOIL, TEMPERATURE
 from furrow.functions.clock import utc_date
 from furrow.functions.geo import has_position, place
 from furrow.operators.ranking import best_row
-from furrow.operators.spatial import TARGETS_PER_SHARD, nearest_neighbours, pairs_within, with_cluster
+from furrow.operators.spatial import ROWS_PER_SHARD, nearest_neighbours, pairs_within, with_cluster
 from furrow.sources.files import checkpointed
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import read_history
@@ -48,7 +48,7 @@ def air_temperature_at_soil_probes(spark: SparkSession, data_dir: str, radius_m:
         .agg(F.count("*").alias("sensors"), F.avg("temperature").alias("temperature"))
     )
     estimates = (
-        pairs_within(probes.select(*spot).distinct(), thermometers, radius_m, ["event_date"], TARGETS_PER_SHARD)
+        pairs_within(probes.select(*spot).distinct(), thermometers, radius_m, ["event_date"], ROWS_PER_SHARD)
         .selectExpr("origin.*", "target", "target.sensors / pow(greatest(distance_m, 1), 2) AS weight")
         .groupBy(*spot)
         .agg(

@@ -1,6 +1,6 @@
 """Upkeep of the stored readings: backfill, compaction, retention and zone corrections.
 
-Each job writes new tables under ``base`` and returns them as read back; its input is
+A job with a ``base`` writes new tables there and returns them as read back; its input is
 never changed. Without a ``base`` the tables last only as long as the application.
 """
 
@@ -9,23 +9,37 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import CLIMATE, CO2, GAS, SOIL, SOIL_MOISTURE
+from furrow.families import CLIMATE, CO2, GAS, MEASURE_NAMES, SOIL, SOIL_MOISTURE
 from furrow.functions.clock import DAY, period_start
 from furrow.operators.joins import Lookup
 from furrow.operators.ranking import best_row
-from furrow.operators.validation import readings_of
 from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
 from furrow.sources.batch_tables import UpsertTable
 from furrow.sources.files import checkpointed, new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import (
-    read_history,
-    read_known_sensors,
-    read_messages,
-    stored_schema,
-    with_event_date,
-    write_table,
-)
+from furrow.sources.retained import retained_readings
+from furrow.sources.tables import read_all_history, read_history, stored_schema, with_event_date, write_table
+
+
+def reconcile_stored_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and date, how the stored readings compare with the retained messages: which dates need a backfill.
+
+    Each sensor and time counts once. Where both sides have it, it is ``matching`` if their
+    greatest values agree in every measure.
+    """
+    key = ["topic", "sensor_id", "event_time"]
+    stored = read_all_history(spark, data_dir).selectExpr(*key, *MEASURE_NAMES, "true AS is_stored")
+    sent = retained_readings(spark, data_dir).selectExpr(*key, *MEASURE_NAMES, "false AS is_stored")
+    same = (f"max(if(is_stored, {name}, NULL)) <=> max(if(is_stored, NULL, {name}))" for name in MEASURE_NAMES)
+    state = f"""
+        CASE WHEN every(is_stored) THEN 'only_stored'
+             WHEN NOT any(is_stored) THEN 'only_sent'
+             WHEN {" AND ".join(same)} THEN 'matching'
+             ELSE 'differing' END AS state
+    """
+    instants = with_event_date(stored.union(sent).groupBy(key).agg(F.expr(state)))
+    counts = (f"count_if(state = '{name}') AS {name}" for name in ("matching", "differing", "only_stored", "only_sent"))
+    return instants.groupBy("topic", "event_date").agg(*map(F.expr, counts))
 
 
 def backfill_stored_day(
@@ -41,7 +55,7 @@ def backfill_stored_day(
     table = UpsertTable(spark, path, f"{stored_schema(GAS)}, event_date date", "event_date")
     table.create(with_event_date(read_history(spark, data_dir, GAS)))
 
-    readings = readings_of(read_messages(spark, data_dir, GAS), GAS, read_known_sensors(spark, data_dir))
+    readings = retained_readings(spark, data_dir, [GAS])
     enriched = zone_lookup(read_listings(spark, data_dir)).attach(readings.select(GAS.reading_columns))
     table.replace_partition(with_event_date(enriched), date)
 

@@ -7,7 +7,7 @@ goes wrong.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import CLIMATE, GAS, SOIL, Family
+from furrow.families import CLIMATE, GAS, MEASURE_NAMES, SOIL, Family
 from furrow.functions import wire
 from furrow.operators.encoding import encode_readings
 from furrow.operators.validation import check_messages, identify_senders, readings_of, with_fields, with_text
@@ -16,6 +16,7 @@ from furrow.operators.zones import zone_lookup
 from furrow.sources.console import PREVIEW_ROWS, preview
 from furrow.sources.files import materialize
 from furrow.sources.registry import read_listings
+from furrow.sources.retained import retained_outcomes, retained_readings
 from furrow.sources.tables import (
     MESSAGE_KEY,
     across_families,
@@ -85,21 +86,18 @@ def validate_soil_moisture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted readings of all families in one schema; measures that a topic lacks are null."""
-    known = read_known_sensors(spark, data_dir)
-    return across_families(
-        lambda family: readings_of(read_messages(spark, data_dir, family), family, known).select(family.reading_columns)
-    )
+    return retained_readings(spark, data_dir).select("topic", "sensor_id", "event_time", *MEASURE_NAMES)
 
 
 def enrich_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature reading once per listing of its sensor, or once with null zone columns."""
-    readings = _climate_readings(spark, data_dir).select(CLIMATE.reading_columns)
+    readings = retained_readings(spark, data_dir, [CLIMATE]).select(CLIMATE.reading_columns)
     return zone_lookup(read_listings(spark, data_dir)).attach(readings)
 
 
 def hourly_avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's mean temperature per hour, over all accepted messages, resends included."""
-    return window_means(_climate_readings(spark, data_dir), ["temperature"])
+    return window_means(retained_readings(spark, data_dir, [CLIMATE]), ["temperature"])
 
 
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +147,4 @@ def _field(index: int) -> Column:
 
 
 def _validate(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    checked = check_messages(read_messages(spark, data_dir, family), family, read_known_sensors(spark, data_dir))
-    return checked.select(*MESSAGE_KEY, "outcome", *family.reading_columns)
-
-
-def _climate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings_of(read_messages(spark, data_dir, CLIMATE), CLIMATE, read_known_sensors(spark, data_dir))
+    return retained_outcomes(spark, data_dir, [family]).select(*MESSAGE_KEY, "outcome", *family.reading_columns)

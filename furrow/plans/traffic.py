@@ -1,4 +1,4 @@
-"""Audits of what arrives on the topics: who sends, how well, how late and how completely."""
+"""Audits of what arrives on the topics: who sends, how well and how completely."""
 
 from functools import reduce
 from operator import and_
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from furrow.families import Family
 from furrow.functions import wire
-from furrow.functions.clock import HOUR, MINUTE, micros_between, period_start, shifted
-from furrow.operators.joins import Lookup
-from furrow.operators.ranking import exact_median
 from furrow.operators.validation import (
     BAD_ARITY,
     BAD_NUMBER,
@@ -18,11 +15,9 @@ from furrow.operators.validation import (
     OK,
     check_messages,
     name_senders,
-    readings_of,
     with_fields,
     with_sent_id,
 )
-from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import across_families, read_all_messages, read_known_sensors, read_messages
 
 OFFSETS_PER_BLOCK = 1 << 18
@@ -92,59 +87,6 @@ def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sensor_clock_skew(spark: SparkSession, data_dir: str, tolerance: int = 5 * MINUTE) -> DataFrame:
-    """How far each device's clock is from the record time, in microseconds; negative if it is behind.
-
-    The median decides whether a clock is wrong, so that a few resets do not.
-    """
-    known = read_known_sensors(spark, data_dir)
-
-    def skews(family: Family) -> DataFrame:
-        readings = readings_of(read_messages(spark, data_dir, family), family.by_device_clock(), known)
-        return readings.select("sensor_id", micros_between("record_time", "event_time").alias("skew"))
-
-    return exact_median(materialize(across_families(skews)), ["topic", "sensor_id"], "skew").selectExpr(
-        "topic",
-        "sensor_id",
-        "size AS messages",
-        "least AS min_skew_us",
-        "lower_median AS median_skew_us",
-        "greatest AS max_skew_us",
-        f"abs(lower_median) > {tolerance} AS clock_wrong",
-    )
-
-
-def event_time_watermark(spark: SparkSession, data_dir: str, lateness: int = 5 * MINUTE) -> DataFrame:
-    """Where the watermark stood when each delivery arrived, and how many of its readings were behind it.
-
-    ``closed_hour_readings`` are those whose whole hour was behind it. This tells what
-    an allowed lateness would cost before a stream is started with it.
-    """
-    known = read_known_sensors(spark, data_dir)
-
-    def arrivals(family: Family) -> DataFrame:
-        return readings_of(read_messages(spark, data_dir, family), family, known).select("batch_no", "event_time")
-
-    readings = materialize(across_families(arrivals))
-    earlier = Window.partitionBy("topic").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, -1)
-    watermarks = (
-        readings.groupBy("topic", "batch_no")
-        .agg(F.max("event_time").alias("newest"))
-        .select("topic", "batch_no", shifted(F.max("newest").over(earlier), -lateness).alias("watermark"))
-    )
-    return (
-        Lookup(checkpointed(watermarks), "topic", "batch_no")
-        .attach(readings)
-        .groupBy("topic", "batch_no", "watermark")
-        .agg(
-            F.count("*").alias("readings"),
-            F.expr("count_if(event_time < watermark) AS late_readings"),
-            F.count_if(F.col("event_time") < period_start("watermark", HOUR)).alias("closed_hour_readings"),
-            F.min("event_time").alias("oldest_event_time"),
-        )
-    )
-
-
 def topic_offset_audit(spark: SparkSession, data_dir: str, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """Lost offsets, records out of time order and the share of the load, per topic partition.
 

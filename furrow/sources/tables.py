@@ -1,6 +1,6 @@
 """The Parquet tables of a data folder. Schemas are declared, so opening one starts no job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,6 +85,6 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def across_families(rows_of: Callable[[Family], DataFrame]) -> DataFrame:
+def across_families(rows_of: Callable[[Family], DataFrame], families: Sequence[Family] = FAMILIES) -> DataFrame:
     """Every family's rows under a leading ``topic`` column; columns that a family lacks are null."""
-    return union_by_name(rows_of(family).selectExpr(f"'{family.topic}' AS topic", "*") for family in FAMILIES)
+    return union_by_name(rows_of(family).selectExpr(f"'{family.topic}' AS topic", "*") for family in families)

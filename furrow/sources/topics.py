@@ -18,6 +18,9 @@ from furrow.sources.tables import ENVELOPE_SCHEMA, messages_name
 EARLIEST = "earliest"
 LATEST = "latest"
 
+# The range that ``monotonically_increasing_id`` gives each task.
+_IDS_PER_TASK = 1 << 33
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -68,20 +71,21 @@ class FileBroker:
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> None:
         """Add rows of ``topic, msg_key, payload, record_time`` as one new delivery per topic.
 
-        One pass without a shuffle writes all topics; each task acts as a partition.
-        Offsets are unique within a delivery.
+        One pass without a shuffle writes all topics. Each task acts as a partition, whose
+        offsets rise from delivery to delivery. A topic takes one publisher at a time.
         """
         files = FileSystem(self.spark, self.root)
-        records = messages.withColumns(
-            {"msg_partition": F.spark_partition_id().cast("bigint"), "msg_offset": F.monotonically_increasing_id()}
-        )
+        upcoming = {topic: max(self.deliveries(topic), default=-1) + 1 for topic in topics}
+        delivery = F.map_from_arrays(F.lit(list(upcoming)), F.lit(list(upcoming.values())))[F.col("topic")]
+        offset = delivery * _IDS_PER_TASK + F.monotonically_increasing_id() % _IDS_PER_TASK
+        records = messages.withColumns({"msg_partition": F.spark_partition_id().cast("bigint"), "msg_offset": offset})
         with files.temporary_folder(self.root) as scratch:
             records.write.parquet(f"{scratch}/records", partitionBy="topic")
-            for topic in topics:
+            for topic, batch_no in upcoming.items():
                 files.make_folder(table_path(self.root, topic))
                 written = f"{scratch}/records/topic={topic}"
                 if files.exists(written):
-                    files.rename(written, self.delivery_path(topic, max(self.deliveries(topic), default=-1) + 1))
+                    files.rename(written, self.delivery_path(topic, batch_no))
 
     def delivery_path(self, topic: str, batch_no: int | str) -> str:
         return posixpath.join(self.root, topic, f"batch_no={batch_no}")

@@ -48,7 +48,7 @@ def points(spark):
 
 
 def test_pairs_within_a_radius(points):
-    found = pairs_within(points, points, 300.0, targets_per_shard=20).select("origin.name", "target.name")
+    found = pairs_within(points, points, 300.0, rows_per_shard=20).select("origin.name", "target.name")
     assert_same_rows(found, [(a, b) for a in POSITIONS for b in POSITIONS if metres(a, b) <= 300])
 
 

@@ -149,6 +149,7 @@ def test_a_stream_that_starts_on_an_empty_topic_sees_later_deliveries(farm):
     finally:
         query.stop()
     assert seen == [(0, "first"), (1, "second")]
+    assert farm.broker.read(GAS.topic).select("msg_partition", "msg_offset").distinct().count() == 2
 
 
 def test_a_replayed_delivery_is_one_batch_however_many_files_it_spans(spark, awkward_data, tmp_path):
