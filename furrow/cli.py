@@ -17,7 +17,7 @@ from furrow.sources.files import table_path
 from furrow.sources.tables import numbered_sensors, read_known_sensors, read_outgoing, registry_path
 from furrow.sources.topics import EARLIEST, LATEST, Archive, FileBroker, KafkaBroker, Source
 from furrow.streaming.feeds import Feed
-from furrow.streaming.ingest import PARQUET, TABLE_FORMATS, ingest_report
+from furrow.streaming.ingest import PARQUET, TABLE_FORMATS, Layout, ingest_report
 from furrow.streaming.sinks import Trigger
 from furrow.streaming.transport import publish
 
@@ -60,12 +60,12 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         options.registry or registry_path(options.data),
         options.base,
         Trigger(options.every),
-        options.format,
+        Layout(options.format, options.merge_by_hour),
         options.from_history,
     )
     run_services(options.services, deployment)
     if "ingest" in options.services:
-        preview("Stored so far", ingest_report(spark, options.base, options.format))
+        preview("Stored so far", ingest_report(spark, options.base, deployment.layout))
 
 
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
     stream.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the raw and merge tables")
+    stream.add_argument("--merge-by-hour", action="store_true", help="lay the merge tables out by hour, not by date")
     stream.add_argument("--from-history", action="store_true", help="start new merge tables from the stored history")
 
     publisher = command("publish", _publish, "publish the data folder's outgoing readings")

@@ -42,7 +42,7 @@ class Deployment:
     registry: str
     base: str
     trigger: Trigger = UNTIL_CAUGHT_UP
-    table_format: str = ingest.PARQUET
+    layout: ingest.Layout = ingest.PARQUET_BY_DATE
     from_history: bool = False
 
     @cached_property
@@ -69,8 +69,8 @@ def _ingest(on: Deployment) -> Queries:
     """Fill the raw and merge tables of all sensor families."""
     if on.from_history:
         for family in FAMILIES:
-            ingest.FamilyTables(on.feed.spark, family, on.base, on.table_format).create_merged(on.history(family))
-    yield from ingest.start_ingest(on.feed, zone_lookup(on.listings), on.base, on.trigger, on.table_format)
+            ingest.FamilyTables(on.feed.spark, family, on.base, on.layout).create_merged(on.history(family))
+    yield from ingest.start_ingest(on.feed, zone_lookup(on.listings), on.base, on.trigger, on.layout)
 
 
 def _refreshing_ingest(on: Deployment) -> Queries:

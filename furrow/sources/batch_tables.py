@@ -150,6 +150,8 @@ class UpsertTable(BatchTable):
         if self.partition_by is None:
             return batches[-1:]
         age = {batch: position for position, batch in enumerate(batches)}
-        found = map(posixpath.split, self._files.glob(f"{self.path}/batch=*/{self.partition_by}=*"))
+        found = map(posixpath.split, self._files.glob(f"{self.path}/batch=*/*=*"))
         stored = sorted((age[batch], batch, partition) for batch, partition in found if batch in age)
+        if not all(partition.startswith(f"{self.partition_by}=") for *_, partition in stored):
+            raise ValueError(f"{self.path} is not laid out by {self.partition_by}")
         return list({partition: f"{batch}/{partition}" for _, batch, partition in stored}.values())

@@ -2,7 +2,7 @@
 
 Either side may arrive first, however late. A stream-stream join would have to hold
 both in the state store for good, and would emit every matching pair. Here both sides
-are landed by date, and each batch works out the dates it affects once more.
+are landed by date, and each batch works out once more the half hours that it affects.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, DRY_BELOW, SOIL, SOIL_MOISTURE, TEMPERATURE
-from furrow.functions.clock import MINUTE, shifted, utc_date
+from furrow.functions.clock import DAY, MINUTE, period_no
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.lookback import Summary
 from furrow.operators.series import Series
@@ -59,16 +59,20 @@ def start_dry_heat_join(
     result = dry_heat_table(spark, base)
     landed_schema = f"{_DRY_SCHEMA}, temperature double, event_date date"
     landed = AppendTable(spark, table_path(base, "dry_soil_and_air"), landed_schema, "event_date")
+    period = period_no("event_time", LOOKBACK)
+
+    def within(periods: set[int]) -> Column:
+        return _on_dates_of(periods) & period.isin(periods)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         landed.write(with_event_date(zones.attach(batch)), batch_id)
-        newest = landed.read_batch(batch_id).groupBy("event_date").agg(F.max("event_time").alias("time"))
-        reached = newest.withColumn("time", shifted("time", LOOKBACK)).select("event_date", utc_date("time"))
-        dates = list({date for row in reached.collect() for date in row})
-        affected, day_after = F.col("event_date").isin(dates), F.date_add("event_date", 1).isin(dates)
+        arrived = {n for (n,) in landed.read_batch(batch_id).select(period).distinct().collect()}
+        affected = arrived | {n + 1 for n in arrived}
         rows = landed.read()
-        dry = rows.where(affected & F.isnotnull("soil_moisture")).drop("temperature")
-        result.write(with_recent_heat(dry, rows.where((affected | day_after) & F.isnotnull("temperature"))), batch_id)
+        dry = rows.where(within(affected) & F.isnotnull("soil_moisture")).drop("temperature")
+        in_reach = rows.where(within(affected | {n - 1 for n in arrived}) & F.isnotnull("temperature"))
+        unchanged = result.read(before=batch_id).where(_on_dates_of(affected) & ~period.isin(affected))
+        result.write(with_recent_heat(dry, in_reach).unionByName(unchanged), batch_id)
 
     dry_soil = soil.where(SOIL_MOISTURE.is_plausible() & (F.col("soil_moisture") < DRY_BELOW))
     plausible_air = air.where(TEMPERATURE.is_plausible()).select("sensor_id", "event_time", "temperature")
@@ -76,6 +80,10 @@ def start_dry_heat_join(
     return for_each_batch(stream, result.checkpoint, update, trigger)
 
 
+def _on_dates_of(periods: set[int]) -> Column:
+    return F.unix_date("event_date").isin({n * LOOKBACK // DAY for n in periods})
+
+
 def stream_dry_soil_heat_join(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Every dry soil reading with the number and the highest of its zone's air readings in the half hour before."""
     base, feed = base or new_workspace(spark), archived(spark, data_dir)

@@ -1,17 +1,19 @@
 """Store each family's stream: a raw table with every reading and a merge table with one per instant.
 
-Both tables lie under a base folder, are laid out by ``event_date`` and keep their own
+Both tables lie under a base folder, are laid out by event time and keep their own
 checkpoint beside them. Running a job again with the same ``base`` picks up only what
 has arrived since.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, FAMILIES, GAS, SOIL, Family
+from furrow.functions.clock import HOUR, period_no
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.ranking import best_row
 from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
@@ -31,23 +33,45 @@ TABLE_FORMATS = (PARQUET, DELTA)
 # Time comes first because sorting compares it fastest and it seldom ties.
 MERGE_KEY = ["event_time", "sensor_id"]
 
+_PERIODS = ["event_date", "event_hour"]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How the tables are stored. It cannot change once they exist.
+
+    On Parquet a batch rewrites each date of the merge table that it touches. With
+    ``merge_by_hour`` it rewrites only the hours, which suits a large fleet or a short
+    trigger, and gives a small fleet many small files. Delta rewrites single files anyway.
+    """
+
+    table_format: str = PARQUET
+    merge_by_hour: bool = False
+
+    def __post_init__(self):
+        if self.table_format not in TABLE_FORMATS:
+            raise ValueError(f"the table format must be one of {TABLE_FORMATS}, not {self.table_format!r}")
+
+
+PARQUET_BY_DATE = Layout()
+
 
 class FamilyTables:
     """One family's stored tables and the streams that fill them."""
 
-    def __init__(self, spark: SparkSession, family: Family, base: str, table_format: str = PARQUET):
-        if table_format not in TABLE_FORMATS:
-            raise ValueError(f"the table format must be one of {TABLE_FORMATS}, not {table_format!r}")
+    def __init__(self, spark: SparkSession, family: Family, base: str, layout: Layout = PARQUET_BY_DATE):
         self.spark = spark
         self.family = family
-        self.table_format = table_format
-        self._schema = f"{stored_schema(family)}, event_date date"
+        self.table_format = layout.table_format
         self.raw_path = table_path(base, family.raw_table)
-        layout = (spark, table_path(base, family.merge_table), f"batch_no int, {self._schema}", "event_date")
-        self.merged = DeltaUpsertTable(*layout, MERGE_KEY) if table_format == DELTA else UpsertTable(*layout)
-        self.outcomes = AppendTable(
-            spark, table_path(base, f"{family.topic}_outcomes"), "outcome string, event_date date, count bigint"
-        )
+        periods = "event_date date, event_hour bigint"
+        merged = (spark, table_path(base, family.merge_table), f"batch_no int, {stored_schema(family)}, {periods}")
+        if layout.table_format == DELTA:
+            self.merged = DeltaUpsertTable(*merged, "event_date", MERGE_KEY)
+        else:
+            self.merged = UpsertTable(*merged, "event_hour" if layout.merge_by_hour else "event_date")
+        outcomes_path = table_path(base, f"{family.topic}_outcomes")
+        self.outcomes = AppendTable(spark, outcomes_path, f"outcome string, {periods}, count bigint")
 
     def start_raw(self, feed: Feed, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Append every accepted reading, once per listing of its sensor."""
@@ -55,30 +79,30 @@ class FamilyTables:
         return to_table(with_event_date(enriched), self.raw_path, trigger, "event_date", self.table_format)
 
     def read_raw(self) -> DataFrame:
-        schema = self._schema if self.table_format == PARQUET else None
+        schema = f"{stored_schema(self.family)}, event_date date" if self.table_format == PARQUET else None
         return self.spark.read.load(self.raw_path, self.table_format, schema)
 
     def create_merged(self, history: DataFrame) -> None:
         """Start the merge table from earlier readings, unless it already exists."""
-        self.merged.create(self._winners(with_event_date(history).withColumn("batch_no", F.expr("int(NULL)"))))
+        self.merged.create(self._winners(history.withColumn("batch_no", F.expr("int(NULL)"))))
 
     def start_merge(self, feed: Feed, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Upsert every micro-batch on sensor and time.
 
-        A first pass logs how many messages had each outcome and date, which also tells
+        A first pass logs how many messages had each outcome and hour, which also tells
         the upsert what to rewrite. Parsing a batch twice costs less than caching it.
         """
 
         def merge(checked: DataFrame, batch_id: int) -> None:
-            self.outcomes.write(checked.groupBy("outcome", "event_date").count(), batch_id)
+            self.outcomes.write(checked.groupBy("outcome", *_PERIODS).count(), batch_id)
             enriched = zones.attach(accepted(checked).drop("outcome"))
             self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
 
         stream = feed.checked(self.family).select("outcome", "batch_no", *self.family.reading_columns)
-        return for_each_batch(with_event_date(stream), self.merged.checkpoint, merge, trigger)
+        return for_each_batch(_with_periods(stream), self.merged.checkpoint, merge, trigger)
 
     def read_merged(self) -> DataFrame:
-        return self.merged.read().drop("batch_no")
+        return self.merged.read().drop("batch_no", "event_hour")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """The latest delivery wins, then the greatest measures, then the first listing.
@@ -86,24 +110,30 @@ class FamilyTables:
         The delivery is stored with the row, so the outcome does not depend on how the
         stream is cut. History has none and ranks lowest.
         """
-        return best_row(rows, MERGE_KEY, [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()])
+        order = [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()]
+        return _with_periods(best_row(rows.drop(*_PERIODS), MERGE_KEY, order))
+
+
+def _with_periods(readings: DataFrame) -> DataFrame:
+    """Add ``event_date`` and ``event_hour``, which counts hours since the epoch."""
+    return with_event_date(readings).withColumn("event_hour", period_no("event_time", HOUR))
 
 
 def start_ingest(
-    feed: Feed, zones: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP, table_format: str = PARQUET
+    feed: Feed, zones: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP, layout: Layout = PARQUET_BY_DATE
 ) -> Iterator[StreamingQuery]:
     """Start the raw and the merge stream of every family, for ``await_all`` to wait for."""
     for family in FAMILIES:
-        tables = FamilyTables(feed.spark, family, base, table_format)
+        tables = FamilyTables(feed.spark, family, base, layout)
         yield tables.start_merge(feed, zones, trigger)
         yield tables.start_raw(feed, zones, trigger)
 
 
-def ingest_report(spark: SparkSession, base: str, table_format: str = PARQUET) -> DataFrame:
+def ingest_report(spark: SparkSession, base: str, layout: Layout = PARQUET_BY_DATE) -> DataFrame:
     """Per topic, what became of the messages and what the tables under ``base`` hold."""
 
     def stored(family: Family) -> DataFrame:
-        tables = FamilyTables(spark, family, base, table_format)
+        tables = FamilyTables(spark, family, base, layout)
         raw = tables.read_raw().selectExpr("event_time AS raw_time")
         merged = tables.read_merged().selectExpr("true AS merged")
         return union_by_name([tables.outcomes.read(), raw, merged]).selectExpr(

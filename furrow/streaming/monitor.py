@@ -10,7 +10,7 @@ from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
 from furrow.operators.windows import LATENESS
 from furrow.operators.zones import zone_lookup
 from furrow.sources.batch_tables import AppendTable
-from furrow.sources.console import preview
+from furrow.sources.console import PREVIEW_ROWS, preview
 from furrow.sources.files import checkpoint_path, checkpointed, new_workspace, table_path
 from furrow.sources.registry import listings_of, read_documents
 from furrow.sources.tables import registry_path
@@ -80,10 +80,12 @@ def start_monitor(
     figures = ["avg(temperature) AS avg_temperature", f"count_if(outcome = '{UNKNOWN_SENSOR}') AS unknown_in_batch"]
 
     def report(checked: DataFrame, batch_id: int) -> None:
-        enriched = zones.attach(checked)
-        summaries.write(enriched.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
-        preview(f"Batch {batch_id}, readings", accepted(checked).drop("outcome"))
-        preview(f"Batch {batch_id}, with zones", accepted(enriched).drop("outcome"))
+        summaries.write(zones.attach(checked).groupBy(groups).agg(*map(F.expr, figures)), batch_id)
+        readings = accepted(checked).drop("outcome")
+        # A shuffled join would work through the whole batch for the few rows that are shown.
+        shown = readings if zones.fits_broadcast() else readings.limit(PREVIEW_ROWS)
+        preview(f"Batch {batch_id}, readings", readings)
+        preview(f"Batch {batch_id}, with zones", zones.attach(shown))
         preview(f"Batch {batch_id}, hourly means", _averages(summaries.read_batch(batch_id)))
         unknown_total.report(batch_id)
 

@@ -8,12 +8,15 @@ from pyspark.errors import StreamingQueryException
 
 from furrow.families import CLIMATE, GAS, SOIL
 from furrow.operators.validation import with_text
+from furrow.operators.zones import zone_lookup
 from furrow.session import CLUSTER_DEFAULTS
+from furrow.sources.registry import listings_of, read_documents
 from furrow.sources.replay import Replay
 from furrow.sources.tables import ENVELOPE_SCHEMA, OUTGOING_SCHEMA, read_known_sensors, read_messages, registry_path
 from furrow.sources.topics import LATEST, FileBroker, KafkaBroker, from_kafka_records, to_kafka_records
 from furrow.streaming import metrics, monitor, resends, senders, transport
 from furrow.streaming.feeds import Feed
+from furrow.streaming.ingest import FamilyTables, Layout
 from furrow.streaming.sinks import Trigger, await_all, drain_to_table, for_each_batch
 from tests.comparing import assert_same_rows, rows_of
 from tests.fleets import at, document, known_sensors, listing, write_delivery, write_fleet
@@ -105,6 +108,19 @@ def test_the_console_gets_what_the_output_mode_asks_for(farm, mode, hours_printe
         assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == hours
 
 
+def test_a_merge_by_hour_rewrites_only_the_touched_hours(spark, farm):
+    tables = FamilyTables(spark, GAS, farm.base, Layout(merge_by_hour=True))
+    zones = zone_lookup(listings_of(read_documents(spark, farm.registry)))
+    for values in ({"10:10": 500, "11:10": 600}, {"11:10": 550, "11:20": 700}):
+        farm.deliver_values(GAS, values, strays=1)
+        await_all([tables.start_merge(farm.feed, zones)])
+    expected = [(at("10:10"), 500.0, 1), (at("11:10"), 550.0, 1), (at("11:20"), 700.0, 1)]
+    assert_same_rows(tables.read_merged().select("event_time", "co2", "zone_code"), expected)
+    assert tables.merged.read_batch(1).count() == 2
+    with pytest.raises(ValueError, match="not laid out by event_date"):
+        FamilyTables(spark, GAS, farm.base).read_merged()
+
+
 def test_a_horizon_bounds_what_is_remembered_of_resends(spark, farm):
     for values in ({"10:00": 1}, {"10:00": 1, "13:00": 2}, {"10:30": 3, "13:00": 2}):
         farm.deliver_values(SOIL, values)
