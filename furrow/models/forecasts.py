@@ -104,6 +104,7 @@ def predict_dry_soil(spark: SparkSession, data_dir: str, test_from: str = TEST_F
         .agg(F.min("soil_moisture").alias("moisture"))
     )
     so_far = f"OVER ({_BY_HOUR} ROWS UNBOUNDED PRECEDING)"
+    ahead = f"OVER ({_BY_HOUR} RANGE BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING)"
     # Larger steps are waterings or stray readings, and say nothing about drying.
     steady = "before.hour = hour - 1 AND abs(moisture - before.moisture) < 3"
     drying_rate = f"coalesce(avg(if({steady}, ln((moisture + 1) / (before.moisture + 1)), NULL)) {so_far}, 0)"
@@ -113,7 +114,7 @@ def predict_dry_soil(spark: SparkSession, data_dir: str, test_from: str = TEST_F
             "sensor_id",
             _WINDOW_START,
             "moisture",
-            f"min(moisture) OVER ({_BY_HOUR} RANGE BETWEEN 1 FOLLOWING AND {horizon} FOLLOWING) < {DRY_BELOW} AS turns_dry",
+            f"min(moisture) {ahead} < {DRY_BELOW} AS turns_dry",
             f"{_limited(f'moisture - {DRY_BELOW}', 12)} AS margin",
             f"{_limited(f'moisture * exp({horizon} * {drying_rate}) - {DRY_BELOW}', 6)} AS projected_margin",
             f"least(avg(int(moisture < {DRY_BELOW})) {so_far}, 0.1D) AS dried_before",

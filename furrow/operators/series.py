@@ -75,7 +75,3 @@ def hourly_means(history: DataFrame, measure: Measure, *keys: str) -> DataFrame:
     """The mean plausible value per key and ``hour``, which counts hours since the epoch."""
     hour = period_no("event_time", HOUR).alias("hour")
     return history.where(measure.is_plausible()).groupBy(*keys, hour).agg(F.avg(measure.name).alias(measure.name))
-
-
-def _instants(rows: DataFrame, values: tuple[Column, ...]) -> DataFrame:
-    return rows.groupBy(_KEY, "event_time").agg(*values) if values else rows.select(_KEY, "event_time").distinct()

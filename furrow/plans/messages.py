@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, GAS, MEASURE_NAMES, SOIL, Family
 from furrow.functions import wire
 from furrow.operators.encoding import encode_readings
-from furrow.operators.validation import check_messages, identify_senders, readings_of, with_fields, with_text
+from furrow.operators.validation import identify_senders, readings_of, with_fields, with_text
 from furrow.operators.windows import window_means
 from furrow.operators.zones import zone_lookup
 from furrow.sources.console import PREVIEW_ROWS, preview
