@@ -12,6 +12,7 @@ _DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _HEXADECIMAL = r"0[xX](?:\p{XDigit}++\.?+\p{XDigit}*+|\.\p{XDigit}++)[pP][+-]?\d++"
 _NUMBER = rf"\A{_PADDING}[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity){_PADDING}\z"
 _TIME = rf"\A{_PADDING}((?!0000)\d{{4}}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(?:\.\d{{1,9}})?){_PADDING}\z"
+_TRAILING_COMMAS = r"(?<!,),++\z"
 
 # What gateways leave around an id: the same padding, and a byte order mark.
 _ID_PADDING = "".join(map(chr, range(0x21))) + "\N{BYTE ORDER MARK}"
@@ -35,7 +36,7 @@ def repaired_id(sent: Column) -> Column:
 
 def fields(text: Column) -> Column:
     """A payload's fields without the trailing empty ones; null if none is left."""
-    trimmed = F.nullif(F.rtrim(text, F.lit(",")), F.lit(""))
+    trimmed = F.nullif(F.regexp_replace(text, _TRAILING_COMMAS, ""), F.lit(""))
     return F.split(F.when(text.endswith(",") | (text == ""), trimmed).otherwise(text), ",")
 
 

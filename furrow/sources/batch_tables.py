@@ -102,8 +102,10 @@ class UpsertTable(BatchTable):
         """Like ``read``, but only the partitions in which ``rows`` would fall."""
         if self.partition_by is None or self.is_new():
             return self.read(before)
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        return self.read(before).where(F.col(self.partition_by).isin(touched))
+        # As text, since some dates that a wrong clock can give do not survive the way through Python.
+        partition = F.col(self.partition_by).cast("string")
+        touched = [value for (value,) in rows.select(self.partition_by).distinct().select(partition).collect()]
+        return self.read(before).where(partition.isin(touched))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         super().write(rows, batch_id)

@@ -1,5 +1,6 @@
 """Tables that micro-batches write, and the folders around them."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,7 +13,7 @@ from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.delta import merge_statement
 from furrow.sources.files import FileSystem, checkpoint_path, new_workspace, shared_folder, table_path
 from furrow.sources.tables import write_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 SCHEMA = "key string, n bigint, day date"
 MONDAY, TUESDAY = date(2025, 4, 7), date(2025, 4, 8)
@@ -66,6 +67,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows
     assert [path.name for path in batch_folders(table)[-1].glob("day=*")] == [f"day={TUESDAY}"]
 
 
+@pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date.max], ids=str)
+def test_any_date_that_a_wrong_clock_gives_can_be_upserted(spark, tmp_path, rows, day):
+    table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
+    table.create(rows(("a", 1, day), ("a", 1, MONDAY)))
+    assert re.search(r"PartitionFilters: \[.*day", plan_of(table.read_touched(rows(("a", 2, day)))))
+    table.upsert(rows(("a", 2, day)), 0, add_up)
+    assert_same_rows(table.read(), [("a", 3, day), ("a", 1, MONDAY)])
+
+
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path, rows):
     table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
     table.create(rows(("a", 1, MONDAY), ("a", 1, TUESDAY)))
