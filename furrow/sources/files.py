@@ -37,6 +37,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
     def make_folder(self, path: str) -> None:
         self._hadoop.mkdirs(self._path(path))
 

@@ -6,7 +6,7 @@ consumer saw. All others stream the retained table in place.
 
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,10 +60,15 @@ class Replay:
 
 
 @contextmanager
-def replay(spark: SparkSession, data_dir: str, family: Family, below: float = math.inf) -> Iterator[Replay]:
-    """A family's retained messages, released up to ``below``, in a topic that lasts for the block."""
+def replay(
+    spark: SparkSession, data_dir: str, family: Family, below: float = math.inf, without: Sequence[str] = ()
+) -> Iterator[Replay]:
+    """A family's retained messages, released up to ``below``, in a topic that lasts for the block.
+
+    The envelope columns in ``without`` are not copied, and arrive as nulls.
+    """
     parent = shared_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
-        played = Replay(read_messages(spark, data_dir, family), family.topic, folder)
+        played = Replay(read_messages(spark, data_dir, family).drop(*without), family.topic, folder)
         played.release(below)
         yield played

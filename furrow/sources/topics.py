@@ -33,9 +33,11 @@ class Archive:
     def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         if starting != EARLIEST:
             raise ValueError("an archive can only be read from its earliest record")
-        # As a pattern, the name matches a table that is a single file as well as a folder.
-        pattern = table_path(self.data_dir, "{" + messages_name(topic) + "}")
-        return _file_stream(self.spark, pattern, self.files_per_batch)
+        path = table_path(self.data_dir, messages_name(topic))
+        if not FileSystem(self.spark, path).is_folder(path):
+            # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
+            path = table_path(self.data_dir, "{" + messages_name(topic) + "}")
+        return _file_stream(self.spark, path, self.files_per_batch)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that a topic holds, as a table."""

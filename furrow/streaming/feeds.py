@@ -11,7 +11,7 @@ from furrow.operators.joins import Lookup
 from furrow.operators.skew import busy_keys
 from furrow.operators.validation import accepted, check_messages, identify_senders, with_sent_id
 from furrow.sources.replay import replay
-from furrow.sources.tables import read_known_sensors
+from furrow.sources.tables import MESSAGE_KEY, read_known_sensors
 from furrow.sources.topics import EARLIEST, Archive, Source
 
 
@@ -62,6 +62,6 @@ def archived(spark: SparkSession, data_dir: str) -> Feed:
 
 @contextmanager
 def replayed(spark: SparkSession, data_dir: str, family: Family) -> Iterator[Feed]:
-    """A family's retained messages with one micro-batch per original delivery, for the length of the block."""
-    with replay(spark, data_dir, family) as topic:
+    """A family's retained payloads and record times, one micro-batch per delivery, for the length of the block."""
+    with replay(spark, data_dir, family, without=["msg_key", *MESSAGE_KEY]) as topic:
         yield Feed(topic.broker, read_known_sensors(spark, data_dir))

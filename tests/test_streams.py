@@ -13,7 +13,7 @@ from furrow.session import CLUSTER_DEFAULTS
 from furrow.sources.registry import listings_of, read_documents
 from furrow.sources.replay import Replay
 from furrow.sources.tables import ENVELOPE_SCHEMA, OUTGOING_SCHEMA, read_known_sensors, read_messages, registry_path
-from furrow.sources.topics import LATEST, FileBroker, KafkaBroker, from_kafka_records, to_kafka_records
+from furrow.sources.topics import LATEST, Archive, FileBroker, KafkaBroker, from_kafka_records, to_kafka_records
 from furrow.streaming import metrics, monitor, resends, senders, transport
 from furrow.streaming.feeds import Feed
 from furrow.streaming.ingest import FamilyTables, Layout
@@ -168,6 +168,14 @@ def test_a_stream_that_starts_on_an_empty_topic_sees_later_deliveries(farm):
     assert farm.broker.read(GAS.topic).select("msg_partition", "msg_offset").distinct().count() == 2
 
 
+@pytest.mark.parametrize("partition_by", [None, "batch_no"])
+def test_an_archived_table_may_be_a_folder(spark, awkward_data, tmp_path, partition_by):
+    messages = read_messages(spark, awkward_data, GAS)
+    messages.repartition(2).write.parquet(str(tmp_path / "co2_messages.parquet"), partitionBy=partition_by)
+    landed = drain_to_table(Archive(spark, str(tmp_path)).subscribe(GAS.topic), str(tmp_path / "landed"))
+    assert_same_rows(landed, messages)
+
+
 def test_a_replayed_delivery_is_one_batch_however_many_files_it_spans(spark, awkward_data, tmp_path):
     messages = read_messages(spark, awkward_data, GAS)
     uneven = messages.where("batch_no = 2").repartition(5).union(messages.where("batch_no != 2"))
