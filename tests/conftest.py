@@ -41,10 +41,13 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
-@pytest.fixture
-def as_if_huge(configure):
-    """Limits so low that small tables take the routes of huge ones: no broadcasts, and every group split."""
-    configure({BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1})
+@pytest.fixture(scope="session")
+def spark_as_if_huge(spark):
+    """A session whose limits are so low that small tables take the routes of huge ones: no broadcasts, groups split."""
+    session = spark.newSession()
+    for name, value in {BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 3, "spark.sql.autoBroadcastJoinThreshold": -1}.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -82,8 +82,7 @@ def test_a_sample_is_equal_per_sensor_and_even_in_time(spark, any_data):
     assert early_share == pytest.approx(0.5, abs=0.01 + 2.5 / math.sqrt(len(drawn)))
 
 
-def test_a_sample_depends_only_on_the_seed_and_the_rows(spark, awkward_data, request):
+def test_a_sample_depends_only_on_the_seed_and_the_rows(spark, spark_as_if_huge, awkward_data):
     first = rows_of(sample_readings_per_sensor(spark, awkward_data, size=5, seed=1))
     assert set(first) != set(rows_of(sample_readings_per_sensor(spark, awkward_data, size=5, seed=2)))
-    request.getfixturevalue("as_if_huge")
-    assert_same_rows(sample_readings_per_sensor(spark, awkward_data, size=5, seed=1), first)
+    assert_same_rows(sample_readings_per_sensor(spark_as_if_huge, awkward_data, size=5, seed=1), first)

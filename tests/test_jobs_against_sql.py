@@ -1,5 +1,7 @@
 """Every job that has one right answer returns what its plain SQL statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from furrow.catalog import all_jobs
@@ -7,25 +9,38 @@ from furrow.plain_sql import sql_for
 from tests.comparing import assert_matches_sql, rows_of
 
 JOBS = all_jobs()
-EXACT_JOBS = {name: job for name, job in JOBS.items() if sql_for(job)}
+EXACT = [name for name, job in JOBS.items() if sql_for(job)]
+
+# The fixtures that give each case its session and its data.
+CASES = {
+    "sample fleet": ("spark", "sample_data"),
+    "awkward fleet as if huge": ("spark_as_if_huge", "awkward_data"),
+    "empty tables": ("spark", "empty_data"),
+}
+
 
-every_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
+@pytest.fixture(scope="module")
+def comparisons(request):
+    """The selected comparisons, started side by side, since one job on small tables leaves most cores idle."""
 
+    def compare(job, spark, data_dir: str) -> None:
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
 
-@every_exact_job
-def test_on_the_sample_fleet(spark, sample_data, job):
-    assert_matches_sql(job(spark, sample_data), job, sample_data)
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    pool, started = ThreadPoolExecutor(4), {}
+    for test in selected:
+        name, case = test["name"], test["case"]
+        started[name, case] = pool.submit(compare, JOBS[name], *map(request.getfixturevalue, CASES[case]))
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@every_exact_job
-def test_on_awkward_rows_by_the_routes_for_huge_tables(spark, awkward_data, as_if_huge, job):
-    assert_matches_sql(job(spark, awkward_data), job, awkward_data)
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("case", CASES)
+def test_a_job_matches_its_statement(comparisons, name, case):
+    comparisons[name, case].result()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    result = JOBS[name](spark, empty_data)
-    if name in EXACT_JOBS:
-        assert_matches_sql(result, JOBS[name], empty_data)
-    else:
-        assert rows_of(result) == []
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in EXACT])
+def test_any_other_job_returns_nothing_for_empty_tables(spark, empty_data, name):
+    assert rows_of(JOBS[name](spark, empty_data)) == []
