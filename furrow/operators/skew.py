@@ -16,6 +16,9 @@ _SAMPLED_PER_GROUP = 1_000
 # The sketch overstates a count by at most 3.5 times the number of rows over the number of counters.
 _COUNTERS_PER_KEY = 16
 
+# One task merges the partial sketches, so a large cluster does not make one per task.
+_MAX_SKETCHES = 256
+
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks share the rows after a shuffle."""
@@ -35,7 +38,8 @@ def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, obj
     """``busy_keys`` and the value of one more aggregate over the sample, in the same pass."""
     tasks, limit = task_count(rows), GROUP_ROWS.of(rows.sparkSession)
     places, fraction = min(4 * tasks, MAX_BUSY_KEYS), min(1.0, _SAMPLED_PER_GROUP / limit)
-    sample = rows.where(F.isnotnull(key)).sample(fraction, seed=0).coalesce(tasks)
+    sample = rows.where(F.isnotnull(key)).sample(fraction, seed=0)
+    sample = sample.coalesce(tasks) if tasks <= _MAX_SKETCHES else sample.repartition(_MAX_SKETCHES)
     sketch = F.expr(f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})")
     [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
     least = max(limit * fraction, sampled / places)

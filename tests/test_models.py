@@ -22,7 +22,7 @@ def mean_error(pairs) -> float:
     return float(np.mean([abs(a - b) for a, b in pairs]))
 
 
-def test_the_temperature_forecast_beats_repeating_the_last_hour(spark, sample_data):
+def test_the_temperature_forecast_beats_repeating_the_last_hour(spark, any_data):
     cases = f"""
         WITH hours AS (
             SELECT sensor_id, date_trunc('hour', event_time) AS hour, avg(temperature) AS mean
@@ -32,13 +32,13 @@ def test_the_temperature_forecast_beats_repeating_the_last_hour(spark, sample_da
         FROM hours AS now JOIN hours AS before USING (sensor_id)
         WHERE now.hour = before.hour + INTERVAL 1 HOUR AND now.hour >= {HELD_OUT}
     """
-    rows = rows_of(forecast_hourly_temperature(spark, sample_data))
-    assert_same_rows([row[:4] for row in rows], sql_rows(sample_data, cases))
+    rows = rows_of(forecast_hourly_temperature(spark, any_data))
+    assert_same_rows([row[:4] for row in rows], sql_rows(any_data, cases))
     *_, actual, previous, predicted = zip(*rows)
     assert mean_error(zip(predicted, actual)) <= 0.7 * mean_error(zip(previous, actual))
 
 
-def test_the_dry_soil_forecast_beats_a_constant(spark, sample_data):
+def test_the_dry_soil_forecast_beats_a_constant(spark, any_data):
     cases = f"""
         WITH hours AS (
             SELECT sensor_id, date_trunc('hour', event_time) AS hour, min(soil_moisture) AS low
@@ -49,14 +49,14 @@ def test_the_dry_soil_forecast_beats_a_constant(spark, sample_data):
         WHERE date_diff('hour', now.hour, later.hour) BETWEEN 1 AND 12 AND now.low >= 20 AND now.hour >= {HELD_OUT}
         GROUP BY ALL
     """
-    rows = rows_of(predict_dry_soil(spark, sample_data))
-    assert_same_rows([row[:4] for row in rows], sql_rows(sample_data, cases))
+    rows = rows_of(predict_dry_soil(spark, any_data))
+    assert_same_rows([row[:4] for row in rows], sql_rows(any_data, cases))
     outcome, probability = np.array([row[3:] for row in rows], float).T
     assert 0 <= probability.min() and probability.max() <= 1
     assert np.mean((probability - outcome) ** 2) <= 0.7 * outcome.var()
 
 
-def test_estimated_humidity_beats_the_sensors_mean(spark, sample_data):
+def test_estimated_humidity_beats_the_sensors_mean(spark, any_data):
     cases = f"""
         WITH points AS (
             SELECT sensor_id, event_time, max(temperature) AS temperature,
@@ -67,7 +67,7 @@ def test_estimated_humidity_beats_the_sensors_mean(spark, sample_data):
                            avg(humidity) FILTER (event_time < {HELD_OUT}) OVER ())
         FROM points QUALIFY event_time >= {HELD_OUT}
     """
-    rows, baseline = rows_of(impute_humidity(spark, sample_data)), sql_rows(sample_data, cases)
+    rows, baseline = rows_of(impute_humidity(spark, any_data)), sql_rows(any_data, cases)
     assert_same_rows([row[:4] for row in rows], [row[:4] for row in baseline])
     assert all(0 <= row[4] <= 100 for row in rows)
     error, baseline_error = (mean_error(row[3:] for row in each if row[3] is not None) for each in (rows, baseline))
@@ -145,6 +145,13 @@ def test_suggested_zones_are_nearly_always_the_closest(spark, tmp_path):
     assert close_enough >= 0.9 * len(suggested)
 
 
+@pytest.mark.parametrize("job", [diagnose_sensor_faults, impute_humidity, suggest_zones_for_unlisted])
+def test_the_routes_for_huge_tables_give_the_same_result(spark, spark_as_if_huge, awkward_data, job):
+    expected = rows_of(job(spark, awkward_data))
+    assert expected
+    assert_same_rows(job(spark_as_if_huge, awkward_data), expected)
+
+
 def test_planted_faults_are_named_and_ranked_first(spark, tmp_path):
     planted = ["malformed_messages", "implausible_values", "wrong_clock", "frozen_value", "erratic_values"]
     planted += ["dropouts", "silent", "offset", "drift", "never_reported"]

@@ -1,17 +1,20 @@
 """Operators stay exact, and spread their work, when one key holds a third of the rows."""
 
 import statistics
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from furrow.functions.clock import HOUR
 from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
 from furrow.operators.joins import SALTS, Lookup
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.regression import least_squares
 from furrow.operators.series import Series
-from furrow.operators.skew import busy_keys
+from furrow.operators.skew import busy_keys, busy_keys_with, task_count
+from furrow.operators.slicing import Slicing, balanced_cuts
 from tests.comparing import assert_same_rows, plan_of, rows_of
 
 
@@ -45,6 +48,15 @@ def test_a_key_is_busy_only_beyond_the_group_limit(readings, configure):
     assert busy_keys(readings, "sensor_id") == ["busy"]
 
 
+def test_a_large_cluster_gets_fine_and_even_slices(readings, configure):
+    configure({GROUP_ROWS.key: 500, "spark.sql.shuffle.partitions": 10_000})
+    busy, cuts = busy_keys_with(readings, "sensor_id", balanced_cuts(HOUR, task_count(readings)))
+    sliced = Slicing(HOUR, tuple(cuts)).apply(readings)
+    sizes = Counter(rows_of(sliced.select("_slice")))
+    assert (busy, len(cuts)) == (["busy"], 399)
+    assert max(sizes.values()) <= 1.5 * statistics.mean(sizes.values())
+
+
 @pytest.mark.parametrize("micros_apart", [1, 1_000_000], ids=["in one burst", "over hours"])
 def test_a_busy_series_is_shared_among_tasks(readings, configure, many_tasks, micros_apart):
     configure({GROUP_ROWS.key: 100})
