@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, TEMPERATURE
 from furrow.functions.numeric import is_finite
 from furrow.limits import GROUP_ROWS
-from furrow.operators.joins import Lookup, union_by_name
+from furrow.operators.joins import Lookup, join_back, union_by_name
 from furrow.operators.series import hourly_means
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import read_history
@@ -131,7 +131,7 @@ def calibration_offsets(spark: SparkSession, data_dir: str, iterations: int = 10
         .where("sensors >= 2")
     )
     excess = (
-        means.join(hours, zone_hour)
+        join_back(means, hours, zone_hour)
         .groupBy("sensor_id")
         .agg(F.expr("count(*) AS observations"), F.expr("avg(temperature - level) AS excess"))
     )
@@ -152,5 +152,5 @@ def calibration_offsets(spark: SparkSession, data_dir: str, iterations: int = 10
             offsets = checkpointed(offsets)
         present = seats.join(offsets.drop("observations"), "sensor_id")
         company_offsets = present.groupBy(zone_hour).agg(F.expr("avg(offset_degrees) AS company_offset"))
-        offsets = offsets_given(seats.join(company_offsets, zone_hour))
+        offsets = offsets_given(join_back(seats, company_offsets, zone_hour))
     return offsets

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
-from furrow.operators.joins import Lookup, salted_join
+from furrow.operators.joins import Lookup, join_back, salted_join
 from furrow.operators.ranking import best_row
 from furrow.operators.series import hourly_means
 from furrow.sources.files import checkpointed, materialize
@@ -117,7 +117,7 @@ def _candidates(codes: DataFrame, bucket_zones: int) -> DataFrame:
     )
     zones = prefixes.where("zone_code IS NOT NULL").select(*bucket, "zone_code")
     usable = zones.groupBy(bucket).count().where(f"count <= {bucket_zones} OR depth = {_CODE_BITS}")
-    chosen = best_row(prefixes.where("zone_code IS NULL").join(usable, bucket), ["sensor_id", "tree"], ["depth"])
+    chosen = best_row(join_back(prefixes.where("zone_code IS NULL"), usable, bucket), ["sensor_id", "tree"], ["depth"])
     return chosen.select(*bucket, "sensor_id").join(zones, bucket).select("sensor_id", "zone_code").distinct()
 
 

@@ -49,22 +49,31 @@ class Lookup:
 
 
 def salted_join(
-    facts: DataFrame, figures: DataFrame, keys: list[str], how: str = "inner", busy: Sequence = ()
+    facts: DataFrame, figures: DataFrame, keys: list[str], how: str = "inner", busy: Sequence = (), salts: int = SALTS
 ) -> DataFrame:
-    """An inner or left join that spreads each key of ``facts`` over ``SALTS`` tasks.
+    """An inner or left join that spreads each key of ``facts`` over ``salts`` tasks.
 
     The salt is the input partition, which separates even identical rows and stays the
-    same when a lost task is run again. Since no later step can reuse this
+    same when a lost task is run again. Since no other step can share this
     partitioning, adaptive execution is free to split a heavy task further. Stateful
     streams run without it, so they name the ``busy`` values of the first key, and those
     are spread over all tasks.
     """
-    salts = F.when(F.col(keys[0]).isin(list(busy)), max(SALTS, task_count(facts))).otherwise(SALTS)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = F.when(F.col(keys[0]).isin(list(busy)), max(salts, task_count(facts))).otherwise(salts)
+    salted = facts.withColumn("_salt", F.spark_partition_id() % spread)
+    copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_back(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame:
+    """Join ``rows`` to ``figures`` that were just grouped by the same keys.
+
+    A plain join would reuse the grouping's partitions, and adaptive execution cannot
+    split a heavy key then. The least possible salting is enough to let it.
+    """
+    return salted_join(rows, figures, keys, salts=2)
+
+
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; columns that a part lacks are null."""
     return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

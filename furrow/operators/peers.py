@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators.joins import join_back
 from furrow.operators.ranking import exact_median
 
 # With fewer sensors a median cannot tell which of them is off.
@@ -17,7 +18,7 @@ def peer_drift(means: DataFrame, group: list[str], value: str) -> DataFrame:
     group_hour = [*group, "hour"]
     medians = exact_median(means, group_hour, value).where(f"size >= {MIN_PEERS}")
     return (
-        means.join(medians, group_hour)
+        join_back(means, medians, group_hour)
         .withColumn("deviation", F.expr(f"{value} - (lower_median + upper_median) / 2"))
         .groupBy(*group, "sensor_id")
         .agg(

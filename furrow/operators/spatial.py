@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.geo import distance_m
 from furrow.functions.numeric import once
 from furrow.operators.components import connected_components
-from furrow.operators.joins import union_by_name
+from furrow.operators.joins import join_back, union_by_name
 from furrow.operators.ranking import first_rows
 from furrow.operators.skew import task_count
 from furrow.sources.files import checkpointed
@@ -65,7 +65,7 @@ def _sharded_join(probes: DataFrame, placed: DataFrame, on: list[str], rows_per_
     block = [*on, *(f"{side}_shard" for side in sides)]
 
     def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
-        shards = rows.join(sizes, on).selectExpr(
+        shards = join_back(rows, sizes, on).selectExpr(
             *rows.columns,
             f"pmod(xxhash64({own}.place), {own}_shards) AS {own}_shard",
             f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard",
@@ -92,9 +92,8 @@ def nearest_neighbours(points: DataFrame, name: str, kind: str, wanted: int, rad
     )
     on = [kind, "halvings", "cube"]
     sufficient = cubes.groupBy(*on).count().where(f"count >= {enough} OR halvings = 0")
-    searches = checkpointed(
-        cubes.where("position = 1").join(sufficient, on).groupBy(kind, "place").agg(F.max("halvings").alias("halvings"))
-    )
+    enclosing = join_back(cubes.where("position = 1"), sufficient, on)
+    searches = checkpointed(enclosing.groupBy(kind, "place").agg(F.max("halvings").alias("halvings")))
     in_use = searches.agg(F.collect_set("halvings")).first()[0]
     targets = contenders.withColumn("halvings", F.explode(F.lit(in_use or [0])))
     found = pairs_within(searches, targets, reach, [kind, "halvings"]).selectExpr(
@@ -102,7 +101,7 @@ def nearest_neighbours(points: DataFrame, name: str, kind: str, wanted: int, rad
     )
     by_distance = ["distance_m", "neighbour"]
     shortlist = first_rows(found, [kind, "place"], by_distance, enough).drop("position")
-    others = points.join(shortlist, [kind, "place"]).where(f"neighbour != {name}")
+    others = join_back(points, shortlist, [kind, "place"]).where(f"neighbour != {name}")
     return first_rows(others.select(name, *by_distance), [name], by_distance, wanted)
 
 

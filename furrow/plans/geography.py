@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furrow.families import CLIMATE, SOIL, TEMPERATURE
 from furrow.functions.clock import utc_date
 from furrow.functions.geo import has_position, place
+from furrow.operators.joins import join_back
 from furrow.operators.ranking import best_row
 from furrow.operators.spatial import ROWS_PER_SHARD, nearest_neighbours, pairs_within, with_cluster
 from furrow.sources.files import checkpointed
@@ -23,9 +24,9 @@ def nearest_sensors(spark: SparkSession, data_dir: str, count: int = 3, radius_m
 
 def sensor_sites(spark: SparkSession, data_dir: str, link_m: float = 150.0) -> DataFrame:
     """Group sensors into physical sites by chains of close neighbours; a site is named after its first sensor."""
-    members = with_cluster(_placed_sensors(read_listings(spark, data_dir)).drop("sensor_type"), link_m)
+    members = checkpointed(with_cluster(_placed_sensors(read_listings(spark, data_dir)).drop("sensor_type"), link_m))
     sites = members.groupBy("cluster").agg(F.min("sensor_id").alias("site_id"), F.count("*").alias("site_sensors"))
-    return members.join(sites, "cluster").select("sensor_id", "site_id", "site_sensors")
+    return join_back(members, sites, ["cluster"]).select("sensor_id", "site_id", "site_sensors")
 
 
 def air_temperature_at_soil_probes(spark: SparkSession, data_dir: str, radius_m: float = 2000.0) -> DataFrame:

@@ -78,19 +78,19 @@ def start_co2_alarms(
     that are not newer than everything in the sensor's earlier batches are ignored.
     """
     alarms = co2_alarms_table(readings.sparkSession, base)
-    schema = "sensor_id string, handled_until timestamp, changed_at timestamp, standing string"
+    schema = "sensor_id string, handled_until timestamp, changed_at timestamp, is_on boolean"
     state = UpsertTable(readings.sparkSession, table_path(base, "co2_alarm_state"), schema)
-    verdict = f"CASE WHEN co2 > {raise_above} THEN 'raised' WHEN co2 < {clear_below} THEN 'cleared' END"
+    verdict = f"CASE WHEN co2 > {raise_above} THEN true WHEN co2 < {clear_below} THEN false END"
 
     def changes(points: DataFrame, key: str, before: DataFrame, slicing: Slicing | None) -> DataFrame:
         compared = points.join(before, key, "left") if slicing is None else salted_join(points, before, [key], "left")
-        decisive = compared.withColumn("alarm", F.expr(verdict)).where(
-            "alarm IS NOT NULL AND (handled_until IS NULL OR event_time > handled_until)"
+        decisive = compared.withColumn("is_high", F.expr(verdict)).where(
+            "is_high IS NOT NULL AND (handled_until IS NULL OR event_time > handled_until)"
         )
         return (
-            with_previous(decisive, key, "alarm", slicing=slicing)
-            .where("alarm != coalesce(previous.alarm, standing, 'cleared')")
-            .select(key, "event_time", "alarm", "co2", "batch_no")
+            with_previous(decisive, key, "is_high", slicing=slicing)
+            .where("is_high != coalesce(previous.is_high, is_on, false)")
+            .selectExpr(key, "event_time", "if(is_high, 'raised', 'cleared') AS alarm", "co2", "batch_no")
         )
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -98,12 +98,13 @@ def start_co2_alarms(
         with cached(batch):
             series = Series(batch, "sensor_id", F.expr("max(co2) AS co2"), F.expr("max(batch_no) AS batch_no"))
             alarms.write(series.in_order(changes, before), batch_id)
-            handled = batch.selectExpr("sensor_id", "event_time", "NULL", "NULL")
-            changed = alarms.read_batch(batch_id).selectExpr("sensor_id", "event_time", "event_time", "alarm")
-            after = before.union(handled).union(changed).groupBy("sensor_id").agg(
+            handled = batch.selectExpr("sensor_id", "event_time AS handled_until")
+            logged = alarms.read_batch(batch_id)
+            changed = logged.selectExpr("sensor_id", "event_time AS changed_at", "alarm = 'raised' AS is_on")
+            after = union_by_name([before, handled, changed]).groupBy("sensor_id").agg(
                 F.expr("max(handled_until) AS handled_until"),
                 F.expr("max(changed_at) AS changed_at"),
-                F.expr("max_by(standing, changed_at) AS standing"),
+                F.expr("max_by(is_on, changed_at) AS is_on"),
             )
             state.write(after, batch_id)
 

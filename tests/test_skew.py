@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import HOUR
 from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
-from furrow.operators.joins import SALTS, Lookup
+from furrow.operators.joins import SALTS, Lookup, join_back
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.regression import least_squares
 from furrow.operators.series import Series
@@ -78,6 +78,16 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, readings, configure,
     assert SALTS / 2 < tasks_of_busy_sensor(salted) <= SALTS < tasks_of_busy_sensor(spread)
 
 
+def test_joining_back_lets_spark_split_a_heavy_key_where_a_plain_join_does_not(readings, configure):
+    small = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.advisoryPartitionSizeInBytes": "10k"}
+    settings = {"shuffle.partitions": 40, "autoBroadcastJoinThreshold": -1, **small}
+    configure({f"spark.sql.{name}": value for name, value in settings.items()})
+    sizes = readings.groupBy("sensor_id").count()
+    plain, splittable = readings.join(sizes, "sensor_id"), join_back(readings, sizes, ["sensor_id"])
+    assert sorted(splittable.collect()) == sorted(plain.collect())
+    assert "skew=true" in plan_of(splittable) and "skew=true" not in plan_of(plain)
+
+
 @pytest.mark.parametrize("group_rows", [100, 100_000])
 def test_medians_are_exact(readings, values, configure, group_rows):
     configure({GROUP_ROWS.key: group_rows})
