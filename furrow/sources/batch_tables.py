@@ -29,22 +29,25 @@ class BatchTable:
         self.partition_by = partition_by
         self.checkpoint = checkpoint_path(path)
         self._files = FileSystem(spark, path)
+        self._last_written: tuple[int, str] | None = None
 
     def has_batch(self, batch_id: int) -> bool:
-        return bool(self._folders(batch_id))
+        return bool(self._folders_of(batch_id))
 
     def next_batch_id(self) -> int:
         return max(self._folders(), default=_INITIAL_BATCH) + 1
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._read(list(self._folders(batch_id).values()))
+        return self._read(self._folders_of(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is already stored."""
         if not self._is_repeated(batch_id):
+            folder = self._new_folder(batch_id)
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self._new_folder(batch_id), "append", self.partition_by)
+            writer.parquet(folder, "append", self.partition_by)
+            self._last_written = batch_id, folder
 
     def _is_repeated(self, batch_id: int) -> bool:
         """Only the last batch can come twice. An earlier id means new data, which must not be skipped silently."""
@@ -61,6 +64,13 @@ class BatchTable:
         folders = map(posixpath.dirname, self._files.glob(f"{self.path}/batch={batch_id}_*/_SUCCESS"))
         return dict(sorted((int(folder.rpartition("=")[2].partition("_")[0]), folder) for folder in folders))
 
+    def _folders_of(self, batch_id: int) -> list[str]:
+        """A batch's folder, if it is stored. A running writer knows that without listing an ever longer table."""
+        if self._last_written is None or batch_id < self._last_written[0]:
+            return list(self._folders(batch_id).values())
+        last_id, folder = self._last_written
+        return [folder] if batch_id == last_id else []
+
     def _batches(self, before: int | None) -> list[str]:
         return [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
 
@@ -135,10 +145,12 @@ class UpsertTable(BatchTable):
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it, even if that is none."""
-        folder = self._new_folder(self.next_batch_id())
+        batch_id = self.next_batch_id()
+        folder = self._new_folder(batch_id)
         belonging = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
         belonging.write.parquet(f"{folder}/{self.partition_by}={value}")
         self._files.make_empty_file(f"{folder}/_SUCCESS")
+        self._last_written = batch_id, folder
 
     def superseded_folders(self, before: int | None = None) -> list[str]:
         """The batch folders that were already out of use before a batch, by default the last one."""

@@ -46,11 +46,13 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path, rows):
         table.write(rows(("from a new checkpoint", 0, MONDAY)), 0)
 
 
-def test_a_half_written_batch_does_not_count(spark, tmp_path, rows):
+def test_a_half_written_batch_does_not_count_after_a_restart(spark, tmp_path, rows):
     table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
     table.upsert(rows(("a", 1, MONDAY)), 0, add_up)
     table.upsert(rows(("a", 2, MONDAY)), 1, add_up)
     (batch_folders(table)[-1] / "_SUCCESS").unlink()
+
+    table = UpsertTable(spark, table.path, SCHEMA, "day")
     assert_same_rows(table.read(), [("a", 1, MONDAY)])
     for _ in range(2):
         table.upsert(rows(("a", 2, MONDAY)), 1, add_up)
