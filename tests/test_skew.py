@@ -2,6 +2,7 @@
 
 import statistics
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.clock import HOUR
 from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
-from furrow.operators.joins import SALTS, Lookup, join_back
+from furrow.operators.joins import SALTS, Lookup, join_back, salted_join
 from furrow.operators.ranking import exact_median, first_rows
 from furrow.operators.regression import least_squares
 from furrow.operators.series import Series
@@ -88,6 +89,16 @@ def test_joining_back_lets_spark_split_a_heavy_key_where_a_plain_join_does_not(r
     assert "skew=true" in plan_of(splittable) and "skew=true" not in plan_of(plain)
 
 
+def test_a_salted_join_stays_whole_when_its_shuffle_is_lost_halfway(spark, readings, many_tasks):
+    joined = salted_join(readings, readings.groupBy("sensor_id").count(), ["sensor_id"])
+    rows = joined.toLocalIterator()
+    first_half = list(islice(rows, 15_000))
+    # Forgetting a machine's shuffle output is what Spark does when it loses that machine.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    assert sorted([*first_half, *rows]) == sorted(joined.collect())
+
+
 @pytest.mark.parametrize("group_rows", [100, 100_000])
 def test_medians_are_exact(readings, values, configure, group_rows):
     configure({GROUP_ROWS.key: group_rows})

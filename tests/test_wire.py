@@ -1,6 +1,8 @@
 """Reading and writing payloads. The texts are made up, and most are malformed on purpose."""
 
 import math
+import random
+import re
 from datetime import UTC, datetime
 
 import pytest
@@ -68,6 +70,39 @@ def test_times(spark):
     assert_same_rows(envelopes(spark, expected).select("text", wire.parse_time(F.col("text"))), expected.items())
 
 
+def number_in_python(text: str) -> float | None:
+    if re.fullmatch(r"[+-]?(NaN|Infinity)", text):
+        return float(text)
+    if decimal := re.fullmatch(r"([0-9.eE+-]+)[dDfF]?", text):
+        return float(decimal[1])
+    hexadecimal = re.fullmatch(r"([+-]?0[xX][0-9a-fA-F.]+[pP][+-]?[0-9]+)[dDfF]?", text)
+    return hexadecimal and float.fromhex(hexadecimal[1])
+
+
+def time_in_python(text: str) -> datetime | None:
+    found = re.fullmatch(r"(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?:\.(\d{1,9}))?", text, re.ASCII)
+    return found and datetime(*map(int, found.groups()[:6]), int((found[7] or "").ljust(6, "0")[:6]))
+
+
+@pytest.mark.parametrize(
+    "valid, parse, in_python",
+    [(NUMBERS, wire.parse_number, number_in_python), (TIMES, wire.parse_time, time_in_python)],
+    ids=["numbers", "times"],
+)
+def test_garbled_text_is_read_as_python_reads_it(spark, valid, parse, in_python):
+    draw, expected = random.Random(0), {}
+    noise = ["", "", *"0123456789+-.:eExXpPdDfFnNTZ_ \t\x00\x7f\x85", "\N{ARABIC-INDIC DIGIT FIVE}"]
+    for text in draw.choices(list(valid), k=30_000):
+        for _ in range(2):
+            position = draw.randint(0, len(text))
+            text = text[:position] + draw.choice(noise) + text[position + draw.randint(0, 1) :]
+        try:
+            expected[text] = in_python(text.strip("".join(map(chr, range(0x21)))))
+        except ValueError:
+            expected[text] = None
+    assert_same_rows(envelopes(spark, expected).select("text", parse(F.col("text"))), expected.items())
+
+
 def test_invalid_bytes_decode_to_the_replacement_character(spark):
     payloads = spark.createDataFrame([(b"a\xffb",), (b"\xef\xbb\xbfa",), (b"a\xe2\x82",), (None,)], "payload binary")
     decoded = [text for (text,) in rows_of(payloads.select(wire.decode(F.col("payload"))))]
