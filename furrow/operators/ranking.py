@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from furrow.functions.numeric import clamp
 from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup
+from furrow.operators.skew import large_groups
 from furrow.sources.files import checkpointed
 
 _SKETCH_ACCURACY = 10_000
@@ -34,27 +35,38 @@ def best_row(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Dat
 
 
 def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Per group: ``size``, ``least``, ``greatest`` and the exact ``lower_median`` and ``upper_median``.
+    """Per group: ``size``, the exact ``lower_median`` and ``upper_median``, ``least`` and ``greatest``.
 
-    A quantile sketch with a guaranteed rank error brackets the middle of each group
-    beyond ``GROUP_ROWS``. Values outside the bracket are moved onto its edges, which
-    leaves the median where it is and lets all but a thousandth of the group collapse
-    into two counts before anything is sorted. Keys and values must not be null, and
-    since ``rows`` are read up to three times they should be cheap to read.
+    Small groups are simply sorted. In a large one, values outside a bracket around the
+    middle are moved onto its edges. That leaves the median where it is, and lets all but
+    a thousandth of the group collapse into two counts before anything is sorted. Keys and
+    values must not be null, and ``rows`` should be cheap to read several times.
     """
-    sortable_rows = GROUP_ROWS.of(rows.sparkSession)
-    values = rows.select(*keys, F.col(value).alias("exact"), F.col(value).alias("value"))
-    large = checkpointed(values.groupBy(*keys).count().where(f"count > {sortable_rows}").drop("count"))
+    histogram = rows.selectExpr(*keys, f"{value} AS value", "1L AS weight", f"{value} AS least", f"{value} AS greatest")
+    large = checkpointed(large_groups(rows, keys))
     if not large.isEmpty():
-        margin = 3 / _SKETCH_ACCURACY + 1 / sortable_rows
-        edges = F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], _SKETCH_ACCURACY)
-        brackets = checkpointed(Lookup(large, *keys).attach(values, "inner").groupBy(*keys).agg(edges.alias("edges")))
-        narrowed = clamp(F.col("value"), F.col("edges")[0], F.col("edges")[1])
-        values = Lookup(brackets, *keys).attach(values).withColumn("value", narrowed)
-    histogram = values.groupBy(*keys, "value").agg(
-        F.expr("count(*) AS weight"), F.expr("min(exact) AS least"), F.expr("max(exact) AS greatest")
-    )
-    return median_of_histogram(histogram, keys, F.expr("min(least) AS least"), F.expr("max(greatest) AS greatest"))
+        in_large = Lookup(large, *keys).attach(histogram, "inner")
+        marked = Lookup(checkpointed(_middle_brackets(in_large, keys)), *keys).attach(histogram)
+        collapsed = (
+            marked.where("edges IS NOT NULL")
+            .groupBy(*keys, clamp(F.col("value"), F.col("edges")[0], F.col("edges")[1]).alias("value"))
+            .agg(F.sum("weight").alias("weight"), *_extremes())
+        )
+        histogram = marked.where("edges IS NULL").drop("edges").unionByName(collapsed)
+    return median_of_histogram(histogram, keys, *_extremes())
+
+
+def _middle_brackets(values: DataFrame, keys: list[str]) -> DataFrame:
+    """Two ``edges`` around the median of each group beyond ``GROUP_ROWS``; the sketch's rank error is guaranteed."""
+    least_size = GROUP_ROWS.of(values.sparkSession)
+    margin = min(0.5, 3 / _SKETCH_ACCURACY + 1 / least_size)
+    edges = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    measured = values.groupBy(keys).agg(F.count("*").alias("size"), edges.alias("edges"))
+    return measured.where(F.col("size") > least_size).drop("size")
+
+
+def _extremes() -> list[Column]:
+    return [F.min("least").alias("least"), F.max("greatest").alias("greatest")]
 
 
 def median_of_histogram(histogram: DataFrame, keys: list[str], *extra: Column) -> DataFrame:

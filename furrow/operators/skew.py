@@ -36,11 +36,23 @@ def busy_keys(rows: DataFrame, key: str) -> list:
 
 def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, object]:
     """``busy_keys`` and the value of one more aggregate over the sample, in the same pass."""
-    tasks, limit = task_count(rows), GROUP_ROWS.of(rows.sparkSession)
-    places, fraction = min(4 * tasks, MAX_BUSY_KEYS), min(1.0, _SAMPLED_PER_GROUP / limit)
-    sample = rows.where(F.isnotnull(key)).sample(fraction, seed=0)
+    tasks = task_count(rows)
+    places = min(4 * tasks, MAX_BUSY_KEYS)
+    sample, too_many = _sample(rows.where(F.isnotnull(key)))
     sample = sample.coalesce(tasks) if tasks <= _MAX_SKETCHES else sample.repartition(_MAX_SKETCHES)
     sketch = F.expr(f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})")
     [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
-    least = max(limit * fraction, sampled / places)
-    return [leader for leader, count in leaders if count > least], value
+    return [leader for leader, count in leaders if count > max(too_many, sampled / places)], value
+
+
+def large_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``keys`` of the groups that appear to be beyond ``GROUP_ROWS``. There can be any number of them."""
+    sample, too_many = _sample(rows)
+    return sample.groupBy(keys).count().where(F.col("count") > too_many).drop("count")
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, float]:
+    """A sample of ``rows``, and how many of its rows stand for a group of ``GROUP_ROWS``."""
+    limit = GROUP_ROWS.of(rows.sparkSession)
+    fraction = min(1.0, _SAMPLED_PER_GROUP / limit)
+    return rows.sample(fraction, seed=0), limit * fraction
