@@ -37,6 +37,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and from the root, as another machine must be told it."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
 
@@ -55,7 +59,7 @@ class FileSystem:
 
     def new_folder(self, parent: str, prefix: str) -> str:
         """Make a folder under ``parent`` whose name is ``prefix`` and a random ending."""
-        folder = self._hadoop.makeQualified(self._path(parent, prefix + uuid.uuid4().hex)).toString()
+        folder = self.qualified(table_path(parent, prefix + uuid.uuid4().hex))
         self.make_folder(folder)
         self._own_folders.add(folder)
         return folder
