@@ -84,7 +84,7 @@ class PieceModel:
 
         scores = [entry.score for entry in proto.pieces]
         is_unigram = proto.trainer_spec.model_type == TrainerSpec.UNIGRAM
-        self._step_scores = _LogProbabilities(scores) if is_unigram else _MergeOutcomes(normal, scores)
+        self._step_scores = LogProbabilities(scores) if is_unigram else MergeOutcomes(normal, scores)
 
         self._unknown = next(number for number, entry in enumerate(proto.pieces) if entry.type == _Kind.UNKNOWN)
         by_byte = sorted((entry.piece, number) for number, entry in enumerate(proto.pieces) if entry.type == _Kind.BYTE)
@@ -159,7 +159,7 @@ class PieceModel:
         return spaces
 
 
-class _LogProbabilities:
+class LogProbabilities:
     def __init__(self, scores: Sequence[float]):
         self._scores = np.array(scores)
 
@@ -170,7 +170,7 @@ class _LogProbabilities:
         return self._scores[pieces]
 
 
-class _MergeOutcomes:
+class MergeOutcomes:
     """0 where merging the text of two pieces gives those two pieces, and minus infinity elsewhere."""
 
     def __init__(self, pieces: dict[int, str], scores: Sequence[float]):

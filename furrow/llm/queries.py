@@ -1,15 +1,22 @@
 """Each corpus operator applied to a whole table of a data folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.embedding_dedup import similar_vectors
 from furrow.llm.exact_dedup import exact_copies
 from furrow.llm.frames import text_of
+from furrow.llm.html_extraction import extract_main_text, fit_labeller
+from furrow.llm.jaccard_join import similar_documents
+from furrow.llm.language_id import fit_languages, identify_languages
 from furrow.llm.mixing import emit_copies, plan_mix, word_count
 from furrow.llm.pieces import encode_pieces
 from furrow.llm.tables import BYTE_BPE, PIECE_MODEL, read_table, tokenizer_file
 from furrow.llm.token_counts import count_tokens
-from furrow.sources.files import materialize
+from furrow.llm.toxicity import fit_toxicity, score_toxicity
+from furrow.llm.warc_reader import read_warc
+from furrow.llm.warc_writer import write_warc
+from furrow.sources.files import materialize, new_workspace, table_path
 
 # The weights of the sources in code point order, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -31,6 +38,30 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     return encoded.select("doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str, threshold: float = 0.9) -> DataFrame:
+    """Each embedding's links and group under a cosine of at least ``threshold``. The smallest id of a group is kept."""
+    return similar_vectors(read_table(spark, data_dir, "embeddings"), threshold=threshold)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_labeller(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the documents is held out from training, to measure accuracy on."""
+    documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(2, of=4))
+    identified = identify_languages(documents, fit_languages(documents.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str, words: int = 3, threshold: float = 0.9) -> DataFrame:
+    """Each document's links and group under a Jaccard similarity of its word shingles of at least ``threshold``."""
+    return similar_documents(read_table(spark, data_dir, "documents"), words=words, threshold=threshold)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the sources takes from each document, counted over the copies that it emits."""
     documents = read_table(spark, data_dir, "documents")
@@ -41,6 +72,33 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC files, and describe the records read back. A revisit takes its response's payload."""
+    folder = table_path(new_workspace(spark), "archives")
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")]
+    records = materialize(read_warc(spark, folder).select("page_id", *measures, "record_type", "record_id", "refers_to"))
+
+    responses = records.where("record_type = 'response'")
+    originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()
+    revisits = records.where("record_type = 'revisit'").selectExpr("page_id", "record_type", "refers_to AS record_id")
+    resolved = revisits.join(originals, "record_id", "left").drop("record_id")
+    return responses.drop("record_id").withColumn("refers_to", F.lit(None).cast("long")).unionByName(resolved)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Each document's toxicity. A third of the labels is held out from training, to measure accuracy on."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that are equal but for the case of A-Z. The largest id of a group is kept."""
     return exact_copies(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
