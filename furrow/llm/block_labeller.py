@@ -44,12 +44,12 @@ class BlockLabeller:
         return self._read_out(embedded, self._recur(embedded[order], steps), order)[1]
 
     def train(self, pages: Sequence[tuple[np.ndarray, np.ndarray]], steps: int, droppable: int) -> None:
-        """Learn from pages' vectors and labels. Half the pages of a step lose their last ``droppable`` features."""
+        """Learn from pages' vectors and labels. A quarter of each step's pages lose their last ``droppable`` features."""
 
         def gradients() -> dict[str, np.ndarray]:
             vectors, labels = zip(*(pages[page] for page in self._random.integers(len(pages), size=_PAGES_PER_STEP)))
             lengths, vectors = np.array([len(page) for page in labels]), np.concatenate(vectors)
-            vectors[: lengths[: _PAGES_PER_STEP // 2].sum(), -droppable:] = 0
+            vectors[: lengths[: _PAGES_PER_STEP // 4].sum(), -droppable:] = 0
             return self.gradients(vectors, lengths, np.concatenate(labels))
 
         descend(self.weights, gradients, steps, _RATE)

@@ -60,7 +60,7 @@ _TAG_HINTS, _NAME_HINTS = (
 )
 
 _MEASURES = 6
-WORD_SLOTS = 128
+WORD_SLOTS = 256
 FEATURES = _PATH_SLOTS + len(REGIONS) + _MEASURES + WORD_SLOTS
 
 
@@ -81,7 +81,8 @@ class Block(NamedTuple):
 def blocks_of(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space collapsed. Any string is a page."""
     reader = _BlockReader()
-    reader.feed(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", html))
+    # A number of thousands of digits cannot be converted, and any of eight is beyond Unicode already.
+    reader.feed(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html))
     reader.close()
     reader.end_block()
     return reader.blocks
@@ -167,6 +168,10 @@ class _BlockReader(HTMLParser):
             self._pieces.append(data)
             self._linked += len(data) * self._in_link
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """As in a browser, ``<![`` opens a comment. The inherited method raises on keywords that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if not (self._pieces and self._stack[-1].shown):
             return

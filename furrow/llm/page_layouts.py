@@ -14,7 +14,7 @@ from furrow.llm.html_blocks import REGION_BITS, REGIONS, TAG_BITS, Block, blocks
 UNLABELLED = -1
 
 # Starts each block of a composed page's main text, and is removed before the block is looked at.
-_MAIN = ""
+_MAIN = "\ue000"
 
 # Typical wording of each region, and names that say nothing about one.
 _WORDING = {
@@ -51,20 +51,20 @@ def composed_page(seed: int) -> tuple[list[Block], np.ndarray]:
 
 class _Composer(Random):
     def page(self) -> str:
-        marked = self.random() < 0.8
-        before = [self._region(name, marked) for name in self._some("notice header menu form advert sidebar", 0.4)]
-        after = [self._region(name, marked) for name in self._some("sharing sidebar advert form footer notice", 0.4)]
-        comments = self._comments() if self.random() < 0.35 else ""
+        marked, clutter = self.random() < 0.65, self.choice([0.0, 0.2, 0.4, 0.4, 0.6])
+        before = [self._region(name, marked) for name in self._some("notice header menu form advert sidebar", clutter)]
+        after = [self._region(name, marked) for name in self._some("sharing sidebar advert form footer notice", clutter)]
+        comments = self._comments() if self.random() < clutter else ""
         inside = self.random() < 0.4
-        main = self._container(self._article() + comments * inside, marked) if self.random() < 0.95 else ""
+        main = self._container(self._article() + comments * inside, marked) if marked or self.random() < 0.9 else ""
         if marked and self.random() < 0.3:
             main, comments = self._element("content", main + comments * (not inside)), ""
-        html = "".join([*before, main, comments * (not inside), *after])
+        html = "".join([*before, main, comments * (not inside), *after]) or self._region("menu", True, 1)
         for _ in range(self.randrange(3)):
             html = self._neutral(html)
         if marked and self.random() < 0.08:
             html = self.choice(["<form>{}</form>", '<div class="has-sidebar">{}</div>']).format(html)
-        return html or self._region("menu", True)
+        return html
 
     def _article(self) -> str:
         parts = []
@@ -121,7 +121,7 @@ class _Composer(Random):
     def _container(self, html: str, marked: bool) -> str:
         if self.random() < 0.25:
             html = self._neutral(html)
-        return self._element("content", html) if marked else self._neutral(html)
+        return self._element("content", html) if marked else self.choice([html, self._neutral(html)])
 
     def _element(self, region: str, html: str) -> str:
         tags, names = map(str.split, REGIONS[region])

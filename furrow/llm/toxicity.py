@@ -36,9 +36,9 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SIGNIFICANT = 23.0
 _FEWEST_SUBWORDS = 64
 
-_STEPS = 1500
+_STEPS = 600
 _BATCH = 128
-_RATE = 0.1
+_RATE = 0.03
 _DROPOUT = 0.3
 
 
