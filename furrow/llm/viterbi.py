@@ -154,7 +154,7 @@ def stream_pieces(symbols: Iterable[int], trie: PieceTrie, step_scores: StepScor
                 best = (0, piece, total, boundaries | 1)
             if trie.continues.item(node):
                 survivors.append((node, last_piece, score, boundaries))
-        window = [*survivors, best]
+        window, backpointers[position] = [*survivors, best], best[1]
         if shared := reduce(and_, (boundaries for *_, boundaries in window)):
             yield from commit(position - (shared & -shared).bit_length() + 1)
     yield from commit(position)
