@@ -18,6 +18,7 @@ from furrow.llm.ragged import offsets_of
 SLICE_BYTES = 2 << 20
 
 _COUNTERS_PER_ROW = 4096
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def valid_text(name: str) -> Column:
@@ -46,9 +47,10 @@ def annotate(
     """
 
     def compute(values: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.record_batch(fields_of(part)).to_struct_array() for part in slices_of(values, limit)])
+        parts = [pa.record_batch(fields_of(part)) for part in slices_of(values, limit)]
+        return pa.concat_batches(parts).to_struct_array()
 
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return with_fields(rows, F.arrow_udf(compute, schema)(value))
 
 
@@ -56,7 +58,7 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _expose_package(rows.sparkSession)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
@@ -91,7 +93,8 @@ def count_buckets(
 def _packed(stretches: dict[int, np.ndarray]) -> pa.RecordBatch:
     """Each stretch of counters in the narrowest type that holds it."""
     narrowed = [counts.astype(np.min_scalar_type(counts.max())).tobytes() for counts in stretches.values()]
-    return pa.record_batch([pa.array(list(stretches), pa.int32()), pa.array(narrowed, pa.binary())], ["stretch", "counts"])
+    columns = {"stretch": pa.array(list(stretches), pa.int32()), "counts": pa.array(narrowed, pa.binary())}
+    return pa.record_batch(columns)
 
 
 def _summed(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
@@ -102,8 +105,10 @@ def _summed(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     return totals
 
 
-def _expose_package(spark: SparkSession) -> None:
-    """Let Python workers that can see this checkout import it without its being installed."""
+def _prepare_workers(spark: SparkSession) -> None:
+    """Keep Arrow batches of texts small unless the session says otherwise, and let workers import this checkout."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     environment = spark.sparkContext.environment
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, str(Path(__file__).parents[2])]))

@@ -57,6 +57,10 @@ class TokenCounter:
         self._byte_symbols = np.array([vocabulary[spelling] for spelling in spellings], np.int32)
         self._pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], dtype=np.int64)
         self._merged = np.array([vocabulary[left + right] for left, right in merges], np.int32)
+        self._joinable = np.zeros((256, 256), bool)
+        byte_of = {spelling: byte for byte, spelling in enumerate(spellings)}
+        for left, right in merges:
+            self._joinable[byte_of[left[-1]], byte_of[right[0]]] = True
         self._classes = np.full(CODE_POINTS, _UNSEEN, np.uint8)
 
     def count(self, texts: pa.Array) -> np.ndarray:
@@ -66,7 +70,7 @@ class TokenCounter:
         starts = self._pre_token_starts(characters, character_offsets)
         byte_starts = np.flatnonzero(data & 0xC0 != 0x80).take(starts)
         *distinct, which = distinct_sequences(data, np.append(byte_starts, len(data)))
-        counts = self._surviving_symbols(*distinct).take(which)
+        counts = self._tokens_of(*distinct).take(which)
         special_tokens = np.diff(stretch_offsets) - 1
         return sums_of(counts, np.searchsorted(starts, character_offsets[stretch_offsets])) + special_tokens
 
@@ -103,6 +107,14 @@ class TokenCounter:
         self._classes[unseen] = [_class_of(chr(code)) for code in unseen]
         return self._classes.take(characters)
 
+    def _tokens_of(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Pre-tokens are cut wherever no merge joins two bytes, so that a huge one does not take a step per rank."""
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = ~self._joinable[data[:-1], data[1:]]
+        cuts[offsets] = True
+        cuts = np.flatnonzero(cuts)
+        return sums_of(self._surviving_symbols(data, cuts), np.searchsorted(cuts, offsets))
+
     def _surviving_symbols(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """How many symbols each byte sequence merges to. An end symbol after each keeps neighbours apart."""
         unmergeable = len(self._merged)

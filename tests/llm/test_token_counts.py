@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from furrow.llm.queries import document_token_counts
 from furrow.llm.tables import BYTE_BPE, tokenizer_file
 from furrow.llm.token_counts import TokenCounter, count_tokens
 from tests.comparing import assert_same_rows, plan_of
-from tests.llm.corpora import CLASHING, DOCUMENTS, with_clashes
+from tests.llm.corpora import CLASHING, DOCUMENTS, made_up_words, with_clashes
 
 FRAGMENTS = ["'", "s", "t", "re", "ll", " ", "  ", "\n", "\x1c", "\x85", "a", "aa", "7", "é", "漢", "!", "<|endoftext|>", "<|"]
 
@@ -30,6 +32,11 @@ def test_any_batch_counts_as_the_library_does(counter, library_count, texts):
     assert counter.count(pa.array(texts)).tolist() == list(map(library_count, texts))
 
 
+def test_a_huge_word_counts_as_the_library_does(counter, library_count):
+    word = "".join(made_up_words(Random(0), 100_000))
+    assert counter.count(pa.array([word])).tolist() == [library_count(word)]
+
+
 def test_the_sample_counts_as_the_library_does(spark, sample_data, sample_rows, library_count):
     counts = [(row["doc_id"], len(row["text"].encode()), library_count(row["text"])) for row in sample_rows("documents")]
     result = document_token_counts(spark, sample_data)
