@@ -7,13 +7,16 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import CLIMATE, TEMPERATURE
-from furrow.functions.numeric import is_finite
+from furrow.families import CLIMATE, MEASURES, TEMPERATURE
+from furrow.functions.clock import midnight
+from furrow.functions.numeric import clamp, is_finite
 from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup, join_back, union_by_name
+from furrow.operators.ranking import with_running_sums
 from furrow.operators.series import hourly_means
 from furrow.sources.files import checkpointed, materialize
-from furrow.sources.tables import read_history
+from furrow.sources.retained import retained_readings
+from furrow.sources.tables import read_all_history, read_history
 
 _ITERATIONS_PER_CHECKPOINT = 4
 
@@ -23,6 +26,7 @@ def sigma_clipped_baselines(spark: SparkSession, data_dir: str, deviations: floa
 
     Readings are first reduced to counts per distinct value, which makes nearly every
     sensor small enough for one task. The others are clipped by repeated aggregation.
+    Either way each pass works in units of the largest value left, so no square overflows.
     """
     histogram = materialize(
         read_history(spark, data_dir, CLIMATE)
@@ -43,12 +47,13 @@ def _clip_in_tasks(histogram: DataFrame, deviations: float) -> DataFrame:
     def clip(values: np.ndarray, weights: np.ndarray) -> tuple:
         readings, passes = weights.sum(), 0
         while len(values) > 1:
-            kept = weights.sum()
-            mean = values @ weights / kept
-            stddev = np.sqrt((values - mean) ** 2 @ weights / (kept - 1))
-            inside = ~(np.abs(values - mean) > deviations * stddev)
+            kept, unit = weights.sum(), np.ldexp(0.5, np.frexp(np.abs(values).max())[1])
+            scaled = values / unit
+            mean = scaled @ weights / kept
+            stddev = np.sqrt((scaled - mean) ** 2 @ weights / (kept - 1))
+            inside = np.abs(scaled - mean) <= deviations * stddev
             if inside.all():
-                return readings, kept, passes, mean, stddev
+                return readings, kept, passes, mean * unit, stddev * unit
             values, weights, passes = values[inside], weights[inside], passes + 1
         return readings, weights[0], passes, values[0], 0.0
 
@@ -66,49 +71,82 @@ def _clip_by_aggregation(histogram: DataFrame, deviations: float) -> DataFrame:
     for passes in count():
         state = checkpointed(_weighted_moments(remaining).withColumn("rounds", F.lit(passes)))
         states.append(state)
-        unsettled = state.where(f"low < high AND greatest(mean - low, high - mean) > {deviations} * stddev")
+        farthest = "greatest(mean - low / unit, high / unit - mean)"
+        unsettled = state.where(f"low < high AND {farthest} > {deviations} * stddev")
         if unsettled.isEmpty():
             break
-        inside = f"value >= low AND value <= high AND abs(value - mean) <= {deviations} * stddev"
+        inside = f"value >= low AND value <= high AND abs(value / unit - mean) <= {deviations} * stddev"
         remaining = Lookup(unsettled, "sensor_id").attach(histogram, "inner").where(inside)
 
     return union_by_name(states).groupBy("sensor_id").agg(
         F.expr("max(kept) AS readings"),
         F.expr("min(kept) AS kept"),
         F.expr("max(rounds) AS rounds"),
-        F.expr("max_by(mean, rounds) AS clipped_mean"),
-        F.expr("max_by(stddev, rounds) AS clipped_stddev"),
+        F.expr("max_by(mean * unit, rounds) AS clipped_mean"),
+        F.expr("max_by(stddev * unit, rounds) AS clipped_stddev"),
     )
 
 
 def _weighted_moments(histogram: DataFrame) -> DataFrame:
-    """Per sensor: ``kept``, ``low``, ``high``, ``mean`` and ``stddev``.
+    """Per sensor: ``kept``, ``low`` and ``high``, and ``mean`` and ``stddev`` in multiples of a power of two, ``unit``.
 
-    Spark's stable variance takes no weights, so it is taken among values of equal
-    weight and then pooled. Of n readings there are at most sqrt(2n) distinct weights.
+    Spark's stable variance takes no weights, so it is taken among values of equal weight
+    and magnitude, and then pooled. Of n readings there are at most sqrt(2n) distinct weights.
     """
     sensor = "OVER (PARTITION BY sensor_id)"
     return (
-        histogram.groupBy("sensor_id", "weight")
+        histogram.withColumn("magnitude", F.pow(2, clamp(F.floor(F.log2(F.abs("value"))), -1022, 1023)))
+        .groupBy("sensor_id", "weight", "magnitude")
         .agg(
             F.expr("sum(weight) AS n"),
-            F.expr("avg(value) AS centre"),
-            F.expr("var_pop(value) AS variance"),
+            F.expr("avg(value / magnitude) AS centre"),
+            F.expr("var_pop(value / magnitude) AS variance"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
         )
-        .withColumn("mean", F.expr(f"sum(n * centre) {sensor} / sum(n) {sensor}"))
-        .groupBy("sensor_id", "mean")
+        .withColumn("unit", F.expr(f"max(magnitude) {sensor}"))
+        .withColumn("ratio", F.expr("magnitude / unit"))
+        .withColumn("mean", F.expr(f"sum(n * centre * ratio) {sensor} / sum(n) {sensor}"))
+        .groupBy("sensor_id", "unit", "mean")
         .agg(
             F.expr("sum(n) AS kept"),
             F.expr("min(low) AS low"),
             F.expr("max(high) AS high"),
-            F.expr("sum(n * (variance + pow(centre - mean, 2))) AS squares"),
+            F.expr("sum(n * (variance * ratio * ratio + pow(centre * ratio - mean, 2))) AS squares"),
         )
         .withColumn("stddev", F.expr("if(low = high, 0, sqrt(squares / (kept - 1)))"))
     )
 
 
+def measure_distribution_shift(spark: SparkSession, data_dir: str, stored_before: str = "2025-04-11") -> DataFrame:
+    """How far each sensor's live values have moved from its stored ones, which tells when models need refitting.
+
+    Of plausible values, ``max_share_gap`` is the Kolmogorov-Smirnov distance and
+    ``shift_distance`` the earth mover's. They and ``mean_shift`` are null if a side is empty.
+    """
+    stored = read_all_history(spark, data_dir).where(F.col("event_time") < midnight(stored_before))
+    values = [measure.if_plausible().alias(measure.name) for measure in MEASURES]
+    sides = enumerate([stored, retained_readings(spark, data_dir)])
+    histogram = (
+        union_by_name(rows.select("sensor_id", F.lit(side).alias("is_live"), *values) for side, rows in sides)
+        .unpivot(["sensor_id", "is_live"], None, "measure", "value")
+        .where("value IS NOT NULL")
+        .groupBy("measure", "sensor_id", "value")
+        .agg(F.expr("sum(1 - is_live) AS stored"), F.expr("sum(is_live) AS live"))
+    )
+    # Summed by parts, the area between the two step curves needs no row but the step's own.
+    gap = "abs(try_divide(running_stored - {}, total_stored) - try_divide(running_live - {}, total_live))"
+    after, before = gap.format(0, 0), gap.format("stored", "live")
+    steps = with_running_sums(histogram, ["measure", "sensor_id"], F.col("value"), "stored", "live")
+    return steps.groupBy("measure", "sensor_id").agg(
+        F.expr("sum(stored) AS stored_values"),
+        F.expr("sum(live) AS live_values"),
+        F.expr(f"max({after}) AS max_share_gap"),
+        F.expr(f"sum(value * ({before} - {after})) AS shift_distance"),
+        F.expr("try_divide(sum(value * live), sum(live)) - try_divide(sum(value * stored), sum(stored)) AS mean_shift"),
+    )
+
+
 def calibration_offsets(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Each thermometer's constant error, estimated together with its zone's true hourly temperature.
 

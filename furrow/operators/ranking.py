@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furrow.functions.numeric import clamp
 from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup
 from furrow.operators.skew import large_groups
-from furrow.sources.files import checkpointed
+from furrow.sources.files import checkpointed, materialize
 
 _SKETCH_ACCURACY = 10_000
 
@@ -37,9 +36,9 @@ def best_row(rows: DataFrame, keys: list[str], order: list[Column | str]) -> Dat
 def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per group: ``size``, the exact ``lower_median`` and ``upper_median``, ``least`` and ``greatest``.
 
-    Small groups are simply sorted. In a large one, values outside a bracket around the
-    middle are moved onto its edges. That leaves the median where it is, and lets all but
-    a thousandth of the group collapse into two counts before anything is sorted. Keys and
+    Small groups are simply sorted. In a large one, the values on either side of a bracket
+    around the middle are only counted. That leaves the median where it is, and lets all but
+    a thousandth of the group collapse into two rows before anything is sorted. Keys and
     values must not be null, and ``rows`` should be cheap to read several times.
     """
     histogram = rows.selectExpr(*keys, f"{value} AS value", "1L AS weight", f"{value} AS least", f"{value} AS greatest")
@@ -49,18 +48,23 @@ def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
         marked = Lookup(checkpointed(_middle_brackets(in_large, keys)), *keys).attach(histogram)
         collapsed = (
             marked.where("edges IS NOT NULL")
-            .groupBy(*keys, clamp(F.col("value"), F.col("edges")[0], F.col("edges")[1]).alias("value"))
-            .agg(F.sum("weight").alias("weight"), *_extremes())
+            .withColumn("side", F.expr("int(double(value) > edges[1]) - int(double(value) < edges[0])"))
+            .groupBy(*keys, "side", F.expr("if(side = 0, value, NULL) AS inside"))
+            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"), *_extremes())
+            .drop("side", "inside")
         )
         histogram = marked.where("edges IS NULL").drop("edges").unionByName(collapsed)
     return median_of_histogram(histogram, keys, *_extremes())
 
 
 def _middle_brackets(values: DataFrame, keys: list[str]) -> DataFrame:
-    """Two ``edges`` around the median of each group beyond ``GROUP_ROWS``; the sketch's rank error is guaranteed."""
+    """Two ``edges`` around the median of each group beyond ``GROUP_ROWS``.
+
+    The sketch's rank error is guaranteed for the values as doubles, so only doubles may be compared with the edges.
+    """
     least_size = GROUP_ROWS.of(values.sparkSession)
     margin = min(0.5, 3 / _SKETCH_ACCURACY + 1 / least_size)
-    edges = F.percentile_approx("value", [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
+    edges = F.percentile_approx(F.col("value").cast("double"), [0.5 - margin, 0.5 + margin], _SKETCH_ACCURACY)
     measured = values.groupBy(keys).agg(F.count("*").alias("size"), edges.alias("edges"))
     return measured.where(F.col("size") > least_size).drop("size")
 
@@ -88,3 +92,26 @@ def median_of_histogram(histogram: DataFrame, keys: list[str], *extra: Column) -
         F.expr("min(value) FILTER (WHERE 2 * reached > size) AS upper_median"),
         *extra,
     )
+
+
+def with_running_sums(rows: DataFrame, keys: list[str], order: Column, *counts: str) -> DataFrame:
+    """Add ``running_<name>``, up to and including each row in ``order``, and ``total_<name>`` for each of ``counts``.
+
+    The rows are sorted into ranges, so a huge group, or the whole table if there are no
+    ``keys``, spans many tasks. Only one row per group and range takes part in joining the
+    ranges up. ``order`` must not tie within a group, and keys must not be null.
+    """
+    ranged = materialize(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    earlier, whole = (ranges.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
+    so_far = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    sums = ranged.groupBy(*keys, "_range").agg(*(F.sum(name).alias(name) for name in counts))
+    carried = sums.select(
+        *keys,
+        "_range",
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in counts),
+        *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
+    )
+    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts}
+    return ranged.join(carried, [*keys, "_range"]).withColumns(running).drop("_range")

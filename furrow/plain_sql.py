@@ -20,6 +20,7 @@ _SHARED = (
     "sources/sql/stored_air.sql",
     "sources/sql/stored_co2.sql",
     "sources/sql/stored_soil.sql",
+    "sources/sql/stored_readings.sql",
     "operators/sql/parsed_fields.sql",
     "operators/sql/checked_messages.sql",
     "operators/sql/accepted_readings.sql",

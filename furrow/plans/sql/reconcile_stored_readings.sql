@@ -1,10 +1,6 @@
 WITH stored AS (
     SELECT topic, sensor_id, event_time, [max(temperature), max(humidity), max(co2), max(soil_moisture)] AS kept
-    FROM (
-        SELECT 'temperature_humidity' AS topic, * FROM stored_air
-        UNION ALL BY NAME SELECT 'co2' AS topic, * FROM stored_co2
-        UNION ALL BY NAME SELECT 'soil_moisture' AS topic, * FROM stored_soil
-    )
+    FROM stored_readings
     GROUP BY ALL
 ), retained AS (
     SELECT topic, sensor_id, event_time, [max(temperature), max(humidity), max(co2), max(soil_moisture)] AS sent
