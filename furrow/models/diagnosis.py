@@ -1,21 +1,20 @@
 """Rank sensors for a maintenance visit and name the likely fault.
 
 There are no labelled faults to train on. Instead each sensor is measured for a set of
-symptoms, the fleet teaches what is ordinary for each symptom and family, and a
+symptoms, the fleet teaches what is ordinary for each symptom and measure, and a
 sensor's likely fault is the symptom in which it stands out most.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.families import Family
-from furrow.functions.clock import HOUR, MINUTE, micros_between, period_no
-from furrow.operators.joins import Lookup, union_by_name
+from furrow.families import FAMILIES, Family
+from furrow.functions import wire
+from furrow.functions.clock import DAY, HOUR, MINUTE, micros_between, period_no
+from furrow.operators.joins import Lookup, join_back, union_by_name
 from furrow.operators.peers import peer_drift
-from furrow.operators.validation import OK, UNKNOWN_SENSOR, check_messages
+from furrow.operators.ranking import with_running_sums
+from furrow.operators.validation import OK, UNKNOWN_SENSOR, check_messages, with_fields
 from furrow.operators.zones import home_zones
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.registry import read_listings
@@ -36,11 +35,15 @@ SYMPTOMS = {
 }
 NEVER_REPORTED = "never_reported"
 NO_FAULT = "none"
-MAX_SEVERITY = 100.0
+
+# The symptoms of a device as a whole, rather than of one of its measures.
+_OF_THE_DEVICE = ("malformed_messages", "wrong_clock", "dropouts", "silent")
+_SERIES = ["topic", "measure", "sensor_id"]
 
 # Shares are taken of this many more cases than were seen, so that two bad messages out of three prove nothing.
 _DOUBT = 10
 _CLOCK_TOLERANCE = 5 * MINUTE
+_RESET_SKEW = 365 * DAY
 _FROZEN_HOURS = 6
 _ERRATIC_JUMP = 0.03
 _MIN_PEER_HOURS = 24
@@ -51,68 +54,77 @@ def diagnose_sensor_faults(spark: SparkSession, data_dir: str, threshold: float
 
     ``severity`` says how many times further the sensor is from the fleet's median than
     the fleet's own 90th percentile. Below ``threshold`` the fault is ``none``;
-    ``other_faults`` lists further symptoms above it. Equal severities share a rank.
+    ``other_faults`` lists further symptoms above it. ``measure`` is the one at fault, if
+    any. A sensor that never reported is infinitely severe. Equal severities share a rank.
     """
     known = read_known_sensors(spark, data_dir)
     zones = home_zones(read_listings(spark, data_dir))
     hours = materialize(_hourly_evidence(spark, data_dir, known))
     symptoms = materialize(union_by_name([_own_symptoms(hours), _peer_symptoms(hours, zones)]))
 
-    fleet = symptoms.groupBy("topic", "symptom").agg(F.percentile_approx("evidence", [0.5, 0.9]).alias("usual"))
+    fleet = symptoms.groupBy("measure", "symptom").agg(F.percentile_approx("evidence", [0.5, 0.9]).alias("usual"))
     resolution = F.create_map(*(F.lit(item) for pair in SYMPTOMS.items() for item in pair))[F.col("symptom")]
     severity = F.expr("evidence - usual[0]") / F.greatest(F.expr("usual[1] - usual[0]"), resolution)
-    scored = Lookup(checkpointed(fleet), "topic", "symptom").attach(symptoms).withColumn("severity", severity)
+    scored = Lookup(checkpointed(fleet), "measure", "symptom").attach(symptoms).withColumn("severity", severity)
     unheard = known.rows.join(symptoms, "sensor_id", "left_anti").selectExpr(
-        "sensor_id", f"'{NEVER_REPORTED}' AS symptom", f"{MAX_SEVERITY}D AS severity"
+        "sensor_id", f"'{NEVER_REPORTED}' AS symptom", "double('Infinity') AS severity"
     )
     verdicts = (
         union_by_name([scored, unheard])
         .groupBy("sensor_id")
         .agg(
-            F.expr("max(struct(severity, symptom, topic, evidence, usual[0] AS fleet_median)) AS worst"),
+            F.expr("max(struct(severity, symptom, topic, measure, evidence, usual[0] AS fleet_median)) AS worst"),
             F.expr(f"sort_array(collect_set(if(severity >= {threshold}, symptom, NULL))) AS faults"),
         )
         .selectExpr(
             "sensor_id",
             "worst.topic",
+            f"if(worst.symptom IN {_OF_THE_DEVICE}, NULL, worst.measure) AS measure",
             f"if(worst.severity >= {threshold}, worst.symptom, '{NO_FAULT}') AS likely_fault",
-            f"round(greatest(0, least({MAX_SEVERITY}D, worst.severity)), 2) AS severity",
+            "greatest(0, worst.severity) AS severity",
             "worst.evidence",
             "worst.fleet_median",
             "array_join(array_remove(faults, worst.symptom), ',') AS other_faults",
         )
     )
-    ranked = zones.attach(_with_visit_rank(checkpointed(verdicts)))
+    ranked = zones.attach(_with_visit_rank(materialize(verdicts)))
     return ranked.select("visit_rank", "sensor_id", "zone_code", *verdicts.columns[1:])
 
 
 def _hourly_evidence(spark: SparkSession, data_dir: str, known: Lookup) -> DataFrame:
-    """Messages and stored readings reduced to one row per topic, sensor and hour.
+    """Messages and stored readings reduced to one row per measure, sensor and hour.
 
-    ``value`` is the family's first measure as a fraction of its plausible range, which
-    lets all families share one set of limits.
+    ``value`` is a fraction of the measure's plausible range, which lets all measures share
+    one set of limits. The device's clock is read apart from validation, which may not need it.
     """
 
-    def judged(family: Family) -> list[Column]:
-        measure = family.measures[0]
-        plausible = reduce(and_, (each.is_plausible() for each in family.measures))
-        value = measure.if_plausible() / (measure.high - measure.low)
-        return [F.col("sensor_id"), value.alias("value"), plausible.alias("plausible")]
+    def by_measure(family: Family) -> Column:
+        parts = (
+            F.struct(
+                F.lit(measure.name).alias("measure"),
+                (measure.if_plausible() / (measure.high - measure.low)).alias("value"),
+                measure.is_plausible().alias("plausible"),
+            )
+            for measure in family.measures
+        )
+        return F.inline(F.array(*parts))
 
     def cases(family: Family) -> DataFrame:
-        checked = check_messages(read_messages(spark, data_dir, family), family.by_device_clock(), known)
+        checked = with_fields(check_messages(read_messages(spark, data_dir, family), family, known))
+        device_time = F.when(F.col("outcome") == OK, wire.parse_time(F.get("fields", family.field_count - 1)))
         live = checked.where(f"outcome != '{UNKNOWN_SENSOR}'").select(
-            *judged(family),
+            "sensor_id",
+            *family.measure_names,
             period_no("record_time", HOUR).alias("hour"),
             F.expr(f"outcome != '{OK}' AS malformed"),
-            (F.abs(micros_between("record_time", "event_time")) > _CLOCK_TOLERANCE).alias("clock_off"),
+            (F.abs(micros_between("record_time", device_time)) > _CLOCK_TOLERANCE).alias("clock_off"),
         )
         stored = read_history(spark, data_dir, family).withColumn("hour", period_no("event_time", HOUR))
-        return union_by_name([live, stored.select(*judged(family), "hour")])
+        return union_by_name([live, stored]).select("sensor_id", "hour", "malformed", "clock_off", by_measure(family))
 
     return (
         across_families(cases)
-        .groupBy("topic", "sensor_id", "hour")
+        .groupBy(*_SERIES, "hour")
         .agg(
             F.expr("count(malformed) AS messages"),
             F.expr("count_if(malformed) AS malformed"),
@@ -128,40 +140,46 @@ def _hourly_evidence(spark: SparkSession, data_dir: str, known: Lookup) -> DataF
 
 def _own_symptoms(hours: DataFrame) -> DataFrame:
     """The symptoms that a sensor shows by itself, as rows of ``symptom`` and ``evidence``."""
-    series = "PARTITION BY topic, sensor_id ORDER BY hour"
+    series = f"PARTITION BY {', '.join(_SERIES)} ORDER BY hour"
     recent = f"OVER ({series} ROWS {_FROZEN_HOURS - 1} PRECEDING)"
     before, after = (f"{step}(value) OVER ({series})" for step in ("lag", "lead"))
     now = hours.where("messages > 0").agg(F.max("hour")).scalar()
-    marked = hours.selectExpr(
+    marked = hours.withColumn("real_hour", _real_hour(hours)).selectExpr(
         "*",
         f"count(value) {recent} = {_FROZEN_HOURS} AND min(low) {recent} = max(high) {recent} AS frozen",
         f"greatest(value - greatest({before}, {after}), least({before}, {after}) - value) > {_ERRATIC_JUMP} AS erratic",
-        # One skipped hour is a slow sensor's ordinary jitter, and a gap of months is a reset clock.
-        f"hour - lag(hour) OVER ({series}) - 1 AS skipped",
-    ).withColumn("skipped", F.expr("if(skipped BETWEEN 2 AND 24 * 30, skipped, 0)"))
-    sensors = marked.groupBy("topic", "sensor_id").agg(
+        f"real_hour - lag(real_hour) OVER ({series}) - 1 AS gap",
+    )
+    # One skipped hour is a slow sensor's ordinary jitter.
+    sensors = marked.withColumn("skipped", F.expr("if(gap >= 2, gap, 0)")).groupBy(_SERIES).agg(
         F.expr(f"sum(malformed) / (sum(messages) + {_DOUBT}) AS malformed_messages"),
         F.expr(f"sum(implausible) / (sum(readings) + {_DOUBT}) AS implausible_values"),
         F.expr(f"sum(clock_off) / (sum(messages) + {_DOUBT}) AS wrong_clock"),
         F.expr(f"count_if(frozen) / (count(*) + {_DOUBT}) AS frozen_value"),
         F.expr(f"count_if(erratic) / (count(*) + {_DOUBT}) AS erratic_values"),
         F.expr(f"sum(skipped) / (sum(skipped) + count(*) + {_DOUBT}) AS dropouts"),
-        F.expr("double(max(hour)) AS last_hour"),
+        F.expr("double(max(real_hour)) AS last_hour"),
     )
     measured = sensors.withColumn("silent", F.greatest(now - F.col("last_hour"), F.lit(0.0))).drop("last_hour")
-    return measured.unpivot(["topic", "sensor_id"], None, "symptom", "evidence")
+    return measured.unpivot(_SERIES, None, "symptom", "evidence")
+
+
+def _real_hour(hours: DataFrame) -> Column:
+    """The hour, or null if only a reset clock gives it: over a year outside all that trusted clocks have seen."""
+    trusted = (F.col("messages") > 0) | F.col("topic").isin([each.topic for each in FAMILIES if not each.device_clock])
+    seen = hours.where(trusted).selectExpr("struct(min(hour) AS first, max(hour) AS last)").scalar()
+    skew = F.greatest(seen["first"] - F.col("hour"), F.col("hour") - seen["last"])
+    return F.when(skew > _RESET_SKEW // HOUR, None).otherwise(F.col("hour"))
 
 
 def _peer_symptoms(hours: DataFrame, zones: Lookup) -> DataFrame:
-    """The symptoms that only show against the zone's other sensors of the same family."""
-    means = zones.attach(hours.select("topic", "sensor_id", "hour", "value")).dropna()
-    compared = peer_drift(means, ["topic", "zone_code"], "value").where(f"hours >= {_MIN_PEER_HOURS}")
-    measured = compared.selectExpr("topic", "sensor_id", "abs(mean_deviation) AS offset", "abs(drift_per_day) AS drift")
-    return measured.unpivot(["topic", "sensor_id"], None, "symptom", "evidence")
+    """The symptoms that only show against the zone's other sensors of the same measure."""
+    means = zones.attach(hours.select(*_SERIES, "hour", "value")).dropna()
+    compared = peer_drift(means, ["topic", "measure", "zone_code"], "value").where(f"hours >= {_MIN_PEER_HOURS}")
+    measured = compared.selectExpr(*_SERIES, "abs(mean_deviation) AS offset", "abs(drift_per_day) AS drift")
+    return measured.unpivot(_SERIES, None, "symptom", "evidence")
 
 
 def _with_visit_rank(verdicts: DataFrame) -> DataFrame:
-    """Ranks come from a count per severity, of which there are at most 10,001, so the fleet is never sorted."""
-    ahead = "sum(count) OVER (ORDER BY severity DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranks = verdicts.groupBy("severity").count().selectExpr("severity", f"coalesce({ahead}, 0) + 1 AS visit_rank")
-    return verdicts.join(F.broadcast(ranks), "severity")
+    levels = with_running_sums(verdicts.groupBy("severity").count(), [], F.desc("severity"), "count")
+    return join_back(verdicts, levels.selectExpr("severity", "running_count - count + 1 AS visit_rank"), ["severity"])

@@ -5,18 +5,21 @@ A forest of locality-sensitive hashes (Bawa, Condie and Ganesan, WWW 2005) picks
 zones worth comparing: curves that are alike tend to share long prefixes of their
 codes. In each tree a sensor meets the zones under the shortest prefix of its code that
 holds few enough, so the search is as fine as the fleet is dense. Distances are then
-computed exactly, and a sensor for which the forest finds nothing is compared with all
-zones that reported on its days.
+computed exactly.
+
+A sensor for which that finds nothing has odd hours. Two curves that share enough hours
+share one of each curve's rarest, so those name all zones that it could match. If they are
+few it is compared with them, and otherwise the forest is searched again with wider buckets.
 """
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from furrow.families import CLIMATE, TEMPERATURE
-from furrow.operators.joins import Lookup, join_back, salted_join
-from furrow.operators.ranking import best_row
+from furrow.operators.joins import Lookup, join_back, union_by_name
+from furrow.operators.ranking import best_row, first_rows
 from furrow.operators.series import hourly_means
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.tables import read_history
@@ -24,6 +27,7 @@ from furrow.sources.tables import read_history
 TREES = 12
 BUCKET_ZONES = 32
 
+_WIDENING = 8
 _CODE_BITS = 48
 _BITS_PER_LEVEL = 2
 # The width of one hash band in degrees; curves much closer than this mostly get the same bit.
@@ -51,12 +55,30 @@ def suggest_zones_for_unlisted(
     zone_days = days.where("zone_code IS NOT NULL").selectExpr("zone_code", "day", "hours AS zone_hours")
     codes = checkpointed(_with_codes(days, min_hours, trees, seed))
 
-    candidates = _candidates(codes, bucket_zones).join(sensor_days, "sensor_id").join(zone_days, ["zone_code", "day"])
-    found = checkpointed(_closest(candidates, min_hours))
-    missed = codes.where("zone_code IS NULL").select("sensor_id").join(found, "sensor_id", "left_anti")
-    if missed.isEmpty():
-        return found
-    return found.union(_closest(salted_join(zone_days, sensor_days.join(missed, "sensor_id"), ["day"]), min_hours))
+    zones, pending = codes.where("zone_code IS NOT NULL"), codes.where("zone_code IS NULL")
+
+    def closest(pairs: DataFrame) -> DataFrame:
+        day_pairs = pairs.distinct().join(sensor_days, "sensor_id").join(zone_days, ["zone_code", "day"])
+        return checkpointed(_closest(day_pairs, min_hours))
+
+    found = [closest(_candidates(pending, zones, bucket_zones))]
+    pending = pending.join(found[0], "sensor_id", "left_anti")
+    if pending.isEmpty():
+        return found[0]
+
+    telling = materialize(_rarest_hours(days, min_hours))
+    zone_hours = telling.where("zone_code IS NOT NULL").select("zone_code", "hour")
+    sensor_hours = telling.where("zone_code IS NULL").select("sensor_id", "hour")
+    crowds = Lookup(checkpointed(zone_hours.groupBy("hour").count()), "hour").attach(sensor_hours, "inner")
+    pending = checkpointed(pending.join(crowds.groupBy("sensor_id").agg(F.sum("count").alias("reach")), "sensor_id"))
+    while not pending.isEmpty():
+        bucket_zones *= _WIDENING
+        has_few = F.col("reach") <= trees * bucket_zones
+        asked = sensor_hours.join(pending.where(has_few), "sensor_id", "left_semi")
+        by_hours = join_back(zone_hours, asked, ["hour"]).select("sensor_id", "zone_code")
+        found.append(closest(by_hours.union(_candidates(pending.where(~has_few), zones, bucket_zones))))
+        pending = checkpointed(pending.where(~has_few).join(found[-1], "sensor_id", "left_anti"))
+    return union_by_name(found)
 
 
 def _curve_days(history: DataFrame) -> DataFrame:
@@ -74,6 +96,19 @@ def _curve_days(history: DataFrame) -> DataFrame:
     return days.where("zone_code IS NOT NULL").unionByName(unzoned)
 
 
+def _hours_of(days: DataFrame) -> DataFrame:
+    slots = days.selectExpr("zone_code", "sensor_id", "day", "posexplode(hours)").where("col IS NOT NULL")
+    return slots.selectExpr("zone_code", "sensor_id", "day * 24 + pos AS hour", "col AS temperature")
+
+
+def _rarest_hours(days: DataFrame, min_hours: int) -> DataFrame:
+    """Each curve's hours but the ``min_hours`` - 1 that most curves have."""
+    hourly = _hours_of(days).drop("temperature")
+    counted = Lookup(checkpointed(hourly.groupBy("hour").count()), "hour").attach(hourly)
+    place = F.row_number().over(Window.partitionBy("zone_code", "sensor_id").orderBy(F.desc("count"), "hour"))
+    return counted.withColumn("place", place).where(f"place >= {min_hours}").select(hourly.columns)
+
+
 def _with_codes(days: DataFrame, min_hours: int, trees: int, seed: int) -> DataFrame:
     """Each curve that is long enough, with one code per tree; of zones with equal curves only the first."""
 
@@ -91,8 +126,7 @@ def _with_codes(days: DataFrame, min_hours: int, trees: int, seed: int) -> DataF
 
         return pd.Series(map(encode, hours, deviations))
 
-    hourly = days.selectExpr("zone_code", "sensor_id", "day", "posexplode(hours)").where("col IS NOT NULL")
-    hourly = hourly.selectExpr("zone_code", "sensor_id", "day * 24 + pos AS hour", "col AS temperature")
+    hourly = _hours_of(days)
     # Hashing the deviation from the fleet lets a missing hour pass for an ordinary one.
     fleet = checkpointed(hourly.groupBy("hour").agg(F.avg("temperature").alias("usual")))
     curves = (
@@ -107,18 +141,24 @@ def _with_codes(days: DataFrame, min_hours: int, trees: int, seed: int) -> DataF
     return curves.select("zone_code", "sensor_id", codes("curve.hour", "curve.deviation").alias("codes"))
 
 
-def _candidates(codes: DataFrame, bucket_zones: int) -> DataFrame:
-    """The distinct pairs of ``sensor_id`` and ``zone_code`` that share a bucket in some tree."""
-    bucket = ["tree", "depth", "prefix"]
-    prefixes = (
-        codes.selectExpr("zone_code", "sensor_id", "posexplode(codes) AS (tree, code)")
-        .withColumn("depth", F.expr(f"explode(sequence(0, {_CODE_BITS}, {_BITS_PER_LEVEL}))"))
-        .withColumn("prefix", F.expr(f"shiftright(code, {_CODE_BITS} - depth)"))
-    )
-    zones = prefixes.where("zone_code IS NOT NULL").select(*bucket, "zone_code")
-    usable = zones.groupBy(bucket).count().where(f"count <= {bucket_zones} OR depth = {_CODE_BITS}")
-    chosen = best_row(join_back(prefixes.where("zone_code IS NULL"), usable, bucket), ["sensor_id", "tree"], ["depth"])
-    return chosen.select(*bucket, "sensor_id").join(zones, bucket).select("sensor_id", "zone_code").distinct()
+def _candidates(sensors: DataFrame, zones: DataFrame, bucket_zones: int) -> DataFrame:
+    """Each ``sensor_id`` with the ``zone_code`` of at most ``bucket_zones`` zones per tree.
+
+    Zones with the same whole code are too alike to tell apart, so the first of them stand for the rest.
+    """
+
+    def prefixes(codes: DataFrame, owner: str) -> DataFrame:
+        return (
+            codes.selectExpr(owner, "posexplode(codes) AS (tree, code)")
+            .withColumn("depth", F.expr(f"explode(sequence(0, {_CODE_BITS}, {_BITS_PER_LEVEL}))"))
+            .selectExpr(owner, "tree", "depth", f"shiftright(code, {_CODE_BITS} - depth) AS prefix")
+        )
+
+    bucket, placed = ["tree", "depth", "prefix"], prefixes(zones, "zone_code")
+    usable = placed.groupBy(bucket).count().where(f"count <= {bucket_zones} OR depth = {_CODE_BITS}")
+    chosen = best_row(join_back(prefixes(sensors, "sensor_id"), usable, bucket), ["sensor_id", "tree"], ["depth"])
+    members = first_rows(placed, bucket, [F.xxhash64("tree", "zone_code")], bucket_zones).drop("position")
+    return join_back(chosen, members, bucket).select("sensor_id", "zone_code")
 
 
 def _closest(day_pairs: DataFrame, min_hours: int) -> DataFrame:

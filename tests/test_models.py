@@ -7,6 +7,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from furrow.models import zone_matching
 from furrow.models.diagnosis import diagnose_sensor_faults
 from furrow.models.forecasts import forecast_hourly_temperature, predict_dry_soil
 from furrow.models.imputation import impute_humidity
@@ -117,10 +118,11 @@ def test_microclimates_are_tight_and_every_sensor_is_in_its_nearest(spark, any_d
     assert (distances**2).sum() <= 0.35 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
-def test_suggested_zones_are_nearly_always_the_closest(spark, tmp_path):
+@pytest.mark.parametrize("variety", [1, 0.02], ids=["well apart", "crowded"])
+def test_suggested_zones_are_nearly_always_the_closest(spark, tmp_path, variety):
     draw, rows = random.Random(3), []
     for zone in range(600):
-        level, swing, phase = draw.uniform(5, 25), draw.uniform(2, 9), draw.uniform(0, 1)
+        level, swing, phase = (low + draw.uniform(0, variety * span) for low, span in ((5, 20), (2, 7), (0, 1)))
         curve = [level + swing * math.sin(hour / 4 + phase) + draw.gauss(0, 0.7) for hour in range(72)]
         rows += [(f"Listed{zone}", START + timedelta(hours=n), value, None, zone) for n, value in enumerate(curve)]
         if zone < 60:
@@ -145,6 +147,29 @@ def test_suggested_zones_are_nearly_always_the_closest(spark, tmp_path):
     assert close_enough >= 0.9 * len(suggested)
 
 
+def test_sensors_without_a_candidate_are_not_compared_with_every_zone(spark, tmp_path, monkeypatch):
+    # All report in the same 23 hours, and on the same days otherwise. Only one zone and one sensor share a 24th hour.
+    draw, common, compared = random.Random(5), range(23), []
+    curves = [(f"Listed{zone}", zone, [*common, *range(24, 72, 2)]) for zone in range(300)]
+    curves += [(f"Unlisted{n}", None, [*common, *range(25, 72, 2)]) for n in range(20)]
+    curves += [("Far", 999, [*common, 23]), ("Lucky", None, [*common, 23])]
+    rows = [
+        (name, START + timedelta(hours=hour), draw.gauss(50 if name == "Far" else 10, 2), None, zone)
+        for name, zone, hours in curves
+        for hour in hours
+    ]
+
+    def counted(day_pairs, min_hours, closest=zone_matching._closest):
+        compared.append(day_pairs.select("sensor_id", "zone_code").distinct().count())
+        return closest(day_pairs, min_hours)
+
+    monkeypatch.setattr(zone_matching, "_closest", counted)
+    data_dir = write_fleet(tmp_path, temperature_humidity_history=rows)
+    suggested = suggest_zones_for_unlisted(spark, data_dir, trees=2, bucket_zones=4)
+    assert_same_rows(suggested.drop("distance"), [("Lucky", 999, 24)])
+    assert sum(compared) <= 21 * 2 * 4 + 1
+
+
 @pytest.mark.parametrize("job", [diagnose_sensor_faults, impute_humidity, suggest_zones_for_unlisted])
 def test_the_routes_for_huge_tables_give_the_same_result(spark, spark_as_if_huge, awkward_data, job):
     expected = rows_of(job(spark, awkward_data))
@@ -187,3 +212,34 @@ def test_planted_faults_are_named_and_ranked_first(spark, tmp_path):
     verdicts = rows_of(diagnose_sensor_faults(spark, data_dir).select("sensor_id", "likely_fault", "visit_rank"))
     assert {sensor_id: fault for sensor_id, fault, _ in verdicts} == {f"Sensor{n}": faults[n] for n in faults}
     assert all((rank <= len(planted)) == (fault != "none") for _, fault, rank in verdicts)
+
+
+def test_humidity_faults_and_long_outages_are_named_and_the_worse_fault_ranks_higher(spark, tmp_path):
+    draw, history = random.Random(13), []
+    for n in range(1, 61):
+        for hour in (*range(-1200, -1150), *range(-1150 if n != 5 else -50, 0)):
+            temperature, humidity = 12 + draw.gauss(0, 0.2), 50 + 8 * math.sin(hour * math.pi / 12) + draw.gauss(0, 0.2)
+            humidity = {1: 50.0, 2: humidity + (hour + 600) / 33}.get(n, humidity)
+            history.append(
+                (f"Sensor{n}", START + timedelta(hours=hour), temperature + {3: 35, 4: 45}.get(n, 0), humidity)
+            )
+    # Made-up messages whose time field is no time. Validation does not read it, so all are accepted.
+    messages = [(n, 0, None, f"sensor6,12,48,2025-04-10T23:00:{n:02}", at("23:00", -1), 0) for n in range(48)]
+    data_dir = write_fleet(
+        tmp_path,
+        known_sensors=known_sensors(60),
+        zone_registry=[(0, document({zone: [listing(n) for n in range(zone, 61, 10)] for zone in range(1, 11)}))],
+        temperature_humidity_history=history,
+        temperature_humidity_messages=messages,
+        co2_history=[("Sensor7", time, 400.0) for time in (START.replace(year=2000), at("23:00", -1))],
+    )
+    faulty = diagnose_sensor_faults(spark, data_dir).where("likely_fault != 'none'").orderBy("visit_rank").collect()
+    assert [(row.sensor_id, row.visit_rank, row.severity > 100) for row in faulty[:2]] == [
+        ("Sensor4", 1, True),
+        ("Sensor3", 2, True),
+    ]
+    assert {(row.sensor_id, row.measure, row.likely_fault) for row in faulty[2:]} == {
+        ("Sensor1", "humidity", "frozen_value"),
+        ("Sensor2", "humidity", "drift"),
+        ("Sensor5", None, "dropouts"),
+    }
