@@ -7,7 +7,7 @@ from furrow.families import CLIMATE, DRY_BELOW, HUMIDITY, SOIL, SOIL_MOISTURE, T
 from furrow.functions.climate import dew_point, vapour_pressure_deficit
 from furrow.functions.clock import DAY, HOUR, SECOND, micros_between, utc_date
 from furrow.operators.ranking import exact_median, first_rows
-from furrow.operators.sequences import with_previous
+from furrow.operators.sequences import filled_forward, with_previous
 from furrow.operators.series import Series
 from furrow.operators.slicing import Slicing
 from furrow.sources.files import materialize
@@ -40,6 +40,47 @@ def irrigation_events(spark: SparkSession, data_dir: str, rise: float = 12.0, wi
     return events.withColumn("hours_since_last", since_previous / HOUR).drop("previous")
 
 
+def soil_drydown_rates(
+    spark: SparkSession,
+    data_dir: str,
+    rise: float = 12.0,
+    max_pause: int = 3 * HOUR,
+    min_points: int = 12,
+    min_span: int = 12 * HOUR,
+) -> DataFrame:
+    """How fast each probe's soil dries between waterings, by an exponential fit, and so how long a watering lasts.
+
+    A spell ends at a jump of over ``rise`` or at a pause of over ``max_pause``. ``days_to_dry``
+    is null for soil that starts dry, or that loses no more than a thousandth of its moisture a day.
+    """
+    goes_on = micros_between("previous.event_time", "event_time") <= max_pause
+    goes_on &= F.expr("soil_moisture - previous.soil_moisture") <= rise
+
+    def in_spells(points: DataFrame, key: str, slicing: Slicing | None) -> DataFrame:
+        compared = with_previous(points, key, "soil_moisture", slicing=slicing)
+        starts = compared.withColumn("spell_start", F.when(goes_on, None).otherwise(F.col("event_time")))
+        return filled_forward(starts.drop("previous"), key, "spell_start", slicing=slicing)
+
+    return (
+        Series.of(read_history(spark, data_dir, SOIL).where("soil_moisture > 0"), SOIL_MOISTURE)
+        .in_order(in_spells)
+        .withColumn("days", micros_between("spell_start", "event_time") / DAY)
+        .groupBy("sensor_id", "spell_start")
+        .agg(
+            F.expr("max(event_time) AS spell_end"),
+            F.expr("count(*) AS points"),
+            F.expr(f"{DRY_BELOW} * exp(regr_intercept(ln(soil_moisture / {DRY_BELOW}), days)) AS start_moisture"),
+            F.expr(f"0 - regr_slope(ln(soil_moisture / {DRY_BELOW}), days) AS decay_per_day"),
+        )
+        .where((F.col("points") >= min_points) & (micros_between("spell_start", "spell_end") >= min_span))
+        .selectExpr(
+            "*",
+            f"CASE WHEN start_moisture > {DRY_BELOW} AND decay_per_day > 0.001"
+            f" THEN ln(start_moisture / {DRY_BELOW}) / decay_per_day END AS days_to_dry",
+        )
+    )
+
+
 def time_weighted_soil_moisture(spark: SparkSession, data_dir: str, max_hold: int = 2 * HOUR) -> DataFrame:
     """Daily soil moisture and time spent dry, with each value weighted by how long it stood.
 
