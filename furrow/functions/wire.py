@@ -3,6 +3,8 @@
 No expression here raises on bad input; whatever cannot be read becomes null.
 """
 
+import sys
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -63,11 +65,13 @@ def parse_time(text: Column) -> Column:
 def format_number(value: Column) -> Column:
     """A double in the fewest digits that read back the same.
 
-    Before Java 19 a cast prints 2e23 as 1.9999999999999998E23. Jackson ships with
-    Spark and has the exact algorithm on every Java version.
+    Before Java 19 a cast prints 2e23 as 1.9999999999999998E23. But no two decimals of up
+    to 15 digits are the same normal double, so a cast that short is the shortest. Only
+    the rest go to Jackson, which ships with Spark and has the exact algorithm.
     """
-    writer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(value.isNotNull(), F.java_method(writer, F.lit("toString"), value, F.lit(True)))
+    text, writer = value.cast("string"), F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    doubtful = (F.length(text) > 16) | ((value != 0) & (F.abs(value) < sys.float_info.min))
+    return F.when(doubtful, F.java_method(writer, F.lit("toString"), value, F.lit(True))).otherwise(text)
 
 
 def format_time(time: Column) -> Column:
