@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from furrow.catalog import all_jobs
 from furrow.functions.clock import DAY, HOUR, MINUTE, SECOND
+from furrow.limits import BATCH_BYTES
+from furrow.plans.exchange import import_registry
 from furrow.services import SERVICES, Deployment, run_services
 from furrow.session import build_session
 from furrow.sources.console import preview
@@ -22,6 +24,7 @@ from furrow.streaming.sinks import Trigger
 from furrow.streaming.transport import publish
 
 _DURATION_UNITS = {"s": SECOND, "min": MINUTE, "h": HOUR, "d": DAY}
+_OUTPUT_MODES = ("complete", "update", "append")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,6 +56,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.batch_bytes:
+        spark.conf.set(BATCH_BYTES.key, options.batch_bytes)
     known = numbered_sensors(spark, options.sensors) if options.sensors else read_known_sensors(spark, options.data)
     deployment = Deployment(
         Feed(_source(spark, options), known, options.starting, table_path(options.base, "bookmarks")),
@@ -60,8 +65,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         options.registry or registry_path(options.data),
         options.base,
         Trigger(options.every),
-        Layout(options.format, options.merge_by_hour),
+        Layout(options.format, options.merge_by_date),
         options.from_history,
+        options.output_mode,
     )
     run_services(options.services, deployment)
     if "ingest" in options.services:
@@ -73,6 +79,10 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"Readings that could not be published: {sum(failures.values())}")
 
 
+def _import_registry(spark: SparkSession, options: argparse.Namespace) -> None:
+    preview("Imported listings", import_registry(spark, options.folder, options.base))
+
+
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.kafka:
         return KafkaBroker(spark, options.kafka, dict(options.kafka_option))
@@ -132,11 +142,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--starting", choices=(EARLIEST, LATEST), default=EARLIEST, help="where a first run begins")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '10 seconds' or so")
     stream.add_argument("--format", choices=TABLE_FORMATS, default=PARQUET, help="of the raw and merge tables")
-    stream.add_argument("--merge-by-hour", action="store_true", help="lay the merge tables out by hour, not by date")
+    stream.add_argument("--merge-by-date", action="store_true", help="lay the merge tables out by date, not by hour")
+    stream.add_argument("--batch-bytes", type=int, metavar="N", help="take at most about N bytes of files per batch")
+    stream.add_argument("--output-mode", choices=_OUTPUT_MODES, default="complete", help="of the console view")
     stream.add_argument("--from-history", action="store_true", help="start new merge tables from the stored history")
 
     publisher = command("publish", _publish, "publish the data folder's outgoing readings")
 
+    importer = command("import-registry", _import_registry, "store the listings of a folder of registry files")
+    importer.add_argument("folder")
+    importer.add_argument("--base", required=True, metavar="FOLDER", help="where the listings and the report are kept")
+
     for each in (stream, publisher):
         each.add_argument("--base", required=True, metavar="FOLDER", help="where tables and checkpoints are kept")
         transport = each.add_mutually_exclusive_group(required=each is publisher)

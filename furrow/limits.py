@@ -1,4 +1,4 @@
-"""The sizes at which jobs change strategy. Each is a session setting, and none of them changes a result."""
+"""The sizes by which jobs divide their work. Each is a session setting, and none of them drops a row."""
 
 from dataclasses import dataclass
 
@@ -19,3 +19,6 @@ BROADCAST_BYTES = Limit("spark.furrow.maxBroadcastBytes", 64 << 20)
 
 # A group with up to this many rows may meet in one task; a larger one is split or narrowed down first.
 GROUP_ROWS = Limit("spark.furrow.maxGroupRows", 50_000)
+
+# A stream over files takes about this much into one micro-batch, and leaves the rest of a backlog to the next.
+BATCH_BYTES = Limit("spark.furrow.maxBatchBytes", 16 << 30)

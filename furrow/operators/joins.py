@@ -1,6 +1,6 @@
 """Combining tables: above all, joins from a large, skewed table to one with a few rows per key."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from copy import copy
 from functools import cached_property, reduce
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.limits import BROADCAST_BYTES
-from furrow.operators.skew import task_count
+from furrow.operators.skew import busy_keys, task_count
+from furrow.sources.files import materialize
 
 SALTS = 16
 
@@ -24,7 +25,7 @@ class Lookup:
     def __init__(self, rows: DataFrame, *keys: str):
         self.rows = rows
         self.keys = list(keys)
-        self.busy: Sequence = ()
+        self.busy: Sequence | None = None
 
     @cached_property
     def size_bytes(self) -> int:
@@ -35,8 +36,21 @@ class Lookup:
     def fits_broadcast(self) -> bool:
         return self.size_bytes <= BROADCAST_BYTES.of(self.rows.sparkSession)
 
+    def stored(self) -> "Lookup":
+        """The same table computed once, as a stream needs it, which would otherwise compute it in every batch."""
+        return Lookup(materialize(self.rows), *self.keys)
+
+    def expecting(self, past: Callable[[], DataFrame], key: str) -> "Lookup":
+        """The same table, ready for facts whose ``key`` is spread like that of ``past``, if there are any.
+
+        Only a table that is too large to broadcast has to look.
+        """
+        if self.fits_broadcast() or (facts := past()).isEmpty():
+            return self
+        return self.spreading(busy_keys(facts, key))
+
     def spreading(self, busy: Sequence) -> "Lookup":
-        """The same table, told which values of its first key are busy among the facts."""
+        """The same table, told which values of its first key are busy among the facts. Only those are salted."""
         informed = copy(self)
         informed.busy = busy
         return informed
@@ -45,7 +59,9 @@ class Lookup:
         """Join ``facts``, a table or a stream, to this dimension."""
         if self.fits_broadcast():
             return facts.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(facts, self.rows, self.keys, how, self.busy)
+        if self.busy is None:
+            return salted_join(facts, self.rows, self.keys, how)
+        return salted_join(facts, self.rows, self.keys, how, self.busy, salts=1)
 
 
 def salted_join(
@@ -59,7 +75,7 @@ def salted_join(
     streams run without it, so they name the ``busy`` values of the first key, and those
     are spread over all tasks.
     """
-    spread = F.when(F.col(keys[0]).isin(list(busy)), max(salts, task_count(facts))).otherwise(salts)
+    spread = F.when(F.col(keys[0]).isin(list(busy)), max(SALTS, task_count(facts))).otherwise(salts)
     salted = facts.withColumn("_salt", F.spark_partition_id() % spread)
     copies = figures.withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, FAMILIES, GAS, SOIL, Family
 from furrow.operators.zones import home_zones, zone_lookup, zone_memberships
-from furrow.sources.files import checkpoint_path, materialize, table_path
-from furrow.sources.registry import listings_of, read_documents
+from furrow.sources.files import checkpoint_path, table_path
+from furrow.sources.registry import load_listings
 from furrow.sources.tables import read_history
 from furrow.streaming import (
     alerts,
     anomalies,
     change_feed,
+    daily_climate,
     dry_heat,
     ingest,
     live_registry,
@@ -35,6 +36,7 @@ class Deployment:
     """What services share. Each keeps its tables and checkpoints under ``base`` and resumes from them.
 
     With ``from_history``, merge tables that do not exist yet start from the stored readings.
+    ``output_mode`` is that of the console view.
     """
 
     feed: Feed
@@ -42,13 +44,14 @@ class Deployment:
     registry: str
     base: str
     trigger: Trigger = UNTIL_CAUGHT_UP
-    layout: ingest.Layout = ingest.PARQUET_BY_DATE
+    layout: ingest.Layout = ingest.PARQUET_BY_HOUR
     from_history: bool = False
+    output_mode: str = "complete"
 
     @cached_property
     def listings(self) -> DataFrame:
         """The registry as it stood at the start, parsed once rather than in every batch."""
-        return materialize(listings_of(read_documents(self.feed.spark, self.registry)))
+        return load_listings(self.feed.spark, self.registry)
 
     def history(self, family: Family) -> DataFrame:
         return read_history(self.feed.spark, self.data_dir, family)
@@ -73,6 +76,12 @@ def _ingest(on: Deployment) -> Queries:
     yield from ingest.start_ingest(on.feed, zone_lookup(on.listings), on.base, on.trigger, on.layout)
 
 
+def _daily_climate(on: Deployment) -> Queries:
+    """Follow the raw temperature table that ``ingest`` fills, and keep each zone's daily temperatures."""
+    raw = ingest.FamilyTables(on.feed.spark, CLIMATE, on.base, on.layout).follow_raw()
+    yield daily_climate.start_daily_climate(raw, on.base, on.trigger)
+
+
 def _refreshing_ingest(on: Deployment) -> Queries:
     """Store temperature readings with their zones, following edits to the registry."""
     yield live_registry.start_refreshing_ingest(on.feed.readings(CLIMATE), CLIMATE, on.registry, on.base, on.trigger)
@@ -106,14 +115,16 @@ def _humidity_updates(on: Deployment) -> Queries:
 
 def _co2_console(on: Deployment) -> Queries:
     """Print the fleet's hourly CO2 mean."""
-    yield metrics.start_co2_console(on.feed.readings(GAS), checkpoint_path(on.path("co2_console")), trigger=on.trigger)
+    checkpoint = checkpoint_path(on.path("co2_console"))
+    yield metrics.start_co2_console(on.feed.readings(GAS), checkpoint, on.output_mode, on.trigger)
 
 
 def _rollups(on: Deployment) -> Queries:
     """Keep hourly figures per sensor, sliding means per zone and every sensor's newest reading."""
     readings = on.feed.readings(CLIMATE)
     yield rollups.start_hourly_table(readings, on.base, on.trigger)
-    yield rollups.start_zone_windows(readings, zone_memberships(on.listings), on.base, trigger=on.trigger)
+    memberships = on.feed.prepared(zone_memberships(on.listings).stored(), CLIMATE)
+    yield rollups.start_zone_windows(readings, memberships, on.base, trigger=on.trigger)
     yield rollups.start_latest_readings(on.feed, on.base, on.trigger)
 
 
@@ -131,7 +142,8 @@ def _anomalies(on: Deployment) -> Queries:
 def _dry_heat(on: Deployment) -> Queries:
     """Match dry soil readings with their zone's recent air temperature."""
     soil, air = on.feed.readings(SOIL), on.feed.readings(CLIMATE)
-    yield dry_heat.start_dry_heat_join(soil, air, home_zones(on.listings), on.base, on.trigger)
+    zones = on.feed.prepared(home_zones(on.listings).stored(), CLIMATE)
+    yield dry_heat.start_dry_heat_join(soil, air, zones, on.base, on.trigger)
 
 
 def _senders(on: Deployment) -> Queries:
@@ -144,6 +156,7 @@ def _senders(on: Deployment) -> Queries:
 SERVICES: dict[str, Callable[[Deployment], Queries]] = {
     "monitor": _monitor,
     "ingest": _ingest,
+    "daily_climate": _daily_climate,
     "refreshing_ingest": _refreshing_ingest,
     "quarantine": _quarantine,
     "drop_resends": _drop_resends,

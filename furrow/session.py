@@ -34,6 +34,8 @@ _LOCAL_SETTINGS = {
     # Short tasks in one large heap would spend their time allocating and collecting 64 MB pages.
     "spark.buffer.pageSize": "2m",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
+    # Listing a local folder takes less time than starting a task that would list it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -46,8 +48,22 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    if not local_cores:
+    if local_cores:
+        # Hadoop starts a process for every local file that it makes, and a checksum file beside each doubles that.
+        hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        hadoop.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    else:
         submitted = spark.sparkContext.getConf()
         for name, default in CLUSTER_DEFAULTS.items():
             spark.conf.set(name, submitted.get(name, default))
     return spark
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A copy of ``spark`` with further settings, which other users of ``spark`` do not see."""
+    copy = spark.newSession()
+    inherited = copy.conf.getAll
+    for name, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(name) != value:
+            copy.conf.set(name, value)
+    return copy

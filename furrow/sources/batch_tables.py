@@ -1,13 +1,13 @@
 """Parquet tables that ``foreachBatch`` can write exactly once.
 
 Spark hands a batch over again after a failure, so each write goes to a folder of its
-own, ``<table>/batch=<id>_<random>/``, and counts only when Spark has put ``_SUCCESS``
-there. A batch that already counts is skipped. No file is ever replaced, so a crash at
-any moment leaves the previous state readable. A table has one writer at a time.
+own, ``batch=<id>_<random>/``, and counts only when Spark has put ``_SUCCESS`` there. A
+batch that already counts is skipped. Batch ids mean something only within one streaming
+query, so a table remembers the query that writes it and refuses any other.
 """
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ _INITIAL_BATCH = -1
 
 
 class BatchTable:
-    """What append and upsert tables share: the folder layout and the once-only write."""
+    """What all kinds of table share: the batch folders and the once-only write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self.spark = spark
@@ -28,49 +28,56 @@ class BatchTable:
         self.schema = schema
         self.partition_by = partition_by
         self.checkpoint = checkpoint_path(path)
+        self._log = path
         self._files = FileSystem(spark, path)
         self._last_written: tuple[int, str] | None = None
 
     def has_batch(self, batch_id: int) -> bool:
-        return bool(self._folders_of(batch_id))
+        """Whether the batch is stored already. Only the last can be; any other case would skip new data, and raises."""
+        query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if query and self._last_written is None and self._noted("query", query) != query:
+            raise RuntimeError(f"{self.path} belongs to another streaming query; was its checkpoint lost or replaced?")
+        last, _ = self._last() or (None, None)
+        if last is not None and batch_id < last:
+            raise RuntimeError(f"{self.path} is already past batch {batch_id}; was its checkpoint lost or replaced?")
+        return batch_id == last
+
+    def is_new(self) -> bool:
+        return self._last() is None
 
     def next_batch_id(self) -> int:
-        return max(self._folders(), default=_INITIAL_BATCH) + 1
+        return (self._last() or (_INITIAL_BATCH,))[0] + 1
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._read(self._folders_of(batch_id))
+    def create(self, rows: DataFrame) -> None:
+        """Start the table with ``rows``, unless it already exists."""
+        if self.is_new():
+            self.write(rows, _INITIAL_BATCH)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows`` as the given batch, unless that batch is already stored."""
-        if not self._is_repeated(batch_id):
-            folder = self._new_folder(batch_id)
+        if not self.has_batch(batch_id):
+            folder = self._files.new_folder(self._log, f"batch={batch_id}_")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(folder, "append", self.partition_by)
             self._last_written = batch_id, folder
 
-    def _is_repeated(self, batch_id: int) -> bool:
-        """Only the last batch can come twice. An earlier id means new data, which must not be skipped silently."""
-        repeated = self.has_batch(batch_id)
-        if repeated and self.has_batch(batch_id + 1):
-            raise RuntimeError(f"{self.path} is already past batch {batch_id}; was its checkpoint lost or replaced?")
-        return repeated
+    def _noted(self, fact: str, value: str) -> str:
+        """What the table has noted about ``fact``. If nothing yet, it notes ``value``."""
+        marker = f"/_{fact}-"
+        for found in self._files.glob(self._log + marker + "*"):
+            return found.rpartition(marker)[2]
+        self._files.make_empty_file(self._log + marker + value)
+        return value
 
-    def _new_folder(self, batch_id: int) -> str:
-        return self._files.new_folder(self.path, f"batch={batch_id}_")
+    def _last(self) -> tuple[int, str] | None:
+        """The id and folder of the last stored batch. A running writer knows them without listing the table."""
+        return self._last_written or max(self._folders().items(), default=None)
 
     def _folders(self, batch_id: int | str = "*") -> dict[int, str]:
         """The folder of every stored batch, or of just one, by ascending id."""
-        folders = map(posixpath.dirname, self._files.glob(f"{self.path}/batch={batch_id}_*/_SUCCESS"))
+        folders = map(posixpath.dirname, self._files.glob(f"{self._log}/batch={batch_id}_*/_SUCCESS"))
         return dict(sorted((int(folder.rpartition("=")[2].partition("_")[0]), folder) for folder in folders))
 
-    def _folders_of(self, batch_id: int) -> list[str]:
-        """A batch's folder, if it is stored. A running writer knows that without listing an ever longer table."""
-        if self._last_written is None or batch_id < self._last_written[0]:
-            return list(self._folders(batch_id).values())
-        last_id, folder = self._last_written
-        return [folder] if batch_id == last_id else []
-
     def _batches(self, before: int | None) -> list[str]:
         return [folder for batch_id, folder in self._folders().items() if before is None or batch_id < before]
 
@@ -81,48 +88,85 @@ class BatchTable:
 
 
 class AppendTable(BatchTable):
-    """A table to which each batch adds rows."""
+    """A log to which each batch adds rows."""
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those stored before a batch."""
         return self._read(self._batches(before))
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        last, folder = self._last_written or (None, None)
+        return self._read([folder] if batch_id == last else list(self._folders(batch_id).values()))
+
+
+class SnapshotTable(BatchTable):
+    """A small state that each batch writes anew. A writer keeps its last two, and removes its older ones."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._previous: str | None = None
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they stood before the last batch or the next."""
+        last, folder = self._last_written or (None, None)
+        return self._read([folder] if folder and (before is None or last < before) else self._batches(before)[-1:])
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        replaced = self._last_written
+        super().write(rows, batch_id)
+        if replaced and replaced != self._last_written:
+            self._files.discard(self._previous)
+            _, self._previous = replaced
+
 
 class UpsertTable(BatchTable):
-    """A table in which each batch supersedes the partitions it writes, or all of an unpartitioned table.
+    """An ordinary partitioned Parquet table, in which each batch replaces the partitions that it writes.
 
-    A writer keeps as many past states as Spark keeps of its own
-    (``spark.sql.streaming.minBatchesToRetain``), which gives readers time to finish, and
-    then removes the folders that it wrote itself. Those of earlier runs always stay.
+    A batch is stored beside the table, in ``<table>_batches``, and its partitions are
+    then renamed into place. Between batches, any Parquet reader finds exactly the current
+    rows at ``path``. If a crash interrupts the renames, the next write completes them.
+
+    A writer removes the replaced partitions that it wrote itself. Those of earlier runs
+    are only moved to ``superseded``, which nothing reads and its owner may empty at any time.
     """
 
-    def is_new(self) -> bool:
-        return not self._folders()
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str):
+        super().__init__(spark, path, schema, partition_by)
+        self._log = path.rstrip("/") + "_batches"
+        self.superseded = f"{self._log}/superseded"
+        self._own_partitions: set[str] = set()
 
-    def create(self, rows: DataFrame) -> None:
-        """Start the table with ``rows``, unless it already exists."""
+    def read(self) -> DataFrame:
         if self.is_new():
-            self.write(rows, _INITIAL_BATCH)
+            return self._read([])
+        self._require_own_layout()
+        return self._read([self.path])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        return self._read(self._current(self._batches(before)))
-
-    def read_touched(self, rows: DataFrame, before: int | None = None) -> DataFrame:
-        """Like ``read``, but only the partitions in which ``rows`` would fall."""
-        if self.partition_by is None or self.is_new():
-            return self.read(before)
-        # As text, since some dates that a wrong clock can give do not survive the way through Python.
-        partition = F.col(self.partition_by).cast("string")
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().select(partition).collect()]
-        return self.read(before).where(partition.isin(touched))
+    def read_partitions(self, values: Iterable) -> DataFrame:
+        """The rows of the given partitions. No other partition is even listed."""
+        folders = (f"{self.path}/{self.partition_by}={value}" for value in values)
+        return self._read(list(filter(self._files.exists, folders)))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` fall; as text, since not every date survives the way through Python."""
+        values = rows.select(self.partition_by).dropna().distinct()
+        return [value for (value,) in values.select(F.col(self.partition_by).cast("string")).collect()]
+
+    def has_batch(self, batch_id: int) -> bool:
+        repeated = super().has_batch(batch_id)
+        if self._last_written is None:
+            self._require_own_layout()
+            self._files.make_folder(self.path)
+            for folder in self._batches(None)[-1:]:
+                self._publish(folder)
+        return repeated
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(rows, batch_id)
-        oldest_kept = batch_id + 1 - int(self.spark.conf.get("spark.sql.streaming.minBatchesToRetain"))
-        if oldest_kept > 0:
-            for folder in self.superseded_folders(oldest_kept):
-                self._files.discard(folder)
+        """Replace the partitions in which ``rows`` fall. A quiet partition becomes one file, and a busy one many."""
+        replaced = self._last_written
+        super().write(rows.hint("rebalance", self.partition_by), batch_id)
+        self._conclude(replaced)
 
     def upsert(
         self,
@@ -136,36 +180,41 @@ class UpsertTable(BatchTable):
         ``combine`` gets stored and new rows together and returns one row per key. A caller
         that already has the rows' partition values saves a pass by giving them as ``touching``.
         """
-        if self._is_repeated(batch_id):
+        if self.has_batch(batch_id):
             return
-        read_twice = touching is None and self.partition_by is not None and not self.is_new()
-        with cached(rows) if read_twice else nullcontext():
-            stored = self.read_touched(rows if touching is None else touching)
-            self.write(combine(stored.unionByName(rows)), batch_id)
+        is_new = self.is_new()
+        with cached(rows) if touching is None and not is_new else nullcontext():
+            touched = [] if is_new else self.partitions_of(rows if touching is None else touching)
+            self.write(combine(self.read_partitions(touched).unionByName(rows)), batch_id)
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it, even if that is none."""
-        batch_id = self.next_batch_id()
-        folder = self._new_folder(batch_id)
-        belonging = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
-        belonging.write.parquet(f"{folder}/{self.partition_by}={value}")
-        self._files.make_empty_file(f"{folder}/_SUCCESS")
-        self._last_written = batch_id, folder
-
-    def superseded_folders(self, before: int | None = None) -> list[str]:
-        """The batch folders that were already out of use before a batch, by default the last one."""
-        batches = self._batches(self.next_batch_id() - 1 if before is None else before)
-        current = self._current(batches)
-        in_use = set(map(posixpath.dirname, current) if self.partition_by else current)
-        return [folder for folder in batches if folder not in in_use]
-
-    def _current(self, batches: list[str]) -> list[str]:
-        """For each partition its folder in the last of ``batches`` that has one."""
-        if self.partition_by is None:
-            return batches[-1:]
-        age = {batch: position for position, batch in enumerate(batches)}
-        found = map(posixpath.split, self._files.glob(f"{self.path}/batch=*/*=*"))
-        stored = sorted((age[batch], batch, partition) for batch, partition in found if batch in age)
-        if not all(partition.startswith(f"{self.partition_by}=") for *_, partition in stored):
+        replaced, batch_id = self._last_written, self.next_batch_id()
+        if not self.has_batch(batch_id):
+            folder = self._files.new_folder(self._log, f"batch={batch_id}_")
+            belonging = rows.where(F.col(self.partition_by) == value).drop(self.partition_by)
+            belonging.write.parquet(f"{folder}/{self.partition_by}={value}")
+            self._files.make_empty_file(f"{folder}/_SUCCESS")
+            self._last_written = batch_id, folder
+            self._conclude(replaced)
+
+    def _conclude(self, replaced: tuple[int, str] | None) -> None:
+        if replaced != self._last_written:
+            self._own_partitions.update(self._publish(self._last_written[1]))
+            if replaced:
+                self._files.discard(replaced[1])
+
+    def _publish(self, folder: str) -> list[str]:
+        partitions = [posixpath.basename(staged) for staged in self._files.glob(f"{folder}/*=*")]
+        for name in partitions:
+            if self._files.exists(live := f"{self.path}/{name}"):
+                is_own = name in self._own_partitions
+                retired = f"{folder}/replaced" if is_own else f"{self.superseded}/{posixpath.basename(folder)}"
+                self._files.make_folder(retired)
+                self._files.rename(live, f"{retired}/{name}")
+            self._files.rename(f"{folder}/{name}", live)
+        return partitions
+
+    def _require_own_layout(self) -> None:
+        if self._noted("layout", self.partition_by) != self.partition_by:
             raise ValueError(f"{self.path} is not laid out by {self.partition_by}")
-        return list({partition: f"{batch}/{partition}" for _, batch, partition in stored}.values())

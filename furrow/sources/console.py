@@ -1,5 +1,7 @@
 """Printing tables for the person who watches a job."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame
 
 PREVIEW_ROWS = 20
@@ -9,3 +11,12 @@ def preview(title: str, rows: DataFrame) -> None:
     """Print a table's first rows without shortening any value."""
     print(f"{title}:")
     rows.show(PREVIEW_ROWS, truncate=False)
+
+
+def print_table(title: str, columns: Sequence[str], rows: Iterable[Sequence[str]]) -> None:
+    """Print rows that were already fetched, in the layout of ``preview``."""
+    lines = [columns, *rows]
+    widths = [max(map(len, cells)) for cells in zip(*lines)]
+    rule = "+" + "+".join("-" * width for width in widths) + "+"
+    head, *body = ("|" + "|".join(map(str.ljust, line, widths)) + "|" for line in lines)
+    print(f"{title}:", rule, head, rule, *body, rule, "", sep="\n")

@@ -50,9 +50,6 @@ class FileSystem:
     def make_empty_file(self, path: str) -> None:
         self._hadoop.createNewFile(self._path(path))
 
-    def set_modified(self, path: str, epoch_millis: int) -> None:
-        self._hadoop.setTimes(self._path(path), epoch_millis, -1)
-
     def rename(self, source: str, target: str) -> None:
         if not self._hadoop.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
@@ -64,7 +61,7 @@ class FileSystem:
         self._own_folders.add(folder)
         return folder
 
-    def discard(self, folder: str) -> None:
+    def discard(self, folder: str | None) -> None:
         """Remove a folder that came from this instance's ``new_folder``. Any other path is left alone."""
         if folder in self._own_folders:
             self._own_folders.remove(folder)
@@ -89,14 +86,14 @@ class FileSystem:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset, and then gets a temporary one.
+    Only a single-machine session may leave it unset, and then gets one that lasts as long as it does.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="furrow-")
+        folder = FileSystem(spark, tempfile.gettempdir()).session_folder(tempfile.gettempdir())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -1,18 +1,29 @@
 """The zone registry: nested JSON documents, usually one per farm."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.sources.files import cached, materialize
 from furrow.sources.tables import registry_path
 
-# The layout of a registry document: zones, each with its sensors.
-DOCUMENT_SCHEMA = """
-    struct<zonas: array<struct<
-        id: bigint,
-        nombre: string,
-        sensores: array<struct<id: bigint, nombre: string, latitud: double, longitud: double, tipo: string>>
-    >>>
-"""
+logger = logging.getLogger(__name__)
+
+# The layout of a registry document: zones, each with its sensors. Each field has its type and its column.
+_ZONE_FIELDS = {"id": ("bigint", "zone_code"), "nombre": ("string", "zone_name")}
+_SENSOR_FIELDS = {
+    "id": ("bigint", "sensor_code"),
+    "nombre": ("string", "sensor_id"),
+    "latitud": ("double", "latitude"),
+    "longitud": ("double", "longitude"),
+    "tipo": ("string", "sensor_type"),
+}
+
+# The JSON values that each type takes, as Spark names them.
+_JSON_KINDS = {"bigint": "BIGINT", "string": "STRING", "double": "BIGINT|DECIMAL|DOUBLE"}
+
+_NAMED_IN_LOG = 5
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -24,49 +35,103 @@ _STRICT_JSON = {
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """One row per document: ``doc_id`` and ``json_text``.
 
-    ``path`` is a Parquet table of documents if it ends in ``.parquet``. Otherwise it
-    is a JSON file or a folder of them, and a document's id is its file path.
+    ``path`` is a Parquet table of documents if it ends in ``.parquet``. Otherwise it is a
+    JSON file or a tree of them; a document's id is then its path, and leading byte order marks are dropped.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema("doc_id bigint, json_text string").parquet(path)
-    texts = spark.read.text(path, wholetext=True).selectExpr("input_file_name() AS doc_id", "value AS json_text")
-    # The scan skips empty files, but they are unreadable documents rather than absent ones.
-    files = spark.createDataFrame([(file,) for file in texts.inputFiles()], "doc_id string")
-    return files.join(texts, "doc_id", "left")
+    unmarked = F.ltrim(F.make_valid_utf8("value"), F.lit("\N{BYTE ORDER MARK}")).alias("json_text")
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    return _listed(files).join(files.select(F.input_file_name().alias("doc_id"), unmarked), "doc_id", "left")
+
+
+def _listed(files: DataFrame) -> DataFrame:
+    """The paths that a scan has listed, without their leaving the JVM. It skips empty files, which are unreadable."""
+    spark = files.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(files._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("doc_id")
 
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``document``, which is null unless ``json_text`` is one well-formed registry object.
+    """Add ``document``, which is null unless ``json_text`` is one well-formed object.
+
+    A field of the wrong type is null, except that an id of quoted digits keeps its number;
+    ``mistyped`` counts such fields in each zone and sensor. An element that is no object,
+    or a list that is no list, counts as null.
 
-    ``from_json`` keeps the good start of a damaged text and ignores whatever follows
-    the first value. Parsing the text inside a frame exposes both: the frame's last
-    field is only reached if the text ends exactly where its object does.
+    Spark's parsers ignore whatever follows the first value. Parsing the text inside a
+    frame exposes that: the frame's last field is only reached if the text ends exactly where its object does.
     """
     framed = F.concat(F.lit('{"items": ['), "json_text", F.lit('], "reached_end": true}'))
-    schema = f"items array<{DOCUMENT_SCHEMA}>, reached_end boolean, damage string"
-    intact = "frame.damage IS NULL AND frame.reached_end AND size(frame.items) = 1"
-    return (
-        documents.withColumn("frame", F.from_json(framed, schema, _STRICT_JSON))
-        .withColumn("document", F.expr(f"if({intact}, get(frame.items, 0), NULL)"))
-        .drop("frame")
+    frame = F.coalesce(F.try_parse_json(framed), _without_repeated_keys(framed))
+    intact = (
+        "try_variant_get(frame, '$.reached_end', 'boolean') AND try_variant_get(frame, '$.items[1]') IS NULL"
+        " AND try_variant_get(frame, '$.items[0]', 'map<string, variant>') IS NOT NULL"
+        " AND try_variant_get(frame, '$.damage', 'string') IS NULL"
     )
+    sensors = _elements("zone", "sensores", "sensor", _SENSOR_FIELDS)
+    zones = _elements("frame", "items[0].zonas", "zone", _ZONE_FIELDS, f"{sensors} AS sensores")
+    document = F.expr(f"if({intact}, struct({zones} AS zonas), NULL)")
+    return documents.withColumn("frame", frame).withColumn("document", document).drop("frame")
 
 
-def listings_of(documents: DataFrame) -> DataFrame:
-    """One row, a listing, per sensor entry of every readable document."""
+def _without_repeated_keys(framed: Column) -> Column:
+    """A variant cannot hold a key twice. The typed parser can read such a text, and takes the last."""
+
+    def list_of(fields: dict[str, tuple[str, str]], *more: str) -> str:
+        return f"array<struct<{', '.join([*(f'{key}: {kind}' for key, (kind, _) in fields.items()), *more])}>>"
+
+    items = list_of({}, "zonas: " + list_of(_ZONE_FIELDS, "sensores: " + list_of(_SENSOR_FIELDS)))
+    typed = F.from_json(framed, f"items {items}, reached_end boolean, damage string", _STRICT_JSON)
+    return F.to_variant_object(typed)
+
+
+def _elements(parent: str, path: str, element: str, fields: dict[str, tuple[str, str]], *more: str) -> str:
+    """SQL for the list at ``path`` of the variant ``parent``, as an array of typed structs."""
+    values, mistakes = [], []
+    for key, (kind, _) in fields.items():
+        found = f"schema_of_variant(try_variant_get({element}, '$.{key}'))"
+        usable = f"{found} RLIKE '^({_JSON_KINDS[kind]})'"
+        if kind == "bigint":
+            usable += rf" OR try_variant_get({element}, '$.{key}', 'string') RLIKE r'\A[0-9]+\z' AND {found} = 'STRING'"
+        values.append(f"if({usable}, try_variant_get({element}, '$.{key}', '{kind}'), NULL) AS {key}")
+        mistakes.append(f"if({found} NOT RLIKE '^(VOID|{_JSON_KINDS[kind]})', 1, 0)")
+    struct = ", ".join([*values, f"{' + '.join(mistakes)} AS mistyped", *more])
+    return f"transform(try_variant_get({parent}, '$.{path}', 'array<variant>'), {element} -> struct({struct}))"
+
+
+def numbered_listings(parsed: DataFrame) -> DataFrame:
+    """The listings of parsed documents with ``doc_id``, their places from 1 and their number of ``mistyped_fields``."""
     # The outer explode keeps Spark from inferring a filter that would parse each text again.
-    zones = parse_documents(documents).select(F.explode_outer("document.zonas").alias("zone"))
-    return zones.select("zone.id", "zone.nombre", F.explode("zone.sensores").alias("sensor")).selectExpr(
-        "id AS zone_code",
-        "nombre AS zone_name",
-        "sensor.id AS sensor_code",
-        "sensor.nombre AS sensor_id",
-        "sensor.latitud AS latitude",
-        "sensor.longitud AS longitude",
-        "sensor.tipo AS sensor_type",
+    zones = parsed.select("doc_id", F.posexplode_outer("document.zonas").alias("zone_no", "zone"))
+    return zones.select("*", F.posexplode("zone.sensores").alias("listing_no", "sensor")).selectExpr(
+        "doc_id",
+        "zone_no + 1 AS zone_no",
+        "listing_no + 1 AS listing_no",
+        *(f"zone.{key} AS {name}" for key, (_, name) in _ZONE_FIELDS.items()),
+        *(f"sensor.{key} AS {name}" for key, (_, name) in _SENSOR_FIELDS.items()),
+        "zone.mistyped + sensor.mistyped AS mistyped_fields",
     )
 
 
+def listings_of(documents: DataFrame) -> DataFrame:
+    """One row, a listing, per sensor entry of every readable document."""
+    return _plain_listings(parse_documents(documents))
+
+
+def load_listings(spark: SparkSession, path: str) -> DataFrame:
+    """The listings of the registry at ``path``, parsed once and stored. Unreadable documents are logged."""
+    with cached(parse_documents(read_documents(spark, path)).drop("json_text")) as parsed:
+        if unreadable := [doc_id for doc_id, _ in parsed.where("document IS NULL").take(_NAMED_IN_LOG)]:
+            logger.warning("some registry documents are unreadable, among them %s", unreadable)
+        return materialize(_plain_listings(parsed))
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings of a data folder's registry table."""
     return listings_of(read_documents(spark, registry_path(data_dir)))
+
+
+def _plain_listings(parsed: DataFrame) -> DataFrame:
+    return numbered_listings(parsed).drop("doc_id", "zone_no", "listing_no", "mistyped_fields")

@@ -1,11 +1,10 @@
-"""Play retained messages back with their original deliveries, one micro-batch each.
+"""Play retained messages back as a file topic whose deliveries arrive when they are released.
 
-Jobs whose answer depends on where batches are cut need this to repeat what the live
+Jobs whose answer depends on when messages arrive need this to repeat what the live
 consumer saw. All others stream the retained table in place.
 """
 
 import math
-import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -22,53 +21,45 @@ _WRITE_OPTIONS = {"parquet.block.size": 4 << 20, "parquet.enable.dictionary": Fa
 
 
 class Replay:
-    """A file topic that is fed from a table of envelopes, delivery by delivery.
+    """A table of envelopes, split by ``batch_no`` in one parallel pass. Releasing a delivery renames one folder."""
 
-    A file stream cuts batches by file age and file count. So the table is split by
-    ``batch_no`` in one parallel pass, and on release each delivery is topped up with
-    empty files to the same count and stamped later than the one before. A delivery
-    can then span any number of files and still be exactly one micro-batch.
-    """
-
-    def __init__(self, messages: DataFrame, topic: str, folder: str):
+    def __init__(self, messages: DataFrame, topic: str, folder: str, whole_deliveries: bool = False):
         spark = messages.sparkSession
         self.topic = topic
         self._files = FileSystem(spark, folder)
         self._waiting = FileBroker(spark, table_path(folder, "waiting"))
         messages.write.options(**_WRITE_OPTIONS).parquet(table_path(self._waiting.root, topic), partitionBy="batch_no")
-        self._pending = {
-            batch_no: self._files.glob(self._waiting.delivery_path(topic, batch_no) + "/part-*")
-            for batch_no in self._waiting.deliveries(topic)
-        }
-        widest = max(map(len, self._pending.values()), default=1)
-        self.broker = FileBroker(spark, table_path(folder, "released"), files_per_batch=widest)
+        self.pending = self._waiting.deliveries(topic)
+        self.broker = FileBroker(spark, table_path(folder, "released"), bounded=not whole_deliveries)
         self._files.make_folder(table_path(self.broker.root, topic))
-        self._stamp = int(time.time() - len(self._pending)) * 1000
 
     def release(self, below: float = math.inf) -> None:
         """Let the waiting deliveries arrive, or only those with a ``batch_no`` below the given one."""
-        for batch_no in [batch_no for batch_no in self._pending if batch_no < below]:
-            folder = self._waiting.delivery_path(self.topic, batch_no)
-            parts = self._pending.pop(batch_no)
-            fillers = [f"{folder}/filler-{n}" for n in range(len(parts), self.broker.files_per_batch)]
-            for path in fillers:
-                self._files.make_empty_file(path)
-            self._stamp += 1000
-            for path in parts + fillers:
-                self._files.set_modified(path, self._stamp)
-            self._files.rename(folder, self.broker.delivery_path(self.topic, batch_no))
+        while self.pending and self.pending[0] < below:
+            delivery = self.topic, self.pending.pop(0)
+            self._files.rename(self._waiting.delivery_path(*delivery), self.broker.delivery_path(*delivery))
+
+    def mark_end(self, batch_no: int) -> None:
+        """Give a stream one more batch, without rows, in which it can emit what the last delivery closed."""
+        self._files.make_empty_file(table_path(self.broker.delivery_path(self.topic, batch_no), "end"))
 
 
 @contextmanager
 def replay(
-    spark: SparkSession, data_dir: str, family: Family, below: float = math.inf, without: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    family: Family,
+    below: float = math.inf,
+    without: Sequence[str] = (),
+    whole_deliveries: bool = False,
 ) -> Iterator[Replay]:
     """A family's retained messages, released up to ``below``, in a topic that lasts for the block.
 
-    The envelope columns in ``without`` are not copied, and arrive as nulls.
+    The envelope columns in ``without`` are not copied, and arrive as nulls. With
+    ``whole_deliveries`` a micro-batch takes all that has arrived, however much.
     """
     parent = shared_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent) as folder:
-        played = Replay(read_messages(spark, data_dir, family).drop(*without), family.topic, folder)
+        played = Replay(read_messages(spark, data_dir, family).drop(*without), family.topic, folder, whole_deliveries)
         played.release(below)
         yield played

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.families import FAMILIES, Family
-from furrow.functions.clock import utc_date
+from furrow.functions.clock import HOUR, period_no, utc_date
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.sources.files import table_path
 
@@ -79,6 +79,11 @@ def with_event_date(readings: DataFrame) -> DataFrame:
     return readings.withColumn("event_date", utc_date("event_time"))
 
 
+def with_event_hour(readings: DataFrame, time: str = "event_time") -> DataFrame:
+    """Add ``event_hour``, the hours since the epoch, by which upserted tables are laid out."""
+    return readings.withColumn("event_hour", period_no(time, HOUR))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new table and return it as read back. An existing ``path`` is an error, never replaced."""
     rows.write.parquet(path, partitionBy=partition_by)

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.limits import BATCH_BYTES
 from furrow.sources.files import FileSystem, table_path
 from furrow.sources.tables import ENVELOPE_SCHEMA, messages_name
 
@@ -28,7 +29,6 @@ class Archive:
 
     spark: SparkSession
     data_dir: str
-    files_per_batch: int | None = None
 
     def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         if starting != EARLIEST:
@@ -37,7 +37,7 @@ class Archive:
         if not FileSystem(self.spark, path).is_folder(path):
             # A stream cannot be pointed at a single file, but it can at a pattern that matches one.
             path = table_path(self.data_dir, "{" + messages_name(topic) + "}")
-        return _file_stream(self.spark, path, self.files_per_batch)
+        return _file_stream(self.spark, path, bounded=True)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that a topic holds, as a table."""
@@ -46,11 +46,14 @@ class Archive:
 
 @dataclass(frozen=True)
 class FileBroker:
-    """Topics as folders: ``<root>/<topic>/batch_no=<delivery>/`` holds one delivery's Parquet files."""
+    """Topics as folders: ``<root>/<topic>/batch_no=<delivery>/`` holds one delivery's Parquet files.
+
+    Unless ``bounded``, a micro-batch takes a whole backlog, even beyond ``BATCH_BYTES``.
+    """
 
     spark: SparkSession
     root: str
-    files_per_batch: int | None = None
+    bounded: bool = True
 
     def subscribe(self, topic: str, starting: str = EARLIEST, bookmarks: str | None = None) -> DataFrame:
         """Stream a topic from its first delivery, or from those that arrive after subscribing.
@@ -64,7 +67,7 @@ class FileBroker:
         folder = table_path(self.root, topic)
         FileSystem(self.spark, folder).make_folder(folder)
         backlog_end = self._backlog_end(topic, bookmarks) if starting == LATEST else None
-        return _file_stream(self.spark, folder, self.files_per_batch, after=backlog_end)
+        return _file_stream(self.spark, folder, self.bounded, after=backlog_end)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that a topic holds, as a table."""
@@ -164,8 +167,8 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
     return messages.selectExpr("topic", "msg_key AS key", "payload AS value")
 
 
-def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None, after: int | None = None) -> DataFrame:
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def _file_stream(spark: SparkSession, path: str, bounded: bool, after: int | None = None) -> DataFrame:
+    limit = {"maxBytesPerTrigger": BATCH_BYTES.of(spark)} if bounded else {}
     stream = spark.readStream.schema(ENVELOPE_SCHEMA).options(**limit).parquet(path)
     if after is not None:
         stream = stream.where(f"batch_no > {after}")

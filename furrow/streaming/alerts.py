@@ -15,10 +15,10 @@ from furrow.operators.joins import salted_join, union_by_name
 from furrow.operators.sequences import with_previous
 from furrow.operators.series import Series
 from furrow.operators.slicing import Slicing
-from furrow.sources.batch_tables import AppendTable, UpsertTable
+from furrow.sources.batch_tables import AppendTable, SnapshotTable
 from furrow.sources.files import cached, new_workspace, table_path
-from furrow.streaming.feeds import replayed
-from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
+from furrow.streaming.feeds import replay_through
+from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
 
 def silence_alerts_table(spark: SparkSession, base: str) -> AppendTable:
@@ -32,7 +32,7 @@ def start_silence_alerts(
     """Log when a sensor falls more than ``silent_after`` behind the fleet's newest reading, and when it recovers."""
     alerts = silence_alerts_table(readings.sparkSession, base)
     schema = "sensor_id string, last_seen timestamp, seen_before timestamp, batch_no int"
-    state = UpsertTable(readings.sparkSession, table_path(base, "silence_state"), schema)
+    state = SnapshotTable(readings.sparkSession, table_path(base, "silence_state"), schema)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         before = state.read(before=batch_id).selectExpr("sensor_id", "last_seen AS seen_before")
@@ -79,7 +79,7 @@ def start_co2_alarms(
     """
     alarms = co2_alarms_table(readings.sparkSession, base)
     schema = "sensor_id string, handled_until timestamp, changed_at timestamp, is_on boolean"
-    state = UpsertTable(readings.sparkSession, table_path(base, "co2_alarm_state"), schema)
+    state = SnapshotTable(readings.sparkSession, table_path(base, "co2_alarm_state"), schema)
     verdict = f"CASE WHEN co2 > {raise_above} THEN true WHEN co2 < {clear_below} THEN false END"
 
     def changes(points: DataFrame, key: str, before: DataFrame, slicing: Slicing | None) -> DataFrame:
@@ -115,14 +115,14 @@ def start_co2_alarms(
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every ``silent`` and ``recovered`` alert of the thermometers."""
     base = new_workspace(spark)
-    with replayed(spark, data_dir, CLIMATE) as feed:
-        await_all([start_silence_alerts(feed.readings(CLIMATE), base)])
+    replay_through(
+        spark, data_dir, CLIMATE, lambda feed, pace: start_silence_alerts(feed.readings(CLIMATE), base, trigger=pace)
+    )
     return silence_alerts_table(spark, base).read()
 
 
 def stream_co2_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every ``raised`` and ``cleared`` ventilation alarm."""
     base = new_workspace(spark)
-    with replayed(spark, data_dir, GAS) as feed:
-        await_all([start_co2_alarms(feed.readings(GAS), base)])
+    replay_through(spark, data_dir, GAS, lambda feed, pace: start_co2_alarms(feed.readings(GAS), base, trigger=pace))
     return co2_alarms_table(spark, base).read()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import CLIMATE, HUMIDITY, TEMPERATURE
 from furrow.functions.clock import midnight
 from furrow.operators.joins import Lookup
-from furrow.sources.batch_tables import UpsertTable
+from furrow.sources.batch_tables import SnapshotTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.tables import MESSAGE_KEY, read_history
 from furrow.streaming.feeds import archived
@@ -41,7 +41,7 @@ def fit_climate_models(history: DataFrame) -> DataFrame:
     )
 
 
-def score_readings(readings: DataFrame, models: DataFrame, threshold: float = 16.0) -> DataFrame:
+def score_readings(readings: DataFrame, models: Lookup, threshold: float = 16.0) -> DataFrame:
     """Add ``score``, the squared Mahalanobis distance, and ``anomalous``.
 
     Both are null for a sensor without a model and for a pair that is not plausible.
@@ -49,16 +49,16 @@ def score_readings(readings: DataFrame, models: DataFrame, threshold: float = 16
     x = "((temperature - temperature_mean) / temperature_stddev)"
     y = "((humidity - humidity_mean) / humidity_stddev)"
     score = F.when(_usable_pair(), F.expr(f"({x} * {x} - 2 * r * {x} * {y} + {y} * {y}) / (1 - r * r)"))
-    scored = Lookup(models, "sensor_id").attach(readings).select(*readings.columns, score.alias("score"))
+    scored = models.attach(readings).select(*readings.columns, score.alias("score"))
     return scored.withColumn("anomalous", F.col("score") > threshold)
 
 
-def climate_models_table(spark: SparkSession, base: str) -> UpsertTable:
+def climate_models_table(spark: SparkSession, base: str) -> SnapshotTable:
     schema = (
         "sensor_id string, training_rows bigint, temperature_mean double, humidity_mean double,"
         " temperature_stddev double, humidity_stddev double, r double"
     )
-    return UpsertTable(spark, table_path(base, "climate_models"), schema)
+    return SnapshotTable(spark, table_path(base, "climate_models"), schema)
 
 
 def read_climate_scores(spark: SparkSession, base: str) -> DataFrame:
@@ -75,7 +75,8 @@ def start_climate_scoring(
     """Store a score for every reading. The models are fitted on the first start and kept across restarts."""
     models = climate_models_table(readings.sparkSession, base)
     models.create(fit_climate_models(history))
-    scored = score_readings(readings.select(*MESSAGE_KEY, *CLIMATE.reading_columns), models.read())
+    by_sensor = Lookup(models.read(), "sensor_id").expecting(lambda: history, "sensor_id")
+    scored = score_readings(readings.select(*MESSAGE_KEY, *CLIMATE.reading_columns), by_sensor)
     return to_table(scored.drop(*CLIMATE.measure_names), table_path(base, _SCORES), trigger)
 
 

@@ -8,20 +8,16 @@ from furrow.families import GAS
 from furrow.operators.joins import union_by_name
 from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
-from furrow.sources.tables import read_history, with_event_date
-from furrow.streaming.feeds import replayed
-from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
+from furrow.sources.tables import read_history, with_event_hour
+from furrow.streaming.feeds import replay_through
+from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, for_each_batch
 
-_KEY = ["sensor_id", "event_time", "event_date"]
+_KEY = ["sensor_id", "event_time", "event_hour"]
 
 
 def co2_values_table(spark: SparkSession, base: str) -> UpsertTable:
-    """The current values. The change columns say what the batch that last wrote a date did to each of its rows."""
-    schema = (
-        "sensor_id string, event_time timestamp, co2 double,"
-        " batch_no int, change_type string, old_co2 double, event_date date"
-    )
-    return UpsertTable(spark, table_path(base, "co2_values"), schema, "event_date")
+    schema = "sensor_id string, event_time timestamp, co2 double, event_hour bigint"
+    return UpsertTable(spark, table_path(base, "co2_values"), schema, "event_hour")
 
 
 def co2_changes_table(spark: SparkSession, base: str) -> AppendTable:
@@ -34,34 +30,37 @@ def start_change_feed(
 ) -> StreamingQuery:
     """Upsert each batch's greatest CO2 per sensor and time, and log every ``insert`` and ``update``.
 
-    The table starts from ``history`` if it does not exist. One aggregation yields both
-    the new values and their changes, and the log is copied from what it stored, so the
-    two cannot disagree after a crash.
+    The table starts from ``history`` if it does not exist. The changes are logged first
+    and the table is then amended from the log, so the two cannot disagree after a crash,
+    and only the hours in which something changed are rewritten.
     """
     values, feed = co2_values_table(readings.sparkSession, base), co2_changes_table(readings.sparkSession, base)
-    values.create(with_event_date(history).groupBy(_KEY).agg(F.max("co2").alias("co2")))
+    values.create(with_event_hour(history).groupBy(_KEY).agg(F.max("co2").alias("co2")))
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        if values.has_batch(batch_id):
+            return
         with cached(batch):
-            values.write(_upserted(values.read_touched(batch, before=batch_id), batch), batch_id)
-        changed = values.read_batch(batch_id).where("change_type IS NOT NULL")
-        feed.write(changed.withColumnRenamed("co2", "new_co2").drop("event_date"), batch_id)
+            feed.write(_changes(values.read_partitions(values.partitions_of(batch)), batch), batch_id)
+        changed = with_event_hour(feed.read_batch(batch_id)).select(*_KEY, "new_co2")
+        amended = union_by_name([values.read_partitions(values.partitions_of(changed)), changed]).groupBy(_KEY)
+        values.write(amended.agg(F.expr("coalesce(max(new_co2), max(co2)) AS co2")), batch_id)
 
-    return for_each_batch(with_event_date(readings).select(*_KEY, "co2", "batch_no"), feed.checkpoint, update, trigger)
+    return for_each_batch(with_event_hour(readings).select(*_KEY, "co2", "batch_no"), feed.checkpoint, update, trigger)
 
 
-def _upserted(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _changes(stored: DataFrame, batch: DataFrame) -> DataFrame:
     before = stored.selectExpr(*_KEY, "co2 AS old_co2", "true AS existed")
     compared = union_by_name([before, batch]).groupBy(_KEY).agg(
         *(F.max(name).alias(name) for name in ("existed", "old_co2", "co2", "batch_no"))
     )
-    change = "CASE WHEN existed IS NULL THEN 'insert' WHEN co2 IS NOT NULL AND NOT co2 <=> old_co2 THEN 'update' END"
-    return compared.withColumns({"change_type": F.expr(change), "co2": F.coalesce("co2", "old_co2")}).drop("existed")
+    changed = compared.where("co2 IS NOT NULL AND NOT co2 <=> old_co2")
+    change_type = "if(existed, 'update', 'insert') AS change_type"
+    return changed.selectExpr("batch_no", "sensor_id", "event_time", change_type, "old_co2", "co2 AS new_co2")
 
 
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained CO2 deliveries onto the history and return what each one inserted or corrected."""
-    base = new_workspace(spark)
-    with replayed(spark, data_dir, GAS) as feed:
-        await_all([start_change_feed(feed.readings(GAS), read_history(spark, data_dir, GAS), base)])
+    base, history = new_workspace(spark), read_history(spark, data_dir, GAS)
+    replay_through(spark, data_dir, GAS, lambda feed, pace: start_change_feed(feed.readings(GAS), history, base, pace))
     return co2_changes_table(spark, base).read()

@@ -2,7 +2,7 @@
 
 Either side may arrive first, however late. A stream-stream join would have to hold
 both in the state store for good, and would emit every matching pair. Here both sides
-are landed by date, and each batch works out once more the half hours that it affects.
+are landed by hour, and each batch works out once more the hours that it affects.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, DRY_BELOW, SOIL, SOIL_MOISTURE, TEMPERATURE
-from furrow.functions.clock import DAY, MINUTE, period_no
+from furrow.functions.clock import MINUTE
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.lookback import Summary
 from furrow.operators.series import Series
 from furrow.operators.zones import home_zones
-from furrow.sources.batch_tables import AppendTable, UpsertTable
-from furrow.sources.files import new_workspace, table_path
+from furrow.sources.batch_tables import UpsertTable
+from furrow.sources.files import cached, new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import MESSAGE_KEY, with_event_date
+from furrow.sources.tables import MESSAGE_KEY, with_event_hour
 from furrow.streaming.feeds import archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
@@ -31,8 +31,8 @@ _DRY_SCHEMA = (
 
 
 def dry_heat_table(spark: SparkSession, base: str) -> UpsertTable:
-    schema = f"{_DRY_SCHEMA}, air_readings bigint, max_temperature double, event_date date"
-    return UpsertTable(spark, table_path(base, "dry_soil_heat"), schema, "event_date")
+    schema = f"{_DRY_SCHEMA}, air_readings bigint, max_temperature double, event_hour bigint"
+    return UpsertTable(spark, table_path(base, "dry_soil_heat"), schema, "event_hour")
 
 
 def with_recent_heat(dry: DataFrame, air: DataFrame) -> DataFrame:
@@ -57,36 +57,28 @@ def start_dry_heat_join(
     """Keep ``dry_heat_table`` up to date from a stream of soil readings and one of air readings."""
     spark = soil.sparkSession
     result = dry_heat_table(spark, base)
-    landed_schema = f"{_DRY_SCHEMA}, temperature double, event_date date"
-    landed = AppendTable(spark, table_path(base, "dry_soil_and_air"), landed_schema, "event_date")
-    period = period_no("event_time", LOOKBACK)
-
-    def within(periods: set[int]) -> Column:
-        return _on_dates_of(periods) & period.isin(periods)
+    landed_schema = f"{_DRY_SCHEMA}, temperature double, event_hour bigint"
+    landed = UpsertTable(spark, table_path(base, "dry_soil_and_air"), landed_schema, "event_hour")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        landed.write(with_event_date(zones.attach(batch)), batch_id)
-        arrived = {n for (n,) in landed.read_batch(batch_id).select(period).distinct().collect()}
-        affected = arrived | {n + 1 for n in arrived}
-        rows = landed.read()
-        dry = rows.where(within(affected) & F.isnotnull("soil_moisture")).drop("temperature")
-        in_reach = rows.where(within(affected | {n - 1 for n in arrived}) & F.isnotnull("temperature"))
-        unchanged = result.read(before=batch_id).where(_on_dates_of(affected) & ~period.isin(affected))
-        result.write(with_recent_heat(dry, in_reach).unionByName(unchanged), batch_id)
+        with cached(batch):
+            arrived = set(map(int, landed.partitions_of(batch)))
+            if not landed.has_batch(batch_id):
+                landed.write(landed.read_partitions(arrived).unionByName(zones.attach(batch)), batch_id)
+        affected = arrived | {hour + 1 for hour in arrived}
+        rows = landed.read_partitions(affected | {hour - 1 for hour in arrived})
+        dry = rows.where(F.col("event_hour").isin(affected) & F.isnotnull("soil_moisture")).drop("temperature")
+        result.write(with_recent_heat(dry, rows.where("temperature IS NOT NULL")), batch_id)
 
     dry_soil = soil.where(SOIL_MOISTURE.is_plausible() & (F.col("soil_moisture") < DRY_BELOW))
     plausible_air = air.where(TEMPERATURE.is_plausible()).select("sensor_id", "event_time", "temperature")
     stream = dry_soil.select(*MESSAGE_KEY, *SOIL.reading_columns).unionByName(plausible_air, allowMissingColumns=True)
-    return for_each_batch(stream, result.checkpoint, update, trigger)
-
-
-def _on_dates_of(periods: set[int]) -> Column:
-    return F.unix_date("event_date").isin({n * LOOKBACK // DAY for n in periods})
+    return for_each_batch(with_event_hour(stream), result.checkpoint, update, trigger)
 
 
 def stream_dry_soil_heat_join(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Every dry soil reading with the number and the highest of its zone's air readings in the half hour before."""
     base, feed = base or new_workspace(spark), archived(spark, data_dir)
-    zones = home_zones(read_listings(spark, data_dir))
+    zones = feed.prepared(home_zones(read_listings(spark, data_dir)).stored(), CLIMATE)
     await_all([start_dry_heat_join(feed.readings(SOIL), feed.readings(CLIMATE), zones, base)])
-    return dry_heat_table(spark, base).read().drop("event_date")
+    return dry_heat_table(spark, base).read().drop("event_hour")

@@ -1,18 +1,21 @@
 """What a streaming job consumes: topics as streams of messages, of judged messages or of readings."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import math
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import Family
 from furrow.operators.joins import Lookup
-from furrow.operators.skew import busy_keys
 from furrow.operators.validation import accepted, check_messages, identify_senders, with_sent_id
+from furrow.session import session_with
 from furrow.sources.replay import replay
 from furrow.sources.tables import MESSAGE_KEY, read_known_sensors
 from furrow.sources.topics import EARLIEST, Archive, Source
+from furrow.streaming.sinks import AS_IT_ARRIVES, Trigger
 
 
 @dataclass(frozen=True)
@@ -48,11 +51,12 @@ class Feed:
         """The accepted messages."""
         return accepted(self.checked(family))
 
+    def prepared(self, by_sensor: Lookup, family: Family) -> Lookup:
+        """A lookup by ``sensor_id``, told which sensors the topic's past shows to be busy."""
+        return by_sensor.expecting(lambda: identify_senders(self.source.read(family.topic), self.known), "sensor_id")
+
     def _known_on(self, family: Family) -> Lookup:
-        """A fleet too large to broadcast is joined by a shuffle, for which the topic's past shows the busy senders."""
-        if self.known.fits_broadcast():
-            return self.known
-        return self.known.spreading(busy_keys(with_sent_id(self.source.read(family.topic)), "sent_id"))
+        return self.known.expecting(lambda: with_sent_id(self.source.read(family.topic)), "sent_id")
 
 
 def archived(spark: SparkSession, data_dir: str) -> Feed:
@@ -60,8 +64,47 @@ def archived(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(Archive(spark, data_dir), read_known_sensors(spark, data_dir))
 
 
-@contextmanager
-def replayed(spark: SparkSession, data_dir: str, family: Family) -> Iterator[Feed]:
-    """A family's retained payloads and record times, one micro-batch per delivery, for the length of the block."""
-    with replay(spark, data_dir, family, without=["msg_key", *MESSAGE_KEY]) as topic:
-        yield Feed(topic.broker, read_known_sensors(spark, data_dir))
+def replay_through(
+    spark: SparkSession,
+    data_dir: str,
+    family: Family,
+    start: Callable[[Feed, Trigger], StreamingQuery],
+    after_each: Callable[[int], None] | None = None,
+    flush: bool = False,
+) -> None:
+    """Run the query that ``start`` starts over a family's retained payloads, one micro-batch per delivery.
+
+    A delivery is released only when the one before is done, and Spark adds no batch of
+    its own in between, which would move a watermark early. A stream that cuts its batches
+    in any other way is an error. ``after_each`` gets each delivery's number once its batch
+    is done. With ``flush`` a last, empty batch emits the windows that the last delivery closed.
+    """
+    spark = session_with(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"})
+    with replay(spark, data_dir, family, -math.inf, ["msg_key", *MESSAGE_KEY], whole_deliveries=True) as topic:
+        deliveries = list(topic.pending)
+        query = start(Feed(topic.broker, read_known_sensors(spark, data_dir)), AS_IT_ARRIVES)
+        try:
+            for batch_id, batch_no in enumerate(deliveries):
+                topic.release(below=batch_no + 1)
+                query.processAllAvailable()
+                if _last_batch_id(query) != batch_id:
+                    raise RuntimeError(f"delivery {batch_no} did not arrive as one batch; are folder renames atomic?")
+                if after_each:
+                    after_each(batch_no)
+            if flush and deliveries:
+                topic.mark_end(deliveries[-1])
+                query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+def side_by_side[Result](work: Callable[[Family], Result], families: Sequence[Family]) -> list[Result]:
+    """Do ``work`` for each family at the same time, since one topic's short batches leave cores idle."""
+    with ThreadPoolExecutor(len(families)) as pool:
+        return list(pool.map(work, families))
+
+
+def _last_batch_id(query: StreamingQuery) -> int:
+    """The progress that an idle stream reports carries the id of the batch to come."""
+    progress = query.lastProgress
+    return progress.batchId - ("addBatch" not in progress.durationMs)

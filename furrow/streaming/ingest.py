@@ -8,12 +8,13 @@ has arrived since.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, FAMILIES, GAS, SOIL, Family
-from furrow.functions.clock import HOUR, period_no
+from furrow.functions.numeric import is_finite
+from furrow.limits import BATCH_BYTES
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.ranking import best_row
 from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
@@ -22,8 +23,8 @@ from furrow.sources.batch_tables import AppendTable, UpsertTable
 from furrow.sources.delta import DeltaUpsertTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
-from furrow.sources.tables import across_families, read_history, stored_schema, with_event_date
-from furrow.streaming.feeds import Feed, archived
+from furrow.sources.tables import across_families, read_history, stored_schema, with_event_date, with_event_hour
+from furrow.streaming.feeds import Feed, archived, replay_through, side_by_side
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch, to_table
 
 PARQUET = "parquet"
@@ -40,26 +41,26 @@ _PERIODS = ["event_date", "event_hour"]
 class Layout:
     """How the tables are stored. It cannot change once they exist.
 
-    On Parquet a batch rewrites each date of the merge table that it touches. With
-    ``merge_by_hour`` it rewrites only the hours, which suits a large fleet or a short
-    trigger, and gives a small fleet many small files. Delta rewrites single files anyway.
+    On Parquet a batch rewrites each hour of the merge table that it touches. With
+    ``merge_by_date`` it rewrites whole dates, which gives a small fleet that is merged
+    seldom fewer files. Delta rewrites single files anyway.
     """
 
     table_format: str = PARQUET
-    merge_by_hour: bool = False
+    merge_by_date: bool = False
 
     def __post_init__(self):
         if self.table_format not in TABLE_FORMATS:
             raise ValueError(f"the table format must be one of {TABLE_FORMATS}, not {self.table_format!r}")
 
 
-PARQUET_BY_DATE = Layout()
+PARQUET_BY_HOUR = Layout()
 
 
 class FamilyTables:
     """One family's stored tables and the streams that fill them."""
 
-    def __init__(self, spark: SparkSession, family: Family, base: str, layout: Layout = PARQUET_BY_DATE):
+    def __init__(self, spark: SparkSession, family: Family, base: str, layout: Layout = PARQUET_BY_HOUR):
         self.spark = spark
         self.family = family
         self.table_format = layout.table_format
@@ -69,18 +70,26 @@ class FamilyTables:
         if layout.table_format == DELTA:
             self.merged = DeltaUpsertTable(*merged, "event_date", MERGE_KEY)
         else:
-            self.merged = UpsertTable(*merged, "event_hour" if layout.merge_by_hour else "event_date")
+            self.merged = UpsertTable(*merged, "event_date" if layout.merge_by_date else "event_hour")
         outcomes_path = table_path(base, f"{family.topic}_outcomes")
         self.outcomes = AppendTable(spark, outcomes_path, f"outcome string, {periods}, count bigint")
 
     def start_raw(self, feed: Feed, zones: Lookup, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
         """Append every accepted reading, once per listing of its sensor."""
-        enriched = zones.attach(feed.readings(self.family).select(self.family.reading_columns))
+        readings = feed.readings(self.family).select(self.family.reading_columns)
+        enriched = feed.prepared(zones, self.family).attach(readings)
         return to_table(with_event_date(enriched), self.raw_path, trigger, "event_date", self.table_format)
 
     def read_raw(self) -> DataFrame:
-        schema = f"{stored_schema(self.family)}, event_date date" if self.table_format == PARQUET else None
-        return self.spark.read.load(self.raw_path, self.table_format, schema)
+        return self.spark.read.load(self.raw_path, self.table_format, self._raw_schema())
+
+    def follow_raw(self) -> DataFrame:
+        """The raw table as a stream: its rows so far, and those of every batch that is committed later."""
+        reader = self.spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES.of(self.spark))
+        return reader.load(self.raw_path, self.table_format, self._raw_schema())
+
+    def _raw_schema(self) -> str | None:
+        return f"{stored_schema(self.family)}, event_date date" if self.table_format == PARQUET else None
 
     def create_merged(self, history: DataFrame) -> None:
         """Start the merge table from earlier readings, unless it already exists."""
@@ -92,6 +101,7 @@ class FamilyTables:
         A first pass logs how many messages had each outcome and hour, which also tells
         the upsert what to rewrite. Parsing a batch twice costs less than caching it.
         """
+        zones = feed.prepared(zones, self.family)
 
         def merge(checked: DataFrame, batch_id: int) -> None:
             self.outcomes.write(checked.groupBy("outcome", *_PERIODS).count(), batch_id)
@@ -115,12 +125,11 @@ class FamilyTables:
 
 
 def _with_periods(readings: DataFrame) -> DataFrame:
-    """Add ``event_date`` and ``event_hour``, which counts hours since the epoch."""
-    return with_event_date(readings).withColumn("event_hour", period_no("event_time", HOUR))
+    return with_event_hour(with_event_date(readings))
 
 
 def start_ingest(
-    feed: Feed, zones: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP, layout: Layout = PARQUET_BY_DATE
+    feed: Feed, zones: Lookup, base: str, trigger: Trigger = UNTIL_CAUGHT_UP, layout: Layout = PARQUET_BY_HOUR
 ) -> Iterator[StreamingQuery]:
     """Start the raw and the merge stream of every family, for ``await_all`` to wait for."""
     for family in FAMILIES:
@@ -129,7 +138,7 @@ def start_ingest(
         yield tables.start_raw(feed, zones, trigger)
 
 
-def ingest_report(spark: SparkSession, base: str, layout: Layout = PARQUET_BY_DATE) -> DataFrame:
+def ingest_report(spark: SparkSession, base: str, layout: Layout = PARQUET_BY_HOUR) -> DataFrame:
     """Per topic, what became of the messages and what the tables under ``base`` hold."""
 
     def stored(family: Family) -> DataFrame:
@@ -151,14 +160,14 @@ def ingest_report(spark: SparkSession, base: str, layout: Layout = PARQUET_BY_DA
 def all_family_streams(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Ingest all three topics at once into their six tables, and account for every message."""
     base = base or new_workspace(spark)
-    await_all(start_ingest(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)), base))
+    await_all(start_ingest(archived(spark, data_dir), _stored_zones(spark, data_dir), base))
     return ingest_report(spark, base)
 
 
 def raw_zone_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Fill the raw tables of all families side by side, and list what each holds per date."""
     base, feed = base or new_workspace(spark), archived(spark, data_dir)
-    zones = zone_lookup(read_listings(spark, data_dir))
+    zones = _stored_zones(spark, data_dir)
     await_all(FamilyTables(spark, family, base).start_raw(feed, zones) for family in FAMILIES)
     return _inventory(across_families(lambda family: FamilyTables(spark, family, base).read_raw()))
 
@@ -166,7 +175,7 @@ def raw_zone_table(spark: SparkSession, data_dir: str, base: str | None = None)
 def merged_zone_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Fill the merge tables of all families side by side from the topics alone, and list what each holds per date."""
     base, feed = base or new_workspace(spark), archived(spark, data_dir)
-    zones = zone_lookup(read_listings(spark, data_dir))
+    zones = _stored_zones(spark, data_dir)
     await_all(FamilyTables(spark, family, base).start_merge(feed, zones) for family in FAMILIES)
     return _inventory(across_families(lambda family: FamilyTables(spark, family, base).read_merged()))
 
@@ -201,24 +210,62 @@ def soil_moisture_zone_merge(spark: SparkSession, data_dir: str, base: str | Non
     return _store_merged(spark, data_dir, SOIL, base)
 
 
-def _inventory(stored: DataFrame) -> DataFrame:
-    return stored.groupBy("topic", "event_date").agg(
+def share_merge_tables(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """Merge the retained deliveries one by one, and list what an outside reader finds at each table's path after each.
+
+    The reader is plain Parquet and filters nothing. ``avg_value`` is the mean of the
+    family's first measure where it is finite. ``base`` must not hold merge tables yet.
+    """
+    base, zones = base or new_workspace(spark), _stored_zones(spark, data_dir)
+    schema = "batch_no int, event_date date, row_count bigint, sensors bigint, unzoned_rows bigint, avg_value double"
+
+    def merge_and_look(family: Family) -> DataFrame:
+        sightings = AppendTable(spark, table_path(base, f"{family.merge_table}_sightings"), schema)
+        measure = family.measure_names[0]
+
+        def start(feed: Feed, trigger: Trigger) -> StreamingQuery:
+            tables = FamilyTables(feed.spark, family, base)
+            tables.create_merged(read_history(spark, data_dir, family))
+            return tables.start_merge(feed, zones, trigger)
+
+        def look(batch_no: int) -> None:
+            found = spark.read.schema(stored_schema(family)).parquet(table_path(base, family.merge_table))
+            mean = F.avg(F.when(is_finite(measure), F.col(measure))).alias("avg_value")
+            dates = with_event_date(found).groupBy(F.lit(batch_no).alias("batch_no"), "event_date")
+            sightings.write(dates.agg(*_counts(), mean), sightings.next_batch_id())
+
+        replay_through(spark, data_dir, family, start, look)
+        return sightings.read()
+
+    return across_families(dict(zip(FAMILIES, side_by_side(merge_and_look, FAMILIES))).get)
+
+
+def _stored_zones(spark: SparkSession, data_dir: str) -> Lookup:
+    return zone_lookup(read_listings(spark, data_dir)).stored()
+
+
+def _counts() -> list[Column]:
+    return [
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT sensor_id) AS sensors"),
         F.expr("count_if(zone_code IS NULL) AS unzoned_rows"),
-        F.expr("min(event_time) AS first_event_time"),
-        F.expr("max(event_time) AS last_event_time"),
+    ]
+
+
+def _inventory(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("topic", "event_date").agg(
+        *_counts(), F.expr("min(event_time) AS first_event_time"), F.expr("max(event_time) AS last_event_time")
     )
 
 
 def _store_raw(spark: SparkSession, data_dir: str, family: Family, base: str | None) -> DataFrame:
     tables = FamilyTables(spark, family, base or new_workspace(spark))
-    await_all([tables.start_raw(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)))])
+    await_all([tables.start_raw(archived(spark, data_dir), _stored_zones(spark, data_dir))])
     return tables.read_raw().drop("event_date")
 
 
 def _store_merged(spark: SparkSession, data_dir: str, family: Family, base: str | None) -> DataFrame:
     tables = FamilyTables(spark, family, base or new_workspace(spark))
     tables.create_merged(read_history(spark, data_dir, family))
-    await_all([tables.start_merge(archived(spark, data_dir), zone_lookup(read_listings(spark, data_dir)))])
+    await_all([tables.start_merge(archived(spark, data_dir), _stored_zones(spark, data_dir))])
     return tables.read_merged().drop("event_date")

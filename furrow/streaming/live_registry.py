@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.families import Family
 from furrow.operators.joins import Lookup
 from furrow.operators.zones import zone_lookup
-from furrow.sources.batch_tables import AppendTable, UpsertTable
+from furrow.sources.batch_tables import AppendTable, SnapshotTable
 from furrow.sources.files import table_path
 from furrow.sources.registry import listings_of, parse_documents, read_documents
 from furrow.sources.tables import MESSAGE_KEY, stored_schema
@@ -25,7 +25,7 @@ class LiveRegistry:
     def __init__(self, spark: SparkSession, path: str, versions_path: str):
         self.spark = spark
         self.path = path
-        self.versions = UpsertTable(spark, versions_path, "doc_id string, json_text string")
+        self.versions = SnapshotTable(spark, versions_path, "doc_id string, json_text string")
         self._fingerprint: Row | None = None
         self._loaded: tuple[int, Lookup] | None = None
 
@@ -44,7 +44,7 @@ class LiveRegistry:
         kept = documents.join(self.versions.read(), "doc_id", "left")
         version = self.versions.next_batch_id()
         self.versions.write(kept.selectExpr("doc_id", "coalesce(readable_text, json_text) AS json_text"), version)
-        return version, zone_lookup(listings_of(self.versions.read()))
+        return version, zone_lookup(listings_of(self.versions.read())).stored()
 
 
 def live_zoned_table(spark: SparkSession, family: Family, base: str) -> AppendTable:

@@ -1,7 +1,6 @@
 """Windowed means kept in Spark's state store, with a watermark that closes and forgets old windows."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from furrow.operators.joins import union_by_name
 from furrow.operators.windows import LATENESS, WINDOW_LENGTH, watermarked_means
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.files import new_workspace, table_path
-from furrow.streaming.feeds import archived, replayed
+from furrow.streaming.feeds import Feed, archived, replay_through, side_by_side
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, to_console, to_table, to_update_log
 
 _CLOSED_SCHEMA = (
@@ -89,13 +88,14 @@ def start_co2_console(
     plausible = readings.where(CO2.is_plausible())
     if output_mode != "complete":
         plausible = plausible.withWatermark("event_time", LATENESS)
-    hours = (
-        plausible.groupBy(F.window("event_time", WINDOW_LENGTH))
-        .agg(F.count("*").alias("readings"), F.sum("co2").alias("total"))
-        .withColumn("avg_co2", F.expr("total / readings"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "readings", "avg_co2")
-    )
-    return to_console(hours, checkpoint, output_mode, trigger)
+    hours = plausible.groupBy(F.window("event_time", WINDOW_LENGTH))
+    sums = hours.agg(F.count("*").alias("readings"), F.sum("co2").alias("total"))
+    return to_console(_hourly_co2(sums), checkpoint, output_mode, trigger)
+
+
+def _hourly_co2(sums: DataFrame) -> DataFrame:
+    bounds = ["window.start AS window_start", "window.end AS window_end"]
+    return sums.selectExpr(*bounds, "readings", "total / readings AS avg_co2")
 
 
 def stream_metric_agg(
@@ -113,35 +113,34 @@ def stream_metric_agg(
     def wanted(family: Family) -> list[str]:
         return [name for name in family.measure_names if name in measures]
 
-    def queries(topics: ExitStack) -> Iterator[StreamingQuery]:
-        for family in filter(wanted, FAMILIES):
-            feed = topics.enter_context(replayed(spark, data_dir, family))
-            yield start_closed_means(feed.readings(family), wanted(family), base, length, lateness)
+    def closed_means(family: Family) -> DataFrame:
+        def start(feed: Feed, trigger: Trigger) -> StreamingQuery:
+            return start_closed_means(feed.readings(family), wanted(family), base, length, lateness, trigger)
+
+        replay_through(spark, data_dir, family, start, flush=True)
+        return read_closed_means(spark, base, wanted(family))
 
-    with ExitStack() as open_topics:
-        await_all(queries(open_topics))
-    return union_by_name(read_closed_means(spark, base, wanted(family)) for family in filter(wanted, FAMILIES))
+    return union_by_name(side_by_side(closed_means, list(filter(wanted, FAMILIES))))
 
 
 def stream_metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the retained deliveries and return every change to a sensor's running hourly humidity."""
     base = new_workspace(spark)
-    with replayed(spark, data_dir, CLIMATE) as feed:
-        await_all([start_mean_updates(feed.readings(CLIMATE), "humidity", base)])
+
+    def start(feed: Feed, trigger: Trigger) -> StreamingQuery:
+        return start_mean_updates(feed.readings(CLIMATE), "humidity", base, trigger=trigger)
+
+    replay_through(spark, data_dir, CLIMATE, start)
     return updates_table(spark, base, "humidity").read()
 
 
-def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the fleet's hourly CO2 mean on the console, and return the complete result.
+def console_sink(spark: SparkSession, data_dir: str, output_mode: str = "complete") -> DataFrame:
+    """Watch the fleet's hourly CO2 mean on the console, and return the hours that the stream holds at the end.
 
-    The console keeps nothing and prints only the first rows, so the result is read from
-    the state in the query's checkpoint.
+    In complete mode those are all hours, and in the other modes the open ones. The console
+    keeps nothing, so they are read from the query's state: a count and a sum per hour.
     """
     checkpoint = table_path(new_workspace(spark), "co2_console_chk")
-    await_all([start_co2_console(archived(spark, data_dir).readings(GAS), checkpoint)])
-    return spark.read.load(checkpoint, "statestore").selectExpr(
-        "key.window.start AS window_start",
-        "key.window.end AS window_end",
-        "value.count AS readings",
-        "value.sum / value.count AS avg_co2",
-    )
+    await_all([start_co2_console(archived(spark, data_dir).readings(GAS), checkpoint, output_mode)])
+    state = spark.read.load(checkpoint, "statestore").select("key.*", "value.*")
+    return _hourly_co2(state.toDF("window", "readings", "total"))

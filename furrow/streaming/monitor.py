@@ -1,20 +1,21 @@
 """The live monitor: what each micro-batch brought, and how much came from unknown devices."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE
 from furrow.functions.clock import HOUR, period_start, shifted
+from furrow.operators.joins import Lookup
 from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
 from furrow.operators.windows import LATENESS
-from furrow.operators.zones import zone_lookup
+from furrow.operators.zones import ZONE_COLUMNS, zone_lookup
 from furrow.sources.batch_tables import AppendTable
-from furrow.sources.console import PREVIEW_ROWS, preview
-from furrow.sources.files import checkpoint_path, checkpointed, new_workspace, table_path
-from furrow.sources.registry import listings_of, read_documents
+from furrow.sources.console import PREVIEW_ROWS, preview, print_table
+from furrow.sources.files import checkpoint_path, new_workspace, table_path
+from furrow.sources.registry import load_listings
 from furrow.sources.tables import registry_path
-from furrow.streaming.feeds import Feed, replayed
+from furrow.streaming.feeds import Feed, replay_through
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
 
@@ -35,9 +36,15 @@ class UnknownTotal:
             self._total = self._sum(self.table.read(before=batch_id)) if batch_id else 0
         return self._total
 
-    def report(self, batch_id: int) -> None:
-        """Add a batch that has just been stored, and print the new total."""
-        self._total = self.before(batch_id) + self._sum(self.table.read_batch(batch_id))
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, which are summed on their way out, and print the new total."""
+        if self.table.has_batch(batch_id):
+            added = self._sum(self.table.read_batch(batch_id))
+        else:
+            written = Observation()
+            self.table.write(rows.observe(written, F.sum("unknown_in_batch").alias("unknown")), batch_id)
+            added = written.get["unknown"] or 0
+        self._total = self.before(batch_id) + added
         print(f"Messages from unknown sensors so far: {self._total}")
 
     @staticmethod
@@ -71,33 +78,36 @@ def start_monitor(
     stored under ``base``. One pass over the batch yields both, since rejected messages
     travel along as one group without a sensor. A preview reads only the first rows.
     """
-    listings = checkpointed(listings_of(read_documents(feed.spark, registry)))
+    listings = load_listings(feed.spark, registry)
     preview("Zone registry", listings)
-    zones = zone_lookup(listings)
+    zones = feed.prepared(zone_lookup(listings), CLIMATE)
     summaries = _summaries_table(feed.spark, base)
     unknown_total = UnknownTotal(summaries)
     groups = ["batch_no", "sensor_id", period_start("event_time", HOUR).alias("window_start")]
     figures = ["avg(temperature) AS avg_temperature", f"count_if(outcome = '{UNKNOWN_SENSOR}') AS unknown_in_batch"]
 
     def report(checked: DataFrame, batch_id: int) -> None:
-        summaries.write(zones.attach(checked).groupBy(groups).agg(*map(F.expr, figures)), batch_id)
-        readings = accepted(checked).drop("outcome")
-        # A shuffled join would work through the whole batch for the few rows that are shown.
-        shown = readings if zones.fits_broadcast() else readings.limit(PREVIEW_ROWS)
-        preview(f"Batch {batch_id}, readings", readings)
-        preview(f"Batch {batch_id}, with zones", zones.attach(shown))
+        named = zones.attach(checked).withColumn("sensor_id", F.expr(f"if(outcome = '{OK}', sensor_id, NULL)"))
+        unknown_total.store(named.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
+        _preview_readings(f"Batch {batch_id}", accepted(checked).select(CLIMATE.reading_columns), zones)
         preview(f"Batch {batch_id}, hourly means", _averages(summaries.read_batch(batch_id)))
-        unknown_total.report(batch_id)
 
-    stream = (
-        feed.checked(CLIMATE)
-        .select("batch_no", "outcome", *CLIMATE.reading_columns)
-        .withColumn("sensor_id", F.expr(f"if(outcome = '{OK}', sensor_id, NULL)"))
-    )
+    stream = feed.checked(CLIMATE).select("batch_no", "outcome", *CLIMATE.reading_columns)
     stream.printSchema()
     return for_each_batch(stream.withWatermark("event_time", LATENESS), checkpoint, report, trigger)
 
 
+def _preview_readings(title: str, readings: DataFrame, zones: Lookup) -> None:
+    """Print the first readings without and with their zones. Only those few are joined, and they are fetched once."""
+    first = readings.coalesce(1).limit(PREVIEW_ROWS).withColumn("reading", F.monotonically_increasing_id())
+    columns = [*readings.columns, *ZONE_COLUMNS]
+    as_text = (f"coalesce(string({name}), 'NULL')" for name in columns)
+    rows = zones.attach(first).selectExpr("reading", *as_text).take(PREVIEW_ROWS)
+    plain = {reading: cells[: len(readings.columns)] for reading, *cells in rows}
+    print_table(f"{title}, readings", readings.columns, plain.values())
+    print_table(f"{title}, with zones", columns, (cells for _, *cells in rows))
+
+
 def run_monitor(feed: Feed, registry: str, checkpoint: str, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> None:
     """Start the monitor and wait until the trigger ends or the stream fails."""
     await_all([start_monitor(feed, registry, checkpoint, base, trigger)])
@@ -120,8 +130,7 @@ def start_unknown_counter(senders: DataFrame, base: str, trigger: Trigger = UNTI
             "count_if(NOT known) AS unknown_in_batch",
             f"count_if(NOT known) + {total.before(batch_id)} AS unknown_total",
         )
-        counts.write(figures, batch_id)
-        total.report(batch_id)
+        total.store(figures, batch_id)
 
     return for_each_batch(senders.select("batch_no", "known"), counts.checkpoint, count, trigger)
 
@@ -129,16 +138,17 @@ def start_unknown_counter(senders: DataFrame, base: str, trigger: Trigger = UNTI
 def per_batch_hourly_avg(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monitor over the retained deliveries and return every batch's hourly mean temperatures."""
     base = new_workspace(spark)
-    with replayed(spark, data_dir, CLIMATE) as feed:
-        run_monitor(feed, registry_path(data_dir), checkpoint_path(table_path(base, "monitor")), base)
+    registry, checkpoint = registry_path(data_dir), checkpoint_path(table_path(base, "monitor"))
+    replay_through(spark, data_dir, CLIMATE, lambda feed, pace: start_monitor(feed, registry, checkpoint, base, pace))
     return read_batch_averages(spark, base)
 
 
 def unknown_sensor_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each retained delivery, the number of messages from unknown sensors and its running total."""
     base = new_workspace(spark)
-    with replayed(spark, data_dir, CLIMATE) as feed:
-        await_all([start_unknown_counter(feed.senders(CLIMATE), base)])
+    replay_through(
+        spark, data_dir, CLIMATE, lambda feed, pace: start_unknown_counter(feed.senders(CLIMATE), base, pace)
+    )
     return unknown_counts_table(spark, base).read()
 
 
@@ -155,6 +165,8 @@ def micro_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         log.write(summary.selectExpr(f"{batch_id}L AS micro_batch", "*"), batch_id)
 
-    with replayed(spark, data_dir, CLIMATE) as feed:
-        await_all([for_each_batch(feed.readings(CLIMATE).select("batch_no", "event_time"), log.checkpoint, record)])
+    def start(feed: Feed, trigger: Trigger) -> StreamingQuery:
+        return for_each_batch(feed.readings(CLIMATE).select("batch_no", "event_time"), log.checkpoint, record, trigger)
+
+    replay_through(spark, data_dir, CLIMATE, start)
     return log.read()

@@ -12,7 +12,7 @@ from furrow.streaming.feeds import archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, to_update_log
 
 
-def first_copies(readings: DataFrame, family: Family, horizon: str | None = None) -> DataFrame:
+def first_copies(readings: DataFrame, family: Family) -> DataFrame:
     """A stream, for update mode, of each distinct reading in the batch that first brings it.
 
     ``dropDuplicates`` would send every copy through the shuffle, and all copies from a
@@ -20,13 +20,9 @@ def first_copies(readings: DataFrame, family: Family, horizon: str | None = None
     It remembers the first and last batch of each reading, by the batch's own clock, and
     a reading is new while the two are the same.
 
-    By default every reading is remembered for good, which is what it takes to catch a
-    copy however late it comes. A ``horizon`` such as "7 days" bounds the state instead,
-    and drops readings that are later than that.
+    Every reading is remembered for good, which is what it takes to catch a copy however late it comes.
     """
     stamped = readings.select(*family.reading_columns, F.current_timestamp().alias("batch_time"))
-    if horizon:
-        stamped = stamped.withWatermark("event_time", horizon)
     seen = stamped.groupBy(family.reading_columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
     return seen.where("is_new").drop("is_new")
 
@@ -36,11 +32,11 @@ def distinct_readings_table(spark: SparkSession, family: Family, base: str) -> A
 
 
 def start_first_copies(
-    readings: DataFrame, family: Family, base: str, horizon: str | None = None, trigger: Trigger = UNTIL_CAUGHT_UP
+    readings: DataFrame, family: Family, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Append ``first_copies`` to ``distinct_readings_table``. What was passed on is remembered across restarts."""
     table = distinct_readings_table(readings.sparkSession, family, base)
-    return to_update_log(first_copies(readings, family, horizon), table, trigger)
+    return to_update_log(first_copies(readings, family), table, trigger)
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -2,20 +2,18 @@
 
 Without a watermark Spark's state store could never forget a key, so these jobs keep
 their state in the result table itself. Each summary is mergeable: a batch is reduced
-to partial figures, which are folded into the dates that they touch.
+to partial figures, which are folded into the hours that they touch.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE, MEASURE_NAMES, TEMPERATURE
-from furrow.functions.clock import HOUR, MINUTE, period_start, utc_date
+from furrow.functions.clock import HOUR, MINUTE, period_no, period_start
 from furrow.operators.joins import Lookup
 from furrow.operators.zones import zone_memberships
-from furrow.sources.batch_tables import UpsertTable
+from furrow.sources.batch_tables import SnapshotTable, UpsertTable
 from furrow.sources.files import new_workspace, table_path
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import MESSAGE_KEY, across_families
@@ -28,9 +26,9 @@ _POOLED_MEAN = "sum(avg_temperature * readings) / sum(readings) AS avg_temperatu
 def hourly_table(spark: SparkSession, base: str) -> UpsertTable:
     schema = (
         "sensor_id string, window_start timestamp, readings bigint, avg_temperature double,"
-        " min_temperature double, max_temperature double, last_batch_no int, event_date date"
+        " min_temperature double, max_temperature double, last_batch_no int, event_hour bigint"
     )
-    return UpsertTable(spark, table_path(base, "hourly_temperature"), schema, "event_date")
+    return UpsertTable(spark, table_path(base, "hourly_temperature"), schema, "event_hour")
 
 
 def start_hourly_table(readings: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -38,7 +36,7 @@ def start_hourly_table(readings: DataFrame, base: str, trigger: Trigger = UNTIL_
     table = hourly_table(readings.sparkSession, base)
 
     def combine(figures: DataFrame) -> DataFrame:
-        return figures.groupBy("sensor_id", "window_start", "event_date").agg(
+        return figures.groupBy("sensor_id", "window_start", "event_hour").agg(
             F.expr("sum(readings) AS readings"),
             F.expr(_POOLED_MEAN),
             F.expr("min(min_temperature) AS min_temperature"),
@@ -50,7 +48,7 @@ def start_hourly_table(readings: DataFrame, base: str, trigger: Trigger = UNTIL_
         figures = batch.select(
             "sensor_id",
             period_start("event_time", HOUR).alias("window_start"),
-            utc_date("event_time").alias("event_date"),
+            period_no("event_time", HOUR).alias("event_hour"),
             F.expr("1L AS readings"),
             *(F.expr(f"temperature AS {figure}_temperature") for figure in ("avg", "min", "max")),
             F.expr("batch_no AS last_batch_no"),
@@ -64,9 +62,9 @@ def start_hourly_table(readings: DataFrame, base: str, trigger: Trigger = UNTIL_
 def zone_windows_table(spark: SparkSession, base: str) -> UpsertTable:
     schema = (
         "zone_code bigint, window_start timestamp, window_end timestamp, readings bigint,"
-        " avg_temperature double, max_temperature double, event_date date"
+        " avg_temperature double, max_temperature double, event_hour bigint"
     )
-    return UpsertTable(spark, table_path(base, "zone_sliding_temperature"), schema, "event_date")
+    return UpsertTable(spark, table_path(base, "zone_sliding_temperature"), schema, "event_hour")
 
 
 def start_zone_windows(
@@ -85,7 +83,7 @@ def start_zone_windows(
     table = zone_windows_table(readings.sparkSession, base)
 
     def combine(figures: DataFrame) -> DataFrame:
-        return figures.groupBy("zone_code", "window_start", "window_end", "event_date").agg(
+        return figures.groupBy("zone_code", "window_start", "window_end", "event_hour").agg(
             F.expr("sum(readings) AS readings"), F.expr(_POOLED_MEAN), F.expr("max(max_temperature) AS max_temperature")
         )
 
@@ -100,7 +98,7 @@ def start_zone_windows(
             )
             .withColumn("window", F.window("step", f"{steps * step_minutes} minutes", f"{step_minutes} minutes"))
             .selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-            .withColumn("event_date", utc_date("window_start"))
+            .withColumn("event_hour", period_no("window_start", HOUR))
         )
         table.upsert(figures.drop("step", "window"), batch_id, combine)
 
@@ -108,13 +106,13 @@ def start_zone_windows(
     return for_each_batch(stream, table.checkpoint, update, trigger)
 
 
-def latest_table(spark: SparkSession, base: str) -> UpsertTable:
+def latest_table(spark: SparkSession, base: str) -> SnapshotTable:
     measures = ", ".join(f"{name} double" for name in MEASURE_NAMES)
     schema = (
         "topic string, sensor_id string, event_time timestamp, record_time timestamp,"
         f" msg_partition bigint, msg_offset bigint, {measures}, readings bigint"
     )
-    return UpsertTable(spark, table_path(base, "latest_readings"), schema)
+    return SnapshotTable(spark, table_path(base, "latest_readings"), schema)
 
 
 def start_latest_readings(feed: Feed, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -122,30 +120,28 @@ def start_latest_readings(feed: Feed, base: str, trigger: Trigger = UNTIL_CAUGHT
     table = latest_table(feed.spark, base)
     by_recency = ["event_time", "record_time", *MESSAGE_KEY, *MEASURE_NAMES]
 
-    def combine(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("sensor_id", "topic")
-            .agg(F.max(F.struct(*by_recency)).alias("newest"), F.sum("readings").alias("readings"))
-            .select("topic", "sensor_id", "newest.*", "readings")
-        )
+    def update(batch: DataFrame, batch_id: int) -> None:
+        sensors = batch.unionByName(table.read(before=batch_id)).groupBy("sensor_id", "topic")
+        newest = sensors.agg(F.max(F.struct(*by_recency)).alias("newest"), F.sum("readings").alias("readings"))
+        table.write(newest.select("topic", "sensor_id", "newest.*", "readings"), batch_id)
 
     stream = across_families(feed.readings).selectExpr("topic", "sensor_id", *by_recency, "1L AS readings")
-    return for_each_batch(stream, table.checkpoint, partial(table.upsert, combine=combine), trigger)
+    return for_each_batch(stream, table.checkpoint, update, trigger)
 
 
 def incremental_hourly_table(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the stored hourly temperature figures up to date; late readings amend their hour."""
     base = base or new_workspace(spark)
     await_all([start_hourly_table(archived(spark, data_dir).readings(CLIMATE), base)])
-    return hourly_table(spark, base).read().drop("event_date")
+    return hourly_table(spark, base).read().drop("event_hour")
 
 
 def stream_zone_sliding_avg(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the moving one-hour view of each zone's temperature up to date, in steps of fifteen minutes."""
     base = base or new_workspace(spark)
-    memberships = zone_memberships(read_listings(spark, data_dir))
+    memberships = zone_memberships(read_listings(spark, data_dir)).stored()
     await_all([start_zone_windows(archived(spark, data_dir).readings(CLIMATE), memberships, base)])
-    return zone_windows_table(spark, base).read().drop("event_date")
+    return zone_windows_table(spark, base).read().drop("event_hour")
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.families import CLIMATE
-from furrow.functions.clock import MINUTE, micros_between, period_no, utc_date
+from furrow.functions.clock import MINUTE, micros_between, period_no
 from furrow.operators.joins import Lookup
 from furrow.operators.validation import name_senders, with_sent_id
-from furrow.sources.batch_tables import UpsertTable
+from furrow.sources.batch_tables import SnapshotTable, UpsertTable
 from furrow.sources.files import cached, new_workspace, table_path
+from furrow.sources.tables import with_event_hour
 from furrow.streaming.feeds import archived
 from furrow.streaming.sinks import UNTIL_CAUGHT_UP, Trigger, await_all, for_each_batch
 
@@ -18,8 +19,8 @@ COUNTERS = 1_000
 
 
 def activity_table(spark: SparkSession, base: str) -> UpsertTable:
-    schema = "sent_id string, first_time timestamp, last_time timestamp, messages bigint, record_date date"
-    return UpsertTable(spark, table_path(base, "unknown_sender_activity"), schema, "record_date")
+    schema = "sent_id string, first_time timestamp, last_time timestamp, messages bigint, event_hour bigint"
+    return UpsertTable(spark, table_path(base, "unknown_sender_activity"), schema, "event_hour")
 
 
 def start_unknown_activity(senders: DataFrame, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -31,7 +32,7 @@ def start_unknown_activity(senders: DataFrame, base: str, trigger: Trigger = UNT
     table = activity_table(senders.sparkSession, base)
 
     def combine(activity: DataFrame) -> DataFrame:
-        slots = activity.groupBy("sent_id", "record_date", period_no("first_time", SESSION_PAUSE).alias("slot"))
+        slots = activity.groupBy("sent_id", "event_hour", period_no("first_time", SESSION_PAUSE).alias("slot"))
         return slots.agg(
             F.expr("min(first_time) AS first_time"),
             F.expr("max(last_time) AS last_time"),
@@ -41,7 +42,7 @@ def start_unknown_activity(senders: DataFrame, base: str, trigger: Trigger = UNT
     stream = (
         senders.where("NOT known")
         .selectExpr("sent_id", "record_time AS first_time", "record_time AS last_time", "1L AS messages")
-        .withColumn("record_date", utc_date("first_time"))
+        .transform(with_event_hour, "first_time")
     )
     return for_each_batch(
         stream, table.checkpoint, lambda batch, batch_id: table.upsert(combine(batch), batch_id, combine), trigger
@@ -64,9 +65,9 @@ def sessions_of(activity: DataFrame) -> DataFrame:
     )
 
 
-def counters_table(spark: SparkSession, base: str) -> UpsertTable:
+def counters_table(spark: SparkSession, base: str) -> SnapshotTable:
     schema = "sent_id string, counter bigint, discounted bigint, total_messages bigint"
-    return UpsertTable(spark, table_path(base, "sender_counters"), schema)
+    return SnapshotTable(spark, table_path(base, "sender_counters"), schema)
 
 
 def start_sender_counters(

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from furrow.sources.batch_tables import AppendTable
 from furrow.sources.console import PREVIEW_ROWS
-from furrow.sources.files import checkpoint_path
+from furrow.sources.files import FileSystem, checkpoint_path, table_path
 
 _POLL_SECONDS = 0.1
 
@@ -30,6 +30,7 @@ class Trigger:
 
 
 UNTIL_CAUGHT_UP = Trigger()
+AS_IT_ARRIVES = Trigger("0 seconds")
 
 
 def for_each_batch(
@@ -60,7 +61,13 @@ def to_table(
     partition_by: str | None = None,
     table_format: str = "parquet",
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once, with the checkpoint beside the table."""
+    """Append a stream to a table exactly once, with the checkpoint beside the table.
+
+    Under a new checkpoint Spark would take the table's old batches for its own and skip as many, so that is refused.
+    """
+    files = FileSystem(stream.sparkSession, path)
+    if not files.exists(checkpoint_path(path)) and files.glob(table_path(path, "_spark_metadata/[0-9]*")):
+        raise RuntimeError(f"{path} belongs to another streaming query; was its checkpoint lost?")
     writer = trigger.writer_of(stream)
     return writer.start(path, table_format, partitionBy=partition_by, checkpointLocation=checkpoint_path(path))
 

@@ -1,6 +1,7 @@
 """Jobs at the edge of the system: publishing, subscribing, and keeping what validation turns away."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,34 +23,42 @@ logger = logging.getLogger(__name__)
 QUARANTINE_TABLE = "quarantine"
 
 
-def failures_table(spark: SparkSession, base: str) -> AppendTable:
-    return AppendTable(spark, table_path(base, "publish_failures"), f"{OUTGOING_SCHEMA}, failure string")
+def read_failures(spark: SparkSession, base: str) -> DataFrame:
+    """The readings that could not be published, at once or as a stream, each with its ``failure``."""
+    return _failures_table(spark, base, "publish").read().union(_failures_table(spark, base, "publisher").read())
 
 
-def publish(readings: DataFrame, broker: Broker, base: str, batch_id: int | None = None) -> dict[str, int]:
+def publish(readings: DataFrame, broker: Broker, base: str) -> dict[str, int]:
     """Publish typed readings to their topics, and return how many failed for each reason.
 
-    A reading with an unknown topic or a null field does not hold up the rest: it goes
-    to the failures table under ``base``. That write comes last and marks the batch as
-    done, so only a crash between the two steps publishes a batch twice.
+    A reading with an unknown topic or a null field does not hold up the rest: it is kept under ``base``.
     """
-    failures = failures_table(readings.sparkSession, base)
-    batch_id = failures.next_batch_id() if batch_id is None else batch_id
-    if not failures.has_batch(batch_id):
-        broker.publish(encode_readings(readings), [family.topic for family in FAMILIES])
-        failures.write(unpublishable(readings), batch_id)
-    counts = dict(failures.read_batch(batch_id).groupBy("failure").count().collect())
-    if counts:
-        logger.warning("readings that were not published: %s; they are kept in %s", counts, failures.path)
-    return counts
+    failures = _failures_table(readings.sparkSession, base, "publish")
+    return _publish_batch(readings, failures.next_batch_id(), broker, failures)
 
 
 def start_publisher(
     readings: DataFrame, broker: Broker, base: str, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
-    """Publish a stream of typed readings, one delivery per micro-batch."""
-    checkpoint = failures_table(readings.sparkSession, base).checkpoint
-    return for_each_batch(readings, checkpoint, lambda batch, batch_id: publish(batch, broker, base, batch_id), trigger)
+    """Like ``publish`` for a stream, with one delivery per micro-batch."""
+    failures = _failures_table(readings.sparkSession, base, "publisher")
+    return for_each_batch(readings, failures.checkpoint, partial(_publish_batch, broker=broker, log=failures), trigger)
+
+
+def _failures_table(spark: SparkSession, base: str, writer: str) -> AppendTable:
+    """Each writer numbers its own batches, and so has a table of its own."""
+    return AppendTable(spark, table_path(base, f"{writer}_failures"), f"{OUTGOING_SCHEMA}, failure string")
+
+
+def _publish_batch(readings: DataFrame, batch_id: int, broker: Broker, log: AppendTable) -> dict[str, int]:
+    """Logging the failures comes last and marks the batch as done, so only a crash in between publishes it twice."""
+    if not log.has_batch(batch_id):
+        broker.publish(encode_readings(readings), [family.topic for family in FAMILIES])
+        log.write(unpublishable(readings), batch_id)
+    counts = dict(log.read_batch(batch_id).groupBy("failure").count().collect())
+    if counts:
+        logger.warning("readings that were not published: %s; they are kept in %s", counts, log.path)
+    return counts
 
 
 def decoded_stream(source: Source, topic: str, starting: str, bookmarks: str | None = None) -> DataFrame:
@@ -90,7 +99,7 @@ def topic_stream(
 ) -> DataFrame:
     """Subscribe to a topic just before one of its retained deliveries, and land the envelopes that follow."""
     with replay(spark, data_dir, family_of(topic), below=subscribe_before) as played:
-        stream = decoded_stream(FileBroker(spark, played.broker.root), topic, starting)
+        stream = decoded_stream(played.broker, topic, starting)
         played.release()
         return drain_to_table(stream, table_path(new_workspace(spark), "envelopes"))
 

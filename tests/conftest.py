@@ -53,6 +53,8 @@ def spark_as_if_huge(spark):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with a small fleet's messages, history and registry."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data, such as sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

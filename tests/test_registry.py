@@ -1,7 +1,10 @@
 """Loading the registry from JSON files. The documents are made up, and some are damaged on purpose."""
 
+import json
+
 from furrow.operators.zones import zone_lookup
-from furrow.sources.registry import listings_of, parse_documents, read_documents
+from furrow.plans.exchange import import_registry
+from furrow.sources.registry import listings_of, load_listings, parse_documents, read_documents
 from furrow.streaming.live_registry import LiveRegistry
 from tests.comparing import assert_same_rows, rows_of
 from tests.fleets import document, listing
@@ -29,6 +32,35 @@ def test_only_one_whole_object_is_readable(spark):
     assert_same_rows(parsed.where("document IS NOT NULL").select("doc_id"), [(0,), (1,), (2,)])
 
 
+def test_a_byte_order_mark_or_a_mistyped_field_loses_no_sensor(spark, tmp_path, caplog):
+    (tmp_path / "marked.json").write_text("\N{BYTE ORDER MARK}" * 2 + document({1: [listing(1)]}), encoding="utf-8")
+    (tmp_path / "quoted.json").write_text(document({"3": [listing(2, "north")]}))
+    (tmp_path / "key twice.json").write_text(document({4: [listing(3)]}).replace('"id": 4', '"id": 0, "id": 4'))
+    (tmp_path / "empty.json").touch()
+    found = load_listings(spark, str(tmp_path)).select("sensor_id", "zone_code", "latitude")
+    assert_same_rows(found, [("Sensor1", 1, 40.0), ("Sensor2", 3, None), ("Sensor3", 4, 40.0)])
+    assert "empty.json" in caplog.text
+
+
+def test_an_import_counts_mistyped_fields_and_reports_unreadable_files(spark, tmp_path):
+    sensors = [7, {"id": "013", "nombre": 5, "latitud": "1.5", "longitud": 2, "tipo": None}]
+    sensors += [{"id": code} for code in (1.0, "-1", " 1", True, 2**63, str(2**63), 2**63 - 1)]
+    zones = ['{"sensores": [{}]}', {"sensores": {"id": 1}}, {"id": "3", "nombre": ["x"], "sensores": sensors}]
+    (folder := tmp_path / "uploads").mkdir()
+    for name, text in {"farm": json.dumps({"zonas": zones}), "no list": '{"zonas": 1}', "cut": '{"zonas": ['}.items():
+        (folder / name).write_text(text)
+
+    listings = import_registry(spark, str(folder), str(tmp_path))
+    assert_same_rows(
+        listings.select("zone_no", "zone_code", "zone_name", "sensor_id", "latitude").distinct(), [(3, 3, *[None] * 3)]
+    )
+    expected = [
+        (1, None, None, 2), (2, 13, 2.0, 5), *((n, None, None, 3) for n in range(3, 9)), (9, 2**63 - 1, None, 2)
+    ]
+    assert_same_rows(listings.select("listing_no", "sensor_code", "longitude", "mistyped_fields"), expected)
+    assert rows_of(spark.read.parquet(str(tmp_path / "unreadable_registry_files"))) == [((folder / "cut").as_uri(),)]
+
+
 def test_a_reading_gets_one_row_per_listing_and_keeps_one_without(spark, tmp_path):
     path = tmp_path / "farm.json"
     path.write_text(document({1: [listing(1), listing(2)], 2: [listing(2)]}))

@@ -10,6 +10,7 @@ from furrow.services import SERVICES, Deployment, run_services
 from furrow.sources.tables import MESSAGE_KEY, read_known_sensors, read_messages, registry_path
 from furrow.sources.topics import FileBroker
 from furrow.streaming import alerts, anomalies, change_feed, dry_heat, monitor, resends, rollups, senders, transport
+from furrow.streaming.daily_climate import read_daily_climate
 from furrow.streaming.feeds import Feed
 from furrow.streaming.ingest import FamilyTables
 from furrow.streaming.live_registry import live_zoned_table
@@ -17,7 +18,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
 
 
 def table(open_table, *dropped: str):
-    return lambda spark, base: open_table(spark, base).read().drop("event_date", *dropped)
+    return lambda spark, base: open_table(spark, base).read().drop("event_hour", *dropped)
 
 
 def raw(family):
@@ -33,6 +34,7 @@ STORED = {
     **{family.raw_table: raw(family) for family in FAMILIES},
     **{family.merge_table: merged(family) for family in FAMILIES},
     "per_batch_hourly_avg": monitor.read_batch_averages,
+    "stream_daily_climate_from_raw": read_daily_climate,
     "unknown_sensor_count": table(monitor.unknown_counts_table),
     "quarantine_rejected_messages": lambda spark, base: spark.read.parquet(f"{base}/{transport.QUARANTINE_TABLE}"),
     "stream_drop_resends": lambda spark, base: resends.distinct_readings_table(spark, SOIL, base).read(),
@@ -69,6 +71,7 @@ def base(spark, awkward_data, tmp_path_factory) -> str:
         run_services(SERVICES, deployment)
         if position == 2:
             forget_last_commits(folder)
+    run_services(["daily_climate"], deployment)
     return str(folder)
 
 

@@ -1,6 +1,7 @@
 """Operators stay exact, and spread their work, when one key holds a third of the rows."""
 
 import statistics
+from bisect import bisect
 from collections import Counter
 from itertools import islice
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from furrow.functions.clock import HOUR
 from furrow.limits import BROADCAST_BYTES, GROUP_ROWS
 from furrow.operators.joins import SALTS, Lookup, join_back, salted_join
-from furrow.operators.ranking import exact_median, first_rows
+from furrow.operators.ranking import exact_median, first_rows, with_running_sums
 from furrow.operators.regression import least_squares
 from furrow.operators.series import Series
 from furrow.operators.skew import busy_keys, busy_keys_with, task_count
@@ -79,6 +80,22 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, readings, configure,
     assert SALTS / 2 < tasks_of_busy_sensor(salted) <= SALTS < tasks_of_busy_sensor(spread)
 
 
+def test_a_lookup_that_knows_the_past_copies_only_its_busy_rows(spark, readings, configure, many_tasks):
+    configure({BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 100})
+    names = Lookup(readings.select("sensor_id").distinct(), "sensor_id")
+    assert names.expecting(lambda: readings.limit(0), "sensor_id") is names
+    joined = names.expecting(lambda: readings, "sensor_id").attach(readings)
+    tasks = Counter(key for key, _ in set(rows_of(joined.select("sensor_id", F.spark_partition_id()))))
+    assert tasks.pop("busy") > SALTS and set(tasks.values()) == {1}
+
+
+def test_running_sums_cross_the_ranges_of_a_busy_key(readings, values, many_tasks):
+    sums = with_running_sums(readings.groupBy("sensor_id", "value").count(), ["sensor_id"], F.col("value"), "count")
+    expected = {(key, value, bisect(group, value), len(group)) for key, group in values.items() for value in group}
+    assert_same_rows(sums.drop("count"), expected)
+    assert tasks_of_busy_sensor(sums) > 3
+
+
 def test_joining_back_lets_spark_split_a_heavy_key_where_a_plain_join_does_not(readings, configure):
     small = {"adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k", "adaptive.advisoryPartitionSizeInBytes": "10k"}
     settings = {"shuffle.partitions": 40, "autoBroadcastJoinThreshold": -1, **small}

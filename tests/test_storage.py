@@ -1,6 +1,5 @@
 """Tables that micro-batches write, and the folders around them."""
 
-import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,11 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from furrow.sources.batch_tables import AppendTable, UpsertTable
+from furrow.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
 from furrow.sources.delta import merge_statement
 from furrow.sources.files import FileSystem, checkpoint_path, new_workspace, shared_folder, table_path
 from furrow.sources.tables import write_table
-from tests.comparing import assert_same_rows, plan_of
+from tests.comparing import assert_same_rows
 
 SCHEMA = "key string, n bigint, day date"
 MONDAY, TUESDAY = date(2025, 4, 7), date(2025, 4, 8)
@@ -28,8 +27,12 @@ def add_up(counts):
     return counts.groupBy("key", "day").agg(F.sum("n").alias("n"))
 
 
-def batch_folders(table) -> list[Path]:
-    return sorted(Path(table.path).glob("batch=*"))
+def counts_table(spark, folder: Path) -> UpsertTable:
+    return UpsertTable(spark, str(folder / "counts"), SCHEMA, "day")
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def test_a_checkpoint_lies_beside_its_table():
@@ -47,52 +50,82 @@ def test_a_repeated_batch_is_stored_once(spark, tmp_path, rows):
 
 
 def test_a_half_written_batch_does_not_count_after_a_restart(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
-    table.upsert(rows(("a", 1, MONDAY)), 0, add_up)
-    table.upsert(rows(("a", 2, MONDAY)), 1, add_up)
-    (batch_folders(table)[-1] / "_SUCCESS").unlink()
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in (0, 1):
+        table.write(rows(("a", batch_id, MONDAY)), batch_id)
+    next(tmp_path.glob("batch=1_*/_SUCCESS")).unlink()
 
-    table = UpsertTable(spark, table.path, SCHEMA, "day")
-    assert_same_rows(table.read(), [("a", 1, MONDAY)])
+    table = AppendTable(spark, table.path, SCHEMA)
+    assert_same_rows(table.read(), [("a", 0, MONDAY)])
+    table.write(rows(("a", 1, MONDAY)), 1)
+    assert_same_rows(table.read(), [("a", 0, MONDAY), ("a", 1, MONDAY)])
+
+
+@pytest.mark.parametrize("renames", range(4))
+def test_an_upsert_that_crashes_between_renames_is_completed_once(spark, tmp_path, rows, monkeypatch, renames):
+    batch, allowed = rows(("a", 1, MONDAY), ("a", 1, TUESDAY)), [FileSystem.rename] * renames
+    counts_table(spark, tmp_path).create(batch)
+    with monkeypatch.context() as failing, pytest.raises(IndexError):
+        failing.setattr(FileSystem, "rename", lambda *arguments: allowed.pop()(*arguments))
+        counts_table(spark, tmp_path).upsert(batch, 0, add_up)
+
+    table = counts_table(spark, tmp_path)
     for _ in range(2):
-        table.upsert(rows(("a", 2, MONDAY)), 1, add_up)
-    assert_same_rows(table.read(), [("a", 3, MONDAY)])
+        table.upsert(batch, 0, add_up)
+    assert_same_rows(spark.read.parquet(table.path), [("a", 2, MONDAY), ("a", 2, TUESDAY)])
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
+    table = counts_table(spark, tmp_path)
     table.create(rows(("a", 1, MONDAY), ("a", 1, TUESDAY)))
     table.create(rows(("too late", 1, MONDAY)))
+    before = data_files(table.path)
     table.upsert(rows(("a", 5, TUESDAY), ("b", 1, TUESDAY)), 0, add_up)
     assert_same_rows(table.read(), [("a", 1, MONDAY), ("a", 6, TUESDAY), ("b", 1, TUESDAY)])
-    assert_same_rows(table.read(before=0), [("a", 1, MONDAY), ("a", 1, TUESDAY)])
-    assert [path.name for path in batch_folders(table)[-1].glob("day=*")] == [f"day={TUESDAY}"]
+    assert {path.parent.name for path in data_files(table.path) ^ before} == {f"day={TUESDAY}"}
 
 
 @pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date.max], ids=str)
 def test_any_date_that_a_wrong_clock_gives_can_be_upserted(spark, tmp_path, rows, day):
-    table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
+    table = counts_table(spark, tmp_path)
     table.create(rows(("a", 1, day), ("a", 1, MONDAY)))
-    assert re.search(r"PartitionFilters: \[.*day", plan_of(table.read_touched(rows(("a", 2, day)))))
+    assert len(table.read_partitions(table.partitions_of(rows(("a", 2, day)))).inputFiles()) == 1
     table.upsert(rows(("a", 2, day)), 0, add_up)
     assert_same_rows(table.read(), [("a", 3, day), ("a", 1, MONDAY)])
 
 
 def test_a_partition_can_be_replaced_by_nothing(spark, tmp_path, rows):
-    table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
+    table = counts_table(spark, tmp_path)
     table.create(rows(("a", 1, MONDAY), ("a", 1, TUESDAY)))
     table.replace_partition(rows(("elsewhere", 9, MONDAY)), str(TUESDAY))
     assert_same_rows(table.read(), [("a", 1, MONDAY)])
 
 
-def test_a_writer_removes_only_its_own_outdated_states(spark, tmp_path, rows, configure):
-    configure({"spark.sql.streaming.minBatchesToRetain": 1})
-    for run in ([0], [1, 2, 3, 4]):
-        table = UpsertTable(spark, str(tmp_path / "counts"), SCHEMA, "day")
+def test_a_writer_removes_only_its_own_outdated_partitions(spark, tmp_path, rows):
+    for run in ([0], range(1, 7)):
+        table = counts_table(spark, tmp_path)
         for batch_id in run:
-            table.upsert(rows(("a", 1, TUESDAY if batch_id == 1 else MONDAY)), batch_id, add_up)
-    assert [folder.name.partition("_")[0] for folder in batch_folders(table)] == [f"batch={n}" for n in (0, 1, 3, 4)]
-    assert_same_rows(table.read(), [("a", 4, MONDAY), ("a", 1, TUESDAY)])
+            table.upsert(rows(("a", 1, MONDAY)), batch_id, add_up)
+    assert [len(data_files(folder)) for folder in (table.path, table.superseded, tmp_path)] == [1, 1, 3]
+    assert_same_rows(table.read(), [("a", 7, MONDAY)])
+
+
+def test_over_ten_restarts_a_table_holds_only_current_rows_and_sets_the_rest_aside(spark, tmp_path, rows):
+    for batch_id in range(10):
+        table = counts_table(spark, tmp_path)
+        table.upsert(rows(("a", 1, MONDAY)), batch_id, add_up)
+    assert_same_rows(spark.read.parquet(table.path), [("a", 10, MONDAY)])
+    assert len(data_files(tmp_path) - data_files(table.superseded)) == 1
+
+
+def test_a_snapshot_keeps_the_state_that_a_repeated_batch_starts_from(spark, tmp_path, rows):
+    table = SnapshotTable(spark, str(tmp_path), SCHEMA)
+    for batch_id in (0, 1, 2, 3, 3):
+        table.write(rows(("a", batch_id, MONDAY)), batch_id)
+    for reader in (table, SnapshotTable(spark, table.path, SCHEMA)):
+        assert_same_rows(reader.read(), [("a", 3, MONDAY)])
+        assert_same_rows(reader.read(before=3), [("a", 2, MONDAY)])
+    assert len(data_files(tmp_path)) == 2
 
 
 def test_foreign_folders_are_never_removed_or_overwritten(spark, tmp_path, rows):

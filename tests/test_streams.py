@@ -1,21 +1,23 @@
 """Topics, sinks and watermarks, on short scripts of made-up messages."""
 
 import re
+import shutil
 from datetime import UTC
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow.families import CLIMATE, GAS, SOIL
+from furrow.limits import BATCH_BYTES
 from furrow.operators.validation import with_text
 from furrow.operators.zones import zone_lookup
 from furrow.session import CLUSTER_DEFAULTS
 from furrow.sources.registry import listings_of, read_documents
-from furrow.sources.replay import Replay
 from furrow.sources.tables import ENVELOPE_SCHEMA, OUTGOING_SCHEMA, read_known_sensors, read_messages, registry_path
 from furrow.sources.topics import LATEST, Archive, FileBroker, KafkaBroker, from_kafka_records, to_kafka_records
-from furrow.streaming import metrics, monitor, resends, senders, transport
-from furrow.streaming.feeds import Feed
+from furrow.streaming import daily_climate, ingest, metrics, monitor, resends, senders, transport
+from furrow.streaming.feeds import Feed, replay_through
 from furrow.streaming.ingest import FamilyTables, Layout
 from furrow.streaming.sinks import Trigger, await_all, drain_to_table, for_each_batch
 from tests.comparing import assert_same_rows, rows_of
@@ -108,27 +110,91 @@ def test_the_console_gets_what_the_output_mode_asks_for(farm, mode, hours_printe
         assert sum(progress.sink.numOutputRows for progress in query.recentProgress) == hours
 
 
-def test_a_merge_by_hour_rewrites_only_the_touched_hours(spark, farm):
-    tables = FamilyTables(spark, GAS, farm.base, Layout(merge_by_hour=True))
-    zones = zone_lookup(listings_of(read_documents(spark, farm.registry)))
-    for values in ({"10:10": 500, "11:10": 600}, {"11:10": 550, "11:20": 700}):
+def test_the_console_prints_whole_values(spark, farm):
+    jvm, buffer = spark._jvm, spark._jvm.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(jvm.scala, "Console$"), "MODULE$")
+    farm.deliver_values(GAS, {"10:10": 0, "10:20": 0, "10:30": 0.0001})
+    usual = console.out()
+    console.setOutDirect(jvm.java.io.PrintStream(buffer, True))
+    try:
+        await_all([metrics.start_co2_console(farm.feed.readings(GAS), farm.checkpoint)])
+    finally:
+        console.setOutDirect(usual)
+    assert re.search(r"\|3 +\|3\.3333333333333335E-5\|", buffer.toString())
+
+
+def test_a_merge_rewrites_only_the_touched_hours_and_stays_plain_parquet(spark, farm):
+    zones, files = zone_lookup(listings_of(read_documents(spark, farm.registry))), []
+    for values in ({"10:10": 500, "11:10": 600, "11:20": 700}, {"11:10": 550}):
         farm.deliver_values(GAS, values, strays=1)
+        tables = FamilyTables(spark, GAS, farm.base)
         await_all([tables.start_merge(farm.feed, zones)])
+        files.append(sorted(Path(tables.merged.path).rglob("*.parquet")))
     expected = [(at("10:10"), 500.0, 1), (at("11:10"), 550.0, 1), (at("11:20"), 700.0, 1)]
-    assert_same_rows(tables.read_merged().select("event_time", "co2", "zone_code"), expected)
-    assert tables.merged.read_batch(1).count() == 2
+    assert_same_rows(
+        spark.read.parquet(f"{farm.base}/co2_zone_merge").select("event_time", "co2", "zone_code"), expected
+    )
+    assert [before == after for before, after in zip(*files, strict=True)] == [True, False]
     with pytest.raises(ValueError, match="not laid out by event_date"):
-        FamilyTables(spark, GAS, farm.base).read_merged()
+        FamilyTables(spark, GAS, farm.base, Layout(merge_by_date=True)).read_merged()
+
 
+def test_no_micro_batch_parses_the_registry(spark, awkward_data, monkeypatch):
+    started = []
+    monkeypatch.setattr(ingest, "await_all", lambda queries: (started.extend(queries), await_all(started)))
+    ingest.raw_co2_zone(spark, awkward_data)
+    plan = started[0]._jsq.explainInternal(False)
+    assert "zone_code" in plan and "json_text" not in plan
+
+
+def test_the_daily_table_follows_rows_stored_after_it_started(spark, farm):
+    tables = FamilyTables(spark, CLIMATE, farm.base)
+    zones = zone_lookup(listings_of(read_documents(spark, farm.registry)))
+    await_all([tables.start_raw(farm.feed, zones)])
+    follower = daily_climate.start_daily_climate(tables.follow_raw(), farm.base, Trigger("0 seconds"))
+    try:
+        for values in ({"10:10": 10, "11:10": 30}, {"10:10": 10, "10:20": 20}):
+            farm.deliver_values(CLIMATE, values)
+            await_all([tables.start_raw(farm.feed, zones)])
+            follower.processAllAvailable()
+    finally:
+        follower.stop()
+    assert_same_rows(
+        daily_climate.read_daily_climate(spark, farm.base), [(1, at("10:00").date(), 3, 2, 22.5, 15.0, 30.0)]
+    )
 
-def test_a_horizon_bounds_what_is_remembered_of_resends(spark, farm):
-    for values in ({"10:00": 1}, {"10:00": 1, "13:00": 2}, {"10:30": 3, "13:00": 2}):
+
+def test_a_new_checkpoint_over_a_table_of_one_batch_is_refused(farm):
+    farm.deliver_values(CLIMATE, SCRIPT[0])
+    monitor.run_monitor(farm.feed, farm.registry, farm.checkpoint, farm.base)
+    farm.deliver_values(CLIMATE, SCRIPT[1])
+    with pytest.raises(StreamingQueryException, match="another streaming query"):
+        monitor.run_monitor(farm.feed, farm.registry, farm.checkpoint + "-new", farm.base)
+
+
+def test_a_streamed_table_whose_checkpoint_is_lost_is_refused(farm):
+    farm.deliver_values(GAS, SCRIPT[0])
+    drain_to_table(farm.feed.messages(GAS), farm.base)
+    shutil.rmtree(farm.base + "_chk")
+    with pytest.raises(RuntimeError, match="another streaming query"):
+        drain_to_table(farm.feed.messages(GAS), farm.base)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(farm, configure):
+    configure({BATCH_BYTES.key: 1})
+    for values in SCRIPT:
+        farm.deliver_values(GAS, values)
+    sizes = []
+    await_all([for_each_batch(farm.feed.messages(GAS), farm.checkpoint, lambda batch, _: sizes.append(batch.count()))])
+    assert sizes == [2, 2, 2, 2]
+
+
+def test_a_late_first_copy_is_passed_on_and_a_late_resend_is_not(spark, farm):
+    for values in ({"10:00": 1}, {"23:00": 2}, {"10:00": 1, "10:30": 3}):
         farm.deliver_values(SOIL, values)
-        query = resends.start_first_copies(farm.feed.readings(SOIL), SOIL, farm.base, horizon="1 hour")
-        await_all([query])
-    passed_on = resends.distinct_readings_table(spark, SOIL, farm.base).read()
-    assert_same_rows(passed_on, [("Sensor1", at("10:00"), 1.0), ("Sensor1", at("13:00"), 2.0)])
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+        await_all([resends.start_first_copies(farm.feed.readings(SOIL), SOIL, farm.base)])
+    passed_on = resends.distinct_readings_table(spark, SOIL, farm.base).read().drop("sensor_id")
+    assert_same_rows(passed_on, [(at("10:00"), 1.0), (at("10:30"), 3.0), (at("23:00"), 2.0)])
 
 
 def test_a_flooding_id_is_found_with_few_counters(spark, farm):
@@ -179,13 +245,14 @@ def test_an_archived_table_may_be_a_folder(spark, awkward_data, tmp_path, partit
 def test_a_replayed_delivery_is_one_batch_however_many_files_it_spans(spark, awkward_data, tmp_path):
     messages = read_messages(spark, awkward_data, GAS)
     uneven = messages.where("batch_no = 2").repartition(5).union(messages.where("batch_no != 2"))
-    played, batches = Replay(uneven, GAS.topic, str(tmp_path / "topic")), []
-    played.release()
+    data_dir, batches = write_fleet(tmp_path), []
+    uneven.write.parquet(f"{data_dir}/co2_messages.parquet", "overwrite")
 
     def note(batch, _):
         batches.append(rows_of(batch.groupBy("batch_no").count()))
 
-    await_all([for_each_batch(played.broker.subscribe(GAS.topic), str(tmp_path / "checkpoint"), note)])
+    checkpoint = str(tmp_path / "checkpoint")
+    replay_through(spark, data_dir, GAS, lambda feed, pace: for_each_batch(feed.messages(GAS), checkpoint, note, pace))
     assert batches == [[delivery] for delivery in sorted(rows_of(messages.groupBy("batch_no").count()))]
 
 
@@ -197,10 +264,22 @@ def test_a_stream_of_readings_is_published_once_and_failures_are_kept(spark, far
         await_all([transport.start_publisher(readings, farm.broker, farm.base)])
     published = with_text(farm.broker.read("co2")).select("msg_key", "payload_text")
     assert rows_of(published) == [("sensor1", "sensor1,400.0,2025-04-11 10:00:00.0")]
-    failures = transport.failures_table(spark, farm.base).read()
+    failures = transport.read_failures(spark, farm.base)
     assert rows_of(failures.select("reading_id", "failure")) == [(2, "invalid_topic")]
 
 
+def test_a_publisher_that_follows_a_one_off_publish_delivers_too(spark, farm, tmp_path):
+    def reading(value: float):
+        return spark.createDataFrame([(1, "co2", "sensor1", value, None, at("10:00"))], OUTGOING_SCHEMA)
+
+    transport.publish(reading(400.0), farm.broker, farm.base)
+    reading(500.0).write.parquet(queue := str(tmp_path / "queue"))
+    await_all(
+        [transport.start_publisher(spark.readStream.schema(OUTGOING_SCHEMA).parquet(queue), farm.broker, farm.base)]
+    )
+    assert_same_rows(drain_to_table(farm.feed.readings(GAS).select("co2"), str(tmp_path / "out")), [(400.0,), (500.0,)])
+
+
 def test_one_failing_stream_stops_the_others_and_is_raised(spark, farm):
     def fail(batch, batch_id):
         raise RuntimeError("made-up failure")
