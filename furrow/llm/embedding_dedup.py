@@ -55,7 +55,7 @@ def similar_vectors(
     filled = survivors.join(nodes.select("node", "code", "vector", "copies"), "node")
     forests = link(filled, _CELL, partial(_reranked, index=index, threshold=threshold))
 
-    return linked_groups(rows.select("key", "node", "copies"), forests).select(
+    return linked_groups(rows, forests).select(
         F.col("key.id").alias(id_col), "n_links", F.col("first.id").alias("component_id"), F.expr("key = first AS kept")
     )
 

@@ -28,6 +28,7 @@ from furrow.llm.linking import collapse_copies, linked_groups
 from furrow.llm.tasks import annotate, count_buckets, slices_of, valid_text
 from furrow.llm.text import shingle_sets
 from furrow.llm.tiles import Pairs, Tile, deal, link, screen
+from furrow.operators.joins import join_back
 from furrow.sources.files import materialize
 
 _CELL = ["cell"]
@@ -77,7 +78,7 @@ def _join(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: f
 
     filled = survivors.join(_contents(survivors, nodes, texts), "node")
     forests = link(filled, _CELL, partial(_verified, words=words, threshold=threshold))
-    return linked_groups(rows.select("key", "size", "node", "copies"), forests)
+    return linked_groups(rows, forests)
 
 
 def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
@@ -121,8 +122,7 @@ def _cells(nodes: DataFrame) -> DataFrame:
     """
     postings = nodes.select("node", F.explode("probes").alias("probe"))
     leaders = postings.groupBy("probe").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
-    shared = materialize(leaders.where("n > 1").drop("n"))
-    return postings.join(shared, "probe").select("cell", "node").distinct()
+    return join_back(postings, leaders.where("n > 1"), ["probe"]).select("cell", "node").distinct()
 
 
 def _groups(size: int) -> int:

@@ -8,13 +8,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.limits import Limit
 from furrow.llm.frames import stored_for_join
 from furrow.llm.tasks import map_batches
 from furrow.llm.text import scramble
+from furrow.operators.joins import join_back
 from furrow.sources.files import materialize
 
 # How many edges one task contracts at a time.
@@ -22,60 +23,62 @@ TASK_EDGES = Limit("spark.furrow.maxTaskEdges", 1_000_000)
 
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
-    """Store ``rows`` and add ``node``, ``copies`` and ``represents``, which is true for one row of each node.
+    """Store ``rows`` and add their ``node``, its ``copies``, its ``first`` key, and whether the row ``represents`` it.
 
     Rows share a node if they share a ``digest``. One with a null digest is a node by itself, and represents nothing.
     """
     stored = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-    groups = stored.where("digest IS NOT NULL").groupBy("digest").agg(F.min("row").alias("first"), F.count("*").alias("n"))
-    return stored.join(stored_for_join(groups.where("n > 1")), "digest", "left").selectExpr(
+    figures = F.min("row").alias("node"), F.count("*").alias("copies"), _smallest("key").alias("first")
+    repeated = stored.where("digest IS NOT NULL").groupBy("digest").agg(*figures).where("copies > 1")
+    return stored.join(stored_for_join(repeated), "digest", "left").selectExpr(
         *rows.columns,
-        "coalesce(first, row) AS node",
-        "coalesce(n, 1) AS copies",
-        "digest IS NOT NULL AND row = coalesce(first, row) AS represents",
+        "coalesce(node, row) AS node",
+        "coalesce(copies, 1) AS copies",
+        "coalesce(first, key) AS first",
+        "digest IS NOT NULL AND row = coalesce(node, row) AS represents",
     )
 
 
 def linked_groups(rows: DataFrame, forests: DataFrame) -> DataFrame:
-    """``rows`` of ``collapse_copies`` with ``n_links`` and ``first``, the smallest ``key`` that links lead to.
+    """``rows`` of ``collapse_copies`` with ``n_links``, and as ``first`` the smallest ``key`` that links lead to.
 
-    ``forests`` has ``node``, a ``root`` that it is connected to, and ``links``, a share
-    of the rows that it is linked with. Keys with a null id come last.
+    ``forests`` has ``node``, a ``root`` that it is connected to, and ``links``, a share of the rows it is linked with.
     """
     forests = materialize(forests)
     degrees = forests.groupBy("node").agg(F.sum("links").alias("links"))
-    nodes = materialize(components(forests.select("node", "root")).join(degrees, "node"))
-    placed = rows.join(nodes, "node", "left").selectExpr(
-        *rows.columns, "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
-    smallest = F.expr("min(struct(key.id IS NULL, key)).key AS first")
-    firsts = materialize(placed.where("n_links > 0").groupBy("component").agg(smallest))
-    return placed.join(firsts, "component", "left").withColumn("first", F.coalesce("first", "key")).drop("component")
+    labels = components(forests.select("node", "root"))
+    named = labels.join(rows.where("represents").select("node", "first"), "node")
+    leaders = named.groupBy("component").agg(_smallest("first").alias("leader"))
+    nodes = join_back(labels.join(degrees, "node"), leaders, ["component"]).drop("component")
+    found = {"first": F.coalesce("leader", "first"), "n_links": F.expr("copies - 1 + coalesce(links, 0)")}
+    return rows.join(nodes, "node", "left").withColumns(found).drop("leader", "links")
+
+
+def _smallest(key: str) -> Column:
+    """Keys with a null id come last."""
+    return F.expr(f"min(struct({key}.id IS NULL, {key})).{key}")
 
 
-def components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for each end of ``edges``, which are two columns of longs.
+def components(edges: DataFrame, step: int = 0) -> DataFrame:
+    """``node`` and ``component`` for each end of ``edges``, a stored table of two columns of longs.
 
-    Each task finds the components of its own share of the edges, and every node adopts
-    the lowest-hashing node that it was seen with. The edges are then redrawn between
-    adopted nodes. Edges are dealt by both their ends, so a hub's are spread evenly, and
-    fresh hashes in each step shrink even a long chain geometrically.
+    The edges are dealt evenly, a hub's like any others, at most ``TASK_EDGES`` to a task.
+    Each task finds the components of its share, and every node adopts the lowest-hashing
+    node that it was seen with. The edges are then redrawn between adopted nodes, and fresh
+    hashes in each step shrink even a long chain geometrically, until one share is left.
     """
-    edges, steps = edges.toDF("source", "target"), []
-    while count := edges.count():
-        shares = edges.repartition(-(-count // TASK_EDGES.of(edges.sparkSession)), "source", "target")
-        offers = map_batches(shares, partial(_offers, len(steps)), "node long, component long, draw long")
-        adopted = materialize(offers.groupBy("node").agg(F.min_by("component", "draw").alias("component")))
-        steps.append(adopted)
-        for end in ("source", "target"):
-            edges = edges.join(adopted.toDF(end, "adopted"), end).drop(end).withColumnRenamed("adopted", end)
-        edges = materialize(edges.where("source != target").distinct())
-
-    labels = steps.pop() if steps else edges.toDF("node", "component")
-    for earlier in reversed(steps):
-        merged = earlier.join(labels.toDF("component", "merged"), "component", "left")
-        labels = merged.selectExpr("node", "coalesce(merged, component) AS component")
-    return labels
+    shares = max(1, -(-edges.count() // TASK_EDGES.of(edges.sparkSession)))
+    offers = map_batches(edges.repartition(shares), partial(_offers, step), "node long, component long, draw long")
+    if shares == 1:
+        return materialize(offers.drop("draw"))
+
+    adopted = materialize(offers.groupBy("node").agg(F.min_by("component", "draw").alias("component")))
+    edges = edges.toDF("source", "target")
+    for end in edges.columns:
+        edges = edges.join(adopted.toDF(end, "adopted"), end).drop(end).withColumnRenamed("adopted", end)
+    later = components(materialize(edges.where("source != target").distinct()), step + 1)
+    merged = adopted.join(later.toDF("component", "merged"), "component", "left")
+    return materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
 
 
 def local_roots(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
