@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.binary_codes import CODE_BITS, HammingIndex, rescaled
+from furrow.llm.crowds import NO_CROWD
 from furrow.llm.frames import bounded_sample, column
 from furrow.llm.linking import collapse_copies, linked_groups
 from furrow.llm.tasks import SLICE_BYTES, annotate
@@ -48,11 +49,11 @@ def similar_vectors(
     given = vectors.select(key.alias("key"), _usable(column(vector_col)).alias("vector"))
     index = _fit_index(given.where("vector IS NOT NULL"), threshold, recall, sample_size, seed)
 
-    rows = collapse_copies(_coded(given, index))
+    rows = collapse_copies(_coded(given, index).withColumn("crowd", F.lit(NO_CROWD)))
     nodes = rows.where("represents")
-    entries = nodes.select("node", "code", "width", F.posexplode("buckets").alias("table", "bucket"))
+    entries = nodes.select("node", "code", "crowd", "width", F.posexplode("buckets").alias("table", "bucket"))
     survivors = screen(deal(entries, _CELL), _CELL, partial(_candidates, index=index))
-    filled = survivors.join(nodes.select("node", "code", "vector", "copies"), "node")
+    filled = survivors.join(nodes.select("node", "code", "crowd", "vector", "copies"), "node")
     forests = link(filled, _CELL, partial(_reranked, index=index, threshold=threshold))
 
     return linked_groups(rows, forests).select(

@@ -53,12 +53,14 @@ def stored_for_join(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if Lookup(stored).fits_broadcast() else stored
 
 
-def bounded_sample(rows: DataFrame, size: int, per: str) -> DataFrame:
-    """At most ``size`` distinct rows for each non-null value of ``per``, chosen by their hashes.
+def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by their hashes: in all, or for each non-null value of ``per``.
 
     Each stratum is thinned to about twice ``size`` where it lies, so only that much is
     shuffled. There may be at most ``MAX_STRATA`` strata.
     """
+    if per is None:
+        return bounded_sample(rows.withColumn("stratum", F.lit(0)), size, "stratum").drop("stratum")
     totals = rows.where(F.isnotnull(per)).groupBy(per).count().limit(MAX_STRATA + 1).collect()
     if len(totals) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} distinct values")

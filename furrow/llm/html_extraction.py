@@ -32,7 +32,7 @@ def fit_labeller(
     Pages without an ``article`` element teach nothing, so any table will do, even an empty one.
     """
     spark, schema = pages.sparkSession, "vectors binary, labels binary"
-    sample = bounded_sample(pages.select(valid_text(html_col).alias("html"), F.lit(0).alias("all")), sample_size, "all")
+    sample = bounded_sample(pages.select(valid_text(html_col).alias("html")), sample_size)
     real = annotate(sample, F.col("html"), partial(_real_examples, window=window), schema)
     layouts = annotate(spark.range(composed), F.col("id").cast("string"), _composed_examples, schema)
     examples = real.select("vectors", "labels").union(layouts.drop("id")).collect()

@@ -23,11 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.count_tree import CountTree, reaches
-from furrow.llm.frames import keep_chosen, row_key, stored_for_join
+from furrow.llm.crowds import CROWD_SAMPLE, NO_CROWD, dense_groups
+from furrow.llm.frames import bounded_sample, keep_chosen, row_key, stored_for_join
 from furrow.llm.linking import collapse_copies, linked_groups
 from furrow.llm.tasks import annotate, count_buckets, slices_of, valid_text
 from furrow.llm.text import shingle_sets
-from furrow.llm.tiles import Pairs, Tile, deal, link, screen
+from furrow.llm.tiles import BLOCK_ROWS, Pairs, Tile, deal, link, screen
 from furrow.operators.joins import join_back
 from furrow.sources.files import materialize
 
@@ -37,6 +38,9 @@ _BLOCK_SHINGLES = 500_000
 _FEWEST_GROUPS = 32
 _MATRIX_ENTRIES = 1 << 22
 
+# Sampled texts of up to this many bytes are collected to look for crowds. Longer ones are still joined, in tiles.
+_LONGEST_CENTRE = 1 << 15
+
 
 def similar_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, threshold: float = 0.8
@@ -72,7 +76,7 @@ def _join(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: f
     rows = collapse_copies(_profiles(texts, words, threshold))
     nodes = rows.where("represents")
 
-    members = materialize(_cells(nodes).join(nodes.select("node", "size", "counts"), "node"))
+    members = materialize(_cells(nodes).join(nodes.select("node", "size", "counts", "crowd"), "node"))
     dealt = deal(members, _CELL, F.col("size") / _BLOCK_SHINGLES)
     survivors = materialize(screen(dealt, _CELL, partial(_candidates, threshold=threshold)))
 
@@ -82,13 +86,15 @@ def _join(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: f
 
 
 def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
-    """Each text's ``size``, ``digest``, count vector and routing ``probes``."""
+    """Each text's ``size``, ``digest``, count vector, ``crowd`` and routing ``probes``."""
 
     def counters_of(batch: pa.RecordBatch):
         return (_counters(np.concatenate(shingle_sets(part, words))) for part in slices_of(batch["text"]))
 
     totals = count_buckets(texts.select("text"), counters_of, 1 << _COUNTER_BITS)
-    frequencies = texts.sparkSession.sparkContext.broadcast(totals.astype(np.min_scalar_type(totals.max())))
+    share = texts.sparkSession.sparkContext.broadcast
+    frequencies = share(totals.astype(np.min_scalar_type(totals.max())))
+    centres = share(_crowd_centres(texts, words, threshold))
 
     def profile(part: pa.Array) -> dict:
         sets = shingle_sets(part, words)
@@ -96,13 +102,39 @@ def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
             "size": pa.array(map(len, sets), pa.int64()),
             "digest": pa.array([xxhash.xxh3_128_digest(each) if each.size else None for each in sets], pa.binary()),
             "counts": pa.array([_count_vector(each).tobytes() for each in sets], pa.binary()),
+            "crowd": pa.array([_crowd_of(each, centres.value, threshold) for each in sets], pa.int32()),
             "probes": pa.array([_probes(each, frequencies.value, threshold) for each in sets], pa.list_(pa.int64())),
         }
 
-    schema = "size long, digest binary, counts binary, probes array<long>"
+    schema = "size long, digest binary, counts binary, crowd int, probes array<long>"
     return annotate(texts, F.col("text"), profile, schema).drop("text")
 
 
+def _crowd_centres(texts: DataFrame, words: int, threshold: Fraction) -> list[np.ndarray]:
+    """For each group of near copies that seems too large for one block, the shingles that most of its members have."""
+    least_share = BLOCK_ROWS.of(texts.sparkSession) / max(texts.count(), 1)
+    if least_share > 1:
+        return []
+    sample = bounded_sample(texts, CROWD_SAMPLE).where(F.octet_length("text") <= _LONGEST_CENTRE).select("text")
+    parts = slices_of(sample.toArrow()["text"].combine_chunks())
+    if not (sets := [each for part in parts for each in shingle_sets(part, words) if each.size]):
+        return []
+    sizes, centres = np.array([len(each) for each in sets]), []
+    linked = reaches(_overlap_matrix(sets, 0), sizes[:, None] + sizes, threshold) | np.eye(len(sets), dtype=bool)
+    for group in dense_groups(linked, least_share):
+        shingles, holders = np.unique(np.concatenate([sets[member] for member in group]), return_counts=True)
+        centres.append(shingles[2 * holders > len(group)])
+    return centres
+
+
+def _crowd_of(shingles: np.ndarray, centres: list[np.ndarray], threshold: Fraction) -> int:
+    for crowd, centre in enumerate(centres):
+        near = partial(reaches, sizes=len(shingles) + len(centre), threshold=(1 + threshold) / 2)
+        if near(min(len(shingles), len(centre))) and near(_overlap(shingles, centre)):
+            return crowd
+    return NO_CROWD
+
+
 def _counters(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> (64 - _COUNTER_BITS)).view(np.int64)
 
@@ -153,7 +185,7 @@ def _candidates(tile: Tile, threshold: Fraction) -> Pairs:
 def _contents(survivors: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Each surviving node with its ``text``, and the ``cells`` in which it survived."""
     cells = survivors.groupBy("node").agg(F.collect_set("cell").alias("cells"))
-    wanted = cells.join(nodes.select("node", "key", "size", "counts", "copies"), "node")
+    wanted = cells.join(nodes.select("node", "key", "size", "counts", "crowd", "copies"), "node")
     needed = texts.join(stored_for_join(wanted.select("key", "node")), "key")
     return needed.groupBy("node").agg(F.first("text").alias("text")).join(wanted.drop("key"), "node")
 
@@ -172,9 +204,18 @@ def _verified(tile: Tile, words: int, threshold: Fraction) -> Pairs:
 
 
 def _overlaps(tile: Tile, sets: Sequence[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The sizes of the pairs' intersections: one by one if they are few, and else by products of incidence matrices."""
+    """The sizes of the pairs' intersections: one by one if they are few, and else all at once."""
     if len(left) <= len(sets):
-        return np.array([np.intersect1d(sets[a], sets[b], assume_unique=True).size for a, b in zip(left, right)], int)
+        return np.array([_overlap(sets[one], sets[other]) for one, other in zip(left, right)], np.int64)
+    return _overlap_matrix(sets, tile.split)[left, right - tile.split]
+
+
+def _overlap(one: np.ndarray, other: np.ndarray) -> int:
+    return np.intersect1d(one, other, assume_unique=True).size
+
+
+def _overlap_matrix(sets: Sequence[np.ndarray], split: int) -> np.ndarray:
+    """The overlaps of the sets before ``split`` with those after, or of all with all others, by incidence matrices."""
     _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[tokens] > 1
     holders = np.repeat(np.arange(len(sets)), list(map(len, sets)))[shared]
@@ -182,11 +223,10 @@ def _overlaps(tile: Tile, sets: Sequence[np.ndarray], left: np.ndarray, right: n
     columns = np.count_nonzero(counts > 1)
     width = max(1, min(columns, _MATRIX_ENTRIES // len(sets)))
 
-    overlaps = np.zeros(len(left), np.int64)
+    overlaps = np.zeros((split or len(sets), len(sets) - split), np.int64)
     for start in range(0, columns, width):
         inside = (places >= start) & (places < start + width)
         incidence = np.zeros((len(sets), width), np.float32)
         incidence[holders[inside], places[inside] - start] = 1
-        first, second = tile.sides(incidence)
-        overlaps += (first @ second.T)[left, right - tile.split].astype(np.int64)
+        overlaps += (incidence[: split or None] @ incidence[split:].T).astype(np.int64)
     return overlaps

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.limits import Limit
+from furrow.llm.crowds import crowd_forests
 from furrow.llm.frames import stored_for_join
 from furrow.llm.tasks import map_batches
 from furrow.llm.text import scramble
@@ -43,8 +44,9 @@ def linked_groups(rows: DataFrame, forests: DataFrame) -> DataFrame:
     """``rows`` of ``collapse_copies`` with ``n_links``, and as ``first`` the smallest ``key`` that links lead to.
 
     ``forests`` has ``node``, a ``root`` that it is connected to, and ``links``, a share of the rows it is linked with.
+    The links within each ``crowd`` are added here.
     """
-    forests = materialize(forests)
+    forests = materialize(forests.union(crowd_forests(rows.where("represents"))))
     degrees = forests.groupBy("node").agg(F.sum("links").alias("links"))
     labels = components(forests.select("node", "root"))
     named = labels.join(rows.where("represents").select("node", "first"), "node")

@@ -1,11 +1,12 @@
 """Comparing the members of cells, such as index buckets, in bounded tiles and without emitting pairs.
 
-A crowded cell is cut into blocks, and every two blocks make a tile that some task
+A large cell is cut into blocks, and every two blocks make a tile that some task
 takes. So each pair of a cell meets exactly once, however large the cell. A tile returns
 at most one row per member: first whether it has a candidate at all, and once the
 candidates' full contents are joined in, its number of links and a spanning forest.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,13 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.limits import Limit
+from furrow.llm.crowds import NO_CROWD
 from furrow.llm.frames import stored_for_join
 from furrow.llm.linking import local_roots
 from furrow.llm.tasks import map_batches
+from furrow.operators.skew import task_count
 
-# How many members of a cell make a block.
+# How many members of a cell fill a block.
 BLOCK_ROWS = Limit("spark.furrow.maxBlockRows", 1024)
 
+_LEAST_FILL = 1 / 16
+_TILES_PER_TASK = 2
+
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
@@ -45,19 +51,41 @@ class Tile:
         left, right = np.nonzero(matches if self.split else np.triu(matches, 1))
         return left, right + self.split
 
+    def across_crowds(self, left: np.ndarray, right: np.ndarray) -> Pairs:
+        """The pairs but those within one crowd, which are counted without being compared."""
+        crowds = self["crowd"][left]
+        apart = (crowds == NO_CROWD) | (crowds != self["crowd"][right])
+        return left[apart], right[apart]
+
 
 def deal(members: DataFrame, cell: Sequence[str], weight: Column | None = None) -> DataFrame:
     """Each of ``members`` once for each of its tiles, with ``low``, ``high`` and its own ``block``.
 
-    ``weight`` is the share of a block that a member takes beyond its row, for those that are large.
+    The members of a cell's largest ``crowd`` get blocks of their own, which meet only the
+    other blocks. ``weight`` is the share of a block that a large member takes beyond its
+    row. Blocks are only partly filled if whole ones would leave some tasks without a tile.
     """
-    load = F.lit(1 / BLOCK_ROWS.of(members.sparkSession)) + (0 if weight is None else weight)
-    sizes = members.groupBy(*cell).agg(F.ceil(F.sum(F.least(load, F.lit(1.0)))).cast("int").alias("blocks"))
-    blocks = F.coalesce("blocks", F.lit(1))
-    placed = members.join(stored_for_join(sizes.where("blocks > 1")), list(cell), "left").select(
+    load = F.least(F.lit(1 / BLOCK_ROWS.of(members.sparkSession)) + (0 if weight is None else weight), F.lit(1.0))
+    parts = members.groupBy(*cell, "crowd").agg(F.sum(load).alias("load"), F.count("*").alias("rows"))
+    cells = parts.groupBy(*cell).agg(
+        F.expr("struct(sum(load) AS load, sum(rows) AS rows) AS whole"),
+        F.expr(f"max(if(crowd = {NO_CROWD}, NULL, struct(load, rows, crowd))) AS core"),
+    )
+    rest = "struct(whole.load - zeroifnull(core.load) AS load, whole.rows - zeroifnull(core.rows) AS rows) AS rest"
+    large = stored_for_join(cells.where(F.col("whole.load") > _LEAST_FILL).selectExpr(*cell, "core", rest))
+    whole_tiles = large.selectExpr("sum(rest.load * (rest.load / 2 + zeroifnull(core.load)))").first()[0] or 0
+    fill = min(max(math.sqrt(whole_tiles / (_TILES_PER_TASK * task_count(members))), _LEAST_FILL), 1.0)
+
+    core_blocks, other_blocks = (
+        F.expr(f"int(coalesce(least(ceil({part}.load / {fill}D), {part}.rows), {otherwise}))")
+        for part, otherwise in (("core", 0), ("rest", 1))
+    )
+    in_core, draw = F.col("crowd") == F.col("core.crowd"), F.hash("node")
+    partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
+    placed = members.join(large, list(cell), "left").select(
         *members.columns,
-        F.pmod(F.hash("node"), blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
+        F.when(in_core, other_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, other_blocks)).alias("block"),
+        F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("other"),
     )
     return placed.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
 
@@ -70,7 +98,7 @@ def screen(dealt: DataFrame, cell: Sequence[str], candidates_of: Callable[[Tile]
         for batch, tiles in _whole_tiles(batches, cell):
             wanted = np.zeros(len(batch), bool)
             for start, tile in tiles:
-                for side in candidates_of(tile):
+                for side in tile.across_crowds(*candidates_of(tile)):
                     wanted[start + side] = True
             yield batch.select(address.names).filter(wanted)
 
@@ -84,7 +112,7 @@ def link(dealt: DataFrame, cell: Sequence[str], links_of: Callable[[Tile], Pairs
         for batch, tiles in _whole_tiles(batches, cell):
             roots, links = np.zeros((2, len(batch)), np.int64)
             for start, tile in tiles:
-                left, right = links_of(tile)
+                left, right = tile.across_crowds(*links_of(tile))
                 nodes = tile["node"]
                 roots[start : start + len(nodes)] = nodes[local_roots(len(nodes), left, right)]
                 np.add.at(links, start + left, tile["copies"][right])

@@ -4,11 +4,12 @@ from random import Random
 import numpy as np
 import pytest
 
+from furrow.llm import jaccard_join
 from furrow.llm.count_tree import CountTree
 from furrow.llm.jaccard_join import drop_near_copies, similar_documents
 from furrow.llm.linking import TASK_EDGES, components
 from furrow.llm.queries import shingle_duplicates
-from furrow.llm.tiles import BLOCK_ROWS
+from furrow.llm.tiles import BLOCK_ROWS, deal
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import CLASHING, DOCUMENTS, brute_force_groups, made_up_words, with_clashes
 
@@ -56,8 +57,12 @@ def test_the_sample_matches_its_statement(spark, sample_data):
 
 def odd_rows() -> list[tuple]:
     long = " ".join(made_up_words(Random(2), 400_000))
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "É a"), (5, "é A"), (6, "twice"), (6, "twice"), (None, "TWICE"), (None, "x")]
-    return rows + [(7, long), (8, long + " more"), (9, "a b c d e f g h"), (10, "a b c d e f g h i"), (11, "b c d e f g h")]
+    rows = [
+        (1, None), (2, ""), (3, " \n"), (4, "É a"), (5, "é A"), (6, "twice"), (6, "twice"), (None, "TWICE"), (None, "x")
+    ]
+    return rows + [
+        (7, long), (8, long + " more"), (9, "a b c d e f g h"), (10, "a b c d e f g h i"), (11, "b c d e f g h")
+    ]
 
 
 def test_odd_rows_each_get_a_group(spark):
@@ -81,7 +86,8 @@ def test_an_empty_table_gives_no_rows(spark):
 @pytest.mark.parametrize("split", [0, 3, 100])
 def test_the_tree_finds_exactly_the_pairs_whose_bound_is_high_enough(split):
     random = np.random.default_rng(split)
-    points = (random.poisson(2, (6, 32))[random.integers(6, size=300)] + (random.random((300, 32)) < 0.3)).astype(np.uint8)
+    centres = random.poisson(2, (6, 32))[random.integers(6, size=300)]
+    points = (centres + (random.random((300, 32)) < 0.3)).astype(np.uint8)
     sizes = points.sum(axis=1, dtype=np.int64)
     bounds = np.minimum(points[:, None], points).sum(axis=2, dtype=np.int64)
     possible = np.triu(5 * bounds >= 4 * (sizes[:, None] + sizes - bounds), 1)[: split or None, split:]
@@ -94,4 +100,27 @@ def test_a_chain_and_a_hub_are_contracted_across_tasks(spark, configure):
     configure({TASK_EDGES.key: 100})
     edges = [(n, n + 1) for n in range(300)] + [(-1, -n) for n in range(2, 300)]
     labels = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
-    assert len(labels) == 600 and len({(node < 0, label) for node, label in labels.items()}) == len(set(labels.values())) == 2
+    assert len(labels) == 600
+    assert len({(node < 0, label) for node, label in labels.items()}) == len(set(labels.values())) == 2
+
+
+def test_a_crowd_meets_the_rest_of_its_cell_but_not_itself(spark, configure):
+    configure({BLOCK_ROWS.key: 10})
+    members = spark.range(5020).selectExpr("0 AS cell", "id AS node", "if(id < 20, -1, 0) AS crowd")
+    tiles_met = dict(deal(members, ["cell"]).groupBy("node").count().collect())
+    assert len(tiles_met) == 5020 and max(tiles_met[node] for node in range(20, 5020)) <= 3
+
+
+def test_a_third_of_all_rows_as_near_copies_is_never_verified_pair_by_pair(spark, monkeypatch):
+    def counted(dealt, *arguments, link=jaccard_join.link):
+        verified.append(dealt.count())
+        return link(dealt, *arguments)
+
+    random, verified = Random(3), []
+    hot = made_up_words(random, 200)
+    copies = [[*hot[: n % 200], f"edit{n}", *hot[n % 200 + 1 :]] for n in range(2000)]
+    texts = map(" ".join, copies + [made_up_words(random, 30) for _ in range(4000)])
+    monkeypatch.setattr(jaccard_join, "link", counted)
+    result = similar_documents(spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)).drop("n_shingles")
+    assert_same_rows(result, [(n, 0, 1999) if n < 2000 else (n, n, 0) for n in range(6000)])
+    assert verified == [0]
