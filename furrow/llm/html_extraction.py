@@ -73,7 +73,9 @@ def _real_examples(html: pa.Array, window: int) -> dict:
     examples = []
     for page in html.to_pylist():
         blocks = blocks_of(page)
-        start = np.clip(np.random.default_rng(len(page)).integers(-window, len(blocks)), 0, max(len(blocks) - window, 0))
+        start = np.clip(
+            np.random.default_rng(len(page)).integers(-window, len(blocks)), 0, max(len(blocks) - window, 0)
+        )
         examples.append((blocks[start : start + window], markup_labels(blocks)[start : start + window]))
     return _encoded(examples)
 
@@ -85,7 +87,9 @@ def _composed_examples(seeds: pa.Array) -> dict:
 def _encoded(examples: list) -> dict:
     """Each page's vectors and labels as bytes, or no bytes if it has no label."""
     encoded = [
-        (block_vectors(blocks).tobytes(), labels.astype(np.int8).tobytes()) if (labels != UNLABELLED).any() else (b"", b"")
+        (block_vectors(blocks).tobytes(), labels.astype(np.int8).tobytes()) if (labels != UNLABELLED).any() else (
+            b"", b""
+        )
         for blocks, labels in examples
     ]
     return dict(zip(("vectors", "labels"), map(list, zip(*encoded))))

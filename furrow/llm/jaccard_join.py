@@ -56,7 +56,9 @@ def similar_documents(
     with each other. A null id names a component only if it has no other. An empty table gives no rows.
     """
     return _join(docs, id_col, text_col, words, threshold).select(
-        F.col("key.id").alias(id_col), F.col("size").alias("n_shingles"), F.col("first.id").alias("component_id"), "n_links"
+        F.col("key.id").alias(id_col), F.col("size").alias("n_shingles"), F.col("first.id").alias(
+            "component_id"
+        ), "n_links"
     )
 
 

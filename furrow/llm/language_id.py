@@ -45,7 +45,9 @@ class LanguageModel:
 
     def classify(self, texts: pa.Array, tolerance: float) -> dict:
         verdicts = []
-        for (buckets, counts), has_letter in zip(_ngram_counts(texts), pc.match_substring_regex(texts, r"\pL").tolist()):
+        for (buckets, counts), has_letter in zip(
+            _ngram_counts(texts), pc.match_substring_regex(texts, r"\pL").tolist()
+        ):
             if not (has_letter and self.languages):
                 verdicts.append((UNDETERMINED, 0.0, not has_letter))
                 continue
@@ -75,7 +77,9 @@ def fit_languages(
         parts = zip(*_ngram_counts(texts))
         return {name: pa.array(part, pa.list_(pa.int64())) for name, part in zip(("buckets", "counts"), parts)}
 
-    labelled = docs.select(column(id_col), column(lang_col).cast("string"), valid_text(text_col)).toDF("id", "lang", "text")
+    labelled = docs.select(column(id_col), column(lang_col).cast("string"), valid_text(text_col)).toDF(
+        "id", "lang", "text"
+    )
     sample = bounded_sample(labelled, per_language, "lang").withColumn("order", F.xxhash64("text"))
     counted = annotate(sample, F.col("text"), count, "buckets array<long>, counts array<long>")
     vectors = materialize(counted.drop("id", "text")).where("size(buckets) > 0")
@@ -92,7 +96,9 @@ def fit_languages(
     return LanguageModel(idf, tuple(row.lang for row in found), matrix.T.copy(), np.array([row.noise for row in found]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", tolerance: float = 0.4) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", tolerance: float = 0.4
+) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` and ``rejected``, from the whole text alone.
 
     ``score`` is the cosine with the nearest centroid; ties go to the first language in

@@ -53,7 +53,9 @@ class _Composer(Random):
     def page(self) -> str:
         marked, clutter = self.random() < 0.65, self.choice([0.0, 0.2, 0.4, 0.4, 0.6])
         before = [self._region(name, marked) for name in self._some("notice header menu form advert sidebar", clutter)]
-        after = [self._region(name, marked) for name in self._some("sharing sidebar advert form footer notice", clutter)]
+        after = [
+            self._region(name, marked) for name in self._some("sharing sidebar advert form footer notice", clutter)
+        ]
         comments = self._comments() if self.random() < clutter else ""
         inside = self.random() < 0.4
         main = self._container(self._article() + comments * inside, marked) if marked or self.random() < 0.9 else ""
@@ -97,7 +99,9 @@ class _Composer(Random):
         any_text = (is_named or marked) and self.random() < 0.6
 
         def line(longest: int) -> str:
-            return self._words(1, longest) + self.choice(["", "."]) if any_text else self.choice(_WORDING[region].split("|"))
+            return self._words(1, longest) + self.choice(["", "."]) if any_text else self.choice(
+                _WORDING[region].split("|")
+            )
 
         if region in ("menu", "sidebar", "sharing") and self.random() < 0.7:
             links = [f'<a href="/">{line(6)}</a>' for _ in range(self.randint(1, 6))]

@@ -28,7 +28,9 @@ def document_token_counts(
     """Each document's size in UTF-8 bytes and in byte-level BPE tokens, and whether it has over ``limit`` tokens."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(BYTE_BPE, tokenizer_dir))
     n_bytes = F.octet_length(text_of("text")).cast("long")
-    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
+    return counted.select(
+        "doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
+    )
 
 
 def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -77,7 +79,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = table_path(new_workspace(spark), "archives")
     write_warc(read_table(spark, data_dir, "pages"), folder)
     measures = [F.length("payload").cast("long").alias("payload_bytes"), F.sha2("payload", 256).alias("payload_digest")]
-    records = materialize(read_warc(spark, folder).select("page_id", *measures, "record_type", "record_id", "refers_to"))
+    records = materialize(
+        read_warc(spark, folder).select("page_id", *measures, "record_type", "record_id", "refers_to")
+    )
 
     responses = records.where("record_type = 'response'")
     originals = responses.selectExpr("record_id", "payload_bytes", "payload_digest", "page_id AS refers_to").distinct()

@@ -100,7 +100,9 @@ def fit_toxicity(
     subwords = _telling_subwords(holders, np.array([[sizes[0]], [sizes[1]]]), vocabulary)
 
     def shares_of(part: pa.Array) -> dict:
-        shares = [(bag.searchsorted(subwords, "right") - bag.searchsorted(subwords)) / max(len(bag), 1) for bag in _bags(part)]
+        shares = [
+            (bag.searchsorted(subwords, "right") - bag.searchsorted(subwords)) / max(len(bag), 1) for bag in _bags(part)
+        ]
         return {"shares": [share.astype(np.float32).tobytes() for share in shares]}
 
     examples = sorted(annotate(sample, F.col("text"), shares_of, "shares binary").select("label", "shares").collect())
@@ -184,7 +186,9 @@ def _train(clean: np.ndarray, toxic: np.ndarray, dimensions: int, seed: int) ->
         logits = averages @ weights + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors = (odds / odds.sum(axis=1, keepdims=True) - targets) / _BATCH
-        return {"embeddings": shares.T @ (errors @ weights.T), "weights": averages.T @ errors, "bias": errors.sum(axis=0)}
+        return {
+            "embeddings": shares.T @ (errors @ weights.T), "weights": averages.T @ errors, "bias": errors.sum(axis=0)
+        }
 
     descend(parameters, gradients, _STEPS, _RATE)
     return parameters | {"embeddings": embeddings * scale}

@@ -57,7 +57,9 @@ def write_warc(
     eligible = rows.where(F.length("payload") >= min_revisit_bytes)
     first = F.min(F.when(F.isnotnull("id"), F.struct("id", "url"))).alias("original")
     repeated = eligible.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
-    originals = stored_for_join(repeated.selectExpr("digest", "original.id AS original_id", "original.url AS original_url"))
+    originals = stored_for_join(
+        repeated.selectExpr("digest", "original.id AS original_id", "original.url AS original_url")
+    )
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, files.qualified(folder), stamp, compress)

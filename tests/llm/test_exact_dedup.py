@@ -39,15 +39,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert exact_copies(empty).collect() == drop_exact_copies(empty).collect() == []
 
 
-def test_a_text_in_a_third_of_the_rows_is_merged_over_many_rounds(spark_as_if_huge):
+def test_a_text_in_a_third_of_the_rows_is_merged_over_many_levels(spark_as_if_huge):
     docs = spark_as_if_huge.range(0, 600, 1, 11).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', string(id)) AS text")
     result = exact_copies(docs, fan_in=2).select("doc_id", "keep_id", "group_size")
     assert_same_rows(result, [(n, n, 1) if n % 3 else (n, 0, 200) for n in range(600)])
 
 
-def test_each_round_is_one_exchange_and_a_sorted_merge(spark):
-    columns = ["int(id) AS run", "binary('abcd') AS digest", "id % 2 AS witness", "struct(id) AS identifier", "1 AS copies"]
-    merged = merge_runs(spark.range(9).selectExpr(*columns), runs=9, fan_in=3)
+def test_each_level_is_one_exchange_and_a_sorted_merge(spark):
+    keys = ["int(id) AS run", "unhex(md5(string(id % 2))) AS digest", "id % 2 AS witness"]
+    merged = merge_runs(spark.range(9).selectExpr(*keys, "struct(id) AS identifier", "1 AS copies"), runs=9, fan_in=3)
     tree = plan_of(merged).partition("\n\n")[0]
     assert "HashAggregate" not in tree and tree.count("Exchange") == 1 + 2
     assert_same_rows(merged.select("witness", "identifier.id", "copies"), [(0, 0, 5), (1, 1, 4)])

@@ -24,8 +24,8 @@ MENU = '<ul><li><a href="/">Home</a><li><a href="/w">Weather</a><li><a href="/s"
 REMARK = "<p>I remember the flood of my childhood, which was far worse than this one.</p>"
 
 LAYOUTS = {
-    "semantic tags": f"<header><h1>Valley Times</h1></header><nav>{MENU}</nav><main><article>{STORY.format('')}</article>"
-    f"<section id=comments>{REMARK}</section></main><aside>{REMARK}</aside><footer>&copy; Valley Times</footer>",
+    "semantic tags": f"<header><h1>Valley Times</h1></header><nav>{MENU}</nav><main><article>{STORY.format('')}"
+    f"</article><section id=comments>{REMARK}</section></main><aside>{REMARK}</aside><footer>&copy; Times</footer>",
     "class names": f"<div class=cookieBanner>{REMARK}</div><div id=top-menu>{MENU}</div><div class='entry-content'>"
     f"{STORY.format('')}</div><div class=sidebar>{REMARK}</div><div class=site_footer>Imprint</div>",
     "boilerplate inside": f"<article>{STORY.format(f'<div class=ad-slot>{REMARK}</div><aside>{REMARK}</aside>')}"
@@ -88,7 +88,11 @@ def test_blocks_hold_only_what_is_shown(page, texts):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- & &# ; p li script svg a hidden = \" /".split()) | st.text(max_size=3)))
+@given(
+    st.lists(
+        st.sampled_from("< > </ <! <![ <? -- & &# ; p li script svg a hidden = \" /".split()) | st.text(max_size=3)
+    )
+)
 def test_any_string_is_a_page(fragments):
     if blocks := blocks_of("".join(fragments)):
         vectors = block_vectors(blocks)

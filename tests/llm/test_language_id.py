@@ -40,7 +40,9 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
 
 
 def test_each_script_of_a_language_gets_a_centroid(spark, model):
-    docs = spark.createDataFrame([(n, text_in(alphabet, 300, -1)) for n, (_, alphabet) in enumerate(ALPHABETS)], DOCUMENTS)
+    docs = spark.createDataFrame(
+        [(n, text_in(alphabet, 300, -1)) for n, (_, alphabet) in enumerate(ALPHABETS)], DOCUMENTS
+    )
     rows = identify_languages(docs, model).collect()
     assert [row.lang_pred for row in rows] == ["one", "two", "two"] and min(row.score for row in rows) > 0.9
 
@@ -50,9 +52,9 @@ def test_odd_rows_get_a_verdict_and_strange_texts_are_rejected(spark, model):
     rows = [(1, None), (2, ""), (3, "12 \N{COMBINING ACUTE ACCENT}!"), (4, text_in("жзиклмнопр", 200))]
     rows += [(None, "FADE, bead!"), (5, "cab"), (5, "cab"), (6, late_switch)]
     docs = with_clashes(spark, rows, DOCUMENTS)
-    verdicts = identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "rejected", "score = 0").where("doc_id != 4")
+    verdicts = identify_languages(docs, model).selectExpr("doc_id", "lang_pred", "rejected", "score = 0")
     expected = [(n, "und", True, True) for n in (1, 2, 3)] + [(5, "one", False, False)] * 2 + [(6, "two", False, False)]
-    assert_same_rows(verdicts, expected)
+    assert_same_rows(verdicts.where("doc_id != 4"), expected)
     assert_same_rows(drop_unrecognised(docs, model), [(*row, *CLASHING) for row in rows[4:]])
 
 

@@ -35,7 +35,9 @@ def test_named_weights_leave_other_sources_out_even_if_the_budget_stays_unspent(
 def test_copies_are_the_rate_rounded_at_random(spark_as_if_huge):
     docs = spark_as_if_huge.range(30_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'hot', 'rest') AS source")
     planned = plan_mix(docs, {"hot": 3, "rest": 1}, F.lit(1), seeds=[7])
-    counts = {(source, copies): count for source, copies, count in planned.groupBy("source", "copies").count().collect()}
+    counts = {
+        (source, copies): count for source, copies, count in planned.groupBy("source", "copies").count().collect()
+    }
     expected = {("hot", 2): 7500, ("hot", 3): 2500, ("rest", 0): 12_500, ("rest", 1): 7500}
     assert counts == pytest.approx(expected, abs=200)
     assert_same_rows(plan_mix(docs.repartition(5), {"hot": 3, "rest": 1}, F.lit(1), seeds=[7]), planned)
@@ -60,5 +62,7 @@ def test_odd_rows_are_mixed_and_keep_their_columns(spark):
     rows = [(1, "a", None), (2, "a", ""), (None, "a", "x y"), (3, "a", long), (3, "a", long)]
     rows += [(4, "b", long + long + "x\xa0y z"), (5, None, " ")]
     docs = with_clashes(spark, rows, "doc_id long, source string, text string")
-    assert_same_rows(mix_sources(docs, {"a": 1, None: 1}, word_count("text")), [(*row, *CLASHING) for row in rows[:5]] * 2)
+    assert_same_rows(
+        mix_sources(docs, {"a": 1, None: 1}, word_count("text")), [(*row, *CLASHING) for row in rows[:5]] * 2
+    )
     assert mix_sources(docs.limit(0), (5, 2, 1), word_count("text")).collect() == []

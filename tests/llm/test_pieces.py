@@ -15,7 +15,9 @@ from furrow.llm.viterbi import PieceTrie, stream_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import CLASHING, DOCUMENTS, with_clashes
 
-FRAGMENTS = ["a", "b", "ab" * 20, "a" * 70, "the", " ", " " * 9, "\n", "\x00", "1", "é", "漢", "😀", "▁", "=", "<s>", "<0x0A>"]
+FRAGMENTS = [
+    "a", "b", "ab" * 20, "a" * 70, "the", " ", " " * 9, "\n", "\x00", "1", "é", "漢", "😀", "▁", "=", "<s>", "<0x0A>"
+]
 
 
 def write_unigram_model(path) -> str:
@@ -70,7 +72,9 @@ def test_the_sample_is_encoded_as_the_library_does(spark, sample_data, sample_ro
 
 
 def test_odd_rows_make_the_round_trip_and_keep_their_columns(spark, library):
-    rows = [(1, None), (2, ""), (None, "  é\t"), (3, "twice"), (3, "twice"), (4, "long text " * 250_000), (5, "a" * 30_001)]
+    rows = [
+        (1, None), (2, ""), (None, "  é\t"), (3, "twice"), (3, "twice"), (4, "long text " * 250_000), (5, "a" * 30_001)
+    ]
     docs, path = with_clashes(spark, rows, DOCUMENTS), tokenizer_file(PIECE_MODEL)
     expected = [(*row, *CLASHING, library.encode(row[1] or ""), row[1] or "") for row in rows]
     assert_same_rows(decode_pieces(encode_pieces(docs, path), path), expected)
@@ -85,6 +89,8 @@ def test_a_text_that_cannot_come_back_is_marked(spark):
 
 def test_odd_ids_have_a_defined_text(spark, library):
     word, lone_byte = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
-    cases = [(None, ""), ([1, word, None, word, 2], "the the"), ([lone_byte], "\N{REPLACEMENT CHARACTER}"), ([-1], " ⁇ ")]
+    cases = [
+        (None, ""), ([1, word, None, word, 2], "the the"), ([lone_byte], "\N{REPLACEMENT CHARACTER}"), ([-1], " ⁇ ")
+    ]
     rows = spark.createDataFrame([(ids,) for ids, _ in cases], "piece_ids array<int>")
     assert_same_rows(decode_pieces(rows, tokenizer_file(PIECE_MODEL)), cases)

@@ -12,7 +12,9 @@ from furrow.llm.token_counts import TokenCounter, count_tokens
 from tests.comparing import assert_same_rows, plan_of
 from tests.llm.corpora import CLASHING, DOCUMENTS, made_up_words, with_clashes
 
-FRAGMENTS = ["'", "s", "t", "re", "ll", " ", "  ", "\n", "\x1c", "\x85", "a", "aa", "7", "é", "漢", "!", "<|endoftext|>", "<|"]
+FRAGMENTS = [
+    "'", "s", "t", "re", "ll", " ", "  ", "\n", "\x1c", "\x85", "a", "aa", "7", "é", "漢", "!", "<|endoftext|>", "<|"
+]
 
 
 @pytest.fixture(scope="module")
@@ -38,14 +40,18 @@ def test_a_huge_word_counts_as_the_library_does(counter, library_count):
 
 
 def test_the_sample_counts_as_the_library_does(spark, sample_data, sample_rows, library_count):
-    counts = [(row["doc_id"], len(row["text"].encode()), library_count(row["text"])) for row in sample_rows("documents")]
+    counts = [
+        (row["doc_id"], len(row["text"].encode()), library_count(row["text"])) for row in sample_rows("documents")
+    ]
     result = document_token_counts(spark, sample_data)
     assert_same_rows(result, [(*row, row[2] > 1024) for row in counts])
     assert "Exchange" not in plan_of(result)
 
 
 def test_odd_rows_are_counted_and_keep_their_columns(spark, library_count):
-    rows = [(1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, "long text " * 300_000), (5, "a" * 200_001)]
+    rows = [
+        (1, None), (2, ""), (None, "it's"), (3, "twice"), (3, "twice"), (4, "long text " * 300_000), (5, "a" * 200_001)
+    ]
     docs = with_clashes(spark, [(*row, "stale") for row in rows], f"{DOCUMENTS}, n_tokens string")
     counted = count_tokens(docs, tokenizer_file(BYTE_BPE))
     assert_same_rows(counted, [(*row, library_count(row[1]), *CLASHING) for row in rows])

@@ -22,7 +22,9 @@ def text_with(insults: list[str], seed: int, words: int = 60) -> str:
 def model(spark):
     docs = [(n, text_with(Random(n).choices(INSULTS, k=2) if n % 4 == 0 else [], n)) for n in range(400)]
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    return fit_toxicity(spark.createDataFrame([*docs, docs[0], (1, None)], DOCUMENTS), spark.createDataFrame(labels, LABELS))
+    return fit_toxicity(
+        spark.createDataFrame([*docs, docs[0], (1, None)], DOCUMENTS), spark.createDataFrame(labels, LABELS)
+    )
 
 
 def test_held_out_documents_are_told_apart(spark, sample_data, sample_rows):
@@ -55,5 +57,7 @@ def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     rows += [(5, text_with([], 5, 300_000)), (6, text_with(INSULTS * 4000, 6, 300_000))]
     docs = with_clashes(spark, rows, DOCUMENTS)
     scored = score_toxicity(docs, model)
-    assert_same_rows(scored.withColumn("score", scored.score > 0.5), [(*row, *CLASHING, row[0] in (None, 6)) for row in rows])
+    assert_same_rows(
+        scored.withColumn("score", scored.score > 0.5), [(*row, *CLASHING, row[0] in (None, 6)) for row in rows]
+    )
     assert score_toxicity(docs.limit(0), fit_toxicity(docs, spark.createDataFrame([], LABELS))).collect() == []

@@ -37,10 +37,14 @@ def test_payloads_from_100_bytes_are_revisited(spark_as_if_huge, tmp_path):
 def test_odd_rows_make_the_round_trip(spark, tmp_path, compress):
     same, long, folder = "s" * 100, "long page " * 400_000, str(tmp_path / "odd name")
     # The url of page 2 is made up to look like the start of another header field.
-    rows = [(1, None, None), (2, "a\r\nWARC-Type: x", DECOY.decode()), (3, "b", same), (3, "b", same), (None, "c", same)]
+    rows = [
+        (1, None, None), (2, "a\r\nWARC-Type: x", DECOY.decode()), (3, "b", same), (3, "b", same), (None, "c", same)
+    ]
     files = write_warc(with_clashes(spark, [*rows, (4, "é", long)], PAGES), folder, compress=compress)
     assert sum(file.records for file in files.collect()) == 6
-    expected = [(1, None, "response", b""), (2, "a%0D%0AWARC-Type:%20x", "response", DECOY), (None, "c", "revisit", b"")]
+    expected = [
+        (1, None, "response", b""), (2, "a%0D%0AWARC-Type:%20x", "response", DECOY), (None, "c", "revisit", b"")
+    ]
     expected += [(3, "b", "response", same.encode())] * 2 + [(4, "é", "response", long.encode())]
     assert_same_rows(read_warc(spark, folder).select("page_id", "url", "record_type", "payload"), expected)
 
