@@ -44,7 +44,7 @@ class BlockLabeller:
         return self._read_out(embedded, self._recur(embedded[order], steps), order)[1]
 
     def train(self, pages: Sequence[tuple[np.ndarray, np.ndarray]], steps: int, droppable: int) -> None:
-        """Learn from pages' vectors and labels. A quarter of each step's pages lose their last ``droppable`` features."""
+        """Learn from pages' vectors and labels. Each step, a quarter of them lose their last ``droppable`` features."""
 
         def gradients() -> dict[str, np.ndarray]:
             vectors, labels = zip(*(pages[page] for page in self._random.integers(len(pages), size=_PAGES_PER_STEP)))

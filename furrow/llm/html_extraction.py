@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.block_labeller import BlockLabeller
 from furrow.llm.frames import bounded_sample
-from furrow.llm.html_blocks import FEATURES, WORD_SLOTS, block_vectors, blocks_of
+from furrow.llm.html_blocks import FEATURES, WORD_SLOTS, Block, block_vectors, blocks_of
 from furrow.llm.page_layouts import UNLABELLED, composed_page, markup_labels
 from furrow.llm.tasks import annotate, valid_text
 
@@ -73,9 +73,8 @@ def _real_examples(html: pa.Array, window: int) -> dict:
     examples = []
     for page in html.to_pylist():
         blocks = blocks_of(page)
-        start = np.clip(
-            np.random.default_rng(len(page)).integers(-window, len(blocks)), 0, max(len(blocks) - window, 0)
-        )
+        drawn = np.random.default_rng(len(page)).integers(-window, len(blocks))
+        start = max(0, min(drawn, len(blocks) - window))
         examples.append((blocks[start : start + window], markup_labels(blocks)[start : start + window]))
     return _encoded(examples)
 
@@ -84,12 +83,11 @@ def _composed_examples(seeds: pa.Array) -> dict:
     return _encoded([composed_page(int(seed)) for seed in seeds.to_pylist()])
 
 
-def _encoded(examples: list) -> dict:
+def _encoded(examples: list[tuple[list[Block], np.ndarray]]) -> dict:
     """Each page's vectors and labels as bytes, or no bytes if it has no label."""
-    encoded = [
-        (block_vectors(blocks).tobytes(), labels.astype(np.int8).tobytes()) if (labels != UNLABELLED).any() else (
-            b"", b""
-        )
-        for blocks, labels in examples
-    ]
-    return dict(zip(("vectors", "labels"), map(list, zip(*encoded))))
+    columns = {"vectors": [], "labels": []}
+    for blocks, labels in examples:
+        teaches = (labels != UNLABELLED).any()
+        columns["vectors"].append(block_vectors(blocks).tobytes() if teaches else b"")
+        columns["labels"].append(labels.astype(np.int8).tobytes() if teaches else b"")
+    return columns

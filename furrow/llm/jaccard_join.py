@@ -8,7 +8,8 @@
 
 Routing rests on the prefix principle: under any fixed order of shingles, similar sets
 share one of their first few. The order is rarest first, by counters over all documents,
-so a passage that many documents share does not bring them together.
+so a passage that many documents share does not bring them together. Cells too large
+for one task are left to ``tiles``, and huge groups of near copies to ``crowds``.
 """
 
 import math
@@ -56,9 +57,7 @@ def similar_documents(
     with each other. A null id names a component only if it has no other. An empty table gives no rows.
     """
     return _join(docs, id_col, text_col, words, threshold).select(
-        F.col("key.id").alias(id_col), F.col("size").alias("n_shingles"), F.col("first.id").alias(
-            "component_id"
-        ), "n_links"
+        F.col("key.id").alias(id_col), F.expr("size AS n_shingles"), F.expr("first.id AS component_id"), "n_links"
     )
 
 

@@ -44,10 +44,8 @@ class LanguageModel:
     noise: np.ndarray
 
     def classify(self, texts: pa.Array, tolerance: float) -> dict:
-        verdicts = []
-        for (buckets, counts), has_letter in zip(
-            _ngram_counts(texts), pc.match_substring_regex(texts, r"\pL").tolist()
-        ):
+        verdicts, lettered = [], pc.match_substring_regex(texts, r"\pL").tolist()
+        for (buckets, counts), has_letter in zip(_ngram_counts(texts), lettered):
             if not (has_letter and self.languages):
                 verdicts.append((UNDETERMINED, 0.0, not has_letter))
                 continue
@@ -77,10 +75,9 @@ def fit_languages(
         parts = zip(*_ngram_counts(texts))
         return {name: pa.array(part, pa.list_(pa.int64())) for name, part in zip(("buckets", "counts"), parts)}
 
-    labelled = docs.select(column(id_col), column(lang_col).cast("string"), valid_text(text_col)).toDF(
-        "id", "lang", "text"
-    )
-    sample = bounded_sample(labelled, per_language, "lang").withColumn("order", F.xxhash64("text"))
+    labelled = docs.select(column(id_col), column(lang_col).cast("string"), valid_text(text_col))
+    sample = bounded_sample(labelled.toDF("id", "lang", "text"), per_language, "lang")
+    sample = sample.withColumn("order", F.xxhash64("text"))
     counted = annotate(sample, F.col("text"), count, "buckets array<long>, counts array<long>")
     vectors = materialize(counted.drop("id", "text")).where("size(buckets) > 0")
 

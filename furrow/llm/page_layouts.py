@@ -99,9 +99,9 @@ class _Composer(Random):
         any_text = (is_named or marked) and self.random() < 0.6
 
         def line(longest: int) -> str:
-            return self._words(1, longest) + self.choice(["", "."]) if any_text else self.choice(
-                _WORDING[region].split("|")
-            )
+            if any_text:
+                return self._words(1, longest) + self.choice(["", "."])
+            return self.choice(_WORDING[region].split("|"))
 
         if region in ("menu", "sidebar", "sharing") and self.random() < 0.7:
             links = [f'<a href="/">{line(6)}</a>' for _ in range(self.randint(1, 6))]

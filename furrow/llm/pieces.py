@@ -120,18 +120,17 @@ class PieceModel:
         return pa.ListArray.from_arrays(offsets, ids)
 
     def _encode_stretches(self, characters: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """A character that no piece holds is a stretch by itself: its bytes, or the unknown piece if there are none."""
         starts, lengths = offsets[:-1], np.diff(offsets)
         known = self._known[characters[starts]]
         ends = best_pieces(characters, starts[known], lengths[known], self._trie, self._step_scores)
         ends[starts[~known]] = self._unknown
         counts = (ends != NO_PIECE).astype(np.int64)
-        if self._byte_ids.size:
-            spelt = [chr(code).encode() for code in characters[starts[~known]]]
-            counts[starts[~known]] = [len(each) for each in spelt]
-            ids = np.repeat(ends, counts)
+        spelt = [chr(code).encode() for code in characters[starts[~known]]] if self._byte_ids.size else []
+        counts[starts[~known]] = [len(each) for each in spelt] or 1
+        ids = np.repeat(ends, counts)
+        if spelt:
             ids[ids == self._unknown] = self._byte_ids[np.frombuffer(b"".join(spelt), np.uint8)]
-        else:
-            ids = np.repeat(ends, counts)
         return pa.ListArray.from_arrays(offsets_of(counts)[offsets], ids)
 
     def _join_unknown_runs(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -50,9 +50,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 4 << 20, allow_
     entries = _reached_entries(candidates, steps=((longest - 1) // range_bytes).bit_length())
     if not allow_damage:
         _require_whole_chains(files, entries)
-    links = candidates.groupBy("path", "start").agg(
-        F.array_sort(F.collect_list(F.array("offset", "successor"))).alias("links")
-    )
+    link = F.array("offset", "successor")
+    links = candidates.groupBy("path", "start").agg(F.sort_array(F.collect_list(link)).alias("links"))
     work = links.join(entries.select("path", "start", "offset"), ["path", "start"]).repartition(tasks)
     return map_batches(work, _read, "path string, offset long, headers map<string, string>, payload binary").selectExpr(
         "*",
