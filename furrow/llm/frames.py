@@ -49,7 +49,10 @@ def stored_for_join(rows: DataFrame) -> DataFrame:
     A larger table is joined by a shuffle. Since it no longer carries the partitioning
     of the step that made it, adaptive execution can split the other side's hot keys.
     """
-    stored = materialize(rows)
+    return broadcast_if_small(materialize(rows))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if Lookup(stored).fits_broadcast() else stored
 
 

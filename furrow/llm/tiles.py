@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from furrow.limits import Limit
 from furrow.llm.crowds import NO_CROWD
-from furrow.llm.frames import stored_for_join
+from furrow.llm.frames import broadcast_if_small
 from furrow.llm.linking import local_roots
 from furrow.llm.tasks import map_batches
 from furrow.operators.skew import task_count
+from furrow.sources.files import materialize
 
 # How many members of a cell fill a block.
 BLOCK_ROWS = Limit("spark.furrow.maxBlockRows", 1024)
@@ -72,9 +73,10 @@ def deal(members: DataFrame, cell: Sequence[str], weight: Column | None = None)
         F.expr(f"max(if(crowd = {NO_CROWD}, NULL, struct(load, rows, crowd))) AS core"),
     )
     rest = "struct(whole.load - zeroifnull(core.load) AS load, whole.rows - zeroifnull(core.rows) AS rows) AS rest"
-    large = stored_for_join(cells.where(F.col("whole.load") > _LEAST_FILL).selectExpr(*cell, "core", rest))
+    large = materialize(cells.where(F.col("whole.load") > _LEAST_FILL).selectExpr(*cell, "core", rest))
     whole_tiles = large.selectExpr("sum(rest.load * (rest.load / 2 + zeroifnull(core.load)))").first()[0] or 0
     fill = min(max(math.sqrt(whole_tiles / (_TILES_PER_TASK * task_count(members))), _LEAST_FILL), 1.0)
+    divided = broadcast_if_small(large.where(F.isnotnull("core") | (F.col("rest.load") > fill)))
 
     core_blocks, other_blocks = (
         F.expr(f"int(coalesce(least(ceil({part}.load / {fill}D), {part}.rows), {otherwise}))")
@@ -82,7 +84,7 @@ def deal(members: DataFrame, cell: Sequence[str], weight: Column | None = None)
     )
     in_core, draw = F.col("crowd") == F.col("core.crowd"), F.hash("node")
     partners = F.when(in_core, other_blocks).otherwise(other_blocks + core_blocks)
-    placed = members.join(large, list(cell), "left").select(
+    placed = members.join(divided, list(cell), "left").select(
         *members.columns,
         F.when(in_core, other_blocks + F.pmod(draw, core_blocks)).otherwise(F.pmod(draw, other_blocks)).alias("block"),
         F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))).alias("other"),
