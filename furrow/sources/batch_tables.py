@@ -30,12 +30,14 @@ class BatchTable:
         self.checkpoint = checkpoint_path(path)
         self._log = path
         self._files = FileSystem(spark, path)
+        self._owner: str | None = None
         self._last_written: tuple[int, str] | None = None
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch is stored already. Only the last can be; any other case would skip new data, and raises."""
         query = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if query and self._last_written is None and self._noted("query", query) != query:
+        self._owner = self._owner or (query and self._noted("query", query))
+        if query and query != self._owner:
             raise RuntimeError(f"{self.path} belongs to another streaming query; was its checkpoint lost or replaced?")
         last, _ = self._last() or (None, None)
         if last is not None and batch_id < last:
@@ -156,6 +158,8 @@ class UpsertTable(BatchTable):
     def has_batch(self, batch_id: int) -> bool:
         repeated = super().has_batch(batch_id)
         if self._last_written is None:
+            if self.is_new() and self._files.glob(f"{self.path}/*"):
+                raise RuntimeError(f"{self.path} holds files, but {self._log} has no batch that wrote them")
             self._require_own_layout()
             self._files.make_folder(self.path)
             for folder in self._batches(None)[-1:]:

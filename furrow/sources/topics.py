@@ -64,14 +64,12 @@ class FileBroker:
         """
         if starting not in (EARLIEST, LATEST):
             raise ValueError(f"unknown starting position: {starting!r}")
-        folder = table_path(self.root, topic)
-        FileSystem(self.spark, folder).make_folder(folder)
         backlog_end = self._backlog_end(topic, bookmarks) if starting == LATEST else None
-        return _file_stream(self.spark, folder, self.bounded, after=backlog_end)
+        return _file_stream(self.spark, self._folder(topic), self.bounded, after=backlog_end)
 
     def read(self, topic: str) -> DataFrame:
         """Everything that a topic holds, as a table."""
-        return self.spark.read.schema(ENVELOPE_SCHEMA).parquet(table_path(self.root, topic))
+        return self.spark.read.schema(ENVELOPE_SCHEMA).parquet(self._folder(topic))
 
     def publish(self, messages: DataFrame, topics: Sequence[str]) -> None:
         """Add rows of ``topic, msg_key, payload, record_time`` as one new delivery per topic.
@@ -99,6 +97,12 @@ class FileBroker:
         folders = FileSystem(self.spark, self.root).glob(self.delivery_path(topic, "*"))
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
+    def _folder(self, topic: str) -> str:
+        """A topic exists from the first time that it is read."""
+        folder = table_path(self.root, topic)
+        FileSystem(self.spark, folder).make_folder(folder)
+        return folder
+
     def _backlog_end(self, topic: str, bookmarks: str | None) -> int | None:
         newest = max(self.deliveries(topic), default=None)
         if bookmarks is None:

@@ -138,9 +138,9 @@ def incremental_hourly_table(spark: SparkSession, data_dir: str, base: str | Non
 
 def stream_zone_sliding_avg(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
     """Bring the moving one-hour view of each zone's temperature up to date, in steps of fifteen minutes."""
-    base = base or new_workspace(spark)
-    memberships = zone_memberships(read_listings(spark, data_dir)).stored()
-    await_all([start_zone_windows(archived(spark, data_dir).readings(CLIMATE), memberships, base)])
+    base, feed = base or new_workspace(spark), archived(spark, data_dir)
+    memberships = feed.prepared(zone_memberships(read_listings(spark, data_dir)).stored(), CLIMATE)
+    await_all([start_zone_windows(feed.readings(CLIMATE), memberships, base)])
     return zone_windows_table(spark, base).read().drop("event_hour")
 
 

@@ -81,7 +81,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, readings, configure,
 
 
 def test_a_lookup_that_knows_the_past_copies_only_its_busy_rows(spark, readings, configure, many_tasks):
-    configure({BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 100})
+    configure({BROADCAST_BYTES.key: -1, GROUP_ROWS.key: 1000})
     names = Lookup(readings.select("sensor_id").distinct(), "sensor_id")
     assert names.expecting(lambda: readings.limit(0), "sensor_id") is names
     joined = names.expecting(lambda: readings, "sensor_id").attach(readings)

@@ -133,6 +133,8 @@ def test_foreign_folders_are_never_removed_or_overwritten(spark, tmp_path, rows)
     FileSystem(spark, str(tmp_path)).discard(str(tmp_path))
     with pytest.raises(AnalysisException, match="already exists"):
         write_table(rows(("a", 1, MONDAY)), str(tmp_path))
+    with pytest.raises(RuntimeError, match="no batch that wrote them"):
+        UpsertTable(spark, str(tmp_path), SCHEMA, "day").upsert(rows(("a", 1, MONDAY)), 0, add_up)
     assert (tmp_path / "kept").exists()
 
 

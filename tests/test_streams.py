@@ -164,8 +164,8 @@ def test_the_daily_table_follows_rows_stored_after_it_started(spark, farm):
     )
 
 
-def test_a_new_checkpoint_over_a_table_of_one_batch_is_refused(farm):
-    farm.deliver_values(CLIMATE, SCRIPT[0])
+def test_a_new_checkpoint_is_refused_even_after_one_empty_batch(farm):
+    farm.deliver_values(CLIMATE, {})
     monitor.run_monitor(farm.feed, farm.registry, farm.checkpoint, farm.base)
     farm.deliver_values(CLIMATE, SCRIPT[1])
     with pytest.raises(StreamingQueryException, match="another streaming query"):
