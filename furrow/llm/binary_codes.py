@@ -31,14 +31,13 @@ class HammingIndex:
     radius: int
 
     @classmethod
-    def fit(cls, sample: list[np.ndarray], rows: int, cosine: float, recall: float, seed: int) -> "HammingIndex":
-        """An index for ``rows`` vectors like ``sample`` that finds the share ``recall`` of pairs at exactly ``cosine``.
+    def fit(cls, vectors: np.ndarray, rows: int, cosine: float, recall: float, seed: int) -> "HammingIndex":
+        """An index for ``rows`` unit vectors like these that finds the share ``recall`` of pairs at ``cosine``.
 
         Keys lengthen with the logarithm of ``rows``, so buckets keep their size. The
         radius and the number of tables are then measured on neighbours made for the sample.
         """
         random = np.random.default_rng(seed)
-        vectors = unit_rows(sample, np.bincount([len(vector) for vector in sample]).argmax())
         centre = vectors.mean(axis=0)
         centre *= _LONGEST_CENTRE / max(np.linalg.norm(centre), _LONGEST_CENTRE)
         projection = learn_projection(vectors - centre, random)
@@ -50,9 +49,9 @@ class HammingIndex:
         key_bits = max(_FEWEST_KEY_BITS, math.ceil(math.log2(rows / _BUCKET_ROWS)))
         return cls(centre, projection, _enough_substrings(flips, radius, key_bits, recall, random), radius)
 
-    def encode(self, vectors: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Each vector's packed code, and its bucket in each table."""
-        bits = (unit_rows(vectors, len(self.centre)) - self.centre) @ self.projection > 0
+    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each unit vector's packed code, and its bucket in each table."""
+        bits = (vectors - self.centre) @ self.projection > 0
         powers = 1 << np.arange(self.substrings.shape[1])
         return np.packbits(bits, axis=1), np.column_stack([bits[:, places] @ powers for places in self.substrings])
 
@@ -92,7 +91,8 @@ def _normalised(matrix: np.ndarray) -> np.ndarray:
 
 def _turned(vectors: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
     """Each vector turned to the given cosine, in a direction in which the data varies, or else in any."""
-    directions = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0) + 1e-3 * random.standard_normal(vectors.shape)
+    directions = np.roll(vectors, 1, axis=0) - np.roll(vectors, 2, axis=0)
+    directions += 1e-3 * random.standard_normal(vectors.shape)
     sideways = _normalised(directions - np.sum(directions * vectors, axis=1, keepdims=True) * vectors)
     return cosine * vectors + math.sqrt(1 - cosine**2) * sideways
 

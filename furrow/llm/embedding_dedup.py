@@ -2,9 +2,10 @@
 
 Identical vectors become one node. Each node's code goes to one bucket of every table,
 where Hamming distances pick the candidates. Only then are the candidates' vectors
-joined in and compared by cosine. Crowded buckets are tiled, never cut.
+joined in and compared by cosine. Large buckets are tiled, never cut.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -12,12 +13,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.binary_codes import CODE_BITS, HammingIndex, rescaled
-from furrow.llm.crowds import NO_CROWD
+from furrow.llm.binary_codes import CODE_BITS, HammingIndex, rescaled, unit_rows
+from furrow.llm.crowds import CROWD_SAMPLE, NO_CROWD, dense_groups
 from furrow.llm.frames import bounded_sample, column
 from furrow.llm.linking import collapse_copies, linked_groups
 from furrow.llm.tasks import SLICE_BYTES, annotate
-from furrow.llm.tiles import Pairs, Tile, deal, link, screen
+from furrow.llm.tiles import BLOCK_ROWS, Pairs, Tile, deal, link, screen
 
 _CELL = ["width", "table", "bucket"]
 
@@ -47,9 +48,11 @@ def similar_vectors(
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
     key = F.struct(column(id_col).cast("long").alias("id"))
     given = vectors.select(key.alias("key"), _usable(column(vector_col)).alias("vector"))
-    index = _fit_index(given.where("vector IS NOT NULL"), threshold, recall, sample_size, seed)
+    sample, count = _sample(given.where("vector IS NOT NULL"), sample_size), max(given.count(), 1)
+    index = HammingIndex.fit(sample, count, threshold, recall, seed)
+    centres = _crowd_centres(sample, threshold, BLOCK_ROWS.of(vectors.sparkSession) / count)
 
-    rows = collapse_copies(_coded(given, index).withColumn("crowd", F.lit(NO_CROWD)))
+    rows = collapse_copies(_coded(given, index, centres, threshold))
     nodes = rows.where("represents")
     entries = nodes.select("node", "code", "crowd", "width", F.posexplode("buckets").alias("table", "bucket"))
     survivors = screen(deal(entries, _CELL), _CELL, partial(_candidates, index=index))
@@ -68,22 +71,36 @@ def _usable(vector: Column) -> Column:
     return F.when(complete & (largest > 0) & (largest < float("inf")), vector)
 
 
-def _fit_index(usable: DataFrame, threshold: float, recall: float, sample_size: int, seed: int) -> HammingIndex:
-    sample = bounded_sample(usable.withColumn("stratum", F.lit(0)), sample_size, "stratum")
-    vectors = list(sample.orderBy("key", "vector").toArrow()["vector"].to_numpy())
+def _sample(usable: DataFrame, size: int) -> np.ndarray:
+    """At least one unit vector, and at most ``size``, with the most common number of components."""
+    vectors = list(bounded_sample(usable, size).orderBy(F.xxhash64("key", "vector")).toArrow()["vector"].to_numpy())
     vectors = vectors or [np.array(row.vector) for row in usable.take(1)] or [np.ones(CODE_BITS)]
-    return HammingIndex.fit(vectors, max(usable.count(), 1), threshold, recall, seed)
+    return unit_rows(vectors, np.bincount([len(vector) for vector in vectors]).argmax())
 
 
-def _coded(given: DataFrame, index: HammingIndex) -> DataFrame:
-    def encode(part: pa.Array) -> dict:
-        codes, buckets = index.encode(list(part.to_numpy(zero_copy_only=False)))
-        return {"code": pa.array(map(bytes, codes), pa.binary()), "buckets": pa.array(list(buckets))}
+def _crowd_centres(sample: np.ndarray, threshold: float, least_share: float) -> np.ndarray:
+    few = sample[:CROWD_SAMPLE]
+    means = [few[group].mean(axis=0) for group in dense_groups(few @ few.T >= threshold, least_share)]
+    return unit_rows(means, few.shape[1])
+
 
-    vector = F.col("vector")
+def _coded(given: DataFrame, index: HammingIndex, centres: np.ndarray, threshold: float) -> DataFrame:
+    # The cosine of half the linking angle, with room for rounding.
+    inside, width = math.sqrt((1 + threshold) / 2) + 1e-9, centres.shape[1]
+
+    def encode(part: pa.Array) -> dict:
+        units = unit_rows(list(part.to_numpy(zero_copy_only=False)), width)
+        codes, buckets = index.encode(units)
+        crowds = np.full(len(part), NO_CROWD, np.int32)
+        comparable = part.value_lengths().to_numpy() == width
+        members, theirs = np.nonzero((units @ centres.T >= inside) & comparable[:, None])
+        crowds[members] = theirs
+        return {"code": pa.array(map(bytes, codes), pa.binary()), "buckets": list(buckets), "crowd": crowds}
+
+    vector, schema = F.col("vector"), "code binary, buckets array<long>, crowd int"
     digest = F.when(vector.isNotNull(), F.struct(*(F.xxhash64(F.lit(salt), vector) for salt in range(2))))
     described = given.withColumns({"digest": digest, "width": F.size(vector)})
-    return annotate(described, F.coalesce(vector, F.array()), encode, "code binary, buckets array<long>", SLICE_BYTES // 4)
+    return annotate(described, F.coalesce(vector, F.array()), encode, schema, SLICE_BYTES // 4)
 
 
 def _candidates(tile: Tile, index: HammingIndex) -> Pairs:

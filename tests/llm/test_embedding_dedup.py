@@ -70,7 +70,7 @@ def test_the_sample_matches_brute_force(spark, sample_data, sample_rows):
 def test_the_rotation_balances_the_bits_and_recall_holds_with_the_keys_of_a_huge_table():
     random = np.random.default_rng(2)
     vectors = unit_rows(random.standard_normal((3000, 64)) * np.geomspace(4, 1, 64) + 0.5, 64)
-    index = HammingIndex.fit(list(vectors[:2000]), rows=10**9, cosine=0.9, recall=0.99, seed=0)
+    index = HammingIndex.fit(vectors[:2000], rows=10**9, cosine=0.9, recall=0.99, seed=0)
     codes, buckets = index.encode(vectors[2000:])
     _, their_buckets = index.encode(neighbours(vectors[2000:], 0.9, random))
     assert index.substrings.shape[1] == 22 and (buckets == their_buckets).any(axis=1).mean() >= 0.95
