@@ -36,6 +36,8 @@ _LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m",
     # Listing a local folder takes less time than starting a task that would list it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    # Small tables of many partitions spend their time opening files, which all cores should share.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }

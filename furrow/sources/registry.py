@@ -2,10 +2,10 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.sources.files import cached, materialize
+from furrow.sources.files import materialize
 from furrow.sources.tables import registry_path
 
 logger = logging.getLogger(__name__)
@@ -23,8 +23,6 @@ _SENSOR_FIELDS = {
 # The JSON values that each type takes, as Spark names them.
 _JSON_KINDS = {"bigint": "BIGINT", "string": "STRING", "double": "BIGINT|DECIMAL|DOUBLE"}
 
-_NAMED_IN_LOG = 5
-
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -122,10 +120,13 @@ def listings_of(documents: DataFrame) -> DataFrame:
 
 def load_listings(spark: SparkSession, path: str) -> DataFrame:
     """The listings of the registry at ``path``, parsed once and stored. Unreadable documents are logged."""
-    with cached(parse_documents(read_documents(spark, path)).drop("json_text")) as parsed:
-        if unreadable := [doc_id for doc_id, _ in parsed.where("document IS NULL").take(_NAMED_IN_LOG)]:
-            logger.warning("some registry documents are unreadable, among them %s", unreadable)
-        return materialize(_plain_listings(parsed))
+    parsed, seen = parse_documents(read_documents(spark, path)), Observation()
+    unreadable = F.when(F.isnull("document"), F.col("doc_id"))
+    listings = materialize(_plain_listings(parsed.observe(seen, F.count(unreadable), F.min(unreadable))))
+    count, example = seen.get.values()
+    if count:
+        logger.warning("unreadable registry documents: %s, such as %s", count, example)
+    return listings
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The live monitor: what each micro-batch brought, and how much came from unknown devices."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,8 +90,10 @@ def start_monitor(
 
     def report(checked: DataFrame, batch_id: int) -> None:
         named = zones.attach(checked).withColumn("sensor_id", F.expr(f"if(outcome = '{OK}', sensor_id, NULL)"))
-        unknown_total.store(named.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
-        _preview_readings(f"Batch {batch_id}", accepted(checked).select(CLIMATE.reading_columns), zones)
+        with ThreadPoolExecutor(1) as meanwhile:
+            first = meanwhile.submit(_first_readings, accepted(checked), zones)
+            unknown_total.store(named.groupBy(groups).agg(*map(F.expr, figures)), batch_id)
+        _print_readings(f"Batch {batch_id}", first.result())
         preview(f"Batch {batch_id}, hourly means", _averages(summaries.read_batch(batch_id)))
 
     stream = feed.checked(CLIMATE).select("batch_no", "outcome", *CLIMATE.reading_columns)
@@ -97,15 +101,17 @@ def start_monitor(
     return for_each_batch(stream.withWatermark("event_time", LATENESS), checkpoint, report, trigger)
 
 
-def _preview_readings(title: str, readings: DataFrame, zones: Lookup) -> None:
-    """Print the first readings without and with their zones. Only those few are joined, and they are fetched once."""
+def _first_readings(readings: DataFrame, zones: Lookup) -> list[Row]:
+    """A few readings, each with a number and then its columns and zone as text. Only those few are joined."""
     first = readings.coalesce(1).limit(PREVIEW_ROWS).withColumn("reading", F.monotonically_increasing_id())
-    columns = [*readings.columns, *ZONE_COLUMNS]
-    as_text = (f"coalesce(string({name}), 'NULL')" for name in columns)
-    rows = zones.attach(first).selectExpr("reading", *as_text).take(PREVIEW_ROWS)
-    plain = {reading: cells[: len(readings.columns)] for reading, *cells in rows}
-    print_table(f"{title}, readings", readings.columns, plain.values())
-    print_table(f"{title}, with zones", columns, (cells for _, *cells in rows))
+    as_text = (f"coalesce(string({name}), 'NULL')" for name in CLIMATE.reading_columns + ZONE_COLUMNS)
+    return zones.attach(first).selectExpr("reading", *as_text).take(PREVIEW_ROWS)
+
+
+def _print_readings(title: str, rows: list[Row]) -> None:
+    columns = CLIMATE.reading_columns
+    print_table(f"{title}, readings", columns, {reading: cells[: len(columns)] for reading, *cells in rows}.values())
+    print_table(f"{title}, with zones", columns + ZONE_COLUMNS, (cells for _, *cells in rows))
 
 
 def run_monitor(feed: Feed, registry: str, checkpoint: str, base: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> None:
