@@ -31,7 +31,7 @@ from furrow.llm.viterbi import NO_PIECE, PieceTrie, best_pieces
 _Kind = ModelProto.SentencePiece
 _WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 _NEIGHBOUR_BITS = 22
-_CACHED_STEPS = 1 << 21
+_CACHED_STEPS = 1 << 20
 _PROBES = 3
 
 
@@ -178,7 +178,7 @@ class MergeOutcomes:
 
     @cached_property
     def of_one(self) -> Callable[[int, int], float]:
-        return lru_cache(1 << 16)(lambda previous, piece: 0.0 if self._stay_apart(previous, piece) else -math.inf)
+        return lru_cache(1 << 14)(lambda previous, piece: 0.0 if self._stay_apart(previous, piece) else -math.inf)
 
     @cached_property
     def _met(self) -> np.ndarray:

@@ -15,7 +15,7 @@ from furrow.llm.frames import text_of, with_fields
 from furrow.llm.ragged import offsets_of
 
 # The working arrays for a slice of text take some thirty times its size.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _COUNTERS_PER_ROW = 4096
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -48,6 +48,7 @@ def annotate(
 
     def compute(values: pa.Array) -> pa.Array:
         parts = [pa.record_batch(fields_of(part)) for part in slices_of(values, limit)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     _prepare_workers(rows.sparkSession)
