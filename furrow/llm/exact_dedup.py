@@ -17,7 +17,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import keep_chosen, row_key, stored_for_join, text_of
+from furrow.llm.frames import row_key, stored_for_join, text_of
+from furrow.llm.shortlists import Shortlist, keep_chosen
 from furrow.sources.files import materialize
 
 Keep = Literal["smallest", "largest"]
@@ -124,7 +125,7 @@ def _fingerprint(text: Column) -> tuple[Column, Column]:
 
 
 def _compare_texts(texts: DataFrame, verdicts: DataFrame) -> None:
-    members = stored_for_join(verdicts.where("group_size > 1").select("key", "keeper").distinct())
-    spellings = texts.join(members, "key").groupBy("keeper").agg(F.count_distinct("text").alias("spellings"))
+    members = Shortlist(verdicts.where("group_size > 1").select("key", "keeper").distinct(), "key")
+    spellings = members.attach(texts).groupBy("keeper").agg(F.count_distinct("text").alias("spellings"))
     if clash := spellings.where("spellings > 1").first():
         raise RuntimeError(f"different texts share the fingerprint of document {clash.keeper.id}")

@@ -1,7 +1,5 @@
 """DataFrame steps that several operators share. None of them leaves the JVM."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,25 +77,3 @@ def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFr
 def row_key(id_col: str, text_col: str) -> Column:
     """What tells documents apart even where ids are null or reused. Repeated rows share a key."""
     return F.struct(column(id_col).cast("long").alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))
-
-
-def keep_chosen(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``verdicts`` keep, one for each key.
-
-    ``verdicts`` has ``key`` and ``kept`` for every row. Only the exceptions are joined
-    to the documents, and only repeated rows are grouped.
-    """
-    name = spare_name(docs, "key")
-    tallies = verdicts.groupBy(F.col("key").alias(name)).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
-    exceptions = stored_for_join(tallies.where("NOT kept OR n > 1").drop("n"))
-    keyed = docs.withColumn(name, key)
-    single = keyed.join(exceptions, name, "left_anti").drop(name)
-    repeated = exceptions.where("kept")
-    if repeated.isEmpty():
-        return single
-    return single.union(_one_per_key(keyed.join(repeated, name, "left_semi"), name, docs.columns))
-
-
-def _one_per_key(rows: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    whole = F.struct(*map(column, columns))
-    return rows.groupBy(key).agg(F.min_by(whole, F.xxhash64(whole.cast("string"))).alias("row")).select("row.*")

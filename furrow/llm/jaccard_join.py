@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from furrow.llm.count_tree import CountTree, reaches
 from furrow.llm.crowds import CROWD_SAMPLE, NO_CROWD, dense_groups
-from furrow.llm.frames import bounded_sample, keep_chosen, row_key, stored_for_join
+from furrow.llm.frames import bounded_sample, row_key
 from furrow.llm.linking import collapse_copies, linked_groups
+from furrow.llm.shortlists import Shortlist, keep_chosen
 from furrow.llm.tasks import annotate, count_buckets, slices_of, valid_text
 from furrow.llm.text import shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, Pairs, Tile, deal, link, screen
@@ -187,7 +188,7 @@ def _contents(survivors: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataF
     """Each surviving node with its ``text``, and the ``cells`` in which it survived."""
     cells = survivors.groupBy("node").agg(F.collect_set("cell").alias("cells"))
     wanted = cells.join(nodes.select("node", "key", "size", "counts", "crowd", "copies"), "node")
-    needed = texts.join(stored_for_join(wanted.select("key", "node")), "key")
+    needed = Shortlist(wanted.select("key", "node"), "key").attach(texts)
     return needed.groupBy("node").agg(F.first("text").alias("text")).join(wanted.drop("key"), "node")
 
 

@@ -14,7 +14,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.frames import column, stored_for_join, text_of
+from furrow.llm.frames import column, text_of
+from furrow.llm.shortlists import Shortlist
 from furrow.llm.tasks import map_batches
 from furrow.llm.warc_records import encode_record, locate
 from furrow.sources.files import FileSystem, materialize
@@ -57,13 +58,12 @@ def write_warc(
     eligible = rows.where(F.length("payload") >= min_revisit_bytes)
     first = F.min(F.when(F.isnotnull("id"), F.struct("id", "url"))).alias("original")
     repeated = eligible.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
-    originals = stored_for_join(
-        repeated.selectExpr("digest", "original.id AS original_id", "original.url AS original_url")
-    )
+    originals = repeated.selectExpr("digest", "original.id AS original_id", "original.url AS original_url")
+    records = Shortlist(originals, "digest").attach(rows, "left")
 
     stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, files.qualified(folder), stamp, compress)
-    return materialize(map_batches(rows.join(originals, "digest", "left"), write, "path string, records long"))
+    return materialize(map_batches(records, write, "path string, records long"))
 
 
 class _Page(NamedTuple):
