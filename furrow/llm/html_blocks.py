@@ -148,7 +148,8 @@ class _BlockReader(HTMLParser):
                 self._pop()
             names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
             self._push(tag, *_path_step(tag, names), shown)
-        elif tag in _UNSHOWN_TAGS or (tag not in _VOID_TAGS and _is_hidden(attrs)):
+        elif tag in _UNSHOWN_TAGS or self._open[tag] or (tag not in _VOID_TAGS and _is_hidden(attrs)):
+            # Inside a hidden element, one with the same tag is tracked too, or its end tag would end the outer one.
             self._push(tag, 0, 0, False)
 
     def handle_endtag(self, tag: str) -> None:

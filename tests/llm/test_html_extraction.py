@@ -78,10 +78,11 @@ def test_odd_pages_give_a_text_and_keep_their_columns(spark, labeller):
         ("<p>un<b>broken</b><br>line\n\t&lt;3&nbsp;&#233;&#x41;<p>next", ["unbroken line <3 éA", "next"]),
         ('<title>t</title><script>var p = "</p>x";</script><style>p {}</style>a<!-- <p>b -->c', ["ac"]),
         ("<p>a <span hidden>b</span><svg><title>c</title></svg>d<div style='display: none'><p>e</div>f", ["a d", "f"]),
+        ("<p>a <span hidden><span>b</span>c</span>d <span>e</span>", ["a d e"]),
         ("<b><p>a</b>b</p></i></div>c", ["ab", "c"]),
         ("&#" + "9" * 5000 + ";", ["\N{REPLACEMENT CHARACTER}"]),
     ],
-    ids=["inline", "unshown", "hidden", "misnested", "huge reference"],
+    ids=["inline", "unshown", "hidden", "nested in hidden", "misnested", "huge reference"],
 )
 def test_blocks_hold_only_what_is_shown(page, texts):
     assert [block.text for block in blocks_of(page)] == texts
