@@ -31,7 +31,6 @@ from furrow.llm.shortlists import Shortlist, keep_chosen
 from furrow.llm.tasks import annotate, count_buckets, slices_of, valid_text
 from furrow.llm.text import shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, Pairs, Tile, deal, link, screen
-from furrow.operators.joins import join_back
 from furrow.sources.files import materialize
 
 _CELL = ["cell"]
@@ -153,10 +152,12 @@ def _cells(nodes: DataFrame) -> DataFrame:
     """The nodes that share a probe, in the cell of the smallest of them.
 
     Near copies share many probes, but mostly the same smallest node, so they meet in few cells.
+    Most probes belong to one node alone, and those are not shuffled a second time.
     """
     postings = nodes.select("node", F.explode("probes").alias("probe"))
     leaders = postings.groupBy("probe").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
-    return join_back(postings, leaders.where("n > 1"), ["probe"]).select("cell", "node").distinct()
+    shared = Shortlist(leaders.where("n > 1").drop("n"), "probe")
+    return shared.attach_by_shuffle(postings).select("cell", "node").distinct()
 
 
 def _groups(size: int) -> int:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from furrow.limits import Limit
 from furrow.llm.crowds import crowd_forests
-from furrow.llm.frames import stored_for_join
+from furrow.llm.shortlists import Shortlist
 from furrow.llm.tasks import map_batches
 from furrow.llm.text import scramble
 from furrow.operators.joins import join_back
@@ -31,7 +31,7 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
     stored = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     figures = F.min("row").alias("node"), F.count("*").alias("copies"), _smallest("key").alias("first")
     repeated = stored.where("digest IS NOT NULL").groupBy("digest").agg(*figures).where("copies > 1")
-    return stored.join(stored_for_join(repeated), "digest", "left").selectExpr(
+    return Shortlist(repeated, "digest").attach(stored, "left").selectExpr(
         *rows.columns,
         "coalesce(node, row) AS node",
         "coalesce(copies, 1) AS copies",

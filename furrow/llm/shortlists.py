@@ -18,6 +18,8 @@ from furrow.llm.frames import column, spare_name
 from furrow.operators.joins import Lookup
 from furrow.sources.files import materialize
 
+Join = Literal["inner", "left", "left_semi", "left_anti"]
+
 # The most memory that a broadcast filter may take. A list that would overfill it is joined by a plain shuffle.
 FILTER_BYTES = Limit("spark.furrow.maxFilterBytes", 64 << 20)
 
@@ -38,21 +40,28 @@ class Shortlist:
         self.rows = materialize(rows)
         self.key = key
 
-    def attach(self, wide: DataFrame, how: Literal["inner", "left", "left_semi", "left_anti"] = "inner") -> DataFrame:
+    def attach(self, wide: DataFrame, how: Join = "inner") -> DataFrame:
         """What ``wide.join(rows, key, how)`` gives. The key must have the same type on both sides."""
         if Lookup(self.rows).fits_broadcast():
             return wide.join(F.broadcast(self.rows), self.key, how)
-        if not self._blocks:
-            return wide.join(self.rows, self.key, how)
+        return self.attach_by_shuffle(wide, how)
 
-        block, bits = self._address(wide[self.key])
-        passes = [self._filter.block == block]
-        passes += [self._filter[word].bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)]
-        joined = wide.join(self._filter, passes, "left_semi").join(self.rows, self.key, how)
+    def attach_by_shuffle(self, wide: DataFrame, how: Join = "inner") -> DataFrame:
+        """Like ``attach``, for a list that is known to be long. Adaptive execution can split its hot keys."""
+        listed = self.rows.hint("merge")
+        if not self._blocks:
+            return wide.join(listed, self.key, how)
+        joined = self._probe(wide, "left_semi").join(listed, self.key, how)
         if how in ("inner", "left_semi"):
             return joined
         # Spark turns a join with no rows into a projection, which has the same columns in the same order.
-        return joined.union(wide.join(self._filter, passes, "left_anti").join(self.rows.limit(0), self.key, how))
+        return joined.union(self._probe(wide, "left_anti").join(self.rows.limit(0), self.key, how))
+
+    def _probe(self, wide: DataFrame, how: Literal["left_semi", "left_anti"]) -> DataFrame:
+        """The rows that pass the filter, or those that do not."""
+        block, bits = self._address(wide[self.key])
+        are_set = [self._filter[word].bitwiseAND(bit) != 0 for word, bit in zip(_WORDS, bits)]
+        return wide.join(self._filter, [self._filter.block == block, *are_set], how)
 
     @cached_property
     def _blocks(self) -> int:

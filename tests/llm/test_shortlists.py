@@ -44,6 +44,4 @@ def test_few_unlisted_rows_reach_the_shuffle(spark_as_if_huge):
     wide = spark_as_if_huge.range(100_000).toDF("key")
     shortlist = Shortlist(wide.where("key % 20 = 0"), "key")
     assert shortlist.attach(wide).count() == 5000
-    # Behind the same filter, a list of all keys matches every row that passes.
-    shortlist.rows = spark_as_if_huge.range(100_000).toDF("key")
-    assert 5000 <= shortlist.attach(wide).count() < 5000 + 0.02 * 95_000
+    assert shortlist._probe(wide, "left_semi").count() < 5000 + 0.02 * 95_000
