@@ -39,7 +39,12 @@ def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, obj
     tasks = task_count(rows)
     places = min(4 * tasks, MAX_BUSY_KEYS)
     sample, too_many = _sample(rows.where(F.isnotnull(key)))
-    sample = sample.coalesce(tasks) if tasks <= _MAX_SKETCHES else sample.repartition(_MAX_SKETCHES)
+    if tasks <= _MAX_SKETCHES:
+        sample = sample.coalesce(tasks)
+    else:
+        # A busy key has a fixed share of all rows, so the sample that is shuffled need not grow with the table.
+        share = min(1.0, places * _SAMPLED_PER_GROUP / max(sample.count(), 1))
+        sample, too_many = sample.sample(share, seed=1).repartition(_MAX_SKETCHES), too_many * share
     sketch = F.expr(f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})")
     [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
     return [leader for leader, count in leaders if count > max(too_many, sampled / places)], value

@@ -50,6 +50,13 @@ def test_a_key_is_busy_only_beyond_the_group_limit(readings, configure):
     assert busy_keys(readings, "sensor_id") == ["busy"]
 
 
+def test_a_large_cluster_sketches_a_sample_of_bounded_size(spark, configure):
+    configure({GROUP_ROWS.key: 500, "spark.sql.shuffle.partitions": 300})
+    rows = spark.range(4_000_000).selectExpr("if(id % 3 = 0, -1, id % 5000) AS sensor_id")
+    busy, sketched = busy_keys_with(rows, "sensor_id", F.count("*"))
+    assert busy == [-1] and sketched == pytest.approx(1_200_000, rel=0.01)
+
+
 def test_a_large_cluster_gets_fine_and_even_slices(readings, configure):
     configure({GROUP_ROWS.key: 500, "spark.sql.shuffle.partitions": 10_000})
     busy, cuts = busy_keys_with(readings, "sensor_id", balanced_cuts(HOUR, task_count(readings)))
