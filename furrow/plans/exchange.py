@@ -26,7 +26,7 @@ def import_registry(spark: SparkSession, folder: str, base: str) -> DataFrame:
     Neither a byte order mark nor a mistyped field loses a listing. Files that are no
     well-formed JSON object are named in the table ``unreadable_registry_files``, and logged.
     """
-    parsed = materialize(parse_documents(read_documents(spark, folder)).drop("json_text"))
+    parsed = materialize(parse_documents(read_documents(spark, folder), audit=True).drop("json_text"))
     report = table_path(base, "unreadable_registry_files")
     if unreadable := write_table(parsed.where("document IS NULL").selectExpr("doc_id AS file"), report).count():
         logger.warning("unreadable registry files: %s; they are named in %s", unreadable, report)

@@ -51,12 +51,12 @@ def _listed(files: DataFrame) -> DataFrame:
     return DataFrame(listed.toDF(), spark).toDF("doc_id")
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, audit: bool = False) -> DataFrame:
     """Add ``document``, which is null unless ``json_text`` is one well-formed object.
 
-    A field of the wrong type is null, except that an id of quoted digits keeps its number;
-    ``mistyped`` counts such fields in each zone and sensor. An element that is no object,
-    or a list that is no list, counts as null.
+    A field of the wrong type is null, except that an id of quoted digits keeps its number.
+    With ``audit``, ``mistyped`` counts such fields in each zone and sensor; without, it is null.
+    An element that is no object, or a list that is no list, counts as null.
 
     Spark's parsers ignore whatever follows the first value. Parsing the text inside a
     frame exposes that: the frame's last field is only reached if the text ends exactly where its object does.
@@ -68,8 +68,8 @@ def parse_documents(documents: DataFrame) -> DataFrame:
         " AND try_variant_get(frame, '$.items[0]', 'map<string, variant>') IS NOT NULL"
         " AND try_variant_get(frame, '$.damage', 'string') IS NULL"
     )
-    sensors = _elements("zone", "sensores", "sensor", _SENSOR_FIELDS)
-    zones = _elements("frame", "items[0].zonas", "zone", _ZONE_FIELDS, f"{sensors} AS sensores")
+    sensors = _elements("zone", "sensores", "sensor", _SENSOR_FIELDS, audit)
+    zones = _elements("frame", "items[0].zonas", "zone", _ZONE_FIELDS, audit, f"{sensors} AS sensores")
     document = F.expr(f"if({intact}, struct({zones} AS zonas), NULL)")
     return documents.withColumn("frame", frame).withColumn("document", document).drop("frame")
 
@@ -85,7 +85,7 @@ def _without_repeated_keys(framed: Column) -> Column:
     return F.to_variant_object(typed)
 
 
-def _elements(parent: str, path: str, element: str, fields: dict[str, tuple[str, str]], *more: str) -> str:
+def _elements(parent: str, path: str, element: str, fields: dict[str, tuple[str, str]], audit: bool, *more: str) -> str:
     """SQL for the list at ``path`` of the variant ``parent``, as an array of typed structs."""
     values, mistakes = [], []
     for key, (kind, _) in fields.items():
@@ -95,7 +95,8 @@ def _elements(parent: str, path: str, element: str, fields: dict[str, tuple[str,
             usable += rf" OR try_variant_get({element}, '$.{key}', 'string') RLIKE r'\A[0-9]+\z' AND {found} = 'STRING'"
         values.append(f"if({usable}, try_variant_get({element}, '$.{key}', '{kind}'), NULL) AS {key}")
         mistakes.append(f"if({found} NOT RLIKE '^(VOID|{_JSON_KINDS[kind]})', 1, 0)")
-    struct = ", ".join([*values, f"{' + '.join(mistakes)} AS mistyped", *more])
+    mistyped = " + ".join(mistakes) if audit else "int(NULL)"
+    struct = ", ".join([*values, f"{mistyped} AS mistyped", *more])
     return f"transform(try_variant_get({parent}, '$.{path}', 'array<variant>'), {element} -> struct({struct}))"
 
 
