@@ -42,6 +42,8 @@ _LOCAL_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_REJECT_CORE_SETTINGS = "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on the master that ``spark-submit`` names, or on this machine if ``local_cores`` is given."""
@@ -64,8 +66,10 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A copy of ``spark`` with further settings, which other users of ``spark`` do not see."""
     copy = spark.newSession()
+    # A builder can give a running session core settings, such as its shared folder, which ``conf.set`` would refuse.
+    copy.conf.set(_REJECT_CORE_SETTINGS, "false")
     inherited = copy.conf.getAll
-    for name, value in (spark.conf.getAll | dict(settings)).items():
+    for name, value in (spark.conf.getAll | dict(settings) | {_REJECT_CORE_SETTINGS: "false"}).items():
         if inherited.get(name) != value:
             copy.conf.set(name, value)
     return copy

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from furrow.session import session_with
 from furrow.sources.batch_tables import AppendTable, SnapshotTable, UpsertTable
 from furrow.sources.delta import merge_statement
 from furrow.sources.files import FileSystem, checkpoint_path, new_workspace, shared_folder, table_path
@@ -152,3 +153,10 @@ def test_the_merge_statement_parses(spark):
     statement = merge_statement("missing_target", "missing_source", ["key"], "day", [str(MONDAY), str(TUESDAY)])
     with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
         spark.sql(statement)
+
+
+def test_a_copied_session_keeps_a_shared_folder_that_was_named_after_the_start(spark, tmp_path):
+    running = session_with(spark, {"spark.checkpoint.dir": str(tmp_path)})
+    running.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "true")
+    assert session_with(running, {}).conf.get("spark.checkpoint.dir") == str(tmp_path)
+    assert spark.conf.get("spark.checkpoint.dir") != str(tmp_path)
