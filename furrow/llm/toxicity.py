@@ -5,13 +5,13 @@ averaged and fed to a linear softmax, and both layers are trained together. A mi
 that was never seen keeps most n-grams of its word, and so most of its vector.
 
 A few insults decide the label of a text of hundreds of words, which a small sample would
-let any rare word explain. So only the subwords that are significantly more common in
-toxic texts get vectors of their own, and all others share the zero vector.
+let any rare word explain. So only the subwords that significantly more toxic texts hold,
+or hold repeatedly, get vectors of their own, and all others share the zero vector.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +32,8 @@ _GRAM_LENGTHS = range(3, 7)
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 
-# The G statistic from which a subword gets a vector. One in a million reaches it by chance.
-_SIGNIFICANT = 23.0
+# The G statistic from which a subword gets a vector. One in a thousand reaches it by chance.
+_SIGNIFICANT = 10.8
 _FEWEST_SUBWORDS = 64
 
 _STEPS = 600
@@ -96,8 +96,7 @@ def fit_toxicity(
     if len(sizes) < 2:
         certain = np.array([0.0, np.inf if 1 in sizes else -np.inf])
         return ToxicityModel(np.zeros(0, int), np.zeros((0, dimensions)), np.zeros((dimensions, 2)), certain)
-    holders = count_buckets(sample, _buckets_by_label, 2 * _BUCKETS).reshape(2, _BUCKETS)
-    subwords = _telling_subwords(holders, np.array([[sizes[0]], [sizes[1]]]), vocabulary)
+    subwords = _telling_subwords(sample, np.array([[sizes[0]], [sizes[1]]]), vocabulary)
 
     def shares_of(part: pa.Array) -> dict:
         shares = [
@@ -152,19 +151,32 @@ def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.sort(bag[bag != _NO_SUBWORD]).astype(np.int64)
 
 
-def _buckets_by_label(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+def _buckets_by_label(batch: pa.RecordBatch, times: int) -> Iterator[np.ndarray]:
     for label, bag in zip(batch["label"].tolist(), _bags(batch["text"])):
-        yield label * _BUCKETS + bag[np.diff(bag, prepend=-1) > 0]
+        starts = np.flatnonzero(np.diff(bag, prepend=-1))
+        yield label * _BUCKETS + bag[starts[np.diff(starts, append=len(bag)) >= times]]
 
 
-def _telling_subwords(holders: np.ndarray, texts: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The buckets most surely commoner in toxic texts, given how many ``texts`` of each label hold each."""
+def _telling_subwords(sample: DataFrame, texts: np.ndarray, vocabulary: int) -> np.ndarray:
+    """The buckets most surely commoner in toxic texts. ``texts`` has the size of ``sample`` for each label.
+
+    A long clean text holds many a subword once by chance, so holding it twice is weighed as well.
+    """
+    evidence = np.maximum(_evidence(sample, texts, times=1), _evidence(sample, texts, times=2))
+    buckets = np.flatnonzero(evidence)
+    wanted = min(max(np.count_nonzero(evidence >= _SIGNIFICANT), _FEWEST_SUBWORDS), vocabulary)
+    return np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[:wanted]])
+
+
+def _evidence(sample: DataFrame, texts: np.ndarray, times: int) -> np.ndarray:
+    """Each bucket's G statistic if a greater share of toxic than of clean texts holds it so many ``times``, else 0."""
+    holders = count_buckets(sample, partial(_buckets_by_label, times=times), 2 * _BUCKETS).reshape(2, _BUCKETS)
     buckets = np.flatnonzero(holders[1] * texts[0] > holders[0] * texts[1])
     observed = np.stack([holders[:, buckets], texts - holders[:, buckets]])
     expected = observed.sum(axis=1, keepdims=True) * texts / texts.sum()
-    evidence = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=(0, 1))
-    wanted = min(max(np.count_nonzero(evidence >= _SIGNIFICANT), _FEWEST_SUBWORDS), vocabulary)
-    return np.sort(buckets[np.argsort(-evidence, kind="stable")[:wanted]])
+    evidence = np.zeros(_BUCKETS, np.float32)
+    evidence[buckets] = 2 * np.sum(observed * np.log(np.maximum(observed, 1) / expected), axis=(0, 1))
+    return evidence
 
 
 def _train(clean: np.ndarray, toxic: np.ndarray, dimensions: int, seed: int) -> dict[str, np.ndarray]:

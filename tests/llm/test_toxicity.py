@@ -52,6 +52,16 @@ def test_unseen_misspellings_are_caught(spark, model):
     assert [row.score >= 0.7 for row in score_toxicity(docs, model).collect()] == [True, True, True, False, False]
 
 
+def test_a_word_is_learned_that_toxic_texts_repeat_and_clean_ones_only_mention(spark):
+    def texts(seeds: range) -> list[tuple[int, str]]:
+        return [(n, text_with(["blockhead"] * (6 if n % 2 else 1), n)) for n in seeds]
+
+    labels = spark.createDataFrame([(n, n % 2) for n in range(60)], LABELS)
+    fitted = fit_toxicity(spark.createDataFrame(texts(range(60)), DOCUMENTS), labels)
+    scored = score_toxicity(spark.createDataFrame(texts(range(60, 100)), DOCUMENTS), fitted)
+    assert all((row.score >= 0.7) == row.doc_id % 2 for row in scored.collect())
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (None, "blockhead"), (4, "fine"), (4, "fine")]
     rows += [(5, text_with([], 5, 300_000)), (6, text_with(INSULTS * 4000, 6, 300_000))]
