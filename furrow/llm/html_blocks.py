@@ -114,7 +114,10 @@ def _bits(sets: Sequence[int], count: int) -> np.ndarray:
 
 
 class _Element(NamedTuple):
+    """``within`` is the element's own tag, or for an inline one, that of the element it ends with at the latest."""
+
     tag: str
+    within: str
     path: int
     hint: int
     shown: bool
@@ -126,7 +129,7 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.blocks: list[Block] = []
-        self._stack = [_Element("", 0, 0, True)]
+        self._stack = [_Element("", "", 0, 0, True)]
         self._open = Counter()
         self._pieces: list[str] = []
         self._in_link, self._linked = False, 0
@@ -142,10 +145,10 @@ class _BlockReader(HTMLParser):
         elif tag in TAG_BITS:
             shown = not _is_hidden(attrs)
             self.end_block()
-            if self._stack[-1].tag == "p" and tag not in _INSIDE_PARAGRAPHS:
-                self._pop()
-            while self._stack[-1].tag in _ENDS_OPEN.get(tag, ()):
-                self._pop()
+            if self._stack[-1].within == "p" and tag not in _INSIDE_PARAGRAPHS:
+                self._end("p")
+            while self._stack[-1].within in _ENDS_OPEN.get(tag, ()):
+                self._end(self._stack[-1].within)
             names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
             self._push(tag, *_path_step(tag, names), shown)
         elif tag in _UNSHOWN_TAGS or self._open[tag] or (tag not in _VOID_TAGS and _is_hidden(attrs)):
@@ -161,8 +164,7 @@ class _BlockReader(HTMLParser):
             self.end_block()
             self._in_link = False
         if self._open[tag]:
-            while self._pop() != tag:
-                pass
+            self._end(tag)
 
     def handle_data(self, data: str) -> None:
         if self._stack[-1].shown:
@@ -177,7 +179,7 @@ class _BlockReader(HTMLParser):
         if not (self._pieces and self._stack[-1].shown):
             return
         if text := " ".join("".join(self._pieces).split()):
-            _, path, hint, _ = self._stack[-1]
+            path, hint = self._stack[-1].path, self._stack[-1].hint
             rise, fall = self._last_depth - self._lowest_depth, len(self._stack) - self._lowest_depth
             self.blocks.append(Block(text, path, hint, min(1.0, self._linked / len(text)), rise, fall))
             self._last_depth = self._lowest_depth = len(self._stack)
@@ -185,10 +187,18 @@ class _BlockReader(HTMLParser):
 
     def _push(self, tag: str, path: int, hint: int, shown: bool) -> None:
         parent = self._stack[-1]
-        self._stack.append(_Element(tag, parent.path | path, hint or parent.hint, parent.shown and shown))
+        within = tag if tag in TAG_BITS or tag in _UNSHOWN_TAGS else parent.within
+        self._stack.append(_Element(tag, within, parent.path | path, hint or parent.hint, parent.shown and shown))
         self._open[tag] += 1
 
+    def _end(self, tag: str) -> None:
+        """End the innermost element with this tag, and all that are still open inside it."""
+        while self._pop() != tag:
+            pass
+
     def _pop(self) -> str:
+        if self._stack[-1].tag in TAG_BITS:
+            self.end_block()
         tag = self._stack.pop().tag
         self._open[tag] -= 1
         self._lowest_depth = min(self._lowest_depth, len(self._stack))

@@ -88,6 +88,22 @@ def test_blocks_hold_only_what_is_shown(page, texts):
     assert [block.text for block in blocks_of(page)] == texts
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<p>a<span hidden>b<p>c<p>d", ["a", "c", "d"]),
+        ("<ul><li>a<span hidden>b<li>c</ul>", ["a", "c"]),
+        ("<p>a<span hidden>b</p>c", ["a", "c"]),
+        ("<p>a<template><p>b</p></template>c", ["ac"]),
+        ("<div>a<span hidden><p>b</p></span>c</div>", ["ac"]),
+        ("<ul><li>a<span hidden><ul><li>b</ul></span>c</ul>", ["ac"]),
+    ],
+    ids=["next paragraph", "next item", "end tag", "template", "block inside", "list inside"],
+)
+def test_a_hidden_inline_element_ends_with_the_block_around_it(page, texts):
+    assert [block.text for block in blocks_of(page)] == texts
+
+
 @settings(deadline=None)
 @given(
     st.lists(
