@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.limits import Limit
 from furrow.llm.count_tree import CountTree, reaches
 from furrow.llm.crowds import CROWD_SAMPLE, NO_CROWD, dense_groups
 from furrow.llm.frames import bounded_sample, row_key
@@ -33,8 +34,11 @@ from furrow.llm.text import shingle_sets
 from furrow.llm.tiles import BLOCK_ROWS, Pairs, Tile, deal, link, screen
 from furrow.sources.files import materialize
 
+# How many counters rank the shingles by rarity, at eight bytes each in a task. More of them keep a larger corpus's
+# shared passages out of the cells. Any number gives the same links.
+SHINGLE_COUNTERS = Limit("spark.furrow.shingleCounters", 1 << 22)
+
 _CELL = ["cell"]
-_COUNTER_BITS = 22
 _BLOCK_SHINGLES = 500_000
 _FEWEST_GROUPS = 32
 _MATRIX_ENTRIES = 1 << 22
@@ -88,11 +92,12 @@ def _join(docs: DataFrame, id_col: str, text_col: str, words: int, similarity: f
 
 def _profiles(texts: DataFrame, words: int, threshold: Fraction) -> DataFrame:
     """Each text's ``size``, ``digest``, count vector, ``crowd`` and routing ``probes``."""
+    counters = SHINGLE_COUNTERS.of(texts.sparkSession)
 
     def counters_of(batch: pa.RecordBatch):
-        return (_counters(np.concatenate(shingle_sets(part, words))) for part in slices_of(batch["text"]))
+        return (_counters(np.concatenate(shingle_sets(part, words)), counters) for part in slices_of(batch["text"]))
 
-    totals = count_buckets(texts.select("text"), counters_of, 1 << _COUNTER_BITS)
+    totals = count_buckets(texts.select("text"), counters_of, counters)
     share = texts.sparkSession.sparkContext.broadcast
     frequencies = share(totals.astype(np.min_scalar_type(totals.max())))
     centres = share(_crowd_centres(texts, words, threshold))
@@ -136,14 +141,15 @@ def _crowd_of(shingles: np.ndarray, centres: list[np.ndarray], threshold: Fracti
     return NO_CROWD
 
 
-def _counters(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> (64 - _COUNTER_BITS)).view(np.int64)
+def _counters(shingles: np.ndarray, counters: int) -> np.ndarray:
+    return ((shingles >> 32) * np.uint64(counters) >> 32).view(np.int64)
 
 
 def _probes(shingles: np.ndarray, frequencies: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The set's prefix, once for each power of two that the smaller of it and a similar set can round to."""
     least_overlap = math.ceil(threshold * len(shingles))
-    rarest = np.argsort(frequencies.take(_counters(shingles)), kind="stable")[: len(shingles) - least_overlap + 1]
+    counts = frequencies.take(_counters(shingles, len(frequencies)))
+    rarest = np.argsort(counts, kind="stable")[: len(shingles) - least_overlap + 1]
     size_classes = np.arange(least_overlap.bit_length(), len(shingles).bit_length() + 1)
     return (shingles[rarest].view(np.int64) + size_classes[:, None]).ravel()
 

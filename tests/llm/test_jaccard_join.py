@@ -6,7 +6,7 @@ import pytest
 
 from furrow.llm import jaccard_join
 from furrow.llm.count_tree import CountTree
-from furrow.llm.jaccard_join import drop_near_copies, similar_documents
+from furrow.llm.jaccard_join import SHINGLE_COUNTERS, drop_near_copies, similar_documents
 from furrow.llm.linking import TASK_EDGES, components
 from furrow.llm.queries import shingle_duplicates
 from furrow.llm.tiles import BLOCK_ROWS, deal
@@ -40,9 +40,18 @@ def shingles_of(text: str, width: int) -> set:
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))}
 
 
-@pytest.mark.parametrize("words, threshold, block_rows", [(3, "0.9", 16), (5, "0.8", 1024), (1, "0.4", 40)])
-def test_links_and_groups_match_brute_force(spark, configure, words, threshold, block_rows):
-    configure({BLOCK_ROWS.key: block_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+@pytest.mark.parametrize(
+    "words, threshold, limits",
+    [
+        (3, "0.9", {BLOCK_ROWS.key: 16}),
+        (5, "0.8", {BLOCK_ROWS.key: 1024}),
+        (1, "0.4", {BLOCK_ROWS.key: 40}),
+        (5, "0.8", {SHINGLE_COUNTERS.key: 7}),
+    ],
+    ids=["small blocks", "large blocks", "single words", "few counters"],
+)
+def test_links_and_groups_match_brute_force(spark, configure, words, threshold, limits):
+    configure(limits | {"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     texts = crowded_corpus()
     sets = [shingles_of(text, words) for text in texts]
     links, groups = brute_force_groups(sets, lambda a, b: Fraction(len(a & b), len(a | b)) >= Fraction(threshold))
