@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from furrow.llm.frames import bounded_sample, column
 from furrow.llm.learning import descend, sigmoid
-from furrow.llm.ragged import distinct_sequences, owners_of, sums_of
+from furrow.llm.ragged import distinct_sequences, offsets_of, owners_of, sums_of
 from furrow.llm.tasks import annotate, count_buckets, slices_of, valid_text
 from furrow.llm.text import SPACE, spaced_words
 from furrow.sources.files import materialize
@@ -36,6 +36,9 @@ _WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 _SIGNIFICANT = 10.8
 _FEWEST_SUBWORDS = 64
 
+# An entry of a sparse bag: a subword's row among the embeddings, and its share of the text's subwords.
+_ENTRY = np.dtype([("row", np.int32), ("share", np.float32)])
+
 _STEPS = 600
 _BATCH = 128
 _RATE = 0.03
@@ -76,14 +79,13 @@ def fit_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     per_label: int = 4000,
-    vocabulary: int = 2048,
     dimensions: int = 16,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on the whole texts of at most ``per_label`` toxic and as many clean documents, weighed equally.
 
     ``labels`` has the id and a label of 0 or 1. Other labels and null ids are ignored, and
-    a document with both labels is toxic. At most ``vocabulary`` subwords get vectors. If
+    a document with both labels is toxic. Every significant subword gets a vector. If
     the sample lacks a label, every text scores the sample's share of toxic rows, or 0 if it is empty.
     """
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
@@ -96,17 +98,11 @@ def fit_toxicity(
     if len(sizes) < 2:
         certain = np.array([0.0, np.inf if 1 in sizes else -np.inf])
         return ToxicityModel(np.zeros(0, int), np.zeros((0, dimensions)), np.zeros((dimensions, 2)), certain)
-    subwords = _telling_subwords(sample, np.array([[sizes[0]], [sizes[1]]]), vocabulary)
-
-    def shares_of(part: pa.Array) -> dict:
-        shares = [
-            (bag.searchsorted(subwords, "right") - bag.searchsorted(subwords)) / max(len(bag), 1) for bag in _bags(part)
-        ]
-        return {"shares": [share.astype(np.float32).tobytes() for share in shares]}
+    subwords = _telling_subwords(sample, np.array([[sizes[0]], [sizes[1]]]))
 
-    examples = sorted(annotate(sample, F.col("text"), shares_of, "shares binary").select("label", "shares").collect())
-    shares = np.frombuffer(b"".join(row.shares for row in examples), np.float32).reshape(len(examples), len(subwords))
-    return ToxicityModel(subwords, **_train(shares[: sizes[0]], shares[sizes[0] :], dimensions, seed))
+    examples = annotate(sample, F.col("text"), partial(_sparse_bags, subwords=subwords), "bag binary")
+    bags = [np.frombuffer(row.bag, _ENTRY) for row in sorted(examples.select("label", "bag").collect())]
+    return ToxicityModel(subwords, **_train(bags[: sizes[0]], bags[sizes[0] :], len(subwords), dimensions, seed))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -151,20 +147,31 @@ def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
             yield np.sort(bag[bag != _NO_SUBWORD]).astype(np.int64)
 
 
+def _sparse_bags(texts: pa.Array, subwords: np.ndarray) -> dict:
+    """For each text, the packed entries of those of ``subwords`` that it holds."""
+    row_of = np.full(_BUCKETS, -1, np.int32)
+    row_of[subwords] = np.arange(len(subwords))
+    packed = []
+    for bag in map(row_of.take, _bags(texts)):
+        rows, counts = np.unique(bag[bag >= 0], return_counts=True)
+        packed.append(np.rec.fromarrays([rows, counts / max(len(bag), 1)], dtype=_ENTRY).tobytes())
+    return {"bag": packed}
+
+
 def _buckets_by_label(batch: pa.RecordBatch, times: int) -> Iterator[np.ndarray]:
     for label, bag in zip(batch["label"].tolist(), _bags(batch["text"])):
         starts = np.flatnonzero(np.diff(bag, prepend=-1))
         yield label * _BUCKETS + bag[starts[np.diff(starts, append=len(bag)) >= times]]
 
 
-def _telling_subwords(sample: DataFrame, texts: np.ndarray, vocabulary: int) -> np.ndarray:
-    """The buckets most surely commoner in toxic texts. ``texts`` has the size of ``sample`` for each label.
+def _telling_subwords(sample: DataFrame, texts: np.ndarray) -> np.ndarray:
+    """All buckets significantly commoner in toxic texts. ``texts`` has the size of ``sample`` for each label.
 
     A long clean text holds many a subword once by chance, so holding it twice is weighed as well.
     """
     evidence = np.maximum(_evidence(sample, texts, times=1), _evidence(sample, texts, times=2))
     buckets = np.flatnonzero(evidence)
-    wanted = min(max(np.count_nonzero(evidence >= _SIGNIFICANT), _FEWEST_SUBWORDS), vocabulary)
+    wanted = max(np.count_nonzero(evidence >= _SIGNIFICANT), _FEWEST_SUBWORDS)
     return np.sort(buckets[np.argsort(-evidence[buckets], kind="stable")[:wanted]])
 
 
@@ -179,28 +186,32 @@ def _evidence(sample: DataFrame, texts: np.ndarray, times: int) -> np.ndarray:
     return evidence
 
 
-def _train(clean: np.ndarray, toxic: np.ndarray, dimensions: int, seed: int) -> dict[str, np.ndarray]:
-    """Both layers, from each text's share of each subword. Dropping subwords at random imitates misspellings."""
+def _train(
+    clean: list[np.ndarray], toxic: list[np.ndarray], subwords: int, dimensions: int, seed: int
+) -> dict[str, np.ndarray]:
+    """Both layers, from each text's sparse bag. Dropping subwords at random imitates misspellings."""
     random = np.random.default_rng(seed)
-    scale = 1 / max(float(np.median(toxic.sum(axis=1))), 1e-4)
+    scale = 1 / max(float(np.median([bag["share"].sum() for bag in toxic])), 1e-4)
     targets = np.repeat(np.eye(2, dtype=np.float32), _BATCH // 2, axis=0)
     parameters = {
-        "embeddings": np.zeros((clean.shape[1], dimensions), np.float32),
+        "embeddings": np.zeros((subwords, dimensions), np.float32),
         "weights": random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
         "bias": np.zeros(2, np.float32),
     }
     embeddings, weights, bias = parameters.values()
 
     def gradients() -> dict[str, np.ndarray]:
-        shares = np.vstack([side[random.integers(len(side), size=_BATCH // 2)] for side in (clean, toxic)])
-        shares *= (random.random(shares.shape, np.float32) >= _DROPOUT) * np.float32(scale / (1 - _DROPOUT))
-        averages = shares @ embeddings
-        logits = averages @ weights + bias
+        bags = [side[drawn] for side in (clean, toxic) for drawn in random.integers(len(side), size=_BATCH // 2)]
+        entries, sizes = np.concatenate(bags), [len(bag) for bag in bags]
+        kept = random.random(len(entries), np.float32) >= _DROPOUT
+        rows, shares = entries["row"].astype(np.intp), entries["share"] * kept * np.float32(scale / (1 - _DROPOUT))
+        offsets = offsets_of(sizes)
+        logits = np.column_stack([sums_of(shares * own.take(rows), offsets) for own in (embeddings @ weights).T]) + bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         errors = (odds / odds.sum(axis=1, keepdims=True) - targets) / _BATCH
-        return {
-            "embeddings": shares.T @ (errors @ weights.T), "weights": averages.T @ errors, "bias": errors.sum(axis=0)
-        }
+        pulls = np.column_stack([np.bincount(rows, shares * own.repeat(sizes), subwords) for own in errors.T])
+        pulls = pulls.astype(np.float32)
+        return {"embeddings": pulls @ weights.T, "weights": embeddings.T @ pulls, "bias": errors.sum(axis=0)}
 
     descend(parameters, gradients, _STEPS, _RATE)
     return parameters | {"embeddings": embeddings * scale}

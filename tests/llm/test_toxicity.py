@@ -62,6 +62,31 @@ def test_a_word_is_learned_that_toxic_texts_repeat_and_clean_ones_only_mention(s
     assert all((row.score >= 0.7) == row.doc_id % 2 for row in scored.collect())
 
 
+def test_hundreds_of_insults_are_learned_in_small_languages_too(spark):
+    alphabets = ["abcdefghijklm", "nopqrstuvwxyz", "αβγδεζηθικλμν", "абвгдежзиклмн"]
+    random = Random(0)
+    insults = {alphabet: ["".join(random.choices(alphabet, k=9)) for _ in range(75)] for alphabet in alphabets}
+
+    def text_in(alphabet: str, words: list[str]) -> str:
+        return " ".join([*made_up_words(random, 30, alphabet), *words])
+
+    spoken = enumerate(random.choices(alphabets, weights=[55, 15, 15, 15], k=8000))
+    docs = [(n, text_in(alphabet, random.sample(insults[alphabet], 2 * (n % 2)))) for n, alphabet in spoken]
+    labels = spark.createDataFrame([(n, n % 2) for n, _ in docs], LABELS)
+    fitted = fit_toxicity(spark.createDataFrame(docs, DOCUMENTS), labels)
+
+    unseen = [
+        (alphabet, toxic, text_in(alphabet, [insult] * 2 * toxic))
+        for alphabet in alphabets
+        for insult in insults[alphabet]
+        for toxic in (0, 1)
+    ]
+    scored = score_toxicity(spark.createDataFrame(unseen, "lang string, toxic int, text string"), fitted)
+    flagged = [(row.lang, row.toxic) for row in scored.collect() if row.score >= 0.7]
+    wronged, caught = ([flagged.count((alphabet, toxic)) for alphabet in alphabets] for toxic in (0, 1))
+    assert min(caught) >= 0.95 * 75 and max(wronged) <= 1
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     rows = [(1, None), (2, ""), (3, "?!"), (None, "blockhead"), (4, "fine"), (4, "fine")]
     rows += [(5, text_with([], 5, 300_000)), (6, text_with(INSULTS * 4000, 6, 300_000))]
