@@ -54,15 +54,19 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if Lookup(stored).fits_broadcast() else stored
 
 
-def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
+def bounded_sample(rows: DataFrame, size: int, per: str | None = None, repetitive: bool = False) -> DataFrame:
     """At most ``size`` distinct rows, chosen by their hashes: in all, or for each non-null value of ``per``.
 
     Each stratum is thinned to about twice ``size`` where it lies, so only that much is
     shuffled. There may be at most ``MAX_STRATA`` strata.
+
+    Many equal rows would leave the sample short. For such ``repetitive`` rows the rate comes
+    from an estimate of the distinct ones, which costs a pass over all columns.
     """
     if per is None:
-        return bounded_sample(rows.withColumn("stratum", F.lit(0)), size, "stratum").drop("stratum")
-    totals = rows.where(F.isnotnull(per)).groupBy(per).count().limit(MAX_STRATA + 1).collect()
+        return bounded_sample(rows.withColumn("stratum", F.lit(0)), size, "stratum", repetitive).drop("stratum")
+    count = F.approx_count_distinct(F.xxhash64(*rows.columns)) if repetitive else F.count("*")
+    totals = rows.where(F.isnotnull(per)).groupBy(per).agg(count).limit(MAX_STRATA + 1).collect()
     if len(totals) > MAX_STRATA:
         raise ValueError(f"{per} has more than {MAX_STRATA} distinct values")
     if not totals:

@@ -30,6 +30,12 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _TEXTS_PER_CENTROID = 25
 _ITERATIONS = 10
 
+# Texts are near copies if half of the MinHashes of their runs of twelve characters agree. Their
+# cosine cannot tell, since it is high for any two long texts of one language.
+_RUN_LENGTH = 12
+_PERMUTATIONS = np.random.default_rng(0).integers(1 << 32, size=32, dtype=np.uint32) | np.uint32(1)
+_NEAR_COPY = 0.5
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -61,25 +67,26 @@ def fit_languages(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    id_col: str = "doc_id",
     per_language: int = 1000,
     centroids: int = 4,
 ) -> LanguageModel:
     """Learn up to ``centroids`` centroids from at most ``per_language`` whole texts of each language.
 
-    Rows without a language or without a letter teach nothing, and repeated rows count
-    once. The id serves only to draw the sample. There may be up to 256 languages.
+    Rows without a language or without a letter teach nothing. A text has one chance to be
+    drawn however many rows hold it, and near copies in the sample count once, or they would
+    set how close to a centroid a typical text is. There may be up to 256 languages.
     """
 
     def count(texts: pa.Array) -> dict:
-        parts = zip(*_ngram_counts(texts))
-        return {name: pa.array(part, pa.list_(pa.int64())) for name, part in zip(("buckets", "counts"), parts)}
+        parts = zip(("buckets", "counts", "sketch"), [*zip(*_ngram_counts(texts)), list(_sketches(texts))])
+        return {name: pa.array(part, pa.list_(pa.int64())) for name, part in parts}
 
-    labelled = docs.select(column(id_col), column(lang_col).cast("string"), valid_text(text_col))
-    sample = bounded_sample(labelled.toDF("id", "lang", "text"), per_language, "lang")
+    labelled = docs.select(column(lang_col).cast("string"), valid_text(text_col))
+    sample = bounded_sample(labelled.toDF("lang", "text"), per_language, "lang", repetitive=True)
     sample = sample.withColumn("order", F.xxhash64("text"))
-    counted = annotate(sample, F.col("text"), count, "buckets array<long>, counts array<long>")
-    vectors = materialize(counted.drop("id", "text")).where("size(buckets) > 0")
+    counted = annotate(sample, F.col("text"), count, "buckets array<long>, counts array<long>, sketch array<long>")
+    counted = materialize(counted.drop("text")).where("size(buckets) > 0")
+    vectors = materialize(counted.groupBy("lang").applyInArrow(_without_near_copies, counted.schema).drop("sketch"))
 
     holders = count_buckets(vectors.select("buckets"), lambda batch: [batch[0].flatten().to_numpy()], _BUCKETS)
     idf = (1 + np.log((1 + vectors.count()) / (1 + holders))).astype(np.float32)
@@ -117,11 +124,16 @@ def drop_unrecognised(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return identify_languages(packed, model, **options).where("NOT rejected").select("row.*")
 
 
-def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _letters(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's words as code points, with a space on either side of each."""
     letters, offsets = spaced_words(texts, r"[\p{L}\p{M}]")
     letters = np.append(letters, np.uint32(SPACE))
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        text = letters[start : end + (end > start)]
+        yield letters[start : end + (end > start)]
+
+
+def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for text in _letters(texts):
         grams = [text * _MULTIPLIER]
         for order in range(1, _LONGEST_GRAM):
             grams.append((grams[-1][:-1] + text[order:]) * _MULTIPLIER)
@@ -130,6 +142,24 @@ def _ngram_counts(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield buckets, counts.take(buckets)
 
 
+def _sketches(texts: pa.Array) -> Iterator[np.ndarray]:
+    """Each text's MinHashes. A text shorter than a run is one run."""
+    for text in _letters(texts):
+        runs = np.zeros(max(len(text) - _RUN_LENGTH + 1, 1), np.uint32)
+        for place in range(min(len(text), _RUN_LENGTH)):
+            runs = (runs + text[place : place + len(runs)]) * _MULTIPLIER
+        runs ^= runs >> 15
+        yield np.array([(runs * permutation).min() for permutation in _PERMUTATIONS], np.int64)
+
+
+def _without_near_copies(language: pa.Table) -> pa.Table:
+    """The texts that are no near copy of one before them in ``order``."""
+    language = language.sort_by("order")
+    sketches = np.stack(language["sketch"].to_numpy())
+    closest = [(sketches[:place] == sketch).mean(axis=1).max(initial=0) for place, sketch in enumerate(sketches)]
+    return language.filter(np.array(closest) < _NEAR_COPY)
+
+
 def _unit_weights(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     weights = (1 + np.log(counts.astype(np.float32))) * idf
     return weights / np.sqrt(weights @ weights)

@@ -1,6 +1,7 @@
 import zlib
 from random import Random
 
+import numpy as np
 import pytest
 
 from furrow.llm.frames import bounded_sample
@@ -58,6 +59,35 @@ def test_odd_rows_get_a_verdict_and_strange_texts_are_rejected(spark, model):
     assert_same_rows(drop_unrecognised(docs, model), [(*row, *CLASHING) for row in rows[4:]])
 
 
+@pytest.mark.parametrize("changed_words", [0, 2])
+def test_short_texts_stay_when_a_third_of_all_rows_are_copies(spark, changed_words):
+    random = Random(0)
+    alphabets = {"large": "αβγδεζηθικλμνξοπρστυφχψω", "small": "abcdefghijklmnopqrstuvwxyz"}
+    words = {lang: made_up_words(random, 2000, alphabet) for lang, alphabet in alphabets.items()}
+    texts = [(random.choices(words[lang], k=80), lang) for lang in ["large"] * 600 + ["small"] * 200]
+    for _ in range(400):
+        copy = texts[600][0].copy()
+        for place in random.sample(range(80), changed_words):
+            copy[place] = random.choice(words["small"])
+        texts.append((copy, "small"))
+    rows = [(n, " ".join(text), lang) for n, (text, lang) in enumerate(texts)]
+    fitted = fit_languages(spark.createDataFrame(rows, f"{DOCUMENTS}, lang string"))
+
+    short = [(n, " ".join(random.choices(words["small"], k=3))) for n in range(100)]
+    docs = spark.createDataFrame([*short, (100, text_in("жзиклмнопр", 200))], DOCUMENTS)
+    kept = sorted(row.doc_id for row in drop_unrecognised(docs, fitted).collect())
+    assert kept == list(range(100))
+
+
+def test_copies_of_a_text_do_not_change_what_is_learned(spark):
+    rows = [(n, text_in("abcdefghijkl", 30, min(n, 199)), "one") for n in range(4000)]
+    plain, crowded = (
+        fit_languages(spark.createDataFrame(part, f"{DOCUMENTS}, lang string"), per_language=50)
+        for part in (rows[:200], rows)
+    )
+    assert np.array_equal(plain.centroids, crowded.centroids) and np.array_equal(plain.noise, crowded.noise)
+
+
 def test_a_model_that_learned_nothing_rejects_no_real_text(spark):
     docs = spark.createDataFrame([(1, "some text", None)], f"{DOCUMENTS}, lang string")
     blank = fit_languages(docs.limit(0))
