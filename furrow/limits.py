@@ -20,5 +20,8 @@ BROADCAST_BYTES = Limit("spark.furrow.maxBroadcastBytes", 64 << 20)
 # A group with up to this many rows may meet in one task; a larger one is split or narrowed down first.
 GROUP_ROWS = Limit("spark.furrow.maxGroupRows", 50_000)
 
+# A sort or window over more rows than this gets a task for each so many, however few shuffle partitions are set.
+TASK_ROWS = Limit("spark.furrow.maxTaskRows", 500_000)
+
 # A stream over files takes about this much into one micro-batch, and leaves the rest of a backlog to the next.
 BATCH_BYTES = Limit("spark.furrow.maxBatchBytes", 16 << 30)

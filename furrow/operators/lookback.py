@@ -82,6 +82,7 @@ def with_trailing(
         sliced.withColumn("is_echo", F.expr("explode(array(false, true))"))
         .withColumn("at", F.expr(f"unix_micros(event_time) + if(is_echo, {length}, 0)"))
         .withColumn("_slice", F.expr(f"_slice + if(is_echo, {slicing.per_period}, 0)"))
+        .transform(slicing.deal, "_slice", key)
         .withColumn("recent", summary.of_frame(tail, is_echo))
         .where(~is_echo)
         .withColumn("head", summary.of_frame(head, ~is_echo))

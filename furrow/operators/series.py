@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.families import Measure
 from furrow.functions.clock import HOUR, period_no
 from furrow.operators import lookback, sequences
-from furrow.operators.skew import busy_keys_with, task_count
+from furrow.operators.skew import measure_load, tasks_for
 from furrow.operators.slicing import Slicing, balanced_cuts
 
 
@@ -17,7 +17,8 @@ class Series:
 
     Ordinary keys are shuffled once and then handled whole, with plain windows. The few
     busy ones are pre-aggregated and cut into slices of time, so that no task ever holds
-    one of them. Keys must not be null. The methods are those of ``sequences`` and ``lookback``.
+    one of them. The number of tasks follows the number of rows, so their memory does not.
+    Keys must not be null. The methods are those of ``sequences`` and ``lookback``.
     """
 
     def __init__(self, rows: DataFrame, key: str, *values: Column):
@@ -40,13 +41,15 @@ class Series:
         def applied(rows: DataFrame, slicing: Slicing | None) -> DataFrame:
             return operator(self._points(rows), self.key, *arguments, slicing=slicing)
 
-        busy, cuts = busy_keys_with(self.rows, self.key, balanced_cuts(period, task_count(self.rows)))
-        is_busy = F.col(self.key).isin(busy)
+        load = measure_load(self.rows, self.key, lambda tasks: balanced_cuts(period, tasks))
+        is_busy = F.col(self.key).isin(load.busy)
+        quiet, tasks = self.rows.where(~is_busy), tasks_for(self.rows, load.rows)
         # Every later grouping and window includes the key, and so reuses this one shuffle.
-        ordinary = applied(self.rows.where(~is_busy).repartition(self.key), None)
-        if not busy:
+        ordinary = applied(quiet.repartition(tasks, self.key) if tasks else quiet.repartition(self.key), None)
+        if not load.busy:
             return ordinary
-        return ordinary.unionByName(applied(self.rows.where(is_busy), Slicing(period, tuple(cuts))))
+        slicing = Slicing(period, tuple(load.figure), tasks_for(self.rows, load.busy_rows))
+        return ordinary.unionByName(applied(self.rows.where(is_busy), slicing))
 
     def with_previous(self, *columns: str) -> DataFrame:
         return self.in_order(sequences.with_previous, *columns)

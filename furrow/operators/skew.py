@@ -3,10 +3,14 @@
 These are estimates from a sample. They choose how the work is divided and never affect a result.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from furrow.limits import GROUP_ROWS
+from furrow.limits import GROUP_ROWS, TASK_ROWS
 
 MAX_BUSY_KEYS = 10_000
 
@@ -20,11 +24,36 @@ _COUNTERS_PER_KEY = 16
 _MAX_SKETCHES = 256
 
 
+@dataclass(frozen=True)
+class Load:
+    """A table's ``busy`` keys, about how many rows they and all keys hold, and one more ``figure`` of the sample."""
+
+    busy: list
+    busy_rows: float
+    rows: float
+    figure: object
+
+
 def task_count(rows: DataFrame) -> int:
     """How many tasks share the rows after a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, size: float) -> int | None:
+    """How many tasks should share ``size`` rows; None if one could hold them all, so that Spark may choose.
+
+    Adaptive execution never adds tasks to a window or an aggregation, and it merges them
+    by their compressed size, which is a fortieth of what sorted readings take in memory.
+    """
+    needed = math.ceil(size / TASK_ROWS.of(rows.sparkSession))
+    return max(needed, task_count(rows)) if needed > 1 else None
+
+
+def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """``rows`` dealt to ``tasks`` by ``keys``. Without a number, the step that follows makes its own shuffle."""
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def busy_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that are too large a group and would also fill over a quarter of a task.
 
@@ -36,7 +65,19 @@ def busy_keys(rows: DataFrame, key: str) -> list:
 
 def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, object]:
     """``busy_keys`` and the value of one more aggregate over the sample, in the same pass."""
-    tasks = task_count(rows)
+    load = _sketched_load(rows, key, figure, task_count(rows))
+    return load.busy, load.figure
+
+
+def measure_load(rows: DataFrame, key: str, figure: Callable[[int], Column] = lambda tasks: F.lit(None)) -> Load:
+    """The load of ``rows``, with busy keys and ``figure`` judged for as many tasks as their number calls for."""
+    usual = task_count(rows)
+    load = _sketched_load(rows, key, figure(usual), usual)
+    tasks = tasks_for(rows, load.rows) or usual
+    return _sketched_load(rows, key, figure(tasks), tasks) if tasks > usual else load
+
+
+def _sketched_load(rows: DataFrame, key: str, figure: Column, tasks: int) -> Load:
     places = min(4 * tasks, MAX_BUSY_KEYS)
     sample, too_many = _sample(rows.where(F.isnotnull(key)))
     if tasks <= _MAX_SKETCHES:
@@ -47,7 +88,9 @@ def busy_keys_with(rows: DataFrame, key: str, figure: Column) -> tuple[list, obj
         sample, too_many = sample.sample(share, seed=1).repartition(_MAX_SKETCHES), too_many * share
     sketch = F.expr(f"approx_top_k({key}, {places}, {_COUNTERS_PER_KEY * places})")
     [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
-    return [leader for leader, count in leaders if count > max(too_many, sampled / places)], value
+    busy = {leader: count for leader, count in leaders if count > max(too_many, sampled / places)}
+    rows_per_sampled = GROUP_ROWS.of(rows.sparkSession) / too_many
+    return Load(list(busy), sum(busy.values()) * rows_per_sampled, sampled * rows_per_sampled, value)
 
 
 def large_groups(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -8,14 +8,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.clock import period_no
+from furrow.operators.skew import dealt
 
 
 @dataclass(frozen=True)
 class Slicing:
-    """Every ``period`` starts a new slice, and is cut again at each of ``cuts`` microseconds into it."""
+    """Every ``period`` starts a new slice, and is cut again at each of ``cuts`` microseconds into it.
+
+    The slices are shared among ``tasks``, or among as many as Spark chooses.
+    """
 
     period: int
     cuts: tuple[float, ...] = ()
+    tasks: int | None = None
 
     @property
     def per_period(self) -> int:
@@ -30,6 +35,10 @@ class Slicing:
         placed = search.transform(rows.withColumn("_phase", _phase(self.period)))
         return placed.withColumn("_slice", first + F.col("_piece").cast("bigint")).drop("_phase", "_piece")
 
+    def deal(self, rows: DataFrame, *group: str) -> DataFrame:
+        """Share ``rows`` among the tasks, ready for windows over ``group``."""
+        return dealt(rows, self.tasks, *group)
+
 
 def balanced_cuts(period: int, tasks: int) -> Column:
     """An aggregate for a slicing's cuts: quantiles of where rows fall in their period, so that even a burst is cut up.
