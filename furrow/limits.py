@@ -25,3 +25,6 @@ TASK_ROWS = Limit("spark.furrow.maxTaskRows", 500_000)
 
 # A stream over files takes about this much into one micro-batch, and leaves the rest of a backlog to the next.
 BATCH_BYTES = Limit("spark.furrow.maxBatchBytes", 16 << 30)
+
+# An upsert merges the files below this size with its new rows; of larger ones it shuffles only the rows at stake.
+SMALL_FILE_BYTES = Limit("spark.furrow.smallFileBytes", 128 << 10)

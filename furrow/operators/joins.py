@@ -1,6 +1,7 @@
 """Combining tables: above all, joins from a large, skewed table to one with a few rows per key."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from copy import copy
 from functools import cached_property, reduce
 
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 
 from furrow.limits import BROADCAST_BYTES
 from furrow.operators.skew import busy_keys, task_count
-from furrow.sources.files import materialize
+from furrow.sources.files import cached, materialize
 
 SALTS = 16
 
+# One word of a bitmap in a broadcast hash table, with its number, the row's header and the table's slots.
+_WORD_BYTES = 64
+
 
 class Lookup:
     """A dimension table that is broadcast only if it measures small enough.
@@ -90,6 +94,21 @@ def join_back(rows: DataFrame, figures: DataFrame, keys: list[str]) -> DataFrame
     return salted_join(rows, figures, keys, salts=2)
 
 
+@contextmanager
+def split_by_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``rows`` in two parts, without a shuffle: those whose ``keys`` may be in ``listed``, and all others.
+
+    The keys are hashed into a bitmap that fits a broadcast however many they are. The fuller it
+    is, the more unlisted rows join the first part. Keys must have the same types on both sides.
+    """
+    place = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(place, 6), F.lit(max(BROADCAST_BYTES.of(rows.sparkSession) // _WORD_BYTES, 1)))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    with cached(listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))) as bitmap:
+        yield rows.join(F.broadcast(bitmap), is_set, "left_semi"), rows.join(F.broadcast(bitmap), is_set, "left_anti")
+
+
 def union_by_name(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts; columns that a part lacks are null."""
     return reduce(lambda united, part: united.unionByName(part, allowMissingColumns=True), parts)

@@ -93,6 +93,26 @@ def _sketched_load(rows: DataFrame, key: str, figure: Column, tasks: int) -> Loa
     return Load(list(busy), sum(busy.values()) * rows_per_sampled, sampled * rows_per_sampled, value)
 
 
+def in_ranges(rows: DataFrame, tasks: int | None, *order: Column | str) -> DataFrame:
+    """``rows`` cut into ``tasks`` ranges of ``order``, or into as many as Spark chooses."""
+    return rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+
+
+def combine_in_ranges(rows: DataFrame, keys: list[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``combine(rows)`` by one shuffle that leaves each task a range of ``keys`` of bounded size.
+
+    ``combine`` must reduce the rows of equal ``keys`` to one, and accept its own results
+    among its input: a busy group is combined beforehand, so that it does not meet in one task.
+    ``rows`` are read several times.
+    """
+    group = F.xxhash64(*keys)
+    load = measure_load(rows.select(group.alias("group_hash")), "group_hash")
+    if load.busy:
+        is_busy = group.isin(load.busy)
+        rows = rows.where(~is_busy).unionByName(combine(rows.where(is_busy)))
+    return combine(in_ranges(rows, tasks_for(rows, load.rows), *keys))
+
+
 def large_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` of the groups that appear to be beyond ``GROUP_ROWS``. There can be any number of them."""
     sample, too_many = _sample(rows)

@@ -7,12 +7,16 @@ query, so a table remembers the query that writes it and refuses any other.
 """
 
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.limits import SMALL_FILE_BYTES
+from furrow.operators.joins import split_by_keys
+from furrow.session import session_with
 from furrow.sources.files import FileSystem, cached, checkpoint_path
 
 # The id under which a table holds the rows it starts with; a stream's batches count from 0.
@@ -30,6 +34,7 @@ class BatchTable:
         self.checkpoint = checkpoint_path(path)
         self._log = path
         self._files = FileSystem(spark, path)
+        self._write_options: Mapping[str, object] = {}
         self._owner: str | None = None
         self._last_written: tuple[int, str] | None = None
 
@@ -60,7 +65,7 @@ class BatchTable:
         if not self.has_batch(batch_id):
             folder = self._files.new_folder(self._log, f"batch={batch_id}_")
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(folder, "append", self.partition_by)
+            writer.options(**self._write_options).parquet(folder, "append", self.partition_by)
             self._last_written = batch_id, folder
 
     def _noted(self, fact: str, value: str) -> str:
@@ -167,9 +172,9 @@ class UpsertTable(BatchTable):
         return repeated
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the partitions in which ``rows`` fall. A quiet partition becomes one file, and a busy one many."""
+        """Replace the partitions in which ``rows`` fall."""
         replaced = self._last_written
-        super().write(rows.hint("rebalance", self.partition_by), batch_id)
+        super().write(self._laid_out(rows), batch_id)
         self._conclude(replaced)
 
     def upsert(
@@ -189,7 +194,7 @@ class UpsertTable(BatchTable):
         is_new = self.is_new()
         with cached(rows) if touching is None and not is_new else nullcontext():
             touched = [] if is_new else self.partitions_of(rows if touching is None else touching)
-            self.write(combine(self.read_partitions(touched).unionByName(rows)), batch_id)
+            self._fold(rows, batch_id, combine, touched)
 
     def replace_partition(self, rows: DataFrame, value: str) -> None:
         """Make one partition hold exactly those of ``rows`` that belong in it, even if that is none."""
@@ -202,6 +207,13 @@ class UpsertTable(BatchTable):
             self._last_written = batch_id, folder
             self._conclude(replaced)
 
+    def _fold(self, rows: DataFrame, batch_id: int, combine: Callable, touched: list[str]) -> None:
+        self.write(combine(self.read_partitions(touched).unionByName(rows)), batch_id)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """A quiet partition becomes one file, and a busy one many."""
+        return rows.hint("rebalance", self.partition_by)
+
     def _conclude(self, replaced: tuple[int, str] | None) -> None:
         if replaced != self._last_written:
             self._own_partitions.update(self._publish(self._last_written[1]))
@@ -222,3 +234,42 @@ class UpsertTable(BatchTable):
     def _require_own_layout(self) -> None:
         if self._noted("layout", self.partition_by) != self.partition_by:
             raise ValueError(f"{self.path} is not laid out by {self.partition_by}")
+
+
+class SortedUpsertTable(UpsertTable):
+    """A large ``UpsertTable`` with one row per ``keys``, which shuffles little more than the rows that arrive.
+
+    A few late rows are enough to touch a partition, so stored rows whose key does not come
+    again are copied without a shuffle. Those of small files are merged with the new rows all
+    the same, which keeps files from piling up. Rows are written as they are handed over:
+    ``combine`` should leave them in ranges of the partition column and the keys.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str, keys: Sequence[str], **write_options
+    ):
+        super().__init__(spark, path, schema, partition_by)
+        self.keys = list(keys)
+        self._write_options = write_options
+
+    @cached_property
+    def _in_small_splits(self) -> UpsertTable:
+        """This table, read by tasks small enough to sort their rows in memory, as a partitioned write does."""
+        spark = session_with(self.spark, {"spark.sql.files.maxPartitionBytes": "32m"})
+        return UpsertTable(spark, self.path, self.schema, self.partition_by)
+
+    def _fold(self, rows: DataFrame, batch_id: int, combine: Callable, touched: list[str]) -> None:
+        touched = [value for value in touched if self._files.exists(f"{self.path}/{self.partition_by}={value}")]
+        stored = self.read_partitions(touched)
+        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES.of(self.spark)
+        if not touched or stored.where(~is_small).isEmpty():
+            self.write(combine(stored.unionByName(rows)), batch_id)
+            return
+        settled = self._in_small_splits.read_partitions(touched).where(~is_small)
+        amending = rows.where(F.col(self.partition_by).cast("string").isin(touched))
+        with split_by_keys(settled, amending, self.keys) as (at_stake, unchanged):
+            combined = combine(stored.where(is_small).unionByName(at_stake).unionByName(rows))
+            self.write(combined.unionByName(unchanged), batch_id)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows

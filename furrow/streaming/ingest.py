@@ -6,6 +6,7 @@ has arrived since.
 """
 
 from collections.abc import Iterator
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,12 @@ from furrow.functions.numeric import is_finite
 from furrow.limits import BATCH_BYTES
 from furrow.operators.joins import Lookup, union_by_name
 from furrow.operators.ranking import best_row
+from furrow.operators.skew import combine_in_ranges
 from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
-from furrow.operators.zones import listing_order, zone_lookup
-from furrow.sources.batch_tables import AppendTable, UpsertTable
+from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
+from furrow.sources.batch_tables import AppendTable, SortedUpsertTable
 from furrow.sources.delta import DeltaUpsertTable
-from furrow.sources.files import new_workspace, table_path
+from furrow.sources.files import cached, new_workspace, table_path
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import across_families, read_history, stored_schema, with_event_date, with_event_hour
 from furrow.streaming.feeds import Feed, archived, replay_through, side_by_side
@@ -31,11 +33,18 @@ PARQUET = "parquet"
 DELTA = "delta"
 TABLE_FORMATS = (PARQUET, DELTA)
 
-# Time comes first because sorting compares it fastest and it seldom ties.
-MERGE_KEY = ["event_time", "sensor_id"]
+# The sensor comes first: its rows repeat their zone columns, which side by side take little room in files and shuffles.
+MERGE_KEY = ["sensor_id", "event_time"]
 
 _PERIODS = ["event_date", "event_hour"]
 
+# Late readings have an hour written many times over, so the stronger codec pays. It packs
+# the short runs of a sensor's own columns better than it does their places in a dictionary.
+_MERGE_FILES = {
+    "compression": "zstd",
+    **{f"parquet.enable.dictionary#{name}": False for name in ["sensor_id", *ZONE_COLUMNS]},
+}
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,10 +76,11 @@ class FamilyTables:
         self.raw_path = table_path(base, family.raw_table)
         periods = "event_date date, event_hour bigint"
         merged = (spark, table_path(base, family.merge_table), f"batch_no int, {stored_schema(family)}, {periods}")
+        self._period = "event_date" if layout.merge_by_date or layout.table_format == DELTA else "event_hour"
         if layout.table_format == DELTA:
-            self.merged = DeltaUpsertTable(*merged, "event_date", MERGE_KEY)
+            self.merged = DeltaUpsertTable(*merged, self._period, MERGE_KEY)
         else:
-            self.merged = UpsertTable(*merged, "event_date" if layout.merge_by_date else "event_hour")
+            self.merged = SortedUpsertTable(*merged, self._period, MERGE_KEY, **_MERGE_FILES)
         outcomes_path = table_path(base, f"{family.topic}_outcomes")
         self.outcomes = AppendTable(spark, outcomes_path, f"outcome string, {periods}, count bigint")
 
@@ -99,14 +109,16 @@ class FamilyTables:
         """Upsert every micro-batch on sensor and time.
 
         A first pass logs how many messages had each outcome and hour, which also tells
-        the upsert what to rewrite. Parsing a batch twice costs less than caching it.
+        the upsert what to rewrite. Parsing a batch again costs less than caching it, unless
+        every pass would also repeat a shuffle to find the zones.
         """
         zones = feed.prepared(zones, self.family)
 
         def merge(checked: DataFrame, batch_id: int) -> None:
             self.outcomes.write(checked.groupBy("outcome", *_PERIODS).count(), batch_id)
             enriched = zones.attach(accepted(checked).drop("outcome"))
-            self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
+            with nullcontext() if zones.fits_broadcast() else cached(enriched):
+                self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
 
         stream = feed.checked(self.family).select("outcome", "batch_no", *self.family.reading_columns)
         return for_each_batch(_with_periods(stream), self.merged.checkpoint, merge, trigger)
@@ -118,10 +130,12 @@ class FamilyTables:
         """The latest delivery wins, then the greatest measures, then the first listing.
 
         The delivery is stored with the row, so the outcome does not depend on how the
-        stream is cut. History has none and ranks lowest.
+        stream is cut. History has none and ranks lowest. The one shuffle that brings rivals
+        together also leaves the winners in the order in which they are stored.
         """
         order = [*map(F.desc, ["batch_no", *self.family.measure_names]), *listing_order()]
-        return _with_periods(best_row(rows.drop(*_PERIODS), MERGE_KEY, order))
+        keys = [self._period, *MERGE_KEY]
+        return combine_in_ranges(_with_periods(rows), keys, lambda rivals: best_row(rivals, keys, order))
 
 
 def _with_periods(readings: DataFrame) -> DataFrame:
