@@ -57,3 +57,10 @@ def test_recent_heat_takes_more_tasks_for_more_readings(spark, configure, tasks_
     heat = with_recent_heat(dry, air)
     assert tasks_by(heat, "zone_code") >= 30 and tasks_by(heat, "_slice", "zone_code") >= 10
     assert_same_rows(heat, in_few_tasks)
+
+
+def test_spikes_take_more_tasks_for_more_readings(spark, history, configure, tasks_by):
+    configure(SMALL_TASKS)
+    spikes = health.temperature_spikes(spark, history)
+    assert tasks_by(spikes, "sensor_id") == 30 and tasks_by(spikes, "_slice", "sensor_id") == 10
+    assert_matches_sql(spikes, health.temperature_spikes, history)
