@@ -103,10 +103,11 @@ def runs(
     if slicing is None:
         whole = joined(singles, [key], F.lit(True))
     else:
-        pieces = joined(slicing.apply(singles), ["_slice", key], F.lit(True))
+        pieces = joined(slicing.deal(slicing.apply(singles), "_slice", key), ["_slice", key], F.lit(True))
         # Only a slice's first and last piece can be part of a longer run.
         lane = F.expr("if(run_no > 1 AND next_start IS NOT NULL, _slice, NULL)")
-        whole = joined(pieces.withColumn("_lane", lane), [key, "_lane"], F.expr("run_no = 1"))
+        in_lanes = slicing.deal(pieces.withColumn("_lane", lane), key, "_lane")
+        whole = joined(in_lanes, [key, "_lane"], F.expr("run_no = 1"))
     return whole.selectExpr(key, "label", "event_time AS run_start", "run_end", "points", "lowest", "next_start")
 
 

@@ -64,3 +64,11 @@ def test_spikes_take_more_tasks_for_more_readings(spark, history, configure, tas
     spikes = health.temperature_spikes(spark, history)
     assert tasks_by(spikes, "sensor_id") == 30 and tasks_by(spikes, "_slice", "sensor_id") == 10
     assert_matches_sql(spikes, health.temperature_spikes, history)
+
+
+def test_stuck_runs_take_more_tasks_for_more_readings(spark, history, configure, tasks_by):
+    configure(SMALL_TASKS)
+    runs = health.stuck_sensor_runs(spark, history)
+    assert tasks_by(runs, "sensor_id") == 30
+    assert tasks_by(runs, "_slice", "sensor_id") == tasks_by(runs, "sensor_id", "_lane") == 10
+    assert_matches_sql(runs, health.stuck_sensor_runs, history)
