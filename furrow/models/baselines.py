@@ -14,6 +14,7 @@ from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup, join_back, union_by_name
 from furrow.operators.ranking import with_running_sums
 from furrow.operators.series import hourly_means
+from furrow.operators.skew import combine_in_ranges
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.retained import retained_readings
 from furrow.sources.tables import read_all_history, read_history
@@ -127,13 +128,17 @@ def measure_distribution_shift(spark: SparkSession, data_dir: str, stored_before
     stored = read_all_history(spark, data_dir).where(F.col("event_time") < midnight(stored_before))
     values = [measure.if_plausible().alias(measure.name) for measure in MEASURES]
     sides = enumerate([stored, retained_readings(spark, data_dir)])
-    histogram = (
+    readings = materialize(
         union_by_name(rows.select("sensor_id", F.lit(side).alias("is_live"), *values) for side, rows in sides)
-        .unpivot(["sensor_id", "is_live"], None, "measure", "value")
+    )
+    same_value = ["measure", "sensor_id", "value"]
+    tallies = (
+        readings.unpivot(["sensor_id", "is_live"], None, "measure", "value")
         .where("value IS NOT NULL")
-        .groupBy("measure", "sensor_id", "value")
-        .agg(F.expr("sum(1 - is_live) AS stored"), F.expr("sum(is_live) AS live"))
+        .selectExpr(*same_value, "1L - is_live AS stored", "bigint(is_live) AS live")
     )
+    totals = [F.sum(side).alias(side) for side in ("stored", "live")]
+    histogram = combine_in_ranges(tallies, same_value, lambda rows: rows.groupBy(same_value).agg(*totals))
     # Summed by parts, the area between the two step curves needs no row but the step's own.
     gap = "abs(try_divide(running_stored - {}, total_stored) - try_divide(running_live - {}, total_live))"
     after, before = gap.format(0, 0), gap.format("stored", "live")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup
-from furrow.operators.skew import large_groups
+from furrow.operators.skew import dealt, in_ranges, large_groups, tasks_for
 from furrow.sources.files import checkpointed, materialize
 
 _SKETCH_ACCURACY = 10_000
@@ -97,11 +97,13 @@ def median_of_histogram(histogram: DataFrame, keys: list[str], *extra: Column) -
 def with_running_sums(rows: DataFrame, keys: list[str], order: Column, *counts: str) -> DataFrame:
     """Add ``running_<name>``, up to and including each row in ``order``, and ``total_<name>`` for each of ``counts``.
 
-    The rows are sorted into ranges, so a huge group, or the whole table if there are no
-    ``keys``, spans many tasks. Only one row per group and range takes part in joining the
-    ranges up. ``order`` must not tie within a group, and keys must not be null.
+    The rows are sorted into ranges of bounded size, so a huge group, or the whole table if
+    there are no ``keys``, spans many tasks. Only one row per group and range takes part in
+    joining the ranges up. ``order`` must not tie within a group, and keys must not be null.
     """
-    ranged = materialize(rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id()))
+    rows = materialize(rows)
+    tasks = tasks_for(rows, rows.count())
+    ranged = materialize(in_ranges(rows, tasks, *keys, order).withColumn("_range", F.spark_partition_id()))
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier, whole = (ranges.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     so_far = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -114,4 +116,4 @@ def with_running_sums(rows: DataFrame, keys: list[str], order: Column, *counts:
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
     )
     running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts}
-    return ranged.join(carried, [*keys, "_range"]).withColumns(running).drop("_range")
+    return dealt(ranged, tasks, *keys, "_range").join(carried, [*keys, "_range"]).withColumns(running).drop("_range")
