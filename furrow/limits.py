@@ -28,3 +28,6 @@ BATCH_BYTES = Limit("spark.furrow.maxBatchBytes", 16 << 30)
 
 # An upsert merges the files below this size with its new rows; of larger ones it shuffles only the rows at stake.
 SMALL_FILE_BYTES = Limit("spark.furrow.smallFileBytes", 128 << 10)
+
+# An export of up to this many readings is plain text, some 300 bytes each; a larger one is compressed.
+PLAIN_EXPORT_ROWS = Limit("spark.furrow.maxPlainExportRows", 1_000_000)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from furrow.families import FAMILIES, MEASURE_NAMES
 from furrow.functions.numeric import is_finite
+from furrow.limits import PLAIN_EXPORT_ROWS, TASK_ROWS
 from furrow.operators.joins import Lookup
 from furrow.sources.files import materialize, new_workspace, table_path
 from furrow.sources.registry import numbered_listings, parse_documents, read_documents
@@ -40,6 +41,8 @@ def export_farm_readings(spark: SparkSession, data_dir: str, base: str | None =
     A farm is a registry document, and gets the folder ``farm=<doc_id>``. A reading goes to
     every farm that lists a sensor in its zone, or else to ``farm=unowned``. All lines have
     the same fields. NaN and infinities are written as strings, and times to the microsecond.
+
+    An export of more than ``PLAIN_EXPORT_ROWS`` readings holds the same lines in ``.json.gz`` files.
     """
     base = base or new_workspace(spark)
     listings = numbered_listings(parse_documents(read_documents(spark, registry_path(data_dir))))
@@ -47,7 +50,11 @@ def export_farm_readings(spark: SparkSession, data_dir: str, base: str | None =
     history = read_all_history(spark, data_dir)
     lines = owners.attach(history).selectExpr(*history.columns, f"coalesce(string(doc_id), '{REMAINDER}') AS farm")
     folder = table_path(base, "farm_readings")
-    lines.hint("rebalance", "farm").write.options(**_EXACT_JSON).partitionBy("farm").json(folder)
+    writer = lines.hint("rebalance", "farm").write.options(**_EXACT_JSON).partitionBy("farm")
+    if history.count() > PLAIN_EXPORT_ROWS.of(spark):
+        # Readers cannot split a gzip file, so a large farm gets several.
+        writer = writer.options(compression="gzip", maxRecordsPerFile=TASK_ROWS.of(spark))
+    writer.json(folder)
 
     written = spark.read.schema(lines.schema).options(**_EXACT_JSON).json(folder, mode="FAILFAST")
     manifest = written.groupBy(F.expr("try_cast(farm AS bigint) AS doc_id"), "topic").agg(
