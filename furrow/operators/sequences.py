@@ -38,7 +38,9 @@ def _with_neighbour(
         return points.withColumn(name, neighbour.over(_in_time(key)))
     return (
         slicing.apply(points)
+        .transform(slicing.deal, "_slice", key)
         .withColumns({name: neighbour.over(_in_time("_slice", key)), "_lane": _lane(key)})
+        .transform(slicing.deal, key, "_lane")
         .withColumn(name, F.coalesce(name, neighbour.over(_in_time(key, "_lane"))))
         .drop("_slice", "_lane")
     )
@@ -54,8 +56,11 @@ def filled_forward(points: DataFrame, key: str, column: str, *, slicing: Slicing
         return points.withColumn(column, latest(key))
     return (
         slicing.apply(points)
+        .transform(slicing.deal, "_slice", key)
         .withColumns({column: latest("_slice", key), "_lane": _lane(key)})
+        .transform(slicing.deal, key, "_lane")
         .withColumn(column, latest(key, "_lane"))
+        .transform(slicing.deal, "_slice", key)
         .withColumn(column, latest("_slice", key))
         .drop("_slice", "_lane")
     )
@@ -142,13 +147,14 @@ def with_fading_mean(points: DataFrame, key: str, value: str, half_life: int, *,
 
     within = _so_far(_in_time("_slice", key))
     in_slice = faded_since(period_start("event_time", slicing.period))
-    local = slicing.apply(points).withColumns(
+    local = slicing.deal(slicing.apply(points), "_slice", key).withColumns(
         {"_added": F.sum(share("_slice", key) / in_slice).over(within) * in_slice, "_lane": _lane(key)}
     )
+    local = slicing.deal(local, key, "_lane")
     # A slice's first point has no ``_added`` and brings its own share; its last brings all the others.
     carried = with_faded_sum(local, "_carried", F.coalesce("_added", share(key, "_lane"), value), key, "_lane")
     smoothed = F.first(F.col("_carried") / in_slice).over(within) * in_slice + F.coalesce("_added", F.lit(0.0))
-    return carried.select(*points.columns, smoothed.alias("smoothed"))
+    return slicing.deal(carried, "_slice", key).select(*points.columns, smoothed.alias("smoothed"))
 
 
 def _lane(key: str) -> Column:

@@ -72,3 +72,11 @@ def test_stuck_runs_take_more_tasks_for_more_readings(spark, history, configure,
     assert tasks_by(runs, "sensor_id") == 30
     assert tasks_by(runs, "_slice", "sensor_id") == tasks_by(runs, "sensor_id", "_lane") == 10
     assert_matches_sql(runs, health.stuck_sensor_runs, history)
+
+
+def test_outages_take_more_tasks_for_more_readings(spark, history, configure, tasks_by):
+    configure(SMALL_TASKS)
+    outages = health.sensor_outages(spark, history)
+    assert tasks_by(outages, "sensor_id") == 30
+    assert tasks_by(outages, "_slice", "sensor_id") == tasks_by(outages, "sensor_id", "_lane") == 10
+    assert_matches_sql(outages, health.sensor_outages, history)
