@@ -38,7 +38,9 @@ def impute_humidity(spark: SparkSession, data_dir: str, test_from: str = TEST_FR
         "time_sin": F.expr(f"sin({phase})"),
         "time_cos": F.expr(f"cos({phase})"),
     }
-    cases = Lookup(_sensor_days(points), "sensor_id", "day").attach(points).withColumns(features)
+    # A large fleet's days outgrow a broadcast. Only busy sensors' are then copied, and all passes share one join.
+    days = Lookup(_sensor_days(points), "sensor_id", "day").expecting(lambda: points, "sensor_id")
+    cases = materialize(days.attach(points)).withColumns(features)
     estimate = fit_linear(cases.where("label IS NOT NULL"), list(features), "label", fallback=F.col("own_estimate"))
     scored = cases.where(is_test).withColumn("predicted_humidity", clamp(estimate, HUMIDITY.low, HUMIDITY.high))
     report_errors(
