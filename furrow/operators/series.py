@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.families import Measure
 from furrow.functions.clock import HOUR, period_no
 from furrow.operators import lookback, sequences
-from furrow.operators.skew import measure_load, tasks_for
+from furrow.operators.skew import combine_in_tasks, measure_load, tasks_for
 from furrow.operators.slicing import Slicing, balanced_cuts
 
 
@@ -39,7 +39,8 @@ class Series:
         """Apply an operator that takes the points, their key, ``arguments`` and a ``slicing``."""
 
         def applied(rows: DataFrame, slicing: Slicing | None) -> DataFrame:
-            return operator(self._points(rows), self.key, *arguments, slicing=slicing)
+            points = combine_in_tasks(rows, slicing.tasks if slicing else None, [self.key, "event_time"], self._points)
+            return operator(points, self.key, *arguments, slicing=slicing)
 
         load = measure_load(self.rows, self.key, lambda tasks: balanced_cuts(period, tasks))
         is_busy = F.col(self.key).isin(load.busy)

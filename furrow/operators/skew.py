@@ -113,6 +113,22 @@ def combine_in_ranges(rows: DataFrame, keys: list[str], combine: Callable[[DataF
     return combine(in_ranges(rows, tasks_for(rows, load.rows), *keys))
 
 
+def combine_in_tasks(
+    rows: DataFrame, tasks: int | None, keys: list[str], combine: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``combine(rows)``, an aggregation by ``keys``, in ``tasks`` or in as many as Spark chooses.
+
+    Dealing moves rows before they are combined. So the few busy groups keep the
+    aggregation's own shuffle, which combines first, and do not meet in one task.
+    """
+    if not tasks:
+        return combine(rows)
+    group = F.xxhash64(*keys)
+    busy = _sketched_load(rows.select(group.alias("group_hash")), "group_hash", F.lit(None), tasks).busy
+    ordinary = combine(rows.where(~group.isin(busy)).repartition(tasks, *keys))
+    return ordinary.unionByName(combine(rows.where(group.isin(busy)))) if busy else ordinary
+
+
 def large_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The ``keys`` of the groups that appear to be beyond ``GROUP_ROWS``. There can be any number of them."""
     sample, too_many = _sample(rows)

@@ -10,7 +10,7 @@ from furrow.limits import GROUP_ROWS, TASK_ROWS
 from furrow.operators.series import Series
 from furrow.plans import health
 from furrow.streaming.dry_heat import with_recent_heat
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.fleets import START, write_fleet
 
 SMALL_TASKS = {TASK_ROWS.key: 200, GROUP_ROWS.key: 200}
@@ -66,6 +66,21 @@ def test_spikes_take_more_tasks_for_more_readings(spark, history, configure, tas
     assert_matches_sql(spikes, health.temperature_spikes, history)
 
 
+def test_a_busy_sensors_repeated_instants_are_merged_in_more_tasks_too(spark, history, configure, tasks_by):
+    configure(SMALL_TASKS)
+    assert tasks_by(health.temperature_spikes(spark, history), "sensor_id", "event_time") == 10
+
+
+def test_the_rows_of_a_stopped_clock_are_merged_before_they_are_shuffled(spark, configure):
+    configure(SMALL_TASKS)
+    rows = spark.range(3000).selectExpr("id div 3000 AS key", "timestamp_seconds(least(id div 2, 500)) AS event_time")
+    points = Series(rows, "key", F.count("*").alias("readings")).transform(lambda points: points)
+    shuffles = re.findall(r"hashpartitioning\(.*event_time#\d+, (\d+)\), (\w+)", plan_of(points))
+    assert sorted(shuffles) == [("15", "REPARTITION_BY_NUM"), ("4", "ENSURE_REQUIREMENTS")]
+    expected = [*((second, 2) for second in range(500)), (500, 2000)]
+    assert_same_rows(points.select(F.unix_seconds("event_time"), "readings"), expected)
+
+
 def test_stuck_runs_take_more_tasks_for_more_readings(spark, history, configure, tasks_by):
     configure(SMALL_TASKS)
     runs = health.stuck_sensor_runs(spark, history)
