@@ -26,13 +26,20 @@ _MAX_SKETCHES = 256
 
 @dataclass(frozen=True)
 class Load:
-    """A table's ``busy`` keys, about how many rows they and all keys hold, and one more ``figure`` of the sample."""
+    """About how many rows each of a table's busy keys and all its keys hold, and one more ``figure`` of the sample."""
 
-    busy: list
-    busy_rows: float
+    rows_by_busy_key: dict
     rows: float
     figure: object
 
+    @property
+    def busy(self) -> list:
+        return list(self.rows_by_busy_key)
+
+    @property
+    def busy_rows(self) -> float:
+        return sum(self.rows_by_busy_key.values())
+
 
 def task_count(rows: DataFrame) -> int:
     """How many tasks share the rows after a shuffle."""
@@ -90,7 +97,24 @@ def _sketched_load(rows: DataFrame, key: str, figure: Column, tasks: int) -> Loa
     [(sampled, leaders, value)] = sample.agg(F.count("*"), sketch, figure).collect()
     busy = {leader: count for leader, count in leaders if count > max(too_many, sampled / places)}
     rows_per_sampled = GROUP_ROWS.of(rows.sparkSession) / too_many
-    return Load(list(busy), sum(busy.values()) * rows_per_sampled, sampled * rows_per_sampled, value)
+    return Load({leader: count * rows_per_sampled for leader, count in busy.items()}, sampled * rows_per_sampled, value)
+
+
+def gathered(rows: DataFrame, key: str, *details: str) -> DataFrame:
+    """``rows`` dealt by ``key`` to tasks of bounded size, as for writing a folder of few files per key.
+
+    Only a busy key is shared among tasks, in pieces of a quarter of a task. They are cut by
+    ``details`` and by the input partition, which separates even identical rows.
+    """
+    load = measure_load(rows.select(key), key)
+    if not (tasks := tasks_for(rows, load.rows)):
+        return rows.hint("rebalance", key)
+    if not load.busy:
+        return rows.repartition(tasks, key)
+    counts = [math.ceil(4 * tasks * size / load.rows) for size in load.rows_by_busy_key.values()]
+    pieces = F.map_from_arrays(F.lit(load.busy), F.lit(counts))[F.col(key)]
+    piece = F.when(F.col(key).isin(load.busy), F.pmod(F.xxhash64(*details, F.spark_partition_id()), pieces))
+    return rows.withColumn("_piece", piece).repartition(tasks, key, "_piece").drop("_piece")
 
 
 def in_ranges(rows: DataFrame, tasks: int | None, *order: Column | str) -> DataFrame:

@@ -9,6 +9,7 @@ from furrow.families import FAMILIES, MEASURE_NAMES
 from furrow.functions.numeric import is_finite
 from furrow.limits import PLAIN_EXPORT_ROWS, TASK_ROWS
 from furrow.operators.joins import Lookup
+from furrow.operators.skew import gathered
 from furrow.sources.files import materialize, new_workspace, table_path
 from furrow.sources.registry import numbered_listings, parse_documents, read_documents
 from furrow.sources.tables import read_all_history, registry_path, write_table
@@ -50,7 +51,9 @@ def export_farm_readings(spark: SparkSession, data_dir: str, base: str | None =
     history = read_all_history(spark, data_dir)
     lines = owners.attach(history).selectExpr(*history.columns, f"coalesce(string(doc_id), '{REMAINDER}') AS farm")
     folder = table_path(base, "farm_readings")
-    writer = lines.hint("rebalance", "farm").write.options(**_EXACT_JSON).partitionBy("farm")
+    # A sensor's lines repeat most of their fields, so they compress far better side by side.
+    by_sensor = gathered(lines, "farm", "sensor_id", "event_time").sortWithinPartitions("farm", "topic", "sensor_id")
+    writer = by_sensor.write.options(**_EXACT_JSON).partitionBy("farm")
     if history.count() > PLAIN_EXPORT_ROWS.of(spark):
         # Readers cannot split a gzip file, so a large farm gets several.
         writer = writer.options(compression="gzip", maxRecordsPerFile=TASK_ROWS.of(spark))

@@ -1,10 +1,14 @@
 """A large export holds the same lines as a small one, compressed. All readings are made up."""
 
 import gzip
+import json
+from collections import Counter
+from datetime import timedelta
 
-from furrow.limits import PLAIN_EXPORT_ROWS, TASK_ROWS
+from furrow.limits import GROUP_ROWS, PLAIN_EXPORT_ROWS, TASK_ROWS
 from furrow.plans.exchange import export_farm_readings
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.fleets import START, document, listing, write_fleet
 
 
 def test_a_large_export_is_compressed_into_files_of_bounded_size(spark, awkward_data, tmp_path, configure):
@@ -20,3 +24,24 @@ def test_a_large_export_is_compressed_into_files_of_bounded_size(spark, awkward_
     assert lines(packed) == lines(plain)
     assert max(len(text.splitlines()) for text in packed.values()) == 200
     assert 5 * sum(file.stat().st_size for file in packed) < sum(map(len, plain.values()))
+
+
+def test_tasks_sort_a_bounded_number_of_lines_and_share_only_a_busy_farm(spark, tmp_path, configure):
+    farms = [(zone, document({zone: [listing(zone)]})) for zone in range(101)]
+    quiet = [(f"Sensor{n % 200}", START + timedelta(minutes=n), 400.0, 1 + n % 100) for n in range(2000)]
+    flood = [("Sensor999", START, 400.0, 0)] * 200
+    busy = [("Sensor999", START + timedelta(seconds=n), 400.0, 0) for n in range(1800)]
+    data_dir = write_fleet(tmp_path, zone_registry=farms, co2_history=quiet + flood + busy)
+    configure({TASK_ROWS.key: 200, GROUP_ROWS.key: 200})
+    assert_matches_sql(export_farm_readings(spark, data_dir, str(tmp_path / "out")), export_farm_readings, data_dir)
+
+    lines_by_task, files_by_farm = Counter(), Counter()
+    for file in tmp_path.glob("out/farm_readings/*/*.json"):
+        lines_by_task[file.name.split("-")[1]] += len(file.read_text().splitlines())
+        files_by_farm[file.parent.name] += 1
+    assert max(lines_by_task.values()) <= 500
+    assert [farm for farm, files in files_by_farm.items() if files > 1] == ["farm=0"]
+
+    [file] = tmp_path.glob("out/farm_readings/farm=1/*.json")
+    sensors = [json.loads(line)["sensor_id"] for line in file.read_text().splitlines()]
+    assert sensors == ["Sensor0"] * 10 + ["Sensor100"] * 10
