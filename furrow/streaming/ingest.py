@@ -23,7 +23,7 @@ from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
 from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
 from furrow.sources.batch_tables import AppendTable, SortedUpsertTable
 from furrow.sources.delta import DeltaUpsertTable
-from furrow.sources.files import cached, new_workspace, table_path
+from furrow.sources.files import cached, cached_on_disk, new_workspace, table_path
 from furrow.sources.registry import read_listings
 from furrow.sources.tables import across_families, read_history, stored_schema, with_event_date, with_event_hour
 from furrow.streaming.feeds import Feed, archived, replay_through, side_by_side
@@ -109,19 +109,21 @@ class FamilyTables:
         """Upsert every micro-batch on sensor and time.
 
         A first pass logs how many messages had each outcome and hour, which also tells
-        the upsert what to rewrite. Parsing a batch again costs less than caching it, unless
-        every pass would also repeat a shuffle to find the zones.
+        the upsert what to rewrite. The upsert takes several more, so the parsed batch is kept
+        until it is merged. Its zone columns are kept too only if finding them takes a shuffle.
         """
         zones = feed.prepared(zones, self.family)
 
-        def merge(checked: DataFrame, batch_id: int) -> None:
-            self.outcomes.write(checked.groupBy("outcome", *_PERIODS).count(), batch_id)
-            enriched = zones.attach(accepted(checked).drop("outcome"))
-            with nullcontext() if zones.fits_broadcast() else cached(enriched):
-                self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            with cached_on_disk(batch):
+                checked = _with_periods(batch)
+                self.outcomes.write(checked.groupBy("outcome", *_PERIODS).count(), batch_id)
+                enriched = zones.attach(accepted(checked).drop("outcome"))
+                with nullcontext() if zones.fits_broadcast() else cached(enriched):
+                    self.merged.upsert(enriched, batch_id, self._winners, touching=self.outcomes.read_batch(batch_id))
 
         stream = feed.checked(self.family).select("outcome", "batch_no", *self.family.reading_columns)
-        return for_each_batch(_with_periods(stream), self.merged.checkpoint, merge, trigger)
+        return for_each_batch(stream, self.merged.checkpoint, merge, trigger)
 
     def read_merged(self) -> DataFrame:
         return self.merged.read().drop("batch_no", "event_hour")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from furrow.families import CLIMATE, GAS, SOIL
-from furrow.limits import BATCH_BYTES
+from furrow.limits import BATCH_BYTES, BROADCAST_BYTES, SMALL_FILE_BYTES
 from furrow.operators.validation import with_text
 from furrow.operators.zones import zone_lookup
 from furrow.session import CLUSTER_DEFAULTS
@@ -139,6 +139,33 @@ def test_a_merge_rewrites_only_the_touched_hours_and_stays_plain_parquet(spark,
         FamilyTables(spark, GAS, farm.base, Layout(merge_by_date=True)).read_merged()
 
 
+@pytest.mark.parametrize(
+    "settings", [{}, {SMALL_FILE_BYTES.key: 0}, {BROADCAST_BYTES.key: -1}], ids=["small", "large files", "large fleet"]
+)
+def test_a_merge_reads_each_message_once_whatever_it_holds(spark, farm, configure, settings):
+    configure(settings)
+    zones = zone_lookup(listings_of(read_documents(spark, farm.registry)))
+    tables = FamilyTables(spark, CLIMATE, farm.base)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    deliveries = [
+        ["sensor1,30,50,x", "sensor1,30,50,x", "sensor2,NaN,1,x", "sensor2,7,2,x", None, ""],
+        [],
+        [None, "rogue,1,1,x", "sensor1,warm,1,x"],
+        ["sensor1,20,40,x", "sensor1,20,45,x"],
+    ]
+    for payloads in deliveries:
+        farm.deliver(CLIMATE, [(payload, at("10:10")) for payload in payloads])
+        query = tables.start_merge(farm.feed, zones)
+        await_all([query])
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len(payloads)
+
+    merged = tables.read_merged().select("sensor_id", "humidity", "zone_code")
+    assert_same_rows(merged, [("Sensor1", 45.0, 1), ("Sensor2", 1.0, None)])
+    outcomes = tables.outcomes.read().groupBy("outcome").sum("count")
+    assert_same_rows(outcomes, [("ok", 6), ("unknown_sensor", 4), ("bad_number", 1)])
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_no_micro_batch_parses_the_registry(spark, awkward_data, monkeypatch):
     started = []
     monkeypatch.setattr(ingest, "await_all", lambda queries: (started.extend(queries), await_all(started)))
