measure_distribution_shift: hold fewer rows in each task

Symptom: Tasks hold more values than fit their memory once the input is large, and spill them.
Evidence: Three shuffles were fed from Parquet of about 3 bytes a row, split by bytes, so one task takes millions of rows. One of them only cut the same ranges again, and the last stage sorted its rows twice, in 185 MB.
Fix: Read intermediate tables back in tasks of at most spark.furrow.maxTaskRows, take running sums over the histogram's own ranges, and let one sort serve both window and join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1584 -> 1416 s, shuffle 3.42 -> 2.44 GB, spill 0.79 -> 0.00 GB, read 3.58 -> 3.10 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 1678 -> 168 MB; at 6 GB of input CPU 7340 -> 5927 s, shuffle 19.94 -> 13.90 GB, spill 17.81 -> 0.00 GB, read 22.64 -> 18.69 GB, longest task 70 -> 14 s, peak JVM execution memory of a task 2986 -> 168 MB; with hot keys, at 1 GB of input CPU 1592 -> 1350 s, shuffle 3.32 -> 2.38 GB, spill 0.78 -> 0.00 GB, read 3.73 -> 3.26 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 1678 -> 168 MB.

@@ -14,7 +14,7 @@ from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup, join_back, union_by_name
 from furrow.operators.ranking import with_running_sums
 from furrow.operators.series import hourly_means
-from furrow.operators.skew import combine_in_ranges
+from furrow.operators.skew import combine_in_ranges, materialize_in_pieces
 from furrow.sources.files import checkpointed, materialize
 from furrow.sources.retained import retained_readings
 from furrow.sources.tables import read_all_history, read_history
@@ -128,7 +128,7 @@ def measure_distribution_shift(spark: SparkSession, data_dir: str, stored_before
     stored = read_all_history(spark, data_dir).where(F.col("event_time") < midnight(stored_before))
     values = [measure.if_plausible().alias(measure.name) for measure in MEASURES]
     sides = enumerate([stored, retained_readings(spark, data_dir)])
-    readings = materialize(
+    readings = materialize_in_pieces(
         union_by_name(rows.select("sensor_id", F.lit(side).alias("is_live"), *values) for side, rows in sides)
     )
     same_value = ["measure", "sensor_id", "value"]
@@ -142,7 +142,9 @@ def measure_distribution_shift(spark: SparkSession, data_dir: str, stored_before
     # Summed by parts, the area between the two step curves needs no row but the step's own.
     gap = "abs(try_divide(running_stored - {}, total_stored) - try_divide(running_live - {}, total_live))"
     after, before = gap.format(0, 0), gap.format("stored", "live")
-    steps = with_running_sums(histogram, ["measure", "sensor_id"], F.col("value"), "stored", "live")
+    steps = with_running_sums(
+        histogram, ["measure", "sensor_id"], F.col("value"), "stored", "live", already_in_ranges=True
+    )
     return steps.groupBy("measure", "sensor_id").agg(
         F.expr("sum(stored) AS stored_values"),
         F.expr("sum(live) AS live_values"),

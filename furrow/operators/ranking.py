@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from furrow.limits import GROUP_ROWS
 from furrow.operators.joins import Lookup
-from furrow.operators.skew import dealt, in_ranges, large_groups, tasks_for
-from furrow.sources.files import checkpointed, materialize
+from furrow.operators.skew import dealt, in_ranges, large_groups, materialize_in_pieces, tasks_for
+from furrow.sources.files import checkpointed
 
 _SKETCH_ACCURACY = 10_000
 
@@ -94,16 +94,23 @@ def median_of_histogram(histogram: DataFrame, keys: list[str], *extra: Column) -
     )
 
 
-def with_running_sums(rows: DataFrame, keys: list[str], order: Column, *counts: str) -> DataFrame:
+def with_running_sums(
+    rows: DataFrame, keys: list[str], order: Column, *counts: str, already_in_ranges: bool = False
+) -> DataFrame:
     """Add ``running_<name>``, up to and including each row in ``order``, and ``total_<name>`` for each of ``counts``.
 
     The rows are sorted into ranges of bounded size, so a huge group, or the whole table if
     there are no ``keys``, spans many tasks. Only one row per group and range takes part in
     joining the ranges up. ``order`` must not tie within a group, and keys must not be null.
+
+    ``already_in_ranges`` saves a shuffle if the partitions of ``rows`` are consecutive
+    ranges of ``keys`` and ``order``, as ``combine_in_ranges`` leaves them.
     """
-    rows = materialize(rows)
-    tasks = tasks_for(rows, rows.count())
-    ranged = materialize(in_ranges(rows, tasks, *keys, order).withColumn("_range", F.spark_partition_id()))
+    if not already_in_ranges:
+        rows = materialize_in_pieces(rows)
+        rows = in_ranges(rows, tasks_for(rows, rows.count()), *keys, order)
+    ranged = materialize_in_pieces(rows.withColumn("_range", F.spark_partition_id()))
+    tasks = tasks_for(ranged, ranged.count())
     ranges = Window.partitionBy(*keys).orderBy("_range")
     earlier, whole = (ranges.rowsBetween(Window.unboundedPreceding, end) for end in (-1, Window.unboundedFollowing))
     so_far = Window.partitionBy(*keys, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
@@ -115,5 +122,8 @@ def with_running_sums(rows: DataFrame, keys: list[str], order: Column, *counts:
         *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in counts),
         *(F.sum(name).over(whole).alias(f"total_{name}") for name in counts),
     )
-    running = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(so_far) for name in counts}
-    return dealt(ranged, tasks, *keys, "_range").join(carried, [*keys, "_range"]).withColumns(running).drop("_range")
+    # The window goes first: its sort also serves the join, so a task holds its rows only once.
+    within = {f"_within_{name}": F.sum(name).over(so_far) for name in counts}
+    summed = dealt(ranged, tasks, *keys, "_range").withColumns(within).join(carried, [*keys, "_range"])
+    running = {f"running_{name}": F.col(f"running_{name}") + F.col(f"_within_{name}") for name in counts}
+    return summed.withColumns(running).drop("_range", *within)

@@ -7,10 +7,12 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.limits import GROUP_ROWS, TASK_ROWS
+from furrow.session import session_with
+from furrow.sources.files import materialize
 
 MAX_BUSY_KEYS = 10_000
 
@@ -61,6 +63,25 @@ def dealt(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks else rows
 
 
+def materialize_in_pieces(rows: DataFrame) -> DataFrame:
+    """``materialize(rows)``, read back by tasks of at most ``TASK_ROWS`` each.
+
+    Spark splits a table by bytes, and narrow rows take a twentieth as much in Parquet as in
+    memory. A task that feeds a shuffle of many partitions holds all its rows, or spills them.
+    """
+    spark = rows.sparkSession
+    a_file_per_task = {
+        "spark.sql.files.maxRecordsPerFile": TASK_ROWS.of(spark),
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+    }
+    return _in_session(materialize(_in_session(rows, session_with(spark, a_file_per_task))), spark)
+
+
+def _in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """``rows`` as a table of ``spark``. Files are still split by the settings of the session that opened them."""
+    return spark.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
 def busy_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key`` that are too large a group and would also fill over a quarter of a task.
 

@@ -1,13 +1,16 @@
 """Distributions are compared in tasks of bounded size. All values are made up."""
 
+import re
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from furrow.limits import TASK_ROWS
+from furrow.limits import GROUP_ROWS, TASK_ROWS
 from furrow.models.baselines import measure_distribution_shift
 from furrow.operators.ranking import with_running_sums
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.fleets import NAN, at, known_sensors, write_fleet
 
 
 def test_running_sums_take_more_tasks_for_more_rows(spark, configure):
@@ -22,3 +25,44 @@ def test_running_sums_take_more_tasks_for_more_rows(spark, configure):
 def test_the_shift_is_the_same_in_many_small_tasks(spark, awkward_data, configure):
     configure({TASK_ROWS.key: 500})
     assert_matches_sql(measure_distribution_shift(spark, awkward_data), measure_distribution_shift, awkward_data)
+
+
+def test_values_are_shuffled_twice_and_from_tasks_of_bounded_size(spark, awkward_data, configure, monkeypatch):
+    configure({TASK_ROWS.key: 500})
+    frame, largest_tasks = type(spark.range(0)), []
+
+    def measured(shuffle):
+        def measure(rows, *by):
+            largest_tasks.append(max(Counter(rows_of(rows.select(F.spark_partition_id()))).values()))
+            return shuffle(rows, *by)
+
+        return measure
+
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(frame, name, measured(getattr(frame, name)))
+    assert measure_distribution_shift(spark, awkward_data).sparkSession is spark
+    # A reading has up to two values.
+    assert max(largest_tasks) <= 1000 and len(largest_tasks) == 2
+
+
+def test_running_sums_sort_their_rows_once(spark, configure):
+    configure({TASK_ROWS.key: 300, "spark.sql.autoBroadcastJoinThreshold": -1})
+    counts = spark.range(900).selectExpr("id div 20 AS key", "id % 20 AS value", "1L AS n")
+    plan = plan_of(with_running_sums(counts, ["key"], F.col("value"), "n"))
+    assert len(re.findall(r"^\(\d+\) Sort\nInput .*value#", plan, re.MULTILINE)) == 1
+
+
+@pytest.mark.parametrize("settings", [{}, {TASK_ROWS.key: 2, GROUP_ROWS.key: 1}], ids=["one task", "many tasks"])
+def test_repeated_values_count_and_missing_ones_do_not(spark, tmp_path, configure, settings):
+    configure(settings)
+    stored = [("Sensor1", value) for value in (-0.0, 0.0, 10.0, 10.0, None, NAN, -1.0)] + [(None, 5.0), ("", 5.0)]
+    live = [f"sensor{n},{value},{at('10:00')}" for n, value in [(1, 10), (1, 20), (2, 7), (2, 7)]] + [None, ""]
+    data_dir = write_fleet(
+        tmp_path,
+        known_sensors=known_sensors(2),
+        co2_history=[(sensor, at("10:00", -1), value) for sensor, value in stored],
+        co2_messages=[(offset, 0, None, payload, at("10:00"), 0) for offset, payload in enumerate(live)],
+    )
+    one_sided = [("co2", "", 1, 0, None, None, None), ("co2", "Sensor2", 0, 2, None, None, None)]
+    expected = [("co2", "Sensor1", 4, 2, 0.5, 10.0, 10.0), *one_sided]
+    assert_same_rows(measure_distribution_shift(spark, data_dir), expected)
