@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from furrow.limits import SMALL_FILE_BYTES
 from furrow.operators.joins import split_by_keys
 from furrow.session import session_with
-from furrow.sources.files import FileSystem, cached, checkpoint_path
+from furrow.sources.files import FileSystem, cached, cached_on_disk, checkpoint_path
 
 # The id under which a table holds the rows it starts with; a stream's batches count from 0.
 _INITIAL_BATCH = -1
@@ -242,7 +242,8 @@ class SortedUpsertTable(UpsertTable):
     A few late rows are enough to touch a partition, so stored rows whose key does not come
     again are copied without a shuffle. Those of small files are merged with the new rows all
     the same, which keeps files from piling up. Rows are written as they are handed over:
-    ``combine`` should leave them in ranges of the partition column and the keys.
+    ``combine`` should leave them in ranges of the partition column and the keys. Finding ranges
+    takes several passes, so the stored rows that it gets are picked out once and kept meanwhile.
     """
 
     def __init__(
@@ -260,16 +261,20 @@ class SortedUpsertTable(UpsertTable):
 
     def _fold(self, rows: DataFrame, batch_id: int, combine: Callable, touched: list[str]) -> None:
         touched = [value for value in touched if self._files.exists(f"{self.path}/{self.partition_by}={value}")]
-        stored = self.read_partitions(touched)
-        is_small = F.col("_metadata.file_size") < SMALL_FILE_BYTES.of(self.spark)
-        if not touched or stored.where(~is_small).isEmpty():
-            self.write(combine(stored.unionByName(rows)), batch_id)
+        sizes = (size for value in touched for size in self._files.sizes(f"{self.path}/{self.partition_by}={value}"))
+        small_bytes = SMALL_FILE_BYTES.of(self.spark)
+        if all(size < small_bytes for size in sizes):
+            stored = self.read_partitions(touched)
+            with cached_on_disk(stored) if touched else nullcontext():
+                self.write(combine(stored.unionByName(rows)), batch_id)
             return
-        settled = self._in_small_splits.read_partitions(touched).where(~is_small)
+        stored = self._in_small_splits.read_partitions(touched)
+        is_small = F.col("_metadata.file_size") < small_bytes
         amending = rows.where(F.col(self.partition_by).cast("string").isin(touched))
-        with split_by_keys(settled, amending, self.keys) as (at_stake, unchanged):
-            combined = combine(stored.where(is_small).unionByName(at_stake).unionByName(rows))
-            self.write(combined.unionByName(unchanged), batch_id)
+        with split_by_keys(stored.where(~is_small), amending, self.keys) as (at_stake, unchanged):
+            # Spark merges a bare union into the next one, and would then not find it in the cache.
+            with cached_on_disk(stored.where(is_small).unionByName(at_stake).select(stored.columns)) as rivals:
+                self.write(combine(rivals.unionByName(rows)).unionByName(unchanged), batch_id)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         return rows

@@ -38,6 +38,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def sizes(self, folder: str) -> list[int]:
+        """The bytes of each file in ``folder``."""
+        return [found.getLen() for found in self._hadoop.listStatus(self._path(folder))]
+
     def qualified(self, path: str) -> str:
         """``path`` with its scheme and from the root, as another machine must be told it."""
         return self._hadoop.makeQualified(self._path(path)).toString()

@@ -43,6 +43,25 @@ def test_only_small_files_and_rows_at_stake_are_combined_again(spark, tmp_path,
     assert (sizes, len(list(Path(table.path).rglob("*.parquet")))) == ([rivals], files)
 
 
+@pytest.mark.parametrize("small_bytes", [0, 1 << 20], ids=["large", "small"])
+def test_combining_does_not_go_back_to_the_stored_files(spark, tmp_path, configure, small_bytes):
+    configure({SMALL_FILE_BYTES.key: small_bytes})
+    table, scanned = SortedUpsertTable(spark, str(tmp_path / "table"), SCHEMA, "day", ["key"]), []
+    table.create(spark.createDataFrame([(None, 1, DAY), ("", None, DAY), ("a", 5, DAY), ("b", 1, DAY)], SCHEMA))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def combine(rows):
+        scanned.append(rows.inputFiles())
+        return greatest(rows)
+
+    batches = [[(None, 2, DAY), (None, 2, DAY), ("a", None, DAY)], [], [("", 0, DAY), (None, 0, DAY)]]
+    for batch_id, late in enumerate(batches):
+        table.upsert(spark.createDataFrame(late, SCHEMA), batch_id, combine)
+    assert_same_rows(table.read(), [(None, 2, DAY), ("", 0, DAY), ("a", 5, DAY), ("b", 1, DAY)])
+    assert scanned == [[], [], []]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 @pytest.mark.parametrize("bitmap_bytes", [64, 1 << 20], ids=["crowded bitmap", "roomy bitmap"])
 def test_copying_unchanged_rows_gives_the_same_merge(spark, awkward_data, configure, bitmap_bytes):
     configure({SMALL_FILE_BYTES.key: 0, BROADCAST_BYTES.key: bitmap_bytes})
