@@ -21,6 +21,7 @@ from furrow.operators.ranking import best_row
 from furrow.operators.skew import combine_in_ranges
 from furrow.operators.validation import OK, UNKNOWN_SENSOR, accepted
 from furrow.operators.zones import ZONE_COLUMNS, listing_order, zone_lookup
+from furrow.session import session_with
 from furrow.sources.batch_tables import AppendTable, SortedUpsertTable
 from furrow.sources.delta import DeltaUpsertTable
 from furrow.sources.files import cached, cached_on_disk, new_workspace, table_path
@@ -234,6 +235,9 @@ def share_merge_tables(spark: SparkSession, data_dir: str, base: str | None = No
     """
     base, zones = base or new_workspace(spark), _stored_zones(spark, data_dir)
     schema = "batch_no int, event_date date, row_count bigint, sensors bigint, unzoned_rows bigint, avg_value double"
+    # Spark would start a task to list each hour's folder, which costs far more than the listing.
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    outsider = session_with(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
     def merge_and_look(family: Family) -> DataFrame:
         sightings = AppendTable(spark, table_path(base, f"{family.merge_table}_sightings"), schema)
@@ -245,7 +249,7 @@ def share_merge_tables(spark: SparkSession, data_dir: str, base: str | None = No
             return tables.start_merge(feed, zones, trigger)
 
         def look(batch_no: int) -> None:
-            found = spark.read.schema(stored_schema(family)).parquet(table_path(base, family.merge_table))
+            found = outsider.read.schema(stored_schema(family)).parquet(table_path(base, family.merge_table))
             mean = F.avg(F.when(is_finite(measure), F.col(measure))).alias("avg_value")
             dates = with_event_date(found).groupBy(F.lit(batch_no).alias("batch_no"), "event_date")
             sightings.write(dates.agg(*_counts(), mean), sightings.next_batch_id())

@@ -12,9 +12,9 @@ from furrow.operators.ranking import best_row
 from furrow.operators.skew import combine_in_ranges
 from furrow.sources.batch_tables import BatchTable, SortedUpsertTable
 from furrow.sources.tables import read_history
-from furrow.streaming.ingest import FamilyTables, co2_zone_merge
+from furrow.streaming.ingest import FamilyTables, co2_zone_merge, share_merge_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, plan_of, rows_of
-from tests.fleets import START
+from tests.fleets import START, write_fleet
 
 SCHEMA = "key string, n bigint, day date"
 DAY = START.date()
@@ -73,3 +73,16 @@ def test_a_flood_of_one_key_is_cut_down_before_it_is_shuffled(spark, configure):
     best = greatest(spark.range(3000).selectExpr("if(id < 10, id, -1) AS key", "id AS n", "id div 3000 AS day"))
     assert re.search(r"row_number\(\), 1, Partial", plan_of(best))
     assert sorted(rows_of(best)) == [(-1, 2999, 0), *((n, n, 0) for n in range(10))]
+
+
+def test_the_outside_reader_needs_no_task_per_stored_hour(spark, tmp_path, configure):
+    configure({"spark.sql.sources.parallelPartitionDiscovery.threshold": 32, "spark.sql.files.minPartitionNum": 4})
+    history = [("Sensor1", START + timedelta(hours=hour), 500.0) for hour in range(72)]
+    data_dir = write_fleet(tmp_path, co2_history=history, co2_messages=[(0, 0, None, None, START, 0)])
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    expected = [("co2", 0, DAY + timedelta(days=day), 24, 1, 24, 500.0) for day in range(3)]
+    assert_same_rows(share_merge_tables(spark, data_dir), expected)
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) < 72
